@@ -5,7 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgercast.features.catalogue import normalize_codes, revenue_mix
+from ledgercast.features.catalogue import revenue_mix
 from ledgercast.features.definitions import CLIENT_PRODUCT, quarterly_features
 from ledgercast.features.matrices import matrix_lines
 from ledgercast.functions.periods import booked_by
@@ -103,5 +103,4 @@ class Book:
 
     def revenue_mix(self, lines: DataFrame, keys: Sequence[str] = CLIENT_PRODUCT) -> DataFrame:
         """The eight revenue features of raw lines, per key and quarter."""
-        prepared = normalize_codes(self.flag(cleaning.csr_lines(lines)))
-        return quarterly_features(prepared, revenue_mix(), keys)
+        return quarterly_features(self.flag(cleaning.csr_lines(lines)), revenue_mix(), keys)

@@ -1,13 +1,13 @@
 """The features that are plain aggregates of a quarter's lines: revenue mix, billing volumes, date lags."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgercast import config
 from ledgercast.features.definitions import OVERALL, Feature
 from ledgercast.functions.ledger import is_accrual_journal
 from ledgercast.functions.numeric import round_half_even
-from ledgercast.functions.text import holds, normalize_code
+from ledgercast.functions.text import code_is, holds, normalize_code
 
 # Codes as they read once normalised: the bases that are fees, the policy durations, the billing types.
 FEE_BASES = ("fee in lieu of commission", "fee for services")
@@ -26,16 +26,10 @@ BILLING_TYPES = {
 }
 
 
-def normalize_codes(lines: DataFrame) -> DataFrame:
-    """Add the normalised codes that the revenue mix and the billing volumes compare, once per line."""
-    sources = {"basis": "basis_code", "duration": "duration_cd", "billing": "billing_type"}
-    return lines.withColumns({name: normalize_code(F.col(source)) for name, source in sources.items()})
-
-
 def revenue_mix() -> list[Feature]:
     """Revenue by recurrence, production code, basis and policy length. What is no fee is commission."""
-    code, duration = F.col("production_code"), F.col("duration")
-    is_fee = holds(F.col("basis").isin(*FEE_BASES))
+    code, duration = F.col("production_code"), F.col("duration_cd")
+    is_fee = holds(code_is(F.col("basis_code"), *FEE_BASES))
     conditions = {
         "non_recurring_revenue": F.col("non_recurring_flag"),
         "renewal_revenue": code == config.RENEWAL,
@@ -43,8 +37,8 @@ def revenue_mix() -> list[Feature]:
         "expanded_services_revenue": code == config.EXPANDED_SERVICES,
         "fee_dollar_value": is_fee,
         "comm_dollar_value": ~is_fee,
-        "annual_policy_dollar_value": duration == ANNUAL_POLICY,
-        "multiyear_policy_dollar_value": duration == MULTIYEAR_POLICY,
+        "annual_policy_dollar_value": code_is(duration, ANNUAL_POLICY),
+        "multiyear_policy_dollar_value": code_is(duration, MULTIYEAR_POLICY),
     }
     revenue = F.col("net_revenue")
     return [Feature(name, F.when(condition, revenue)) for name, condition in conditions.items()]
@@ -52,7 +46,7 @@ def revenue_mix() -> list[Feature]:
 
 def billing_volumes() -> list[Feature]:
     """Numbers of accrual journals and of billings of each type. Lines without an id do not count."""
-    billing, line_id = F.col("billing"), F.col("revenue_id")
+    billing, line_id = normalize_code(F.col("billing_type")), F.col("revenue_id")
     conditions = {
         "volume_of_journals": is_accrual_journal(),
         **{name: billing == billing_type for name, billing_type in BILLING_TYPES.items()},

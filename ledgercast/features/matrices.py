@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.config import PRODUCT_CSR_COLUMNS
 from ledgercast.features.breadth import BREADTH_FEATURES, client_breadth
-from ledgercast.features.catalogue import billing_volumes, normalize_codes, revenue_mix
+from ledgercast.features.catalogue import billing_volumes, revenue_mix
 from ledgercast.features.definitions import CLIENT_PRODUCT, Feature, quarterly_features
 from ledgercast.features.trends import QUARTER_GROWTH, RENEWAL_RATIO, YEAR_GROWTH, add_trends
 from ledgercast.functions.ledger import is_csr, model_segment
@@ -43,7 +43,7 @@ def feature_panel(lines: DataFrame, within: Sequence[str]) -> DataFrame:
     keys = (*within, *CLIENT_PRODUCT)
     aggregates = [*revenue_mix(), *billing_volumes()]
     base = Feature("csr_revenue", F.col("net_revenue"))
-    panel = add_trends(quarterly_features(normalize_codes(lines), [*aggregates, base], keys), lines, _TRENDS, within)
+    panel = add_trends(quarterly_features(lines, [*aggregates, base], keys), lines, _TRENDS, within)
     trend_names = [name for trend in _TRENDS for name in trend.columns]
     return (
         panel.join(client_breadth(lines, within), [*within, "client_number", *QUARTER], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgercast import config
 from ledgercast.functions.numeric import total
-from ledgercast.functions.text import holds, normalize_code, relabel_except
+from ledgercast.functions.text import code_is, holds, relabel_except
 
 
 def is_csr() -> Column:
@@ -20,7 +20,7 @@ def is_renewal() -> Column:
 
 def is_accrual_journal() -> Column:
     """Whether a line is a journal entry marked as an accrual; never null."""
-    return holds((F.col("accrual_type_us") == "Y") & (normalize_code(F.col("entry_mode")) == "journal entry"))
+    return holds((F.col("accrual_type_us") == "Y") & code_is(F.col("entry_mode"), "journal entry"))
 
 
 def client_or_missing() -> Column:

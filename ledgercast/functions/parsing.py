@@ -18,8 +18,6 @@ def parse_as(text: Column, sql_type: str) -> Column:
     it half up. A date is a real day written yyyy-MM-dd, and a timestamp may add a time of day.
     A boolean is true for 'true' in any case, and false for all else, null included.
     """
-    if sql_type == "string":
-        return text
     if sql_type == "boolean":
         return text.rlike(r"(?i)^true\z").eqNullSafe(True)
     if sql_type in ("int", "bigint"):

@@ -1,5 +1,6 @@
 """Expressions on codes and labels."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -17,6 +18,12 @@ def normalize_code(code: Column) -> Column:
     return F.btrim(F.lower(code), F.lit(WHITE_SPACE))
 
 
+def code_is(code: Column, *normalized: str) -> Column:
+    """Whether a code normalises to one of a few ASCII values. One match costs less than normalising."""
+    alternatives = "|".join(map(re.escape, normalized))
+    return code.rlike(rf"(?i)\A\p{{IsWhite_Space}}*+(?:{alternatives})\p{{IsWhite_Space}}*+\z")
+
+
 def strip_token(text: Column, token: str) -> Column:
     """The text without any occurrence of ``token``."""
     return F.replace(text, F.lit(token), F.lit(""))

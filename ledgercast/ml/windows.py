@@ -17,6 +17,7 @@ from ledgercast.functions.ledger import client_size, is_csr, renewal_label
 from ledgercast.functions.numeric import row_sum, total
 from ledgercast.functions.periods import Quarter, booked_by, row_period
 from ledgercast.operators.cleaning import CLIENT_BOOK
+from ledgercast.operators.frames import use_all_cores
 from ledgercast.operators.reshaping import spread_periods
 from ledgercast.schemas import TOTAL
 from ledgercast.sources.folders import materialize
@@ -47,7 +48,7 @@ class FeatureTable:
         return self.transform(lambda rows: rows.where(F.col("stage").isin(*stages)))
 
     def materialize(self) -> "FeatureTable":
-        return self.transform(materialize, "windows")
+        return self.transform(materialize, "windows").transform(use_all_cores, "client_number")
 
     def name_array(self) -> Column:
         return F.split(F.lit(",".join(self.names)), ",")

@@ -53,7 +53,8 @@ def conform(frame: DataFrame, schema: Mapping[str, str]) -> DataFrame:
 def coerce_types(frame: DataFrame, types: Mapping[str, str], bad_integer: int | None = None) -> DataFrame:
     """Parse text columns by a column-to-type list. Unreadable values are null, or ``bad_integer``."""
     require_columns(frame, types)
-    typed = frame.withColumns({name: parse_as(F.col(name), sql_type) for name, sql_type in types.items()})
+    parsed = {name: parse_as(F.col(name), sql_type) for name, sql_type in types.items() if sql_type != "string"}
+    typed = frame.withColumns(parsed)
     integers = [name for name, sql_type in types.items() if sql_type in ("int", "bigint")]
     return typed if bad_integer is None else typed.fillna(bad_integer, integers)
 
@@ -89,3 +90,12 @@ def drop_values(frame: DataFrame, column: str, values: Sequence[str] | DataFrame
     if isinstance(values, DataFrame):
         return select_columns(frame.join(values.select(column), column, "left_anti"), frame.columns)
     return exclude_where(frame, F.col(column).isin(*values))
+
+
+def use_all_cores(stored: DataFrame, spread_by: str) -> DataFrame:
+    """Spread a stored table that has fewer input splits than there are cores. A large one is left as it is.
+
+    This is for rows that compress well but take much work each, such as whole files of text.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, spread_by)

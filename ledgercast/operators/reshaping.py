@@ -41,6 +41,12 @@ def to_wide(
     return spread.selectExpr(*keys, *columns)
 
 
+def newest_quarter(wide: DataFrame, base_year: int, ignore: Sequence[str] = ("adjustments",)) -> Quarter | None:
+    """The latest quarter that a wide table has columns for. Planners' figures run ahead, so they are ignored."""
+    columns = (parts for parts in map(WideColumn.parse, wide.columns) if parts and parts.feature not in ignore)
+    return max((Quarter(base_year - parts.year_offset, parts.quarter) for parts in columns), default=None)
+
+
 def fold_years(
     wide: DataFrame, keys: Sequence[str], label: str, features: Mapping[str, str], year_offsets: Sequence[int]
 ) -> DataFrame:

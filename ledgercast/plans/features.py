@@ -37,7 +37,7 @@ def revenue_mix_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def billing_volume_features(spark: SparkSession, folder: str) -> DataFrame:
     """Quarterly numbers of journals and of billings of each type, per client and product."""
-    lines = catalogue.normalize_codes(csr_lines(Book(spark, folder).ledger))
+    lines = csr_lines(Book(spark, folder).ledger)
     return quarterly_features(lines, catalogue.billing_volumes(), CLIENT_PRODUCT)
 
 

@@ -145,7 +145,7 @@ def prepared_model_inputs(spark: SparkSession, folder: str, output: str | None =
 
     forecast = preparation.prepare_forecast_inputs(adjusted_forecast_matrix(book), as_of)
     renewal_windows = windows.renewal_windows(matrices.renewal_matrix(book.matrix_lines), as_of.year)
-    renewal = preparation.prepare_inputs(renewal_windows.materialize(), preparation.RENEWAL_COHORT)
+    renewal = preparation.prepare_renewal_inputs(renewal_windows.materialize())
     catalogue = union_by_name(
         [publish("forecast", forecast, ["model"]), publish("renewal", renewal, list(preparation.RENEWAL_COHORT))]
     )

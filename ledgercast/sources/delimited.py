@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.operators.frames import use_all_cores
 from ledgercast.schemas import ddl
 from ledgercast.sources.folders import Location
 from ledgercast.sources.formats import DOUBLED_QUOTES, UNTRIMMED
@@ -46,13 +47,7 @@ def expand(fields: Column) -> Column:
     return F.inline(F.array(fields))
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core some files. Text compresses so well that a table of files has few input splits."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, "file_id")
-
-
 def unpack_files(files: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> None:
     """Write each row's ``file_text`` as a file of its own into a new folder."""
-    writer = spread_files(files).select("file_text", *partition_by).write.partitionBy(*partition_by)
+    writer = use_all_cores(files, "file_id").select("file_text", *partition_by).write.partitionBy(*partition_by)
     writer.option("maxRecordsPerFile", 1).text(folder.uri)

@@ -6,13 +6,13 @@ is rejected, if it is, and counts of values that could not be read.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.errors import MissingColumnsError
 from ledgercast.functions.numeric import total
-from ledgercast.functions.parsing import parse_as
 from ledgercast.functions.text import holds
+from ledgercast.operators.frames import canonical_names, coerce_types, select_columns, use_all_cores
 from ledgercast.schemas import EXPORT_HEADERS, LINE_DATES, REVENUE_LINE
 from ledgercast.sources import delimited
 from ledgercast.sources.delimited import MALFORMED
@@ -56,7 +56,7 @@ def parse_export_files(files: DataFrame) -> DataFrame:
     other_header = F.format_string("export file %d has another header than the first", "file_id")
     text = F.when(first_line == header_line, F.col("file_text")).otherwise(F.raise_error(other_header))
     raw = (
-        delimited.spread_files(files)
+        use_all_cores(files, "file_id")
         .select("file_id", F.posexplode(delimited.records_of(text)).alias("position", "record"))
         .where(F.col("position") > 0)
         .select("file_id", delimited.expand(delimited.fields_of(F.col("record"), header)))
@@ -66,7 +66,7 @@ def parse_export_files(files: DataFrame) -> DataFrame:
 
 def accepted_lines(records: DataFrame) -> DataFrame:
     """The revenue lines among the records."""
-    return records.where(F.col("rejection").isNull()).select(*REVENUE_LINE)
+    return select_columns(records.where("rejection IS NULL"), list(REVENUE_LINE))
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
@@ -102,25 +102,25 @@ def _folder_header(spark: SparkSession, folder: str) -> list[str]:
 
 def _typed(raw: DataFrame, header: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Turn text fields under the export's headers into records."""
-    delivered = {name.lower(): F.col(f"`{name}`") for name in header}
-    absent = [name for name in EXPORT_HEADERS if name.lower() not in delivered]
+    text = canonical_names(select_columns(raw, [*keep, MALFORMED, *header]), EXPORT_HEADERS)
+    fields = text.columns[-len(header) :]
+    absent = [name for name, column in EXPORT_HEADERS.items() if column not in fields]
     if absent:
         raise MissingColumnsError(f"the ledger export lacks the headers: {', '.join(absent)}")
 
-    text = {column: delivered[name.lower()] for name, column in EXPORT_HEADERS.items()}
-    value = {column: parse_as(text[column], sql_type) for column, sql_type in REVENUE_LINE.items()}
-    unreadable = {
-        column: (text[column].isNotNull() & value[column].isNull()).cast("int")
-        for column in ("net_revenue", *LINE_DATES)
-    }
-    in_calendar = holds(value["ledger_year"].between(1000, 9999) & value["ledger_month"].between(1, 12))
+    def unreadable(*columns: str) -> Column:
+        return F.expr(" + ".join(f"int(delivered.{name} IS NOT NULL AND {name} IS NULL)" for name in columns))
+
+    in_calendar = holds(F.expr("ledger_year BETWEEN 1000 AND 9999 AND ledger_month BETWEEN 1 AND 12"))
     rejection = F.when(F.col(MALFORMED).isNotNull(), WRONG_WIDTH).when(~in_calendar, BAD_PERIOD)
-    record = F.coalesce(MALFORMED, delimited.record_of(F.struct(*delivered.values())))
-    return raw.select(
-        *keep,
-        *(typed.alias(column) for column, typed in value.items()),
-        rejection.alias("rejection"),
-        F.when(rejection.isNotNull(), record).alias("rejected_record"),
-        unreadable["net_revenue"].alias("bad_amounts"),
-        sum(unreadable[column] for column in LINE_DATES).alias("bad_dates"),
+    record = F.coalesce(MALFORMED, delimited.record_of(F.col("delivered")))
+    delivered = f"struct({', '.join(f'`{name}`' for name in fields)}) AS delivered"
+    checked = coerce_types(text.selectExpr("*", delivered), REVENUE_LINE).withColumns(
+        {
+            "rejection": rejection,
+            "rejected_record": F.when(rejection.isNotNull(), record),
+            "bad_amounts": unreadable("net_revenue"),
+            "bad_dates": unreadable(*LINE_DATES),
+        }
     )
+    return select_columns(checked, [*keep, *REVENUE_LINE, "rejection", "rejected_record", "bad_amounts", "bad_dates"])
