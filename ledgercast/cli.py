@@ -7,13 +7,16 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from ledgercast.book import Book
 from ledgercast.jobs.forecast import run_forecast
 from ledgercast.jobs.ledger_load import run_ledger_load, run_year_end_rollover
 from ledgercast.jobs.refresh import run_monthly_refresh, run_snapshot_backfill
 from ledgercast.jobs.renewal import run_renewal
+from ledgercast.jobs.tracking import LINE_JOBS, ingest_exports
 from ledgercast.ml import renewal
 from ledgercast.ml.revenue import BoostingSearch
 from ledgercast.session import build_session
+from ledgercast.sources.folders import Location
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -55,6 +58,13 @@ def build_parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="as yyyy-mm-dd")
 
     command("backfill", "rebuild the missing monthly snapshots of the prediction report", _backfill)
+
+    ingest = command("ingest", "load the export files that have arrived since the last run", _ingest, tables=False)
+    ingest.add_argument("--inbox", required=True, help="folder in which export files arrive")
+
+    track = command("track", "update a live table with the lines that have arrived since the last run", _track)
+    track.add_argument("table", choices=LINE_JOBS)
+    track.add_argument("--inbox", required=True, help="folder in which Parquet files of revenue lines arrive")
     return parser
 
 
@@ -91,3 +101,12 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     run_snapshot_backfill(spark, options.input, options.output)
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    ingest_exports(Location(spark, options.inbox), Location(spark, options.output))
+
+
+def _track(spark: SparkSession, options: argparse.Namespace) -> None:
+    catch_up = LINE_JOBS[options.table]
+    catch_up(Book(spark, options.input), Location(spark, options.inbox), Location(spark, options.output))

@@ -22,10 +22,6 @@ class Quarter(NamedTuple):
     year: int
     number: int
 
-    @classmethod
-    def of_period(cls, period: int) -> "Quarter":
-        return cls(period // 4, period % 4 + 1)
-
     @property
     def period(self) -> int:
         return self.year * 4 + self.number - 1

@@ -7,27 +7,23 @@ Several models are in flight at a time, because the small ones cannot fill a clu
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any, TypeVar
+from decimal import Decimal
+from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgercast.operators.frames import conform, union_by_name
+from ledgercast.schemas import ddl
 from ledgercast.sources.folders import Location, scratch_folder
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-MODELS_IN_FLIGHT = 8
-
 # A task gets at least the first number of rows, to be worth starting, and at most about the second.
 _ROWS_PER_TASK = (10_000, 500_000)
 
@@ -40,7 +36,13 @@ class Sample:
     schema: StructType
     size: int = 0
     width: int = 0
-    label_totals: Sequence[Any] = ()
+    label_totals: Sequence[int | Decimal] = ()
+
+    def label_total(self, position: int = 0) -> int | Decimal:
+        return self.label_totals[position] if self.size else 0
+
+    def label_mean(self, position: int = 0) -> float:
+        return float(self.label_total(position)) / max(self.size, 1)
 
     def rows(self) -> DataFrame:
         """The rows, with ``features`` as an MLlib vector."""
@@ -115,36 +117,26 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(F.to_json(F.struct(*columns)))
 
 
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], limit: int = MODELS_IN_FLIGHT
-) -> list[Result]:
-    """Submit the Spark jobs of up to ``limit`` items at a time, under the caller's job group and pool."""
-
-    def submit(pool: ThreadPoolExecutor, item: Item):
-        return pool.submit(inheritable_thread_target(spark)(work), item)
-
-    with ThreadPoolExecutor(limit) as pool:
-        try:
-            return [future.result() for future in [submit(pool, item) for item in items]]
-        finally:
-            pool.shutdown(cancel_futures=True)
-
-
 class ScoreCollector:
-    """Gathers the scores of many models in shared scratch space, so no model outlives its own scoring."""
+    """Gathers the scores of many models in shared scratch space, so no model outlives its own scoring.
+
+    Scores have the columns of ``scored_rows`` and then the ``added`` ones.
+    """
 
-    def __init__(self, spark: SparkSession, schema: StructType):
-        self._folder = scratch_folder(spark, "scores")
-        self._schema = schema
+    def __init__(self, scored_rows: DataFrame, added: Mapping[str, str]):
+        self._folder = scratch_folder(scored_rows.sparkSession, "scores")
+        self._schema = {**dict(scored_rows.dtypes), **added}
 
-    def add(self, scores: DataFrame) -> None:
-        scores.selectExpr(*self._schema.names).write.parquet((self._folder / uuid.uuid4().hex).uri)
+    def add(self, *scores: DataFrame) -> None:
+        rows = union_by_name(conform(part, self._schema) for part in scores)
+        rows.write.parquet((self._folder / uuid.uuid4().hex).uri)
 
     def read(self) -> DataFrame:
-        return self._folder.spark.read.schema(self._schema).parquet(self._folder.uri, recursiveFileLookup=True)
+        reader = self._folder.spark.read.schema(ddl(self._schema))
+        return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
 
-def model_facts(spark: SparkSession, facts: Sequence[Mapping[str, Any]], schema: str) -> DataFrame:
+def model_facts(spark: SparkSession, facts: Iterable[Mapping[str, Any]], schema: Mapping[str, str]) -> DataFrame:
     """A table of what was learnt about each model, such as its settings or importances."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(ddl(schema))
     return spark.createDataFrame(pa.Table.from_pylist(list(facts), to_arrow_schema(struct)), struct)

@@ -24,6 +24,10 @@ from ledgercast.sources.folders import materialize
 
 TUNE, REFIT, SCORE = "tune", "refit", "score"
 YEARS_BACK = {TUNE: 2, REFIT: 1, SCORE: 0}
+
+# The refit rows while they stand in for unknown ones, to judge a model that was trained on the tune rows.
+VALIDATE = "validate"
+
 WINDOW_QUARTERS = 8
 HORIZONS = (0, 1, 2, 3)
 

@@ -7,7 +7,7 @@ from ledgercast.book import Book
 from ledgercast.functions.ledger import is_accrual_journal
 from ledgercast.operators import cleaning, clients, planning, quality
 from ledgercast.operators.frames import drop_values, exclude_where
-from ledgercast.operators.grouping import collapse_copies
+from ledgercast.operators.grouping import collapse_copies, first_non_null
 from ledgercast.operators.lookups import layered_zone_lookup
 from ledgercast.sources.folders import output_folder
 from ledgercast.sources.published import publish_csv, publish_parquet
@@ -87,6 +87,13 @@ def client_directory(spark: SparkSession, folder: str) -> DataFrame:
     return clients.client_directory(Book(spark, folder).ledger)
 
 
+def client_first_known_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each client's first name, company and hierarchy codes that are not null, from whichever lines have them."""
+    details = ("client_nm", "company_number", "client_level2_cd", "client_level3_cd")
+    lines = cleaning.pool_missing_clients(Book(spark, folder).ledger)
+    return first_non_null(lines.select("client_number", *details, "load_order"), ["client_number"])
+
+
 def client_profile_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's usual zone, industry and segment per quarter."""
     book = Book(spark, folder)

@@ -7,5 +7,7 @@ WITH years AS (
     GROUP BY ledger_year
 ),
 based AS (SELECT *, max(ledger_year + ended::INT) OVER () AS base_year FROM years)
-SELECT ledger_year, base_year, base_year - ledger_year AS year_offset, year_offset <= 4 AS retained, line_count, net_revenue
+SELECT
+    ledger_year, base_year, base_year - ledger_year AS year_offset, year_offset <= 4 AS retained,
+    line_count, net_revenue
 FROM based

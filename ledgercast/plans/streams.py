@@ -8,74 +8,55 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from ledgercast.book import Book
 from ledgercast.functions.ledger import line_totals
-from ledgercast.schemas import REVENUE_LINE, ddl
+from ledgercast.jobs import tracking
 from ledgercast.sources.delimited import unpack_files
-from ledgercast.sources.exports import stream_export_folder
-from ledgercast.sources.folders import scratch_folder
-from ledgercast.sources.published import PublishedTable
-from ledgercast.streaming import trackers
-from ledgercast.streaming.replay import deliveries
-from ledgercast.streaming.sinks import append_to, drain
+from ledgercast.sources.folders import Location, scratch_folder
+from ledgercast.streaming.replay import deliveries, replay
 
 
 def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals of the ledger that results from loading each export file once, as it arrives."""
-    scratch = scratch_folder(spark, "export-stream")
-    inbox, ledger = scratch / "inbox", scratch / "ledger"
-    for number, files in enumerate(deliveries(Book(spark, folder).table("ledger_exports"), "file_id")):
-        unpack_files(files, inbox / f"delivery-{number}")
-        records = stream_export_folder(spark, inbox.uri, trackers.FILES_PER_BATCH)
-        drain(*trackers.ingest_exports(records, ledger, scratch / "quarantine"))
-
+    files, output = Book(spark, folder).table("ledger_exports"), scratch_folder(spark, "output")
+    lines = replay(deliveries(files, "file_id"), unpack_files, lambda inbox: tracking.ingest_exports(inbox, output))
     line_count, net_revenue = line_totals()
-    months = spark.read.schema(ddl(REVENUE_LINE)).parquet(ledger.uri).groupBy("ledger_year", "ledger_month")
+    months = lines.groupBy("ledger_year", "ledger_month")
     return months.agg(line_count, F.count("net_revenue").alias("amount_count"), net_revenue)
 
 
 def stream_clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue lines, cleaned and enriched as they arrive."""
-    book, target = Book(spark, folder), scratch_folder(spark, "cleaned-stream")
-    _replay(book, lambda lines: append_to(book.clean(lines), target))
     line = ("load_order", "ledger_year", "ledger_month", "client_number", "fcs_department_nr", "net_revenue")
-    stored = spark.read.schema(book.cleaned.schema).parquet(target.uri)
-    return stored.select(*line, "non_recurring_flag", "sales_zone", "industry", "market_segment")
+    cleaned = _replay_ledger(Book(spark, folder), tracking.clean_new_lines)
+    return cleaned.select(*line, "non_recurring_flag", "sales_zone", "industry", "market_segment")
 
 
 def stream_zone_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue by zone, product and quarter, kept current with late postings included."""
-    book, table = Book(spark, folder), PublishedTable(scratch_folder(spark, "zone-revenue"))
-    _replay(book, lambda lines: trackers.track_zone_revenue(book.in_sales_zones(lines), table))
-    return table.read()
+    return _replay_ledger(Book(spark, folder), tracking.update_zone_revenue)
 
 
 def stream_quarter_close(spark: SparkSession, folder: str) -> DataFrame:
     """When each zone's quarters became complete, which is when a forecast can run."""
-    book, table = Book(spark, folder), PublishedTable(scratch_folder(spark, "quarter-close"))
-    _replay(book, lambda lines: trackers.track_quarter_close(book.in_sales_zones(lines), table))
-    return table.read()
+    return _replay_ledger(Book(spark, folder), tracking.update_quarter_close)
 
 
 def stream_renewal_months(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's renewal month per year, moved or withdrawn as reversals arrive."""
-    book, table = Book(spark, folder), trackers.by_year(scratch_folder(spark, "renewal-months"))
-    _replay(book, lambda lines: trackers.track_renewal_months(book.by_account(lines), table))
-    return table.read().drop("monthly")
+    return _replay_ledger(Book(spark, folder), tracking.update_renewal_months)
 
 
 def stream_year_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's year-on-year growth, corrected in both years when a late line arrives."""
-    table = trackers.by_year(scratch_folder(spark, "year-growth"))
-    _replay(Book(spark, folder), lambda lines: trackers.track_year_growth(lines, table))
-    return table.read()
+    return _replay_ledger(Book(spark, folder), tracking.update_year_growth)
 
 
-def _replay(book: Book, job: Callable[[DataFrame], DataStreamWriter]) -> None:
-    inbox = scratch_folder(book.folder.spark, "inbox")
-    writer = job(trackers.stream_ledger(inbox))
-    for number, lines in enumerate(deliveries(book.ledger, "load_order")):
-        lines.write.parquet((inbox / f"delivery-{number}").uri)
-        drain(writer)
+def _replay_ledger(book: Book, job: Callable[[Book, Location, Location], DataFrame]) -> DataFrame:
+    output = scratch_folder(book.folder.spark, "output")
+    return replay(
+        deliveries(book.ledger, "load_order"),
+        write=lambda lines, target: lines.write.parquet(target.uri),
+        catch_up=lambda inbox: job(book, inbox, output),
+    )

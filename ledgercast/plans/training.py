@@ -9,7 +9,8 @@ from ledgercast.features.definitions import CLIENT_PRODUCT, PRODUCT
 from ledgercast.features.matrices import ENTITY
 from ledgercast.functions.periods import QUARTER, booked_by, row_period
 from ledgercast.jobs.forecast import adjusted_forecast_matrix
-from ledgercast.ml import categories, cohorts, correlation, preparation, sparsity, windows
+from ledgercast.ml import cohorts, correlation, preparation, sparsity, windows
+from ledgercast.ml.categories import Indicators
 from ledgercast.ml.families import constant_families
 from ledgercast.ml.windows import HORIZONS, REFIT, SCORE, FeatureTable
 from ledgercast.operators.cleaning import csr_lines
@@ -70,14 +71,14 @@ def approx_cohort_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's indicator positions in its zone's model, fitted on those active in the refit window."""
-    book, zone = Book(spark, folder), ["sales_zone"]
-    slots = {"model_industry": "industry_slot", "market_segment": "segment_slot", "cohort_product": "product_slot"}
+    book = Book(spark, folder)
     active = F.bool_or(row_period().isin(*windows.window_periods(book.zoned_calendar.as_of, REFIT)))
-    entities = materialize(_entity_quarters(book).groupBy(*ENTITY).agg(active.alias("active")), "entities")
-    entities = _with_cohorts(entities)
-    fitted = categories.fit_indicators(entities.where("active"), zone, list(slots))
-    named = (F.col("slots")[position].alias(name) for position, name in enumerate(slots.values()))
-    return categories.attach_slots(entities, fitted, zone, list(slots)).select(*ENTITY, *named, "indicator_count")
+    entities = _entity_quarters(book).groupBy(*ENTITY).agg(active.alias("active"))
+    entities = _with_cohorts(materialize(entities, "entities"))
+    categories = ("model_industry", "market_segment", "cohort_product")
+    slots = ("industry_slot", "segment_slot", "product_slot")
+    indicators = Indicators.fit(entities.where("active"), ["sales_zone"], categories)
+    return indicators.attach_slots(entities, slots).select(*ENTITY, *slots, "indicator_count")
 
 
 def constant_feature_families(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,6 +124,15 @@ def sparsity_rules(spark: SparkSession, folder: str) -> DataFrame:
     return _name_features(sparsity.profile_features(table.rows, PRODUCT, F.col("stage") == REFIT), table)
 
 
+def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The training and scoring values of every feature that its product's sparsity rules keep, encoded."""
+    table = revenue_windows(Book(spark, folder)).stages(REFIT, SCORE).materialize()
+    rules = sparsity.profile_features(table.rows, PRODUCT, F.col("stage") == REFIT).where("encoding != 'drop'")
+    values = preparation.PreparedInputs(table.rows, materialize(rules, "rules")).values(PRODUCT)
+    encoded = sparsity.encode_value(F.col("value"), F.struct("encoding", "p99")).alias("encoded_value")
+    return _name_features(values.select(*CLIENT_PRODUCT, "stage", "position", "encoding", encoded), table)
+
+
 def approx_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per product, each training feature's estimated distinct values and 99th percentile."""
     training = revenue_windows(Book(spark, folder)).stages(REFIT)

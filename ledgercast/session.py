@@ -10,6 +10,11 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the call site of every Column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Hundreds of models share the same generated code, and nobody reads their plans in full.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
+    # With one session there is nothing to isolate, and isolation slows every compilation of generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -27,10 +27,12 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names of the entries that start with ``prefix``; none if the folder is absent."""
-        file_system, pattern = (self / f"{prefix}*")._resolve()
-        return sorted(entry.getPath().getName() for entry in file_system.globStatus(pattern) or ())
+    def names(self, pattern: str, last: int | None = None) -> list[str]:
+        """The names that match a glob, sorted, or only the ``last`` few. An absent folder has none."""
+        file_system, path = (self / pattern)._resolve()
+        entries = file_system.globStatus(path) or ()
+        first = 0 if last is None else max(len(entries) - last, 0)
+        return [entries[index].getPath().getName() for index in range(first, len(entries))]
 
     def make_folder(self) -> None:
         file_system, path = self._resolve()

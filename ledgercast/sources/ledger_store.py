@@ -25,7 +25,8 @@ class SourceWindow:
 
     def base_year(self) -> int:
         """The year last rolled to, or 0 if the window has never moved."""
-        return max((int(name.removeprefix(_BASE_YEAR)) for name in self.folder.names(_BASE_YEAR)), default=0)
+        marks = self.folder.names(f"{_BASE_YEAR}*")
+        return max((int(mark.removeprefix(_BASE_YEAR)) for mark in marks), default=0)
 
     def roll_to(self, base_year: int) -> None:
         (self.folder / f"{_BASE_YEAR}{base_year}").make_folder()

@@ -4,10 +4,10 @@ Spark's overwrite mode deletes the old files before the new ones exist, so a job
 loses the output. Here every write goes to a new ``version=N`` folder, and a small manifest, written last,
 makes it the current one::
 
-    ledger/version=000001/ledger_year=2024/part-...parquet
-    ledger/version=000001/ledger_year=2025/part-...parquet     superseded
-    ledger/version=000002/ledger_year=2025/part-...parquet
-    ledger/_manifests/version=000002.json                      2024 from version 1, 2025 from version 2
+    ledger/version=00000001/ledger_year=2024/part-...parquet
+    ledger/version=00000001/ledger_year=2025/part-...parquet     superseded
+    ledger/version=00000002/ledger_year=2025/part-...parquet
+    ledger/_manifests/version=00000002.json                      2024 from version 1, 2025 from version 2
 
 Published files are never changed or removed. One job at a time may write to a table.
 """
@@ -57,6 +57,13 @@ class PublishedTable:
         """The folders that hold the table's files now, for tools that read them directly."""
         return self._folders(self._manifest())
 
+    def superseded_folders(self) -> list[str]:
+        """The older versions that nothing current lies in, for housekeeping once their readers are done."""
+        in_use = set(self._versions(self._manifest()).values())
+        newest = max(map(_number, in_use), default=0)
+        unused = (name for name in self.folder.names(f"{_VERSION}=*") if name not in in_use)
+        return [(self.folder / name).uri for name in unused if _number(name) < newest]
+
     def read(self) -> DataFrame:
         """The table as it is now. The frame stays valid when a later version is published."""
         manifest = self._manifest()
@@ -96,15 +103,13 @@ class PublishedTable:
 
     def _next_version(self) -> str:
         """The first number above all versions, finished or not, so a stopped write is never reused."""
-        taken = [int(name.partition("=")[2]) for name in self.folder.names(f"{_VERSION}=")]
-        return f"{_VERSION}={max(taken, default=0) + 1:06d}"
+        taken = map(_number, self.folder.names(f"{_VERSION}=*", last=1))
+        return f"{_VERSION}={max(taken, default=0) + 1:08d}"
 
     def _manifest(self) -> dict[str, Any]:
-        names = [name for name in (self.folder / _MANIFESTS).names() if name.endswith(".json")]
-        if not names:
-            return {}
-        latest = max(names, key=lambda name: (len(name), name))
-        return json.loads((self.folder / _MANIFESTS / latest).read_text())
+        manifests = self.folder / _MANIFESTS
+        latest = manifests.names("*.json", last=1)
+        return json.loads((manifests / latest[0]).read_text()) if latest else {}
 
     @staticmethod
     def _versions(manifest: Mapping[str, Any]) -> dict[Partition, str]:
@@ -117,12 +122,17 @@ class PublishedTable:
         ]
 
 
+def _number(name: str) -> int:
+    """The number in a folder name such as ``ledger_year=2025``."""
+    return int(name.partition("=")[2])
+
+
 def _partitions_in(folder: Location, columns: Sequence[str]) -> list[Partition]:
     if not columns:
         return [()]
     return [
-        (int(name.partition("=")[2]), *rest)
-        for name in folder.names(f"{columns[0]}=")
+        (_number(name), *rest)
+        for name in folder.names(f"{columns[0]}=*")
         for rest in _partitions_in(folder / name, columns[1:])
     ]
 

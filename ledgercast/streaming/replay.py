@@ -1,8 +1,13 @@
 """Feeding a stored table to an incremental job in the order of arrival, to build its state from history."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.concurrency import concurrently
+from ledgercast.sources.folders import Location, scratch_folder
+
 DELIVERIES = 3
 
 
@@ -15,3 +20,20 @@ def deliveries(table: DataFrame, order: str, count: int = DELIVERIES) -> list[Da
         parts.append(rest.where(position <= cut))
         rest = table.where(position > cut)
     return [*parts, rest]
+
+
+def replay(
+    parts: Sequence[DataFrame], write: Callable[[DataFrame, Location], None], catch_up: Callable[[Location], DataFrame]
+) -> DataFrame:
+    """Land the parts in an inbox one by one, run a job after each, and return the last run's result.
+
+    A part is written aside and then moved in, as a sender must do: a stream must never see half a file.
+    """
+    spark = parts[0].sparkSession
+    staging, inbox = scratch_folder(spark, "staging"), scratch_folder(spark, "inbox")
+    named = {f"delivery-{number}": part for number, part in enumerate(parts)}
+    concurrently(spark, lambda name: write(named[name], staging / name), named)
+    for name in named:
+        (staging / name).move_to(inbox / name)
+        stored = catch_up(inbox)
+    return stored

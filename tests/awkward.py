@@ -10,7 +10,8 @@ import pyarrow.parquet as pq
 
 from ledgercast.schemas import INPUT_TABLES
 
-ODD_TEXT = ("", " ", "Missing", "Other", "null", 'say "hi", then\nleave', "a\r\nb", "back\\", "#1", "\u5546", "\U0001f600")
+LOOKALIKES = ("", " ", "Missing", "Other", "null")
+ODD_TEXT = (*LOOKALIKES, 'say "hi", then\nleave', "a\r\nb", "back\\", "#1", "\u5546", "\U0001f600")
 
 ODD_VALUES = {
     "net_revenue": tuple(map(Decimal, ("0.00", "0.50", "0.51", "-0.50", "2.50", "10000.00", "250000.00"))),

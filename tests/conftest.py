@@ -21,8 +21,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("OFF")

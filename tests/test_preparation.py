@@ -48,7 +48,8 @@ def test_correlations_survive_large_offsets_and_any_split(spark, monkeypatch, co
     monkeypatch.setattr(correlation, "_CORES_PER_LANE", cores_per_lane)
     signal, noise = np.random.default_rng(1).normal(size=(2, 500))
     columns = np.column_stack([1e9 + signal, noise / 3 - signal, np.full(500, 0.1), noise])
-    rows = frame(spark, "model string, features array<double>", [*((None, row) for row in columns), ("one", columns[0])])
+    rows = [*((None, row) for row in columns), ("one", columns[0])]
+    rows = frame(spark, "model string, features array<double>", rows)
     found = dict(correlation.find_correlated(rows.repartition(7), ["model"]).select("model", "pairs").collect())
     assert found == {None: [(0, 1, pytest.approx(np.corrcoef(columns[:, :2].T)[0, 1], abs=1e-7))], "one": []}
 
@@ -169,7 +170,8 @@ def test_prepared_inputs_follow_their_lineage(spark):
     rows = [("m", stage, number, row) for stage, values in windows.items() for number, row in enumerate(values)]
     rows.append(("untrained", "score", 0, windows["score"][0]))
     table = FeatureTable(frame(spark, "model string, stage string, id int, features array<double>", rows), names)
-    prepared = preparation.prepare_inputs(table, ["model"], frame(spark, "model string, ignored array<int>", [("m", [6])]))
+    ignored = frame(spark, "model string, ignored array<int>", [("m", [6])])
+    prepared = preparation.prepare_inputs(table, ["model"], ignored)
 
     found = defaultdict(list)
     for model, stage, _, features in tuples(prepared.rows, "model", "stage", "id", "features"):

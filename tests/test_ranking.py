@@ -70,7 +70,8 @@ def test_profile_estimates_on_many_rows(spark):
 
 def test_estimated_feature_profile(spark, awkward_book):
     lists = """-- uses: window_values
-        SELECT product_line_nm, feature, list(amount) AS amounts FROM window_values WHERE stage = 'refit' GROUP BY ALL"""
+        SELECT product_line_nm, feature, list(amount) AS amounts
+        FROM window_values WHERE stage = 'refit' GROUP BY ALL"""
     exact = run_sql(with_dependencies(lists), awkward_book).to_pylist()
     exact = {(row["product_line_nm"], row["feature"]): row["amounts"] for row in exact}
     for estimate in training.approx_feature_profile(spark, awkward_book).collect():

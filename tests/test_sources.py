@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgercast.errors import MissingColumnsError
-from ledgercast.schemas import EXPORT_HEADERS, PREDICTION_REPORT, ddl
+from ledgercast.schemas import PREDICTION_REPORT, ddl
 from ledgercast.sources import exports
 from ledgercast.sources.folders import Location
 from ledgercast.sources.plan_files import read_plan_folder

@@ -21,6 +21,7 @@ def test_a_publication_replaces_the_previous_one_completely(spark, folder):
     assert tuples(published.read()) == [(3, "c")]
     assert tuples(spark.read.csv(published.current_folders(), header=True)) == [("3", "c")]
     assert earlier.count() == 2
+    assert published.superseded_folders() == [(folder / "version=00000001").uri]
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=lambda file_format: file_format.name)
