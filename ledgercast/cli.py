@@ -61,6 +61,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     ingest = command("ingest", "load the export files that have arrived since the last run", _ingest, tables=False)
     ingest.add_argument("--inbox", required=True, help="folder in which export files arrive")
+    ingest.add_argument("--packed", action="store_true", help="they arrive as rows of Parquet files")
 
     track = command("track", "update a live table with the lines that have arrived since the last run", _track)
     track.add_argument("table", choices=LINE_JOBS)
@@ -104,7 +105,7 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    ingest_exports(Location(spark, options.inbox), Location(spark, options.output))
+    ingest_exports(Location(spark, options.inbox), Location(spark, options.output), options.packed)
 
 
 def _track(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -4,16 +4,20 @@ from pyspark.sql import DataFrame
 
 from ledgercast.book import Book
 from ledgercast.schemas import REVENUE_LINE, ddl
-from ledgercast.sources.exports import accepted_lines, rejected_records, stream_export_folder
+from ledgercast.sources.exports import accepted_lines, rejected_records, stream_export_folder, stream_export_table
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import PublishedTable
 from ledgercast.streaming import trackers
 from ledgercast.streaming.sinks import append_to, drain
 
 
-def ingest_exports(inbox: Location, output: Location) -> DataFrame:
-    """Add each new export file's lines to the stored ones, by year, and its bad records to a quarantine."""
-    records = stream_export_folder(inbox.spark, inbox.uri, trackers.FILES_PER_BATCH)
+def ingest_exports(inbox: Location, output: Location, packed: bool = False) -> DataFrame:
+    """Add each new export file's lines to the stored ones, by year, and its bad records to a quarantine.
+
+    The files arrive as they are or, if ``packed``, as the rows of a table of files.
+    """
+    stream = stream_export_table if packed else stream_export_folder
+    records = stream(inbox.spark, inbox.uri, trackers.FILES_PER_BATCH)
     lines, quarantine = output / "ingested_lines", output / "ingest_quarantine"
     drain(append_to(accepted_lines(records), lines, ["ledger_year"]), append_to(rejected_records(records), quarantine))
     return inbox.spark.read.schema(ddl(REVENUE_LINE)).parquet(lines.uri)

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgercast.book import Book
 from ledgercast.functions.ledger import line_totals
 from ledgercast.jobs import tracking
-from ledgercast.sources.delimited import unpack_files
 from ledgercast.sources.folders import Location, scratch_folder
 from ledgercast.streaming.replay import deliveries, replay
 
@@ -20,7 +19,7 @@ from ledgercast.streaming.replay import deliveries, replay
 def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly totals of the ledger that results from loading each export file once, as it arrives."""
     files, output = Book(spark, folder).table("ledger_exports"), scratch_folder(spark, "output")
-    lines = replay(deliveries(files, "file_id"), unpack_files, lambda inbox: tracking.ingest_exports(inbox, output))
+    lines = replay(deliveries(files, "file_id"), lambda inbox: tracking.ingest_exports(inbox, output, packed=True))
     line_count, net_revenue = line_totals()
     months = lines.groupBy("ledger_year", "ledger_month")
     return months.agg(line_count, F.count("net_revenue").alias("amount_count"), net_revenue)
@@ -55,8 +54,4 @@ def stream_year_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replay_ledger(book: Book, job: Callable[[Book, Location, Location], DataFrame]) -> DataFrame:
     output = scratch_folder(book.folder.spark, "output")
-    return replay(
-        deliveries(book.ledger, "load_order"),
-        write=lambda lines, target: lines.write.parquet(target.uri),
-        catch_up=lambda inbox: job(book, inbox, output),
-    )
+    return replay(deliveries(book.ledger, "load_order"), lambda inbox: job(book, inbox, output))

@@ -73,8 +73,7 @@ def one_hot_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each entity's indicator positions in its zone's model, fitted on those active in the refit window."""
     book = Book(spark, folder)
     active = F.bool_or(row_period().isin(*windows.window_periods(book.zoned_calendar.as_of, REFIT)))
-    entities = _entity_quarters(book).groupBy(*ENTITY).agg(active.alias("active"))
-    entities = _with_cohorts(materialize(entities, "entities"))
+    entities = _with_cohorts(_entity_quarters(book).groupBy(*ENTITY).agg(active.alias("active")))
     categories = ("model_industry", "market_segment", "cohort_product")
     slots = ("industry_slot", "segment_slot", "product_slot")
     indicators = Indicators.fit(entities.where("active"), ["sales_zone"], categories)
@@ -171,6 +170,7 @@ def _entity_quarters(book: Book) -> DataFrame:
 
 
 def _with_cohorts(entities: DataFrame) -> DataFrame:
+    entities = materialize(entities, "entities")
     return cohorts.attach_cohorts(entities, cohorts.find_cohorts(entities))
 
 

@@ -13,7 +13,7 @@ from ledgercast.errors import MissingColumnsError
 from ledgercast.functions.numeric import total
 from ledgercast.functions.text import holds
 from ledgercast.operators.frames import canonical_names, coerce_types, select_columns, use_all_cores
-from ledgercast.schemas import EXPORT_HEADERS, LINE_DATES, REVENUE_LINE
+from ledgercast.schemas import EXPORT_HEADERS, INPUT_TABLES, LINE_DATES, REVENUE_LINE, ddl
 from ledgercast.sources import delimited
 from ledgercast.sources.delimited import MALFORMED
 
@@ -49,19 +49,18 @@ def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int)
 
 def parse_export_files(files: DataFrame) -> DataFrame:
     """The records of export files that are kept in a table, with their ``file_id``."""
-    first_line = F.regexp_extract("file_text", _FIRST_LINE, 1)
-    first = files.limit(1).select(first_line, F.regexp_extract_all(first_line, F.lit(_HEADER_NAME))).first()
-    header_line, header = first or ("", list(EXPORT_HEADERS))
+    return _parse_texts(use_all_cores(files, "file_id"), header_from=files)
 
-    other_header = F.format_string("export file %d has another header than the first", "file_id")
-    text = F.when(first_line == header_line, F.col("file_text")).otherwise(F.raise_error(other_header))
-    raw = (
-        use_all_cores(files, "file_id")
-        .select("file_id", F.posexplode(delimited.records_of(text)).alias("position", "record"))
-        .where(F.col("position") > 0)
-        .select("file_id", delimited.expand(delimited.fields_of(F.col("record"), header)))
-    )
-    return _typed(raw, header, keep=["file_id"])
+
+def stream_export_table(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """Like ``parse_export_files``, as a stream of a table that grows by Parquet files.
+
+    Thousands of small exports travel much faster packed like this than as files of their own.
+    """
+    schema = ddl(INPUT_TABLES["ledger_exports"])
+    arrived = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return _parse_texts(reader.parquet(folder).repartition("file_id"), header_from=arrived)
 
 
 def accepted_lines(records: DataFrame) -> DataFrame:
@@ -94,6 +93,22 @@ def audit_export_files(files: DataFrame) -> DataFrame:
     return files.select("file_id").join(counts, "file_id", "left").fillna(0)
 
 
+def _parse_texts(files: DataFrame, header_from: DataFrame) -> DataFrame:
+    """Parse every file by the header of one of them, and stop at a file that has another."""
+    first_line = F.regexp_extract("file_text", _FIRST_LINE, 1)
+    first = header_from.select(first_line, F.regexp_extract_all(first_line, F.lit(_HEADER_NAME))).first()
+    header_line, header = first or ("", list(EXPORT_HEADERS))
+
+    other_header = F.format_string("export file %d has another header than the first", "file_id")
+    text = F.when(first_line == header_line, F.col("file_text")).otherwise(F.raise_error(other_header))
+    raw = (
+        files.select("file_id", F.posexplode(delimited.records_of(text)).alias("position", "record"))
+        .where(F.col("position") > 0)
+        .select("file_id", delimited.expand(delimited.fields_of(F.col("record"), header)))
+    )
+    return _typed(raw, header, keep=["file_id"])
+
+
 def _folder_header(spark: SparkSession, folder: str) -> list[str]:
     """The header of one of the files, which decides the order of the fields."""
     header = spark.read.options(**{**_FILE_OPTIONS, "enforceSchema": "true"}).csv(folder).columns

@@ -22,9 +22,7 @@ def deliveries(table: DataFrame, order: str, count: int = DELIVERIES) -> list[Da
     return [*parts, rest]
 
 
-def replay(
-    parts: Sequence[DataFrame], write: Callable[[DataFrame, Location], None], catch_up: Callable[[Location], DataFrame]
-) -> DataFrame:
+def replay(parts: Sequence[DataFrame], catch_up: Callable[[Location], DataFrame]) -> DataFrame:
     """Land the parts in an inbox one by one, run a job after each, and return the last run's result.
 
     A part is written aside and then moved in, as a sender must do: a stream must never see half a file.
@@ -32,7 +30,7 @@ def replay(
     spark = parts[0].sparkSession
     staging, inbox = scratch_folder(spark, "staging"), scratch_folder(spark, "inbox")
     named = {f"delivery-{number}": part for number, part in enumerate(parts)}
-    concurrently(spark, lambda name: write(named[name], staging / name), named)
+    concurrently(spark, lambda name: named[name].write.parquet((staging / name).uri), named)
     for name in named:
         (staging / name).move_to(inbox / name)
         stored = catch_up(inbox)
