@@ -1,17 +1,21 @@
 """Each step of preparing training data, on its own, so that its effect can be inspected."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.book import Book
+from ledgercast.concurrency import side_by_side
 from ledgercast.features import matrices
 from ledgercast.features.definitions import CLIENT_PRODUCT, PRODUCT
 from ledgercast.features.matrices import ENTITY
 from ledgercast.functions.periods import QUARTER, booked_by, row_period
 from ledgercast.jobs.forecast import adjusted_forecast_matrix
-from ledgercast.ml import cohorts, correlation, preparation, sparsity, windows
+from ledgercast.ml import cohorts, correlation, sparsity, windows
 from ledgercast.ml.categories import Indicators
 from ledgercast.ml.families import constant_families
+from ledgercast.ml.preparation import RENEWAL_COHORT, PreparedInputs, prepare_forecast_inputs, prepare_renewal_inputs
 from ledgercast.ml.windows import HORIZONS, REFIT, SCORE, FeatureTable
 from ledgercast.operators.cleaning import csr_lines
 from ledgercast.operators.frames import union_by_name
@@ -113,7 +117,7 @@ def collapse_correlated(spark: SparkSession, folder: str, output: str | None = N
     reduced = publish_parquet(correlation.collapse(table.rows, plan, PRODUCT), target / "reduced_inputs").read()
     lineage = correlation.lineage(plan, PRODUCT, table.name_array())
     groups = publish_parquet(lineage, target / "reduced_lineage").read().where("group_number IS NOT NULL")
-    values = preparation.PreparedInputs(reduced, groups).values(PRODUCT)
+    values = PreparedInputs(reduced, groups).values(PRODUCT)
     return values.selectExpr(*CLIENT_PRODUCT, "stage", "group_number", "value AS group_value")
 
 
@@ -127,7 +131,7 @@ def encoded_features(spark: SparkSession, folder: str) -> DataFrame:
     """The training and scoring values of every feature that its product's sparsity rules keep, encoded."""
     table = revenue_windows(Book(spark, folder)).stages(REFIT, SCORE).materialize()
     rules = sparsity.profile_features(table.rows, PRODUCT, F.col("stage") == REFIT).where("encoding != 'drop'")
-    values = preparation.PreparedInputs(table.rows, materialize(rules, "rules")).values(PRODUCT)
+    values = PreparedInputs(table.rows, materialize(rules, "rules")).values(PRODUCT)
     encoded = sparsity.encode_value(F.col("value"), F.struct("encoding", "p99")).alias("encoded_value")
     return _name_features(values.select(*CLIENT_PRODUCT, "stage", "position", "encoding", encoded), table)
 
@@ -145,22 +149,23 @@ def prepared_model_inputs(spark: SparkSession, folder: str, output: str | None =
     mean in training and in scoring, measured on the stored inputs.
     """
     book, target = Book(spark, folder), output_folder(spark, output)
-    as_of = book.zoned_calendar.as_of
+    as_of, bookings = book.zoned_calendar.as_of, book.matrix_lines
 
-    def publish(family: str, inputs: preparation.PreparedInputs, keys: list[str]) -> DataFrame:
+    def publish(family: str, inputs: PreparedInputs, keys: Sequence[str]) -> DataFrame:
         rows = publish_parquet(inputs.rows, target / f"{family}_inputs").read()
         lineage = publish_parquet(inputs.lineage, target / f"{family}_lineage").read()
-        return preparation.PreparedInputs(rows, lineage).catalogue(keys).selectExpr(f"'{family}' AS family", "*")
-
-    forecast = preparation.prepare_forecast_inputs(adjusted_forecast_matrix(book), as_of)
-    renewal_windows = windows.renewal_windows(matrices.renewal_matrix(book.matrix_lines), as_of.year)
-    renewal = preparation.prepare_renewal_inputs(renewal_windows.materialize())
-    catalogue = union_by_name(
-        [publish("forecast", forecast, ["model"]), publish("renewal", renewal, list(preparation.RENEWAL_COHORT))]
-    )
-    cohort = ("family", "model", *preparation.RENEWAL_COHORT)
-    details = [name for name in catalogue.columns if name not in cohort]
-    return catalogue.select("family", "model.*", *preparation.RENEWAL_COHORT, *details)
+        return PreparedInputs(rows, lineage).catalogue(keys).withColumn("family", F.lit(family))
+
+    def forecast() -> DataFrame:
+        return publish("forecast", prepare_forecast_inputs(adjusted_forecast_matrix(book), as_of), ["model"])
+
+    def renewal() -> DataFrame:
+        cut = windows.renewal_windows(matrices.renewal_matrix(bookings), as_of.year)
+        return publish("renewal", prepare_renewal_inputs(cut.materialize()), RENEWAL_COHORT)
+
+    catalogue = union_by_name(side_by_side(spark, forecast, renewal))
+    details = catalogue.drop("family", "model", *RENEWAL_COHORT).columns
+    return catalogue.select("family", "model.*", *RENEWAL_COHORT, *details)
 
 
 def _entity_quarters(book: Book) -> DataFrame:

@@ -1,6 +1,10 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from ledgercast.session import build_session
@@ -8,6 +12,9 @@ from ledgercast.sources.folders import Location
 from tests.awkward import write_awkward_book
 from tests.support import write_book
 
+# The tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +26,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.execution.arrow.pyspark.enabled": "true",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, so start-up costs matter and peak speed does not.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -56,3 +62,39 @@ def empty_book(tmp_path_factory) -> str:
 @pytest.fixture
 def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "output"))
+
+
+class QueryResult(NamedTuple):
+    rows: pa.Table
+    output: Location
+
+
+def pytest_collection_modifyitems(items):
+    """Tests of whole queries come last, because their queries run in the background from the start."""
+    items.sort(key=lambda item: item.get_closest_marker("query") is not None)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request, tmp_path_factory):
+    """The queries of the selected tests, a few at a time: each alone is too small to keep the cores busy."""
+
+    def run(query, book: str, output: Location, options: dict) -> QueryResult:
+        if "output" in inspect.signature(query).parameters:
+            options = {**options, "output": output.uri}
+        return QueryResult(query(output.spark, book, **options).toArrow(), output)
+
+    with ThreadPoolExecutor(3) as pool:
+        started = {}
+        for item in request.session.items:
+            if marker := item.get_closest_marker("query"):
+                query, book = marker.args
+                output = Location(request.getfixturevalue("spark"), str(tmp_path_factory.mktemp("query")))
+                started[item] = pool.submit(run, query, request.getfixturevalue(book), output, marker.kwargs)
+        yield started
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result(request, running_queries) -> QueryResult:
+    """What the query named by the test's ``query`` marker returned and published."""
+    return running_queries.pop(request.node).result()

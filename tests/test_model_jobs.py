@@ -7,6 +7,7 @@ from ledgercast import cli
 from ledgercast.jobs.forecast import run_forecast
 from ledgercast.ml.revenue import BoostingSearch
 from ledgercast.plans.sql import statement, with_dependencies
+from ledgercast.sources.folders import Location
 from ledgercast.sources.forecast_history import ForecastHistory
 from ledgercast.sources.formats import CSV
 from ledgercast.sources.ledger_store import SourceWindow
@@ -15,6 +16,11 @@ from ledgercast.sources.published import PublishedTable
 from tests.support import area_under_curve, line, run_sql, tuples, write_book
 
 
+class StuckWindow(SourceWindow):
+    def roll_to(self, base_year):
+        raise OSError("stopped for the test")
+
+
 def published(folder, name):
     return PublishedTable(folder / name, CSV).read()
 
@@ -36,8 +42,8 @@ def test_the_forecast_continues_a_steady_book_and_survives_a_stop(spark, tmp_pat
         forecast_history=[{"iteration": 7, "sales_zone": "ACS"}],
     )
     search = BoostingSearch(trials=2, max_rounds=2)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(SourceWindow, "roll_to", lambda *_: 1 / 0)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+        patch.setattr("ledgercast.jobs.forecast.SourceWindow", StuckWindow)
         run_forecast(spark, book, folder.uri, search)
     cli.main(["forecast", "--input", book, "--output", folder.uri, "--trials", "2", "--max-rounds", "2"])
     forecast = run_forecast(spark, book, folder.uri, search)
@@ -57,10 +63,15 @@ def test_the_forecast_continues_a_steady_book_and_survives_a_stop(spark, tmp_pat
     assert published(folder, "forecast_tuning").count() == 4 * 4
 
 
-def test_the_renewal_job_predicts_the_current_year(spark, medium_book, folder):
+def renewal_from_the_command_line(spark, book: str, output: str):
     budget = ["--trees", "12", "--depths", "2", "4", "--leaf-rows", "2", "--bootstrap-only"]
-    cli.main(["renewal", "--input", medium_book, "--output", folder.uri, "--strict", *budget])
-    report = read_report(folder / "prediction_report").toPandas()
+    cli.main(["renewal", "--input", book, "--output", output, "--strict", *budget])
+    return read_report(Location(spark, output) / "prediction_report")
+
+
+@pytest.mark.query(renewal_from_the_command_line, "medium_book")
+def test_the_renewal_job_predicts_the_current_year(result, medium_book):
+    report = result.rows.to_pandas()
 
     outcomes = """-- uses: zoned_lines, product_buckets
         SELECT client AS client_number, product_bucket AS product_line_nm, recurring,
@@ -80,4 +91,4 @@ def test_the_renewal_job_predicts_the_current_year(spark, medium_book, folder):
     dated = report.dropna(subset=["py_renewal_month", "cy_renewal_month"], how="all")
     assert len(dated.merge(months)) == len(dated) > 0
     for name in ("client_revenue", "feature_importance", "feature_percentiles", "renewal_tuning"):
-        assert not published(folder, name).isEmpty()
+        assert not published(result.output, name).isEmpty()

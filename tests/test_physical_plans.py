@@ -1,7 +1,6 @@
 """What keeps the jobs fast on a large ledger, checked on the plans that Spark runs."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,16 +20,12 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
 def configured(spark, settings):
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    """A session of its own, so that the settings reach no other test."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
 
 
 def largest_share(rows, needed: str) -> float:
@@ -39,7 +34,6 @@ def largest_share(rows, needed: str) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.fixture
 def skewed_lines(spark):
     """A quarter's lines, of which one client, company, product and amount has a third."""
     return spark.range(0, 600_000, numPartitions=8).selectExpr(
@@ -54,9 +48,8 @@ def skewed_lines(spark):
 
 
 def test_the_zone_report_reads_only_its_columns_and_closed_quarters(spark, small_book):
-    book = Book(spark, small_book)
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = plan_of(zone_revenue(book.zoned, book.zoned_calendar.as_of))
+    book = Book(configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), small_book)
+    plan = plan_of(zone_revenue(book.zoned, book.zoned_calendar.as_of))
     (scan,) = (step for step in plan.splitlines() if "FileScan" in step and "revenue_ledger" in step)
     assert "LessThan(ledger_year,2025)" in scan.partition("PushedFilters")[2]
     assert scan.partition("ReadSchema:")[2].count(":") == 6
@@ -85,27 +78,27 @@ def test_no_cross_join_single_task_or_row_by_row_python(spark, small_book, query
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BatchEvalPython", plan_of(query(spark, small_book)))
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, skewed_lines):
-    companies = spark.range(5000).selectExpr(
-        "id AS load_order", "'US' AS country_cd", "string(id) AS company_number", "'I' industry", "'S' market_segment"
-    )
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     small_partitions = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
-    with configured(spark, {**NO_BROADCAST, **small_partitions}):
-        joined = attach_company_attributes(skewed_lines, companies).agg(F.sum("load_order"), F.count("industry"))
-        joined.collect()
-        assert "skew=true" in plan_of(joined)
+    session = configured(spark, {**NO_BROADCAST, **small_partitions})
+    companies = session.range(5000).selectExpr(
+        "id AS load_order", "'US' AS country_cd", "string(id) AS company_number", "'I' industry", "'S' market_segment"
+    )
+    joined = attach_company_attributes(skewed_lines(session), companies).agg(F.sum("load_order"), F.count("industry"))
+    joined.collect()
+    assert "skew=true" in plan_of(joined)
 
 
-def test_group_totals_spread_a_dominant_client(spark, skewed_lines):
-    with configured(spark, FIXED_PARTITIONS):
-        assert largest_share(attach_group_totals(skewed_lines), "client_total") < 0.12
+def test_group_totals_spread_a_dominant_client(spark):
+    lines = skewed_lines(configured(spark, FIXED_PARTITIONS))
+    assert largest_share(attach_group_totals(lines), "client_total") < 0.12
 
 
-def test_ranks_spread_a_dominant_value(spark, skewed_lines):
-    with configured(spark, FIXED_PARTITIONS):
-        ranked = percentile_ranks(skewed_lines, ["product_line_nm"], {"net_revenue": "percentile"}, "load_order")
-        assert largest_share(ranked, "percentile") < 0.12
+def test_ranks_spread_a_dominant_value(spark):
+    lines = skewed_lines(configured(spark, FIXED_PARTITIONS))
+    ranked = percentile_ranks(lines, ["product_line_nm"], {"net_revenue": "percentile"}, "load_order")
+    assert largest_share(ranked, "percentile") < 0.12

@@ -18,7 +18,7 @@ from ledgercast.ml.windows import FeatureTable, window_names
 from ledgercast.plans import training
 from ledgercast.plans.sql import statement
 from ledgercast.sources.published import PublishedTable
-from tests.support import frame, line, run_sql, tuples, write_book
+from tests.support import frame, line, records, run_sql, tuples, write_book
 
 
 def walk(pairs) -> list[list]:
@@ -74,8 +74,9 @@ def expected_groups(awkward_book) -> dict:
     }
 
 
-def test_forecast_windows_and_their_labels(spark, awkward_book, window_values):
-    rows = training.forecast_training_windows(spark, awkward_book).toArrow().to_pylist()
+@pytest.mark.query(training.forecast_training_windows, "awkward_book")
+def test_forecast_windows_and_their_labels(result, window_values):
+    rows = result.rows.to_pylist()
     assert len(rows) == len(window_values)
     for row in rows:
         client, product, stage = (row.pop(key) for key in ("client_number", "product_line_nm", "stage"))
@@ -85,8 +86,9 @@ def test_forecast_windows_and_their_labels(spark, awkward_book, window_values):
         assert row == window_values[client, product, stage]
 
 
-def test_correlated_groups(spark, awkward_book, expected_groups):
-    found = tuples(training.correlated_groups(spark, awkward_book))
+@pytest.mark.query(training.correlated_groups, "awkward_book")
+def test_correlated_groups(result, expected_groups):
+    found = records(result.rows)
     expected = [
         (product, number, feature, len(group))
         for product, groups in expected_groups.items()
@@ -96,8 +98,9 @@ def test_correlated_groups(spark, awkward_book, expected_groups):
     assert len(found) == len(expected) and set(found) == set(expected)
 
 
-def test_collapsing_uses_the_training_groups(spark, awkward_book, folder, window_values, expected_groups):
-    found = training.collapse_correlated(spark, awkward_book, folder.uri).collect()
+@pytest.mark.query(training.collapse_correlated, "awkward_book")
+def test_collapsing_uses_the_training_groups(result, window_values, expected_groups):
+    found = records(result.rows)
     expected = {
         (client, product, stage, number): float(sum(map(row.get, group))) / len(group)
         for (client, product, stage), row in window_values.items()
@@ -105,7 +108,7 @@ def test_collapsing_uses_the_training_groups(spark, awkward_book, folder, window
         if stage != "tune"
     }
     assert len(found) == len(expected) and {row[:-1]: row[-1] for row in found} == expected
-    lineage = PublishedTable(folder / "reduced_lineage").read().where("product_line_nm = 'Surety'").collect()
+    lineage = PublishedTable(result.output / "reduced_lineage").read().where("product_line_nm = 'Surety'").collect()
     assert len({source for row in lineage for source in row.sources}) == 64
 
 
@@ -223,11 +226,12 @@ def test_forecast_inputs_drop_constant_families_and_add_indicators(spark):
     }
 
 
-def test_the_catalogue_describes_the_stored_inputs(spark, small_book, folder):
-    catalogue = training.prepared_model_inputs(spark, small_book, folder.uri).toPandas()
+@pytest.mark.query(training.prepared_model_inputs, "small_book")
+def test_the_catalogue_describes_the_stored_inputs(result):
+    catalogue = result.rows.to_pandas()
     assert set(catalogue["family"]) == {"forecast", "renewal"}
     assert catalogue["sources"].map(len).min() >= 1 and catalogue["training_rows"].min() >= 1
     national = catalogue.query("model_type == 'US Prediction' and phase == 'final'").sort_values("position")
-    stored = PublishedTable(folder / "forecast_inputs").read()
+    stored = PublishedTable(result.output / "forecast_inputs").read()
     scored = stored.where("stage = 'score' AND model.model_type = 'US Prediction'").toPandas()
     np.testing.assert_allclose(np.stack(scored["features"]).mean(axis=0), national["scoring_mean"], atol=1e-12)

@@ -10,7 +10,7 @@ from ledgercast.ml.sparsity import estimate_profile
 from ledgercast.operators import ranking
 from ledgercast.plans import reports, training
 from ledgercast.plans.sql import statement, with_dependencies
-from tests.support import frame, run_sql
+from tests.support import frame, records, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -68,30 +68,33 @@ def test_profile_estimates_on_many_rows(spark):
         assert_profile_is_close(estimate, columns[estimate.position])
 
 
-def test_estimated_feature_profile(spark, awkward_book):
+@pytest.mark.query(training.approx_feature_profile, "awkward_book")
+def test_estimated_feature_profile(result, awkward_book):
     lists = """-- uses: window_values
         SELECT product_line_nm, feature, list(amount) AS amounts
         FROM window_values WHERE stage = 'refit' GROUP BY ALL"""
     exact = run_sql(with_dependencies(lists), awkward_book).to_pylist()
     exact = {(row["product_line_nm"], row["feature"]): row["amounts"] for row in exact}
-    for estimate in training.approx_feature_profile(spark, awkward_book).collect():
+    for estimate in records(result.rows):
         assert_profile_is_close(estimate, exact.pop((estimate.product_line_nm, estimate.feature)))
     assert not exact
 
 
-def test_estimated_client_percentiles(spark, awkward_book):
+@pytest.mark.query(reports.approx_client_percentiles, "awkward_book")
+def test_estimated_client_percentiles(result, awkward_book):
     keys = ["client_number", "ledger_year", "renewal_revenue"]
     exact = run_sql(statement("client_percentile_ranks"), awkward_book).to_pandas()
-    both = reports.approx_client_percentiles(spark, awkward_book).toPandas().merge(exact, "outer", keys)
+    both = result.rows.to_pandas().merge(exact, "outer", keys)
     assert len(both) == len(exact)
     assert (both["renewal_percentile_x"] - both["renewal_percentile_y"]).abs().max(skipna=False) < 0.25
 
 
-def test_estimated_cohort_sizes(spark, awkward_book):
+@pytest.mark.query(training.approx_cohort_sizes, "awkward_book")
+def test_estimated_cohort_sizes(result, awkward_book):
     sizes = """-- uses: zoned_lines
         SELECT ['zone_product', 'zone', NULL, 'national'][grouping(sales_zone, product_line_nm) + 1],
             sales_zone, product_line_nm, count(*), count(DISTINCT client)
         FROM zoned_lines WHERE is_csr GROUP BY ROLLUP (sales_zone, product_line_nm)"""
-    exact = [tuple(row.values()) for row in run_sql(with_dependencies(sizes), awkward_book).to_pylist()]
-    found = {row[:-1]: row[-1] for row in training.approx_cohort_sizes(spark, awkward_book).collect()}
+    exact = records(run_sql(with_dependencies(sizes), awkward_book))
+    found = {row[:-1]: row[-1] for row in records(result.rows)}
     assert found == pytest.approx({row[:-1]: row[-1] for row in exact}, rel=0.05, abs=2)

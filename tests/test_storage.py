@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgercast.sources.folders import Location, scratch_folder
+from ledgercast.sources.folders import scratch_folder
 from ledgercast.sources.forecast_history import ForecastHistory
 from ledgercast.sources.formats import CSV, PARQUET
 from ledgercast.sources.published import PublishedTable, publish_csv
@@ -34,13 +34,12 @@ def test_partitions_are_replaced_and_cleared_on_their_own(spark, folder, file_fo
     assert stored.replace(years(spark)).read().isEmpty()
 
 
-def test_a_stopped_write_leaves_the_table_as_it_was(spark, folder, monkeypatch):
+def test_a_stopped_write_leaves_the_table_as_it_was(spark, folder):
     stored = PublishedTable(folder, partition_by=["year"]).replace(years(spark, (1, "a")), run="first")
     with pytest.raises(Exception, match="stopped for the test"):
         stored.replace(failing(years(spark, (1, "lost"))), run="second")
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Location, "move_to", lambda *_: 1 / 0)
-        stored.replace(years(spark, (1, "written but never published")), run="third")
+    with pytest.raises(TypeError):
+        stored.replace(years(spark, (1, "written but never published")), run={"no manifest can hold a set"})
     assert (tuples(stored.read()), stored.properties()) == ([(1, "a")], {"run": "first"})
     assert tuples(stored.replace(years(spark, (1, "b"))).read()) == [(1, "b")]
 
