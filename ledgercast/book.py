@@ -16,7 +16,7 @@ from ledgercast.sources.exports import accepted_lines, parse_export_files
 from ledgercast.sources.folders import Location, materialize
 from ledgercast.sources.ledger_store import SourceWindow
 from ledgercast.sources.prediction_report import type_report
-from ledgercast.sources.tables import read_ledger, read_table, table_location
+from ledgercast.sources.tables import read_ledger, read_plan, read_table, table_location
 
 
 class Book:
@@ -73,10 +73,13 @@ class Book:
         """The revenue features of the forecast matrix. Sums need no consolidation, so this is far cheaper."""
         return self.revenue_mix(self.zoned.where(booked_by(self.zoned_calendar.as_of)), HOLDING)
 
+    @cached_property
+    def plan(self) -> DataFrame:
+        return read_plan(self.folder)
+
     @cached_property
     def cleaned_plan(self) -> DataFrame:
-        zone_map = self.table("department_zones")
-        return clean_plan(self.table("plan_extract"), zone_map, self.zoned, self.zoned_calendar.latest_year)
+        return clean_plan(self.plan, self.table("department_zones"), self.zoned, self.zoned_calendar.latest_year)
 
     @cached_property
     def export_lines(self) -> DataFrame:

@@ -84,12 +84,12 @@ def split_by_model(
     folder = scratch_folder(rows.sparkSession, "models") / "rows"
     rows = rows.withColumn("row_hash", row_hash(row_key))
     parts = {"model_id": row_hash(keys), "sample": F.col("stage")}
-    stored = rows.withColumns(parts)
+    stored = rows.withColumns({"width": F.size("features"), **parts})
     stored.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder.uri)
 
     summary = F.struct(
         F.count("*").alias("size"),
-        F.max(F.size("features")).alias("width"),
+        F.max("width").alias("width"),
         F.array(*map(F.sum, labels)).alias("label_totals"),
     )
     models = (

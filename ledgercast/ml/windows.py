@@ -95,22 +95,31 @@ def refit_labels(panel: DataFrame, keys: Sequence[str], as_of: Quarter) -> DataF
     return panel.groupBy(*keys).agg(F.array(*labels).alias("labels"))
 
 
-def renewal_windows(panel: DataFrame, year: int, sql_type: str = "double") -> FeatureTable:
+def renewal_windows(
+    panel: DataFrame, year: int, sql_type: str = "double", size_from_features: bool = False
+) -> FeatureTable:
     """The windows that predict ``year``, from a quarterly table of client books with CSR revenue by bucket.
 
     Windows are two calendar years. ``labels`` says for each product bucket whether the client had revenue
     in ``target_year``. ``client_size`` is the band of that year, or of the year before for ``score`` rows.
+    A client who leaves is thus trained as a small one, which gives part of the label away.
+    ``size_from_features`` takes every stage's band from the window's last year instead.
     """
     products = list(PRODUCT_CSR_COLUMNS.values())
 
+    def year_to(end: int) -> Column:
+        """Each product's revenue in the four quarters that end with a period."""
+        sums = (" + ".join(_target(end - back, product) for back in range(4)) for product in products)
+        return F.expr(f"array({', '.join(sums)})")
+
     def labels(stage: str, end: int) -> list[Column]:
-        quarters = range(end - 3, end + 1) if stage == SCORE else range(end + 1, end + 5)
-        sums = (" + ".join(_target(period, product) for period in quarters) for product in products)
-        yearly = F.expr(f"array({', '.join(sums)})")
+        known = stage != SCORE
+        banded = year_to(end + 4 if known and not size_from_features else end)
+        renewed = F.transform(year_to(end + 4), renewal_label) if known else F.lit(None).cast("array<int>")
         return [
-            client_size(row_sum(yearly, TOTAL)).alias("client_size"),
+            client_size(row_sum(banded, TOTAL)).alias("client_size"),
             F.lit(year - YEARS_BACK[stage]).alias("target_year"),
-            F.when(F.lit(stage != SCORE), F.transform(yearly, renewal_label)).alias("labels"),
+            renewed.alias("labels"),
         ]
 
     features = feature_names(panel, CLIENT_BOOK)

@@ -87,6 +87,19 @@ FORECAST_HISTORY = {
     "us_prediction": "double",
 }
 
+# The headers of the lookups when they are kept as CSV files. The column names work as headers too.
+LOOKUP_HEADERS = {
+    "department_zones": {"RC_DEPT": "department_code", "ZONES": "zone_name"},
+    "zone_overrides": {"RC#": "department_code", "Zone": "zone_name"},
+    "nr_subgroups": {"NR Sub-Groups: Code": "product_subgroup_cd"},
+    "company_map": {
+        "Reporting Country Code": "country_cd",
+        "Client Company Number": "company_number",
+        "Client Industry": "industry",
+        "Client Segment": "market_segment",
+    },
+}
+
 _ZONE_MAP = {"load_order": "bigint", "department_code": "string", "zone_name": "string"}
 
 INPUT_TABLES = {

@@ -36,7 +36,8 @@ class Location:
 
     def make_folder(self) -> None:
         file_system, path = self._resolve()
-        file_system.mkdirs(path)
+        if not file_system.mkdirs(path):
+            raise OSError(f"cannot create {self.uri}")
 
     def move_to(self, target: "Location") -> None:
         """Rename to a name that is still free."""

@@ -1,13 +1,21 @@
-"""The input tables of the jobs."""
+"""The input tables of the jobs.
+
+A table is ``<name>.parquet`` in the input folder. Where that is absent, the tables that people keep by hand
+are read as they keep them: a lookup from ``<name>.csv``, and the plan from the folder ``plan_sheets``.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from ledgercast.operators.frames import conform, require_columns
-from ledgercast.schemas import INPUT_TABLES
+from ledgercast.operators.frames import canonical_names, conform, require_columns
+from ledgercast.schemas import INPUT_TABLES, LOOKUP_HEADERS
 from ledgercast.sources.folders import Location
+from ledgercast.sources.formats import DOUBLED_QUOTES
 from ledgercast.sources.ledger_store import LedgerStore
+from ledgercast.sources.plan_files import read_plan_folder
 
 LEDGER_STORE = "ledger_store"
+PLAN_SHEETS = "plan_sheets"
 
 
 def table_location(folder: Location, name: str) -> Location:
@@ -15,12 +23,15 @@ def table_location(folder: Location, name: str) -> Location:
 
 
 def read_table(folder: Location, name: str) -> DataFrame:
-    """Read ``<name>.parquet``, a file or a folder of yearly sources, in its declared schema.
+    """Read a table, from one file or a folder of yearly sources, in its declared schema.
 
     The stored columns are checked first, because Spark would fill an absent one with nulls unasked.
     """
-    declared = INPUT_TABLES[name]
-    stored = folder.spark.read.parquet(table_location(folder, name).uri)
+    declared, parquet, sheet = INPUT_TABLES[name], table_location(folder, name), folder / f"{name}.csv"
+    if name in LOOKUP_HEADERS and not parquet.exists() and sheet.exists():
+        stored = canonical_names(_read_in_file_order(sheet), LOOKUP_HEADERS[name])
+    else:
+        stored = folder.spark.read.parquet(parquet.uri)
     return conform(require_columns(stored, declared, name), declared)
 
 
@@ -30,3 +41,16 @@ def read_ledger(folder: Location) -> DataFrame:
     if store.table.exists():
         return conform(store.active(), INPUT_TABLES["revenue_ledger"])
     return read_table(folder, "revenue_ledger")
+
+
+def read_plan(folder: Location) -> DataFrame:
+    """The planning rows of all years, from the table or else from the planners' sheets."""
+    if not table_location(folder, "plan_extract").exists() and (folder / PLAN_SHEETS).exists():
+        return conform(read_plan_folder(folder.spark, (folder / PLAN_SHEETS).uri), INPUT_TABLES["plan_extract"])
+    return read_table(folder, "plan_extract")
+
+
+def _read_in_file_order(sheet: Location) -> DataFrame:
+    """One CSV file as text columns. A multi-line file is never split, so its row ids rise in file order."""
+    rows = sheet.spark.read.options(**DOUBLED_QUOTES).csv(sheet.uri, header=True, multiLine=True)
+    return rows.withColumn("load_order", F.monotonically_increasing_id())

@@ -14,9 +14,9 @@ DELIVERIES = 3
 def deliveries(table: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
     """All rows of a table, in up to ``count`` consecutive ranges of ``order`` of about equal size."""
     position = F.col(order)
-    (cuts,) = table.agg(F.percentile_approx(order, [index / count for index in range(1, count)])).first()
+    (ends,) = table.agg(F.percentile_approx(order, [(index + 1) / count for index in range(count)])).first()
     parts, rest = [], table
-    for cut in sorted(set(cuts or ())):
+    for cut in sorted(set((ends or [])[:-1])):
         parts.append(rest.where(position <= cut))
         rest = table.where(position > cut)
     return [*parts, rest]

@@ -10,15 +10,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgercast.book import Book
-from ledgercast.features.matrices import ENTITY
+from ledgercast.features.matrices import ENTITY, product_csr_panel
 from ledgercast.functions.periods import Quarter
 from ledgercast.ml import correlation, preparation, sparsity
 from ledgercast.ml.moments import gather_groups
-from ledgercast.ml.windows import FeatureTable, window_names
+from ledgercast.ml.windows import FeatureTable, renewal_windows, window_names
 from ledgercast.plans import training
 from ledgercast.plans.sql import statement
 from ledgercast.sources.published import PublishedTable
-from tests.support import frame, line, records, run_sql, tuples, write_book
+from tests.support import frame, line, records, run_sql, table, tuples, write_book
 
 
 def walk(pairs) -> list[list]:
@@ -124,6 +124,13 @@ def test_no_window_sees_its_label_year_or_an_open_quarter(spark, tmp_path):
     assert years_seen(renewal.rows) == {"tune": {2021, 2022}, "refit": {2022, 2023}, "score": {2023, 2024}}
 
 
+@pytest.mark.parametrize(("size_from_features", "size"), [(False, "small"), (True, "large")])
+def test_the_size_of_a_client_who_left(spark, size_from_features, size):
+    lines = table(spark, "revenue_ledger", [line(2023, 1, 300_000)]).withColumn("recurring", F.lit(True))
+    windows = renewal_windows(product_csr_panel(lines, Quarter(2025, 1)), 2025, size_from_features=size_from_features)
+    assert tuples(windows.stages("refit").rows, "client_size", "labels") == [(size, [0] * 5)]
+
+
 def padded(*numbers) -> list[float]:
     return [*map(float, numbers), *[0.0] * (200 - len(numbers))]
 
@@ -172,9 +179,9 @@ def test_prepared_inputs_follow_their_lineage(spark):
     windows = {stage: window() for stage in ("tune", "refit", "score")}
     rows = [("m", stage, number, row) for stage, values in windows.items() for number, row in enumerate(values)]
     rows.append(("untrained", "score", 0, windows["score"][0]))
-    table = FeatureTable(frame(spark, "model string, stage string, id int, features array<double>", rows), names)
+    cut = FeatureTable(frame(spark, "model string, stage string, id int, features array<double>", rows), names)
     ignored = frame(spark, "model string, ignored array<int>", [("m", [6])])
-    prepared = preparation.prepare_inputs(table, ["model"], ignored)
+    prepared = preparation.prepare_inputs(cut, ["model"], ignored)
 
     found = defaultdict(list)
     for model, stage, _, features in tuples(prepared.rows, "model", "stage", "id", "features"):

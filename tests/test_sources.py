@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from ledgercast.book import Book
 from ledgercast.errors import MissingColumnsError
 from ledgercast.schemas import PREDICTION_REPORT, ddl
 from ledgercast.sources import exports
@@ -114,6 +115,19 @@ def test_a_table_may_be_a_folder_of_yearly_sources(spark, folder):
     assert tuples(read_table(folder, "revenue_ledger")) == tuples(lines)
 
 
+def test_lookups_and_plan_may_be_kept_as_sheets(spark, tmp_path):
+    ledger = input_table("revenue_ledger", [line(2025, 1, 1, product_line_cd="PL10")])
+    pq.write_table(ledger, tmp_path / "revenue_ledger.parquet")
+    (tmp_path / "department_zones.csv").write_text("RC_DEPT,No.,ZONES\nD1,1,ORG_West Zone\nD1,2,ORG_ACS\n")
+    (tmp_path / "plan_sheets").mkdir()
+    record = ["Field", "FY25", "US", "C1-US", "D1", "PL10", "Mar 25", "Renewal", *["7"] * 8, "ACS"]
+    (tmp_path / "plan_sheets" / "2025.txt").write_text("banner\nheader\n" + "\t".join(record))
+    plan = Book(spark, str(tmp_path)).cleaned_plan
+    assert tuples(plan, "sales_zone", "client_number", "product_line_nm", "nr_override") == [
+        ("ACS", "C1", "Casualty", 7)
+    ]
+
+
 def test_a_table_without_a_declared_column_is_refused(spark, tmp_path):
     pq.write_table(input_table("company_map", []).drop_columns("industry"), tmp_path / "company_map.parquet")
     with pytest.raises(MissingColumnsError, match="company_map lacks the columns: industry"):
