@@ -6,22 +6,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode White_Space property. Spark's trim removes only the plain space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Any Unicode white space, such as a tab or a no-break space. Spark's trim removes only the plain space.
+_SPACE = r"\p{IsWhite_Space}"
 
 
 def normalize_code(code: Column) -> Column:
     """A code in lower case and without surrounding white space of any kind."""
-    return F.btrim(F.lower(code), F.lit(WHITE_SPACE))
+    return F.lower(F.regexp_extract(code, rf"(?s)\A{_SPACE}*+(.*[^{_SPACE}])?", 1))
 
 
 def code_is(code: Column, *normalized: str) -> Column:
     """Whether a code normalises to one of a few ASCII values. One match costs less than normalising."""
     alternatives = "|".join(map(re.escape, normalized))
-    return code.rlike(rf"(?i)\A\p{{IsWhite_Space}}*+(?:{alternatives})\p{{IsWhite_Space}}*+\z")
+    return code.rlike(rf"(?i)\A{_SPACE}*+(?:{alternatives}){_SPACE}*+\z")
 
 
 def strip_token(text: Column, token: str) -> Column:

@@ -1,8 +1,11 @@
-"""Delimited files that are kept in a table, one file per row."""
+"""Cutting delimited files into records and fields, so that no single task has to parse a large file.
+
+Quoting must be well-formed: a field with a quote in it is quoted, and that quote is doubled.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.operators.frames import use_all_cores
@@ -17,17 +20,63 @@ KEEP_MALFORMED = {**DOUBLED_QUOTES, "mode": "PERMISSIVE", "columnNameOfCorruptRe
 # A record runs to the first line end outside quotes. Possessive quantifiers keep the match linear.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 
+# A file's records are dealt out to tasks in runs of this many.
+_RECORDS_PER_RUN = 2000
+
+
+def records_of_texts(files: DataFrame, text: Column, file_key: Sequence[str]) -> DataFrame:
+    """One row per ``record`` of files that are rows of a table. ``is_header`` marks each file's first."""
+    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("position", "record")
+    return (
+        files.select(*file_key, records)
+        .repartition(*file_key, F.expr(f"position div {_RECORDS_PER_RUN}"))
+        .selectExpr(*file_key, "record", "position = 0 AS is_header")
+    )
+
+
+def records_of_lines(lines: DataFrame) -> DataFrame:
+    """The same, with the ``file_name``, from files that Spark's text source has cut at every line feed.
+
+    Spark reads a CSV file with quoted line breaks in one task, because a split could begin inside a field.
+    But only a line with an odd number of quotes opens or closes such a field. Counting those lines per
+    split tells every split how it begins, and the lines from an opening to a closing one are put together.
+    """
+    split = ("file_path", "file_block_start")
+    located = lines.selectExpr(
+        "value",
+        "(length(value) - length(replace(value, '\"'))) % 2 AS toggles",
+        "monotonically_increasing_id() AS line",
+        *(f"_metadata.{field}" for field in ("file_name", *split)),
+    )
+    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
+    in_split = Window.partitionBy(*split).orderBy("line")
+    splits = (
+        located.groupBy(*split)
+        .agg(F.sum("toggles").alias("toggles"))
+        .select(*split, (F.sum("toggles").over(in_file) - F.col("toggles")).alias("toggled_before"))
+    )
+    counted = located.join(splits, list(split)).withColumns(
+        {
+            "toggled": F.col("toggled_before") + F.sum("toggles").over(in_split),
+            "is_header": (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1),
+        }
+    )
+    stands_alone = F.expr("toggles = 0 AND toggled % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))["value"]
+    rejoined = (
+        counted.where(~stands_alone)
+        .groupBy("file_path", "file_name", F.expr("(toggled + 1) div 2"))
+        .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_header").alias("is_header"))
+    )
+    columns = ("file_name", F.regexp_replace("value", r"\r\z", "").alias("record"), "is_header")
+    return counted.where(stands_alone).select(*columns).union(rejoined.select(*columns)).where("record != ''")
+
 
 def text_schema(fields: Sequence[str]) -> str:
     """The schema that reads each of ``fields`` as text and keeps malformed records."""
     return ddl(dict.fromkeys([*fields, MALFORMED], "string"))
 
 
-def records_of(file_text: Column) -> Column:
-    """The records of a file as an array, without line ends and without empty lines."""
-    return F.regexp_extract_all(file_text, F.lit(_RECORD), 0)
-
-
 def fields_of(record: Column, fields: Sequence[str], separator: str = ",") -> Column:
     """A record as a struct in ``text_schema``. Empty fields are null."""
     return F.from_csv(record, text_schema(fields), {**KEEP_MALFORMED, "sep": separator})

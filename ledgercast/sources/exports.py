@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgercast.errors import MissingColumnsError
 from ledgercast.functions.numeric import total
 from ledgercast.functions.text import holds
-from ledgercast.operators.frames import canonical_names, coerce_types, select_columns, use_all_cores
+from ledgercast.operators.frames import canonical_names, coerce_types, select_columns
 from ledgercast.schemas import EXPORT_HEADERS, INPUT_TABLES, LINE_DATES, REVENUE_LINE, ddl
 from ledgercast.sources import delimited
 from ledgercast.sources.delimited import MALFORMED
@@ -28,28 +28,33 @@ _FILE_OPTIONS = {
     "enforceSchema": "false",
     "recursiveFileLookup": "true",
 }
-_FIRST_LINE = r"^\ufeff?([^\r\n]*)"
-_HEADER_NAME = r'(?:^|,)"?((?<=")(?:[^"]|"")*+|[^,]*+)'
 
+# A file up to this size is parsed by one task. A larger one is worth the shuffle that it takes to share it.
+LARGE_FILE_BYTES = 256 * 2**20
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_export_folder(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
     """The records of all export files in a folder, with their ``file_name``. Files may be of any size."""
-    header = _folder_header(spark, folder)
-    raw = spark.read.schema(delimited.text_schema(header)).options(**_FILE_OPTIONS).csv(folder)
-    return _typed(raw.select("*", "_metadata.file_name"), header, keep=["file_name"])
+    header, is_large = _folder_header(spark, folder), F.col("_metadata.file_size") > large_file_bytes
+    files = spark.read.schema(delimited.text_schema(header)).options(**_FILE_OPTIONS).csv(folder)
+    fields = files.where(~is_large).select("*", "_metadata.file_name")
+    if not files.where(is_large).isEmpty():
+        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
+        fields = fields.unionByName(_fields(delimited.records_of_lines(lines), header, "file_name"))
+    return _typed(fields, header, "file_name")
 
 
 def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_export_folder``, as a stream that takes each file once when it arrives."""
+    """Like ``read_export_folder``, as a stream that takes each file once, in one task, when it arrives."""
     header = _folder_header(spark, folder)
     reader = spark.readStream.schema(delimited.text_schema(header))
     raw = reader.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch).csv(folder)
-    return _typed(raw.select("*", "_metadata.file_name"), header, keep=["file_name"])
+    return _typed(raw.select("*", "_metadata.file_name"), header, "file_name")
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
     """The records of export files that are kept in a table, with their ``file_id``."""
-    return _parse_texts(use_all_cores(files, "file_id"), header_from=files)
+    return _parse_texts(files, header_from=files)
 
 
 def stream_export_table(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -60,7 +65,7 @@ def stream_export_table(spark: SparkSession, folder: str, files_per_batch: int)
     schema = ddl(INPUT_TABLES["ledger_exports"])
     arrived = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _parse_texts(reader.parquet(folder).repartition("file_id"), header_from=arrived)
+    return _parse_texts(reader.parquet(folder), header_from=arrived)
 
 
 def accepted_lines(records: DataFrame) -> DataFrame:
@@ -94,19 +99,23 @@ def audit_export_files(files: DataFrame) -> DataFrame:
 
 
 def _parse_texts(files: DataFrame, header_from: DataFrame) -> DataFrame:
-    """Parse every file by the header of one of them, and stop at a file that has another."""
-    first_line = F.regexp_extract("file_text", _FIRST_LINE, 1)
-    first = header_from.select(first_line, F.regexp_extract_all(first_line, F.lit(_HEADER_NAME))).first()
-    header_line, header = first or ("", list(EXPORT_HEADERS))
-
-    other_header = F.format_string("export file %d has another header than the first", "file_id")
-    text = F.when(first_line == header_line, F.col("file_text")).otherwise(F.raise_error(other_header))
-    raw = (
-        files.select("file_id", F.posexplode(delimited.records_of(text)).alias("position", "record"))
-        .where(F.col("position") > 0)
-        .select("file_id", delimited.expand(delimited.fields_of(F.col("record"), header)))
-    )
-    return _typed(raw, header, keep=["file_id"])
+    first_line = F.regexp_extract("file_text", r"[^\r\n]+", 0)
+    (header,) = header_from.select(_header_names(first_line)).first() or [list(EXPORT_HEADERS)]
+    records = delimited.records_of_texts(files, F.col("file_text"), ["file_id"])
+    return _typed(_fields(records, header, "file_id"), header, "file_id")
+
+
+def _header_names(line: Column) -> Column:
+    """The names in a header line, quoted or not, without a byte order mark."""
+    return F.regexp_extract_all(line, F.lit(r'(?:^\x{FEFF}?|,)"?((?<=")(?:[^"]|"")*+|[^,]*+)'))
+
+
+def _fields(records: DataFrame, header: Sequence[str], file_key: str) -> DataFrame:
+    """Split the records after the headers into text fields, and stop at a file with another header."""
+    same_header = F.array_join(_header_names(F.col("record")), ",") == ",".join(header)
+    complaint = F.format_string("export file %s has another header than the first", file_key)
+    is_data = F.when(~F.col("is_header"), True).when(same_header, False).otherwise(F.raise_error(complaint))
+    return records.where(is_data).select(file_key, delimited.expand(delimited.fields_of(F.col("record"), header)))
 
 
 def _folder_header(spark: SparkSession, folder: str) -> list[str]:
@@ -115,9 +124,9 @@ def _folder_header(spark: SparkSession, folder: str) -> list[str]:
     return header or list(EXPORT_HEADERS)
 
 
-def _typed(raw: DataFrame, header: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def _typed(raw: DataFrame, header: Sequence[str], file_key: str) -> DataFrame:
     """Turn text fields under the export's headers into records."""
-    text = canonical_names(select_columns(raw, [*keep, MALFORMED, *header]), EXPORT_HEADERS)
+    text = canonical_names(select_columns(raw, [file_key, MALFORMED, *header]), EXPORT_HEADERS)
     fields = text.columns[-len(header) :]
     absent = [name for name, column in EXPORT_HEADERS.items() if column not in fields]
     if absent:
@@ -130,12 +139,11 @@ def _typed(raw: DataFrame, header: Sequence[str], keep: Sequence[str]) -> DataFr
     rejection = F.when(F.col(MALFORMED).isNotNull(), WRONG_WIDTH).when(~in_calendar, BAD_PERIOD)
     record = F.coalesce(MALFORMED, delimited.record_of(F.col("delivered")))
     delivered = f"struct({', '.join(f'`{name}`' for name in fields)}) AS delivered"
-    checked = coerce_types(text.selectExpr("*", delivered), REVENUE_LINE).withColumns(
-        {
-            "rejection": rejection,
-            "rejected_record": F.when(rejection.isNotNull(), record),
-            "bad_amounts": unreadable("net_revenue"),
-            "bad_dates": unreadable(*LINE_DATES),
-        }
-    )
-    return select_columns(checked, [*keep, *REVENUE_LINE, "rejection", "rejected_record", "bad_amounts", "bad_dates"])
+    findings = {
+        "rejection": rejection,
+        "rejected_record": F.when(rejection.isNotNull(), record),
+        "bad_amounts": unreadable("net_revenue"),
+        "bad_dates": unreadable(*LINE_DATES),
+    }
+    typed = coerce_types(text.selectExpr("*", delivered), REVENUE_LINE)
+    return select_columns(typed.withColumns(findings), [file_key, *REVENUE_LINE, *findings])

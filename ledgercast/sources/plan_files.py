@@ -29,7 +29,7 @@ def with_extension(files: DataFrame) -> DataFrame:
 
 
 def parse_plan_files(files: DataFrame) -> DataFrame:
-    """The typed rows of sheets that are given as ``extension`` and ``file_text``.
+    """The typed rows of sheets that are given as ``file_name``, ``extension`` and ``file_text``.
 
     Records of another width, such as the short total at the end of a sheet, give no row.
     """
@@ -38,8 +38,8 @@ def parse_plan_files(files: DataFrame) -> DataFrame:
     body = F.when(tab_separated, after_banner).otherwise(F.substr(text, F.lit(PREAMBLE_LENGTH + 1)))
     by_tabs, by_commas = (delimited.fields_of(F.col("record"), _FIELDS, separator) for separator in "\t,")
     rows = (
-        files.select("extension", F.posexplode(delimited.records_of(body)).alias("position", "record"))
-        .where(F.col("position") > 0)
+        delimited.records_of_texts(files, body, ["file_name", "extension"])
+        .where("NOT is_header")
         .select(delimited.expand(F.when(tab_separated, by_tabs).otherwise(by_commas)))
         .where(F.col(delimited.MALFORMED).isNull())
     )

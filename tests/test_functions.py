@@ -22,7 +22,8 @@ def apply(spark):
 
 
 def test_codes_ignore_case_and_any_surrounding_white_space(apply):
-    codes = [" AUDIT ", "Audit\t", "audit\xa0", f"{text.WHITE_SPACE}audit{text.WHITE_SPACE}", "au dit", None]
+    spaces = "\t\n\v\f\r" + "".join(filter(str.isspace, map(chr, range(0x20, 0x10000))))
+    codes = [" AUDIT ", "Audit\t", "audit\xa0", f"{spaces}audit{spaces}", "au dit", None]
     assert apply(text.normalize_code, codes) == ["audit"] * 4 + ["au dit", None]
     assert apply(lambda code: text.code_is(code, "audit", "au.dit"), codes) == [True] * 4 + [False, None]
 

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import statistics
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -17,15 +18,17 @@ from ledgercast.sources.folders import Location
 from ledgercast.sources.plan_files import read_plan_folder
 from ledgercast.sources.prediction_report import publish_report, read_report
 from ledgercast.sources.tables import read_table
-from tests.support import export_text, frame, input_table, line, table, tuples
+from tests.support import assert_same_rows, export_text, frame, input_table, line, table, tuples
 
 TRICKY_TEXT = st.text(alphabet='a ,"\\\n\r\t#\u00e9\u5546\U0001f600', max_size=8)
 FEW_LARGE_EXAMPLES = settings(max_examples=4, deadline=None, derandomize=True, database=None)
 
 
-@pytest.fixture(scope="module", params=["folder", "table"])
+@pytest.fixture(scope="module", params=["small files", "large files", "table"])
 def read_export(request, spark, tmp_path_factory):
-    """Read the texts of export files in one of the two ways that they can be delivered."""
+    """Read the texts of export files in each of the ways that they can be delivered."""
+    tiny_splits = spark.newSession()
+    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
 
     def read(*texts: str):
         if request.param == "table":
@@ -34,6 +37,8 @@ def read_export(request, spark, tmp_path_factory):
         folder = tmp_path_factory.mktemp("exports")
         for number, text in enumerate(texts):
             (folder / f"{number}.csv").write_bytes(text.encode())
+        if request.param == "large files":
+            return exports.read_export_folder(tiny_splits, str(folder), large_file_bytes=0)
         return exports.read_export_folder(spark, str(folder))
 
     return read
@@ -80,6 +85,17 @@ def test_files_with_different_headers_are_not_mixed(read_export):
         read_export(text, text.replace("Year,Month", "Month,Year")).collect()
 
 
+def test_large_and_small_files_give_the_same_records(spark, medium_book, tmp_path):
+    texts = pq.read_table(f"{medium_book}/ledger_exports.parquet")["file_text"].to_pylist()
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    mixed = exports.read_export_folder(session, str(tmp_path), large_file_bytes=statistics.median_low(map(len, texts)))
+    whole = exports.read_export_folder(spark, str(tmp_path))
+    assert_same_rows(mixed.drop("rejected_record"), whole.drop("rejected_record"))
+
+
 def test_plan_sheets_in_both_layouts(spark, tmp_path):
     header = [f"L4. Name {number}" for number in range(17)]
     record = ['"A\t""B"", C"', "FY25", *[""] * 6, "1.005", "#N/A", "-", *["0"] * 5, "West Zone"]
