@@ -11,6 +11,7 @@ from ledgercast.features.matrices import matrix_lines
 from ledgercast.functions.periods import booked_by
 from ledgercast.operators import cleaning
 from ledgercast.operators.closing import LedgerCalendar
+from ledgercast.operators.lookups import COMPANY_ATTRIBUTES
 from ledgercast.operators.planning import HOLDING, clean_plan
 from ledgercast.sources.exports import accepted_lines, parse_export_files
 from ledgercast.sources.folders import Location, materialize
@@ -23,7 +24,7 @@ class Book:
     """Each frame is planned on first use and joins only the lookups that it needs."""
 
     def __init__(self, spark: SparkSession, folder: str, window: SourceWindow | None = None):
-        self.folder = Location(spark, folder)
+        self.folder = Location(spark, str(folder))
         self._window = window
         self._tables: dict[str, DataFrame] = {}
 
@@ -60,8 +61,13 @@ class Book:
 
     @cached_property
     def bookings(self) -> DataFrame:
-        """The closed, consolidated CSR bookings that the matrices are made of."""
-        return matrix_lines(cleaning.consolidate(self.cleaned), self.zoned_calendar.as_of)
+        """The closed, consolidated CSR bookings that the matrices are made of.
+
+        Industry and segment follow from the company, so they are joined last, when the rows are narrow.
+        """
+        merged = cleaning.consolidate(self.flag(self.zoned), without=COMPANY_ATTRIBUTES)
+        narrow = matrix_lines(merged, self.zoned_calendar.as_of)
+        return cleaning.fill_sentinels(cleaning.attach_company_attributes(narrow, self.table("company_map")))
 
     @cached_property
     def matrix_lines(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The command line of the scheduled jobs."""
+"""The command line of the scheduled jobs and the named queries."""
 
 import argparse
 import logging
@@ -15,8 +15,10 @@ from ledgercast.jobs.renewal import run_renewal
 from ledgercast.jobs.tracking import LINE_JOBS, ingest_exports
 from ledgercast.ml import renewal
 from ledgercast.ml.revenue import BoostingSearch
+from ledgercast.plans.index import named_queries
 from ledgercast.session import build_session
 from ledgercast.sources.folders import Location
+from ledgercast.sources.published import publish_csv, publish_parquet
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -66,6 +68,12 @@ def build_parser() -> argparse.ArgumentParser:
     track = command("track", "update a live table with the lines that have arrived since the last run", _track)
     track.add_argument("table", choices=LINE_JOBS)
     track.add_argument("--inbox", required=True, help="folder in which Parquet files of revenue lines arrive")
+
+    query = command("query", "publish the result of a named query", _query)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of the queries below")
+    query.add_argument("--csv", action="store_true", help="publish CSV instead of Parquet")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__.splitlines()[0]}" for name, run in named_queries().items())
     return parser
 
 
@@ -111,3 +119,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _track(spark: SparkSession, options: argparse.Namespace) -> None:
     catch_up = LINE_JOBS[options.table]
     catch_up(Book(spark, options.input), Location(spark, options.inbox), Location(spark, options.output))
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    publish = publish_csv if options.csv else publish_parquet
+    publish(named_queries()[options.name](spark, options.input), Location(spark, options.output) / options.name)

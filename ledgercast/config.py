@@ -1,4 +1,4 @@
-"""Business vocabulary and limits. Operators take these as the defaults of their arguments."""
+"""The business vocabulary and its limits, in one place: codes, zones, products, labels and sizes."""
 
 # Production codes. The first three together make up CSR revenue.
 RENEWAL = "Renewal"

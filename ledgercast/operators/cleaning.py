@@ -15,7 +15,7 @@ from ledgercast.functions.text import add_prefix, holds
 from ledgercast.operators.frames import keep_values, require_columns
 from ledgercast.operators.joins import join_lookup
 from ledgercast.operators.lookups import COMPANY_ATTRIBUTES, company_lookup, zone_lookup
-from ledgercast.schemas import AMOUNT, REVENUE_LINE
+from ledgercast.schemas import AMOUNT, LINE_DATES, REVENUE_LINE
 
 # What renewals are tracked and predicted for: a client's recurring or other business in a product bucket.
 ACCOUNT = ("client_number", "product_line_nm", "recurring")
@@ -103,20 +103,21 @@ def fill_sentinels(lines: DataFrame) -> DataFrame:
     return lines.fillna({name: label for name, label in SENTINELS.items() if name in lines.columns})
 
 
-def consolidate(cleaned: DataFrame, drop_null_keys: bool = False) -> DataFrame:
+def consolidate(cleaned: DataFrame, drop_null_keys: bool = False, without: Sequence[str] = ()) -> DataFrame:
     """Merge the lines of each booking, so that split and repeated lines count once in billing volumes.
 
     Revenue is conserved, unless ``drop_null_keys`` discards lines with a code that has no sentinel.
     The two correction columns are 0: planners' figures come in through ``merge_manual_adjustments``.
+    ``without`` names descriptive columns that follow from the others and are attached afterwards.
     """
-    lines = fill_sentinels(cleaned)
+    lines, keys = fill_sentinels(cleaned), [name for name in DESCRIPTIVE_COLUMNS if name not in without]
     if drop_null_keys:
-        lines = lines.dropna(subset=[name for name in DESCRIPTIVE_COLUMNS if REVENUE_LINE.get(name) != "date"])
-    merged = lines.groupBy(*DESCRIPTIVE_COLUMNS).agg(
+        lines = lines.dropna(subset=[name for name in keys if name not in LINE_DATES])
+    merged = lines.groupBy(*keys).agg(
         F.min("load_order").alias("load_order"), total("net_revenue").alias("net_revenue")
     )
     corrections = dict.fromkeys(("manual_adjustments", "restatements"), F.lit(0).cast(AMOUNT))
-    return merged.select("load_order", *DESCRIPTIVE_COLUMNS, "net_revenue").withColumns(corrections)
+    return merged.select("load_order", *keys, "net_revenue").withColumns(corrections)
 
 
 def pool_missing_clients(lines: DataFrame) -> DataFrame:

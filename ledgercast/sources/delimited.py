@@ -44,7 +44,7 @@ def records_of_lines(lines: DataFrame) -> DataFrame:
     split = ("file_path", "file_block_start")
     located = lines.selectExpr(
         "value",
-        "(length(value) - length(replace(value, '\"'))) % 2 AS toggles",
+        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS toggles",
         "monotonically_increasing_id() AS line",
         *(f"_metadata.{field}" for field in ("file_name", *split)),
     )

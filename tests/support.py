@@ -145,6 +145,18 @@ def best_threshold(labels: Iterable[int], scores: Iterable[float]) -> float:
     return best if merit(best) > 0 else 0.5
 
 
+def walk(pairs) -> list[list]:
+    """The groups of some pairs, by searching all groups for each pair."""
+    groups = []
+    for pair in map(set, pairs):
+        touching = [group for group in groups if group & pair]
+        if touching:
+            touching[0] |= pair
+        else:
+            groups.append(pair)
+    return [sorted(group) for group in groups]
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """The same rows, but any job that computes them stops with an error."""
     return rows.where("rand() < 0 OR raise_error('stopped for the test') IS NULL")

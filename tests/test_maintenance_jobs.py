@@ -64,6 +64,12 @@ def test_years_age_once_and_the_next_export_opens_the_new_year(spark, tmp_path,
     assert offsets == {2022: 4, 2023: 3, 2024: 2, 2025: 1, 2026: 0}
 
 
+def test_a_named_query_from_the_command_line(spark, tmp_path, folder):
+    book = write_book(tmp_path / "book", revenue_ledger=FIVE_YEARS)
+    cli.main(["query", "client_directory", "--input", book, "--output", folder.uri])
+    assert tuples(PublishedTable(folder / "client_directory").read(), "client_number", "line_count") == [("C1", 5)]
+
+
 def test_company_batches_may_come_in_any_order_and_twice(spark, folder):
     def batch(load_order, industry):
         row = {"country_cd": "US", "company_number": "A", "market_segment": "S", "industry": industry}

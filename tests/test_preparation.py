@@ -18,19 +18,7 @@ from ledgercast.ml.windows import FeatureTable, renewal_windows, window_names
 from ledgercast.plans import training
 from ledgercast.plans.sql import statement
 from ledgercast.sources.published import PublishedTable
-from tests.support import frame, line, records, run_sql, table, tuples, write_book
-
-
-def walk(pairs) -> list[list]:
-    """The groups of some pairs, by searching all groups for each pair."""
-    groups = []
-    for pair in map(set, pairs):
-        touching = [group for group in groups if group & pair]
-        if touching:
-            touching[0] |= pair
-        else:
-            groups.append(pair)
-    return [sorted(group) for group in groups]
+from tests.support import frame, line, records, run_sql, table, tuples, walk, write_book
 
 
 def test_groups_overlap_but_never_merge():
