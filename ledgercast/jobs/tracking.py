@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 
 from ledgercast.book import Book
 from ledgercast.schemas import REVENUE_LINE, ddl
+from ledgercast.session import derive_session
 from ledgercast.sources.exports import accepted_lines, rejected_records, stream_export_folder, stream_export_table
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import PublishedTable
 from ledgercast.streaming import trackers
 from ledgercast.streaming.sinks import append_to, drain
 
+# Totals per zone are a few thousand rows, however many lines there are.
+_STATE_PARTITIONS = 8
+
 
 def ingest_exports(inbox: Location, output: Location, packed: bool = False) -> DataFrame:
     """Add each new export file's lines to the stored ones, by year, and its bad records to a quarantine.
@@ -31,29 +35,44 @@ def clean_new_lines(book: Book, inbox: Location, output: Location) -> DataFrame:
 
 
 def update_zone_revenue(book: Book, inbox: Location, output: Location) -> DataFrame:
+    """Add the new lines to the revenue by zone, product and quarter."""
     table = PublishedTable(output / "live_zone_revenue")
-    drain(trackers.track_zone_revenue(book.in_sales_zones(trackers.stream_ledger(inbox)), table))
+    drain(trackers.track_zone_revenue(_zoned_for_small_state(book, inbox), table))
     return table.read()
 
 
 def update_quarter_close(book: Book, inbox: Location, output: Location) -> DataFrame:
+    """Note which quarters the new lines complete."""
     table = PublishedTable(output / "live_quarter_close")
-    drain(trackers.track_quarter_close(book.in_sales_zones(trackers.stream_ledger(inbox)), table))
+    drain(trackers.track_quarter_close(_zoned_for_small_state(book, inbox), table))
     return table.read()
 
 
 def update_renewal_months(book: Book, inbox: Location, output: Location) -> DataFrame:
+    """Set, move or withdraw renewal months as the new lines demand."""
     table = trackers.by_year(output / "live_renewal_months")
     drain(trackers.track_renewal_months(book.by_account(trackers.stream_ledger(inbox)), table))
     return table.read().drop("monthly")
 
 
 def update_year_growth(_book: Book, inbox: Location, output: Location) -> DataFrame:
+    """Correct the growth of every client and quarter that the new lines affect."""
     table = trackers.by_year(output / "live_year_growth")
     drain(trackers.track_year_growth(trackers.stream_ledger(inbox), table))
     return table.read()
 
 
+def _zoned_for_small_state(book: Book, inbox: Location) -> DataFrame:
+    """The arriving lines of the sales zones, in a session with few shuffle partitions.
+
+    Spark keeps a state store for each shuffle partition and commits all of them in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    if int(inbox.spark.conf.get(setting)) > _STATE_PARTITIONS:
+        inbox = Location(derive_session(inbox.spark, {setting: str(_STATE_PARTITIONS)}), inbox.uri)
+    return book.in_sales_zones(trackers.stream_ledger(inbox))
+
+
 # The jobs on an inbox of revenue lines, by their names on the command line. Each returns what it has stored.
 LINE_JOBS = {
     "cleaned-lines": clean_new_lines,

@@ -37,6 +37,7 @@ class Sample:
     size: int = 0
     width: int = 0
     label_totals: Sequence[int | Decimal] = ()
+    checksum: int = 0
 
     def label_total(self, position: int = 0) -> int | Decimal:
         return self.label_totals[position] if self.size else 0
@@ -84,13 +85,14 @@ def split_by_model(
     folder = scratch_folder(rows.sparkSession, "models") / "rows"
     rows = rows.withColumn("row_hash", row_hash(row_key))
     parts = {"model_id": row_hash(keys), "sample": F.col("stage")}
-    stored = rows.withColumns({"width": F.size("features"), **parts})
+    stored = rows.withColumns({"width": F.size("features"), "checksum": F.xxhash64(*rows.columns), **parts})
     stored.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder.uri)
 
     summary = F.struct(
         F.count("*").alias("size"),
         F.max("width").alias("width"),
         F.array(*map(F.sum, labels)).alias("label_totals"),
+        F.bit_xor("checksum").alias("checksum"),
     )
     models = (
         rows.sparkSession.read.schema(stored.schema)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Spark sessions. The library works with any; the command line builds one with the settings below."""
 
 from collections.abc import Mapping
 
@@ -24,3 +24,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """A session with the recommended settings. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("ledgercast").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings. The given session stays as it is."""
+    derived = spark.newSession()
+    inherited = derived.conf.getAll
+    for key, value in {**spark.conf.getAll, **settings}.items():
+        if inherited.get(key) != value:
+            derived.conf.set(key, value)
+    return derived

@@ -6,6 +6,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from ledgercast.operators.closing import LedgerCalendar
 from ledgercast.operators.joins import join_null_safe
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import PublishedTable
@@ -61,16 +62,12 @@ def accumulate_into(
     def accumulate(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= table.properties().get("batch_id", -1):
             return
-        added = summarize(batch).persist()
-        try:
-            years = [year for (year,) in added.select("ledger_year").distinct().collect()]
-            stacked = added.unionByName(table.read().select(*added.columns)) if table.exists() else added
-            table.replace_partitions(merge(stacked, years), batch_id=batch_id)
-        finally:
-            added.unpersist()
+        added = summarize(batch)
+        stacked = added.unionByName(table.read().select(*added.columns)) if table.exists() else added
+        table.replace_partitions(merge(stacked, LedgerCalendar.of(batch).years), batch_id=batch_id)
 
     return _each_batch(lines, table, accumulate)
 
 
-def _each_batch(stream: DataFrame, table: PublishedTable, write: Callable[[DataFrame, int], None]):
+def _each_batch(stream: DataFrame, table: PublishedTable, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(write).option("checkpointLocation", (table.folder / _PROGRESS).uri)

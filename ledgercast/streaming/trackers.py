@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from ledgercast.features.definitions import CLIENT
 from ledgercast.features.trends import Group, growth_rate
-from ledgercast.functions.ledger import revenue_totals
+from ledgercast.functions.ledger import is_renewal, revenue_totals
 from ledgercast.functions.numeric import row_sum, total
 from ledgercast.functions.periods import QUARTER, row_period, with_quarter
 from ledgercast.operators.cleaning import ACCOUNT, csr_lines
@@ -19,6 +19,9 @@ from ledgercast.streaming.sinks import accumulate_into, append_to, upsert_into
 
 FILES_PER_BATCH = 10_000
 
+# Spark prunes no columns across the start of a batch function, so the trackers select theirs before it.
+_BOOKING = ("ledger_year", "ledger_month", "net_revenue")
+
 
 def stream_ledger(inbox: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Revenue lines as a stream of the Parquet files that land in a folder or its subfolders."""
@@ -77,7 +80,8 @@ def track_renewal_months(account_lines: DataFrame, table: PublishedTable) -> Dat
             .withColumns({"renewal_month": standing_month(monthly), "renewal_revenue": row_sum(monthly, TOTAL)})
         )
 
-    return accumulate_into(account_lines, table, renewals_by_month, merge)
+    renewals = account_lines.where(is_renewal()).select(*ACCOUNT, "production_code", *_BOOKING)
+    return accumulate_into(renewals, table, renewals_by_month, merge)
 
 
 def track_year_growth(lines: DataFrame, table: PublishedTable) -> DataStreamWriter:
@@ -100,5 +104,4 @@ def track_year_growth(lines: DataFrame, table: PublishedTable) -> DataStreamWrit
             .drop("period")
         )
 
-    needed_columns = csr_lines(lines).select(*CLIENT, "ledger_year", "ledger_month", "net_revenue")
-    return accumulate_into(needed_columns, table, summarize, merge)
+    return accumulate_into(csr_lines(lines).select(*CLIENT, *_BOOKING), table, summarize, merge)

@@ -11,6 +11,7 @@ from ledgercast.operators.clients import attach_group_totals
 from ledgercast.operators.ranking import percentile_ranks
 from ledgercast.operators.revenue_reports import zone_revenue
 from ledgercast.plans import cleaning, features, models, reports, training
+from ledgercast.session import derive_session
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -20,14 +21,6 @@ def plan_of(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def configured(spark, settings):
-    """A session of its own, so that the settings reach no other test."""
-    session = spark.newSession()
-    for key, value in settings.items():
-        session.conf.set(key, value)
-    return session
-
-
 def largest_share(rows, needed: str) -> float:
     """The share of the rows that the busiest task of the last stage handles."""
     sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(needed)).collect()]
@@ -48,7 +41,7 @@ def skewed_lines(spark):
 
 
 def test_the_zone_report_reads_only_its_columns_and_closed_quarters(spark, small_book):
-    book = Book(configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}), small_book)
+    book = Book(derive_session(spark, {"spark.sql.maxMetadataStringLength": "1000"}), small_book)
     plan = plan_of(zone_revenue(book.zoned, book.zoned_calendar.as_of))
     (scan,) = (step for step in plan.splitlines() if "FileScan" in step and "revenue_ledger" in step)
     assert "LessThan(ledger_year,2025)" in scan.partition("PushedFilters")[2]
@@ -84,7 +77,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
-    session = configured(spark, {**NO_BROADCAST, **small_partitions})
+    session = derive_session(spark, {**NO_BROADCAST, **small_partitions})
     companies = session.range(5000).selectExpr(
         "id AS load_order", "'US' AS country_cd", "string(id) AS company_number", "'I' industry", "'S' market_segment"
     )
@@ -94,11 +87,11 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
 
 
 def test_group_totals_spread_a_dominant_client(spark):
-    lines = skewed_lines(configured(spark, FIXED_PARTITIONS))
+    lines = skewed_lines(derive_session(spark, FIXED_PARTITIONS))
     assert largest_share(attach_group_totals(lines), "client_total") < 0.12
 
 
 def test_ranks_spread_a_dominant_value(spark):
-    lines = skewed_lines(configured(spark, FIXED_PARTITIONS))
+    lines = skewed_lines(derive_session(spark, FIXED_PARTITIONS))
     ranked = percentile_ranks(lines, ["product_line_nm"], {"net_revenue": "percentile"}, "load_order")
     assert largest_share(ranked, "percentile") < 0.12

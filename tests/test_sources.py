@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from ledgercast.book import Book
 from ledgercast.errors import MissingColumnsError
 from ledgercast.schemas import PREDICTION_REPORT, ddl
+from ledgercast.session import derive_session
 from ledgercast.sources import exports
 from ledgercast.sources.folders import Location
 from ledgercast.sources.plan_files import read_plan_folder
@@ -27,8 +28,7 @@ FEW_LARGE_EXAMPLES = settings(max_examples=4, deadline=None, derandomize=True, d
 @pytest.fixture(scope="module", params=["small files", "large files", "table"])
 def read_export(request, spark, tmp_path_factory):
     """Read the texts of export files in each of the ways that they can be delivered."""
-    tiny_splits = spark.newSession()
-    tiny_splits.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    tiny_splits = derive_session(spark, {"spark.sql.files.maxPartitionBytes": "2000"})
 
     def read(*texts: str):
         if request.param == "table":
@@ -89,8 +89,7 @@ def test_large_and_small_files_give_the_same_records(spark, medium_book, tmp_pat
     texts = pq.read_table(f"{medium_book}/ledger_exports.parquet")["file_text"].to_pylist()
     for number, text in enumerate(texts):
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    session = derive_session(spark, {"spark.sql.files.maxPartitionBytes": "10000"})
     mixed = exports.read_export_folder(session, str(tmp_path), large_file_bytes=statistics.median_low(map(len, texts)))
     whole = exports.read_export_folder(spark, str(tmp_path))
     assert_same_rows(mixed.drop("rejected_record"), whole.drop("rejected_record"))
