@@ -32,6 +32,7 @@ class Book:
         return table_location(self.folder, name).exists()
 
     def table(self, name: str) -> DataFrame:
+        """One of the input tables, in its declared schema."""
         if name not in self._tables:
             self._tables[name] = read_table(self.folder, name)
         return self._tables[name]
@@ -44,6 +45,7 @@ class Book:
 
     @cached_property
     def calendar(self) -> LedgerCalendar:
+        """The months of the raw ledger."""
         return LedgerCalendar.of(self.ledger)
 
     @cached_property
@@ -53,10 +55,12 @@ class Book:
 
     @cached_property
     def zoned_calendar(self) -> LedgerCalendar:
+        """The months of the cleaned ledger, which decide the as-of quarter of the model jobs."""
         return LedgerCalendar.of(self.zoned)
 
     @cached_property
     def cleaned(self) -> DataFrame:
+        """The lines of the sales zones with their flag, zone, industry and segment."""
         return self.clean(self.ledger)
 
     @cached_property
@@ -81,10 +85,12 @@ class Book:
 
     @cached_property
     def plan(self) -> DataFrame:
+        """The raw planning rows."""
         return read_plan(self.folder)
 
     @cached_property
     def cleaned_plan(self) -> DataFrame:
+        """The planning rows of the sales zones, with the ledger's keys."""
         return clean_plan(self.plan, self.table("department_zones"), self.zoned, self.zoned_calendar.latest_year)
 
     @cached_property
@@ -98,15 +104,19 @@ class Book:
         return type_report(self.table("stored_predictions"))
 
     def in_sales_zones(self, lines: DataFrame) -> DataFrame:
+        """Those of any lines that the book's zone map puts in a sales zone."""
         return cleaning.keep_sales_zones(lines, self.table("department_zones"))
 
     def flag(self, lines: DataFrame) -> DataFrame:
+        """Any lines with the non-recurring flag according to the book's list."""
         return cleaning.flag_non_recurring(lines, self.table("nr_subgroups"))
 
     def by_account(self, lines: DataFrame) -> DataFrame:
+        """Any lines with the three columns of their account."""
         return cleaning.by_account(self.flag(lines))
 
     def clean(self, lines: DataFrame) -> DataFrame:
+        """Any lines, a stream too, cleaned with the book's lookups."""
         lookups = map(self.table, ("department_zones", "nr_subgroups", "company_map"))
         return cleaning.clean_ledger(lines, *lookups)
 

@@ -11,6 +11,7 @@ from ledgercast.functions.text import code_is, holds, relabel_except
 
 
 def is_csr() -> Column:
+    """Whether a line is a renewal, new business or an expanded service, spelt exactly so."""
     return F.col("production_code").isin(*config.CSR_CODES)
 
 
@@ -29,14 +30,17 @@ def client_or_missing() -> Column:
 
 
 def product_bucket(main_products: Sequence[str] = config.MAIN_PRODUCTS) -> Column:
+    """The product line if it is a main one, else the bucket of all others, also for null."""
     return relabel_except(F.col("product_line_nm"), main_products, config.OTHER_PRODUCTS)
 
 
 def model_segment() -> Column:
+    """The market segment with the rare and missing ones folded into one."""
     return relabel_except(F.col("market_segment"), config.MAIN_SEGMENTS, config.OTHER_SEGMENT)
 
 
 def model_industry() -> Column:
+    """The industry, with a single label for null and for the sentinel of a missing one."""
     industry = F.col("industry")
     return F.when(industry != config.MISSING, industry).otherwise(config.OTHER_INDUSTRY)
 
@@ -51,6 +55,7 @@ def client_size(
     medium_above: int = config.MEDIUM_CLIENT_REVENUE,
     large_above: int = config.LARGE_CLIENT_REVENUE,
 ) -> Column:
+    """The size band of a year's CSR revenue. A client exactly on a limit is in the lower band."""
     return (
         F.when(yearly_revenue > large_above, "large")
         .when(yearly_revenue > medium_above, "medium")

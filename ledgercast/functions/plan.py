@@ -17,6 +17,7 @@ ACCOUNT_CODES = {
 
 
 def account_production_code(account: Column) -> Column:
+    """The ledger's production code for an account name."""
     matches = [F.when(account.contains(word), code) for word, code in ACCOUNT_CODES.items()]
     return F.coalesce(*matches, F.lit(config.UNKNOWN_PRODUCTION))
 

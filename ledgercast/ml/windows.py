@@ -49,12 +49,15 @@ class FeatureTable:
         return replace(self, rows=step(self.rows, *args))
 
     def stages(self, *stages: str) -> "FeatureTable":
+        """Only the rows of some stages."""
         return self.transform(lambda rows: rows.where(F.col("stage").isin(*stages)))
 
     def materialize(self) -> "FeatureTable":
+        """The table computed once and stored, for steps that read it several times."""
         return self.transform(materialize, "windows").transform(use_all_cores, "client_number")
 
     def name_array(self) -> Column:
+        """The names as a constant array, to look positions up in."""
         return F.split(F.lit(",".join(self.names)), ",")
 
     def as_columns(self) -> DataFrame:

@@ -121,6 +121,7 @@ def consolidate(cleaned: DataFrame, drop_null_keys: bool = False, without: Seque
 
 
 def pool_missing_clients(lines: DataFrame) -> DataFrame:
+    """Give lines without a client the placeholder one, so that their revenue is not lost in joins."""
     return lines.withColumn("client_number", client_or_missing())
 
 

@@ -7,14 +7,14 @@ quarter, and it and all earlier ones are closed. Only closed quarters feed model
 from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.config import HISTORY_YEARS
 from ledgercast.functions.periods import Quarter
 
 # Earlier than every booking, so filters on a ledger without a complete quarter keep nothing.
-NOTHING_CLOSED = Quarter(0, 4)
+NOTHING_CLOSED = Quarter(0, 1)
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,7 @@ class LedgerCalendar:
 
     @property
     def as_of(self) -> Quarter:
+        """The latest complete quarter, or ``NOTHING_CLOSED``."""
         seen = Counter(Quarter(year, (month + 2) // 3) for year, month in self.months)
         return max((quarter for quarter, months in seen.items() if months == 3), default=NOTHING_CLOSED)
 
@@ -82,7 +83,7 @@ def closing_status(lines: DataFrame) -> DataFrame:
         [["ledger_year"], ["ledger_year", "fcs_department_cd"]], "ledger_year", "fcs_department_cd"
     ).agg(level.alias("level_name"), F.expr("bit_or(shiftleft(1, ledger_month - 1)) AS month_bits"))
 
-    def if_complete(quarter: int):
+    def if_complete(quarter: int) -> Column:
         bits = 0b111 << 3 * (quarter - 1)
         return F.when(F.col("month_bits").bitwiseAND(bits) == bits, quarter)
 

@@ -16,6 +16,7 @@ from ledgercast.operators.frames import canonical_names, coerce_types, select_co
 from ledgercast.schemas import EXPORT_HEADERS, INPUT_TABLES, LINE_DATES, REVENUE_LINE, ddl
 from ledgercast.sources import delimited
 from ledgercast.sources.delimited import MALFORMED
+from ledgercast.sources.folders import Location
 
 WRONG_WIDTH = "wrong_width"
 BAD_PERIOD = "bad_period"
@@ -46,7 +47,8 @@ def read_export_folder(spark: SparkSession, folder: str, large_file_bytes: int =
 
 def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Like ``read_export_folder``, as a stream that takes each file once, in one task, when it arrives."""
-    header = _folder_header(spark, folder)
+    any_arrived = Location(spark, folder).names("[^_.]*", last=1)
+    header = _folder_header(spark, folder) if any_arrived else list(EXPORT_HEADERS)
     reader = spark.readStream.schema(delimited.text_schema(header))
     raw = reader.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch).csv(folder)
     return _typed(raw.select("*", "_metadata.file_name"), header, "file_name")

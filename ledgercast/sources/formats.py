@@ -13,6 +13,8 @@ UNTRIMMED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "fa
 
 @dataclass(frozen=True)
 class FileFormat:
+    """One of Spark's file formats, with the options for reading and writing it."""
+
     name: str
     read_options: Mapping[str, str] = field(default_factory=dict)
     write_options: Mapping[str, str] = field(default_factory=dict)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.config import HISTORY_YEARS
 from ledgercast.operators.frames import conform
-from ledgercast.schemas import INPUT_TABLES
+from ledgercast.schemas import INPUT_TABLES, REVENUE_LINE
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import PublishedTable
 
@@ -56,3 +56,14 @@ class LedgerStore:
         """The years that have not been retired, each with its distance from the current year."""
         rows = self.table.read().where(self.window.retains())
         return rows.withColumn("year_offset", self.current_year() - F.col("ledger_year"))
+
+    def ordered_lines(self) -> DataFrame:
+        """The active years as a ledger in which every line has a ``load_order``, as "first seen" needs.
+
+        Exports carry none. Their lines are placed after all others, by month and then by a hash of their
+        content, which is the same in every run.
+        """
+        content = ", ".join(REVENUE_LINE)
+        place = F.expr(f"{2**62} + (ledger_year * 12 + ledger_month) * {2**40} + pmod(xxhash64({content}), {2**40})")
+        lines = conform(self.active(), INPUT_TABLES["revenue_ledger"])
+        return lines.withColumn("load_order", F.coalesce("load_order", place))

@@ -38,9 +38,7 @@ def read_table(folder: Location, name: str) -> DataFrame:
 def read_ledger(folder: Location) -> DataFrame:
     """The active years of the folder's ledger store if the load job keeps one there, else the table."""
     store = LedgerStore(folder / LEDGER_STORE)
-    if store.table.exists():
-        return conform(store.active(), INPUT_TABLES["revenue_ledger"])
-    return read_table(folder, "revenue_ledger")
+    return store.ordered_lines() if store.table.exists() else read_table(folder, "revenue_ledger")
 
 
 def read_plan(folder: Location) -> DataFrame:

@@ -37,8 +37,10 @@ def upsert_into(totals: DataFrame, table: PublishedTable, keys: Sequence[str]) -
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         changed = changed.persist()
         try:
-            kept = join_null_safe(table.read(), changed, keys, "left_anti") if table.exists() else changed.limit(0)
-            table.replace(changed.unionByName(kept).hint("rebalance"))
+            rows = changed
+            if table.exists():
+                rows = rows.unionByName(join_null_safe(table.read(), changed, keys, "left_anti"))
+            table.replace(rows.hint("rebalance"))
         finally:
             changed.unpersist()
 

@@ -9,6 +9,7 @@ from ledgercast import cli
 from ledgercast.errors import DataQualityError
 from ledgercast.jobs import ledger_load, refresh
 from ledgercast.jobs.upserts import merge_company_batch
+from ledgercast.plans.cleaning import client_directory
 from ledgercast.plans.ingestion import feature_table_upsert
 from ledgercast.sources.folders import Location
 from ledgercast.sources.prediction_report import ReportSnapshots, publish_report, read_report
@@ -64,6 +65,18 @@ def test_years_age_once_and_the_next_export_opens_the_new_year(spark, tmp_path,
     assert offsets == {2022: 4, 2023: 3, 2024: 2, 2025: 1, 2026: 0}
 
 
+def test_loaded_lines_come_after_stored_ones_and_in_order_of_month(spark, tmp_path, folder):
+    new_client = [line(2025, month, 1, client_number="C2", client_nm=f"name {month}") for month in (9, 2, 5)]
+    book = write_book(
+        tmp_path / "book",
+        revenue_ledger=[line(2024, 12, 1, client_nm="stored"), line(2025, 1, 1)],
+        ledger_exports=export_table([line(2025, 1, 1, client_nm="renamed"), *new_client]),
+    )
+    ledger_load.run_ledger_load(spark, book, folder.uri)
+    names = tuples(client_directory(spark, folder.uri), "client_number", "client_name")
+    assert names == [("C1", "stored"), ("C2", "name 2")]
+
+
 def test_a_named_query_from_the_command_line(spark, tmp_path, folder):
     book = write_book(tmp_path / "book", revenue_ledger=FIVE_YEARS)
     cli.main(["query", "client_directory", "--input", book, "--output", folder.uri])
