@@ -6,11 +6,18 @@ The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``, each as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgercast.llm.archives import read_index, read_records, resolve_revisits, write_archives
 from ledgercast.llm.decontamination import contamination_report
 from ledgercast.llm.exact_dedup import exact_duplicates, without_whitespace
+from ledgercast.llm.extraction import extract_main_text, train_block_labeller
 from ledgercast.llm.language_id import identify_languages, train_language_model
+from ledgercast.llm.licenses import scan_licenses
+from ledgercast.llm.lm_scoring import cross_entropy_difference
 from ledgercast.llm.mixing import mix_sources, temperature_weights
+from ledgercast.llm.pii import VERIFIED_KINDS, find_personal_data, train_pii_model
+from ledgercast.llm.rows import flag_listed
 from ledgercast.llm.simhash import near_duplicates
+from ledgercast.sources.folders import output_folder
 
 EXACT_COPIES_SQL = r"""
 WITH texts AS (
@@ -34,6 +41,17 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and other furniture."""
+    pages = read_corpus_table(spark, folder, "pages")
+    return extract_main_text(pages, train_block_labeller(pages))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document declares, with the sentences that show it."""
+    return scan_licenses(read_corpus_table(spark, folder, "documents"))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's predicted language, from a model that has not seen the held-out quarter."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -52,6 +70,19 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return contamination_report(*(read_corpus_table(spark, folder, name) for name in ("documents", "benchmark")))
 
 
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: counts and a digest of the verified personal data, and all spans as ``kind:start:end``."""
+    docs = read_corpus_table(spark, folder, "documents")
+    listing = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
+    found = find_personal_data(docs, train_pii_model(docs))
+    return found.withColumn("verified", F.filter("spans", lambda span: span["verified"])).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(verified, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in VERIFIED_KINDS),
+        f"sha2({listing('verified')}, 256) AS base_sha256",
+        f"{listing('spans')} AS spans",
+    )
+
+
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
     groups = near_duplicates(read_corpus_table(spark, folder, "documents"), shingle_words=3, max_distance=3)
@@ -59,6 +90,22 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", fingerprint, "component_id", "kept")
 
 
+def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How much better than the whole corpus its good, non-toxic labelled documents predict each document."""
+    good = read_corpus_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
+    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
+    return cross_entropy_difference(flag_listed(docs, good, "in_target"))
+
+
+def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every page's record as it is read back after packing all pages into web archives."""
+    pages, archives = read_corpus_table(spark, folder, "pages"), output_folder(spark, output) / "web_archives"
+    write_archives(pages, archives.uri, min_revisit_bytes=0)
+    records = resolve_revisits(read_records(read_index(spark, archives.uri)).drop("payload"))
+    page_id, refers_to = (F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to"))
+    return records.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "url")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all that equal it apart from white space."""
     digest = F.sha2(without_whitespace(F.col("text")), 256)
