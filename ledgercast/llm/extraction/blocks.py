@@ -78,7 +78,7 @@ class Block(NamedTuple):
 
 def leaf_blocks(page: str | None) -> list[Block]:
     """The visible runs of text between block tags and line breaks, decoded and with single spaces, in page order."""
-    page, reader, position = (page or "").removeprefix("﻿"), _Reader(), 0
+    page, reader, position = (page or "").removeprefix("\ufeff"), _Reader(), 0
     while markup := _MARKUP.search(page, position):
         if markup.start() > position:
             reader.add_text(page[position : markup.start()])
@@ -153,7 +153,7 @@ class _Reader:
 
 def _decode(raw: str) -> str:
     """Character references as text. An absurdly long number stands for no character."""
-    return html.unescape(re.sub(r"&#[0-9]{20,};?", "�", raw)) if "&" in raw else raw
+    return html.unescape(re.sub(r"&#[0-9]{20,};?", "\ufffd", raw)) if "&" in raw else raw
 
 
 def _read_attributes(attributes: str) -> tuple[list[str], bool]:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import offsets_within, owners, text_slices
 from ledgercast.llm.varints import pack, unpack
-from ledgercast.llm.words import hash_words
+from ledgercast.llm.words import hash_words, split_tokens
 from ledgercast.sources.folders import materialize
 
 END, UNKNOWN = 0, 1
@@ -55,9 +55,9 @@ def cross_entropy_difference(
     """Per document: ``doc_id``, ``in_target``, ``n_tokens``, ``target_bits``, ``background_bits``, ``difference``.
 
     The bits are mean losses per token, and a lower difference is more like the target, which the boolean column
-    ``in_target`` marks; null is false. Tokens are a text's words, with one token for all outside the vocabulary,
-    and an end mark. A word's probability after a history h is (count(h, word) + prior * p) / (count(h) + prior),
-    where p is its probability after a history one shorter, and at last its frequency with add-one smoothing.
+    ``in_target`` marks; null is false. Tokens are a text's words and punctuation as written, with one token for all
+    outside the vocabulary, and an end mark. After a history h a token has the probability (count(h, token) +
+    prior * p) / (count(h) + prior), where p is that after a history one shorter, and at last its add-one frequency.
 
     A null or empty text is scored on its end mark alone. Repeated rows each count and each get a row, and null
     ids stay null. Without target documents every difference is 0, and an empty table gives no rows.
@@ -184,13 +184,14 @@ def _answer(requests: pa.Table) -> pa.Table:
 def _count_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch["text"], block_bytes):
-            words, uses = np.unique(hash_words(batch["text"][part].to_pylist())[0], return_counts=True)
+            tokens, _ = hash_words(batch["text"][part].to_pylist(), split_tokens)
+            words, uses = np.unique(tokens, return_counts=True)
             yield pa.record_batch({"word": words, "uses": uses})
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: pd.Index, block_bytes: int) -> Iterator[pa.RecordBatch]:
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], block_bytes)):
-        words, lengths = hash_words(docs["text"].to_pylist())
+        words, lengths = hash_words(docs["text"].to_pylist(), split_tokens)
         tokens = np.insert(vocabulary.get_indexer(words) + UNKNOWN + 1, np.cumsum(lengths), END)
         documents = docs.drop_columns(["text"]).append_column("n_tokens", pa.array(lengths + 1)).to_struct_array()
         listed = pa.ListArray.from_arrays([0, len(documents)], documents)

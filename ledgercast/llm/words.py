@@ -5,16 +5,17 @@ character is a word.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import xxhash
 
 # Kana and Han ideographs.
-_UNSPACED = "ぁ-ゖァ-ヺ㐀-䶿一-鿿"
+_UNSPACED = "\u3041-\u3096\u30a1-\u30fa\u3400-\u4dbf\u4e00-\u9fff"
 _WORD = re.compile(f"[{_UNSPACED}]|[^\\W_{_UNSPACED}]+")
+_TOKEN = re.compile(f"[^\\W{_UNSPACED}]+|[^\\w\\s]+|[{_UNSPACED}\n]")
 _NEEDS_SPACES = re.compile(f"([{_UNSPACED}])|[^\\x00-\\x7f\\w]")
-_BEYOND_LATIN_LETTERS = re.compile("[^\x00-\x7f\xc0-\xd6\xd8-\xf6\xf8-ɏ]")
+_BEYOND_LATIN_LETTERS = re.compile("[^\x00-\x7f\xc0-\xd6\xd8-\xf6\xf8-\u024f]")
 _ASCII_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
@@ -27,12 +28,19 @@ def split_words(text: str | None) -> list[bytes]:
     return text.lower().encode().translate(_ASCII_TO_SPACES).split()
 
 
+def split_tokens(text: str | None) -> list[bytes]:
+    """The words of a text as they are written, with its runs of punctuation and its line breaks, in UTF-8."""
+    return " ".join(tokens).encode().split(b" ") if (tokens := _TOKEN.findall(text or "")) else []
+
+
 def word_spans(text: str) -> list[tuple[int, int]]:
     """Where the words of ``split_words`` lie in the text, in code points."""
     return [match.span() for match in _WORD.finditer(text)]
 
 
-def hash_words(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
+def hash_words(
+    texts: Iterable[str | None], split: Callable[[str | None], list[bytes]] = split_words
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words of all texts laid end to end, and the number of words in each text."""
-    digests = [b"".join(map(xxhash.xxh3_64_digest, split_words(text))) for text in texts]
+    digests = [b"".join(map(xxhash.xxh3_64_digest, split(text))) for text in texts]
     return np.frombuffer(b"".join(digests), "<i8"), np.fromiter(map(len, digests), np.int64, len(digests)) // 8
