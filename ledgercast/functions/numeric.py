@@ -61,11 +61,6 @@ def row_sum(values: Column, sql_type: str = "double") -> Column:
     return F.aggregate(values, zero, lambda so_far, value: (so_far + F.coalesce(value, zero)).cast(sql_type))
 
 
-def row_mean(values: Column, sql_type: str = "double") -> Column:
-    """The mean of an array's non-null values, summed in ``sql_type``; null if there are none."""
-    return F.try_divide(row_sum(values, sql_type).cast("double"), F.size(F.array_compact(values)))
-
-
 def aggregate_bias_loss(predicted: Column, actual: Column) -> Column:
     """Aggregate: the relative error of the total, so errors of opposite sign cancel.
 

@@ -1,7 +1,8 @@
 """Columns, types and row filters of any table."""
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -64,12 +65,6 @@ def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stack, frame: stack.unionByName(frame, allowMissingColumns=True), frames)
 
 
-def align_columns(*frames: DataFrame) -> list[DataFrame]:
-    """Each frame with only the columns that all of them have, in the order of the first."""
-    shared = [name for name in frames[0].columns if all(name in frame.columns for frame in frames)]
-    return [select_columns(frame, shared) for frame in frames]
-
-
 def exclude_where(frame: DataFrame, condition: Column, tally: Observation | None = None) -> DataFrame:
     """Drop the rows that meet a condition; a row for which it is unknown stays.
 
@@ -99,3 +94,12 @@ def use_all_cores(stored: DataFrame, spread_by: str) -> DataFrame:
     """
     cores = stored.sparkSession.sparkContext.defaultParallelism
     return stored if stored.rdd.getNumPartitions() >= cores else stored.repartition(cores, spread_by)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """The frame, cached for the length of a block. It keeps its lineage, so a lost executor costs only time."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()

@@ -19,8 +19,8 @@ def type_report(text_report: DataFrame) -> DataFrame:
 
 def read_report(folder: Location) -> DataFrame:
     """Read the report from a folder of CSV files, or from where the renewal job published it."""
-    folders = PublishedTable(folder, CSV).current_folders() or [folder.uri]
-    return type_report(CSV.reader(folder.spark, ddl(INPUT_TABLES["stored_predictions"])).load(folders))
+    PublishedTable(folder, CSV).complete()
+    return type_report(CSV.reader(folder.spark, ddl(INPUT_TABLES["stored_predictions"])).load(folder.uri))
 
 
 def publish_report(report: DataFrame, folder: Location) -> PublishedTable:

@@ -1,15 +1,15 @@
-"""Publishing outputs so that a reader never sees half of one.
+"""Publishing to a fixed folder in which a reader finds the latest edition and nothing else.
 
-Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops in between
-loses the output. Here every write goes to a new ``version=N`` folder, and a small manifest, written last,
-makes it the current one::
+Spark's overwrite mode deletes the old files before the new ones exist, so a job that stops in between loses the
+output. Here an edition is written aside, recorded, and then swapped in by renaming. Readers skip names that begin
+with an underscore, and ``_SUCCESS`` is absent while the swap goes on::
 
-    ledger/version=00000001/ledger_year=2024/part-...parquet
-    ledger/version=00000001/ledger_year=2025/part-...parquet     superseded
-    ledger/version=00000002/ledger_year=2025/part-...parquet
-    ledger/_manifests/version=00000002.json                      2024 from version 1, 2025 from version 2
+    ledger/ledger_year=2025/part-...parquet                           what readers see
+    ledger/_editions/00000002/replaced/ledger_year=2025/part-...      what edition 2 displaced
+    ledger/_editions/00000002.json                                    the record that commits edition 2
 
-Published files are never changed or removed. One job at a time may write to a table.
+A swap that was stopped is completed by the next use of the table. No file is ever removed. One job at a time may
+write to a table.
 """
 
 import json
@@ -28,53 +28,49 @@ log = logging.getLogger(__name__)
 
 Partition = tuple[int, ...]
 
-_VERSION = "version"
-_MANIFESTS = "_manifests"
+_EDITIONS, _STAGED, _REPLACED, _COMPLETE = "_editions", "staged", "replaced", "_SUCCESS"
+_EDITION_NAME = "[0-9]" * 8
 
 
 @dataclass(frozen=True)
 class PublishedTable:
-    """A Parquet or CSV output that is replaced in one step, as a whole or partition by partition.
+    """A Parquet or CSV output that is replaced as a whole or partition by partition.
 
     Partition columns hold integers, such as years. *Properties* are small facts that are published
-    together with the rows and carried over to later versions. Jobs use them to recognise finished work.
+    together with the rows and carried over to later editions. Jobs use them to recognise finished work.
     """
 
     folder: Location
     file_format: FileFormat = PARQUET
     partition_by: Sequence[str] = ()
 
+    def complete(self) -> None:
+        """Finish a publication that was stopped while its files were being swapped, if there is one."""
+        self._record()
+
     def exists(self) -> bool:
-        return bool(self._manifest())
+        return bool(self._record())
 
     def properties(self) -> dict[str, Any]:
-        return self._manifest().get("properties", {})
+        return self._record().get("properties", {})
 
     def partitions(self) -> list[Partition]:
-        return sorted(self._versions(self._manifest()))
-
-    def current_folders(self) -> list[str]:
-        """The folders that hold the table's files now, for tools that read them directly."""
-        return self._folders(self._manifest())
+        return sorted(_partitions_in(self.folder, self.partition_by)) if self.exists() else []
 
     def superseded_folders(self) -> list[str]:
-        """The older versions that nothing current lies in, for housekeeping once their readers are done."""
-        in_use = set(self._versions(self._manifest()).values())
-        newest = max(map(_number, in_use), default=0)
-        unused = (name for name in self.folder.names(f"{_VERSION}=*") if name not in in_use)
-        return [(self.folder / name).uri for name in unused if _number(name) < newest]
+        """The folders with displaced files and with writes that never finished, for housekeeping."""
+        self.complete()
+        editions = self.folder / _EDITIONS
+        return [(editions / name).uri for name in editions.names(_EDITION_NAME)]
 
     def read(self) -> DataFrame:
-        """The table as it is now. The frame stays valid when a later version is published."""
-        manifest = self._manifest()
-        if not manifest:
+        """The table as it is now. The frame is valid until the partitions that it reads are replaced."""
+        record = self._record()
+        if not record:
             raise FileNotFoundError(f"nothing is published at {self.folder.uri}")
-        schema = StructType.fromJson(manifest["schema"])
-        folders = self._folders(manifest)
-        if not folders:
-            return self.folder.spark.createDataFrame([], schema)
-        reader = self.file_format.reader(self.folder.spark, schema).option("basePath", self.folder.uri)
-        return reader.load(folders).selectExpr(*(f"`{name}`" for name in schema.names))
+        schema = StructType.fromJson(record["schema"])
+        rows = self.file_format.reader(self.folder.spark, schema).load(self.folder.uri)
+        return rows.selectExpr(*(f"`{name}`" for name in schema.names)) if self.partition_by else rows
 
     def replace(self, rows: DataFrame, **properties: Any) -> "PublishedTable":
         """Make ``rows`` the whole table."""
@@ -84,54 +80,66 @@ class PublishedTable:
         self, rows: DataFrame, clear: Iterable[Partition] = (), **properties: Any
     ) -> "PublishedTable":
         """Replace the partitions that ``rows`` fills or ``clear`` names. The others keep their files."""
-        previous = self._manifest()
-        version = self._next_version()
-        self.file_format.write(rows, (self.folder / version).uri, self.partition_by)
-
-        versions = self._versions(previous)
-        for partition in clear:
-            versions.pop(partition, None)
-        versions.update(dict.fromkeys(_partitions_in(self.folder / version, self.partition_by), version))
-        manifest = {
+        properties, edition = self.properties() | properties, self._next_edition()
+        staged = edition / _STAGED
+        self.file_format.write(rows, staged.uri, self.partition_by)
+        if not (staged / _COMPLETE).exists():
+            (staged / _COMPLETE).create_text("")
+
+        filled = _partitions_in(staged, self.partition_by)
+        displaced = [_COMPLETE, *self._entries(self.folder, {*filled, *clear})]
+        record = {
             "schema": rows.schema.jsonValue(),
-            "partitions": sorted(versions.items()),
-            "properties": {**previous.get("properties", {}), **properties},
+            "properties": properties,
+            "outgoing": [entry for entry in displaced if (self.folder / entry).exists()],
+            "incoming": [*self._entries(staged, filled), _COMPLETE],
         }
-        (self.folder / _MANIFESTS / f"{version}.json").create_text(json.dumps(manifest))
-        log.info("published %s", (self.folder / version).uri)
+        Location(edition.spark, f"{edition.uri}.json").create_text(json.dumps(record))
+        self._swap_in(edition, record)
+        log.info("published %s", self.folder.uri)
         return self
 
-    def _next_version(self) -> str:
-        """The first number above all versions, finished or not, so a stopped write is never reused."""
-        taken = map(_number, self.folder.names(f"{_VERSION}=*", last=1))
-        return f"{_VERSION}={max(taken, default=0) + 1:08d}"
-
-    def _manifest(self) -> dict[str, Any]:
-        manifests = self.folder / _MANIFESTS
-        latest = manifests.names("*.json", last=1)
-        return json.loads((manifests / latest[0]).read_text()) if latest else {}
-
-    @staticmethod
-    def _versions(manifest: Mapping[str, Any]) -> dict[Partition, str]:
-        return {tuple(partition): version for partition, version in manifest.get("partitions", [])}
-
-    def _folders(self, manifest: Mapping[str, Any]) -> list[str]:
-        return [
-            "/".join([(self.folder / version).uri, *map("{}={}".format, self.partition_by, partition)])
-            for partition, version in self._versions(manifest).items()
-        ]
-
-
-def _number(name: str) -> int:
-    """The number in a folder name such as ``ledger_year=2025``."""
-    return int(name.partition("=")[2])
+    def _next_edition(self) -> Location:
+        """The first number above all editions, finished or not, so a stopped write is never reused."""
+        editions = self.folder / _EDITIONS
+        taken = [int(name[:8]) for name in editions.names(f"{_EDITION_NAME}*", last=1)]
+        return editions / f"{max(taken, default=0) + 1:08d}"
+
+    def _record(self) -> dict[str, Any]:
+        """The record of the latest edition, once that is fully in place."""
+        editions = self.folder / _EDITIONS
+        for name in editions.names(f"{_EDITION_NAME}.json", last=1):
+            record, edition = json.loads((editions / name).read_text()), editions / name.removesuffix(".json")
+            if (edition / _STAGED / _COMPLETE).exists():
+                self._swap_in(edition, record)
+            return record
+        return {}
+
+    def _swap_in(self, edition: Location, record: Mapping[str, Any]) -> None:
+        _move_remaining(record["outgoing"], self.folder, edition / _REPLACED)
+        _move_remaining(record["incoming"], edition / _STAGED, self.folder)
+
+    def _entries(self, folder: Location, partitions: Iterable[Partition]) -> list[str]:
+        """What holds some partitions: their folders or, without partition columns, all visible files."""
+        if not self.partition_by:
+            return folder.names("[^_.]*")
+        return ["/".join(map("{}={}".format, self.partition_by, partition)) for partition in sorted(partitions)]
+
+
+def _move_remaining(entries: Sequence[str], source: Location, target: Location) -> None:
+    """Move, in order, those entries that have not arrived yet."""
+    for parent in {entry.rpartition("/")[0] for entry in entries}:
+        (target / parent).make_folder()
+    for entry in entries:
+        if not (target / entry).exists():
+            (source / entry).move_to(target / entry)
 
 
 def _partitions_in(folder: Location, columns: Sequence[str]) -> list[Partition]:
     if not columns:
         return [()]
     return [
-        (_number(name), *rest)
+        (int(name.partition("=")[2]), *rest)
         for name in folder.names(f"{columns[0]}=*")
         for rest in _partitions_in(folder / name, columns[1:])
     ]

@@ -36,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with the sample tables sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -86,7 +88,7 @@ def running_queries(request, tmp_path_factory):
     with ThreadPoolExecutor(3) as pool:
         started = {}
         for item in request.session.items:
-            if marker := item.get_closest_marker("query"):
+            if (marker := item.get_closest_marker("query")) and "TEST_DATA_DIR" in os.environ:
                 query, book = marker.args
                 output = Location(request.getfixturevalue("spark"), str(tmp_path_factory.mktemp("query")))
                 started[item] = pool.submit(run, query, request.getfixturevalue(book), output, marker.kwargs)
@@ -95,6 +97,6 @@ def running_queries(request, tmp_path_factory):
 
 
 @pytest.fixture
-def result(request, running_queries) -> QueryResult:
+def result(request, data_root, running_queries) -> QueryResult:
     """What the query named by the test's ``query`` marker returned and published."""
     return running_queries.pop(request.node).result()

@@ -1,6 +1,8 @@
 """Comparing results, and building small tables."""
 
 import math
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from decimal import Decimal
 from fractions import Fraction
@@ -16,6 +18,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgercast.schemas import AMOUNT, EXPORT_HEADERS, INPUT_TABLES
+from ledgercast.sources.published import PublishedTable
+
+_SMALL_NUMBER = re.compile(
+    "(year|quarters?|month|months_seen|offset|horizon|iteration|step|rank|index|slot|indicator_count|^label)$"
+)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -38,9 +45,10 @@ def run_sql(sql: str, folder: Path | str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
-    """The same columns and the same rows in any order. Only doubles may differ, in their last digits."""
+    """The same columns, of the same kinds, and the same rows in any order. Doubles may differ in their last digits."""
     actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
+    assert list(map(_kind, actual.schema)) == list(map(_kind, expected.schema)), (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first if not pa.types.is_nested(field.type)]
@@ -50,6 +58,37 @@ def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFram
             assert _same(found, wanted), f"{name} is {found!r}, not {wanted!r}: {actual.slice(index, 1).to_pylist()}"
 
 
+def _kind(field: pa.Field) -> str:
+    """A column's type without its width, in which engines differ."""
+    if pa.types.is_decimal(field.type):
+        return f"decimal with {field.type.scale} places" if field.type.scale else "whole number"
+    return "whole number" if pa.types.is_integer(field.type) else str(field.type).removeprefix("large_")
+
+
+def assert_usual_widths(schema: pa.Schema) -> None:
+    """Calendar fields and positions are ints, other whole numbers are bigints, and money has its two precisions."""
+    for field in schema:
+        if pa.types.is_integer(field.type):
+            assert (field.type == pa.int32()) == bool(_SMALL_NUMBER.search(field.name)), field
+        elif pa.types.is_decimal(field.type):
+            assert field.type in (pa.decimal128(18, 2), pa.decimal128(28, 2)), field
+
+
+def files_of(table: PublishedTable) -> dict[str, set[str]]:
+    """The names of a table's current files, by the folder of their partition."""
+    found = defaultdict(set)
+    for uri in table.read().inputFiles():
+        partition, _, name = uri.partition(f"{table.folder.uri}/")[2].rpartition("/")
+        found[partition].add(name)
+    return found
+
+
+def rewritten(before: Mapping[str, set[str]], table: PublishedTable) -> list[str]:
+    """The partitions whose files are not those that ``files_of`` gave before."""
+    after = files_of(table)
+    return sorted(partition for partition in {*before, *after} if before.get(partition) != after.get(partition))
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
@@ -126,6 +165,13 @@ def export_text(lines: Iterable[Mapping]) -> str:
     return "".join(",".join(map(field, record)) + "\n" for record in records)
 
 
+# The same export file, with a line break in a name, under every mix of line ends.
+_HEADER, _RECORD = export_text([line(2025, 1, 5, client_nm="a\r\nb", product_cd_l4="L4")])[:-1].split("\n", 1)
+MIXED_LINE_ENDS = [
+    layout.format(_HEADER, _RECORD) for layout in ("{}\r\n{}\r\n", "{}\n{}\r\n", "{}\r\n{}\n", "\r\n\n{}\n{}")
+]
+
+
 def area_under_curve(labels: Iterable[int], scores: Iterable[float]) -> float:
     """The area under the ROC curve, from the rank sum of the positives."""
     positive, ranks = np.array(list(labels)) == 1, pd.Series(list(scores)).rank().to_numpy()

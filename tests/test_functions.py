@@ -66,10 +66,9 @@ def test_signed_log_and_clamp(apply):
     assert apply(lambda x: numeric.clamp_or_zero(x, 20.0), [50.0, -50.0, None], "double") == [20, -20, 0]
 
 
-def test_row_sums_and_means_skip_nulls(apply):
+def test_row_sums_skip_nulls(apply):
     rows = [[1.0, None, 5.0], [None]]
     assert apply(numeric.row_sum, rows, "array<double>") == [6, 0]
-    assert apply(numeric.row_mean, rows, "array<double>") == [3, None]
 
 
 @pytest.mark.parametrize(

@@ -45,10 +45,9 @@ def test_excluded_rows_are_tallied(letters):
     assert tally.get == {"excluded_rows": 1}
 
 
-def test_stacking_and_aligning_by_name(spark, letters):
+def test_stacking_by_name(spark, letters):
     other = frame(spark, "extra int, code string", [(9, "z")])
     assert tuples(frames.union_by_name([letters, other]))[-1] == ("z", None, 9)
-    assert [aligned.columns for aligned in frames.align_columns(letters, other)] == [["code"], ["code"]]
 
 
 def test_unreadable_integers_can_take_a_default(spark):

@@ -4,36 +4,62 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgercast.sources.folders import scratch_folder
+from ledgercast.sources.folders import Location, scratch_folder
 from ledgercast.sources.forecast_history import ForecastHistory
 from ledgercast.sources.formats import CSV, PARQUET
 from ledgercast.sources.published import PublishedTable, publish_csv
-from tests.support import failing, frame, table, tuples
+from tests.support import failing, files_of, frame, rewritten, table, tuples
 
 
 def years(spark, *rows):
     return frame(spark, "year int, note string", rows)
 
 
+def seen_by_a_tool(folder) -> list[tuple]:
+    return tuples(folder.spark.read.schema("note string, year int").parquet(folder.uri), "year", "note")
+
+
 def test_a_publication_replaces_the_previous_one_completely(spark, folder):
-    earlier = publish_csv(years(spark, (1, "a"), (2, "b")), folder).read()
+    publish_csv(years(spark, (1, "a"), (2, "b")), folder)
     published = publish_csv(years(spark, (3, "c")), folder)
     assert tuples(published.read()) == [(3, "c")]
-    assert tuples(spark.read.csv(published.current_folders(), header=True)) == [("3", "c")]
-    assert earlier.count() == 2
-    assert published.superseded_folders() == [(folder / "version=00000001").uri]
+    for recursive in (False, True):
+        assert tuples(spark.read.csv(folder.uri, header=True, recursiveFileLookup=recursive)) == [("3", "c")]
+    displaced = spark.read.csv(published.superseded_folders(), header=True, recursiveFileLookup=True)
+    assert tuples(displaced) == [("1", "a"), ("2", "b")]
 
 
 @pytest.mark.parametrize("file_format", [PARQUET, CSV], ids=lambda file_format: file_format.name)
 def test_partitions_are_replaced_and_cleared_on_their_own(spark, folder, file_format):
     stored = PublishedTable(folder, file_format, ["year"]).replace(years(spark, (1, "a"), (2, "b"), (3, "c")))
-    untouched = stored.current_folders()[0]
+    before = files_of(stored)
     stored.replace_partitions(years(spark, (2, "new")), clear=[(3,)])
     assert tuples(stored.read()) == [(1, "a"), (2, "new")]
-    assert stored.current_folders()[0] == untouched
+    assert rewritten(before, stored) == ["year=2", "year=3"]
     assert stored.replace(years(spark)).read().isEmpty()
 
 
+@pytest.mark.parametrize("partition_by", [[], ["year"]], ids=["whole", "by year"])
+def test_a_stop_at_any_step_of_the_swap_is_completed_on_the_next_use(spark, folder, monkeypatch, partition_by):
+    move = Location.move_to
+    first, second = (years(spark, (1, note), (2, note)).repartition(2) for note in ("old", "new"))
+    for allowed in range(1, 7):
+        stored, moves = PublishedTable(folder / str(allowed), partition_by=partition_by).replace(first), []
+
+        def move_or_stop(source, target):
+            moves.append(target)
+            if len(moves) > allowed:
+                raise OSError("stopped for the test")
+            move(source, target)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
+            patch.setattr(Location, "move_to", move_or_stop)
+            stored.replace(second, run="second")
+        assert not (stored.folder / "_SUCCESS").exists() or seen_by_a_tool(stored.folder) == tuples(first)
+        assert stored.properties() == {"run": "second"}
+        assert (stored.folder / "_SUCCESS").exists() and seen_by_a_tool(stored.folder) == [(1, "new"), (2, "new")]
+
+
 def test_a_stopped_write_leaves_the_table_as_it_was(spark, folder):
     stored = PublishedTable(folder, partition_by=["year"]).replace(years(spark, (1, "a")), run="first")
     with pytest.raises(Exception, match="stopped for the test"):
