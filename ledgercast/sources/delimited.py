@@ -3,10 +3,11 @@
 Quoting must be well-formed: a field with a quote in it is quoted, and that quote is doubled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from ledgercast.operators.frames import use_all_cores
 from ledgercast.schemas import ddl
@@ -34,41 +35,50 @@ def records_of_texts(files: DataFrame, text: Column, file_key: Sequence[str]) ->
     )
 
 
-def records_of_lines(lines: DataFrame) -> DataFrame:
-    """The same, with the ``file_name``, from files that Spark's text source has cut at every line feed.
+def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """The files of a folder, in splits of any size and cut at every line feed, for ``records_of_lines``."""
+    place = ("_metadata.file_name", "xxhash64(_metadata.file_path) AS file", "_metadata.file_block_start AS split")
+    return reader.text(folder, lineSep="\n").selectExpr("*", *place)
+
+
+def records_of_lines(lines: DataFrame, file_columns: Sequence[str], preamble: Column | None = None) -> DataFrame:
+    """Like ``records_of_texts``, from ``read_lines``. A file's first line loses ``preamble`` characters.
 
     Spark reads a CSV file with quoted line breaks in one task, because a split could begin inside a field.
     But only a line with an odd number of quotes opens or closes such a field. Counting those lines per
     split tells every split how it begins, and the lines from an opening to a closing one are put together.
     """
-    split = ("file_path", "file_block_start")
-    located = lines.selectExpr(
-        "value",
-        "(octet_length(value) - octet_length(replace(value, '\"'))) % 2 AS toggles",
-        "monotonically_increasing_id() AS line",
-        *(f"_metadata.{field}" for field in ("file_name", *split)),
-    )
-    in_file = Window.partitionBy("file_path").orderBy("file_block_start")
-    in_split = Window.partitionBy(*split).orderBy("line")
-    splits = (
-        located.groupBy(*split)
-        .agg(F.sum("toggles").alias("toggles"))
-        .select(*split, (F.sum("toggles").over(in_file) - F.col("toggles")).alias("toggled_before"))
-    )
-    counted = located.join(splits, list(split)).withColumns(
-        {
-            "toggled": F.col("toggled_before") + F.sum("toggles").over(in_split),
-            "is_header": (F.col("file_block_start") == 0) & (F.row_number().over(in_split) == 1),
-        }
+    value, preamble, opens_file = F.col("value"), F.lit(0) if preamble is None else preamble, F.col("split") == 0
+    after_preamble = F.substr(value, preamble + 1)
+    measures = {
+        "toggles": lambda text: (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2,
+        "filled": lambda text: (~text.isin("", "\r")).cast("int"),
+    }
+
+    def in_split(measure: Callable[[Column], Column]) -> Column:
+        in_preamble = F.when(opens_file & (preamble > 0), measure(value) - measure(after_preamble)).otherwise(0)
+        return F.sum(measure(value)) - F.min_by(in_preamble, "line")
+
+    numbered = lines.withColumn("line", F.monotonically_increasing_id())
+    splits = numbered.groupBy("file", "split").agg(*(in_split(rule).alias(name) for name, rule in measures.items()))
+    by_split, by_line = Window.partitionBy("file").orderBy("split"), Window.partitionBy("file", "split").orderBy("line")
+    earlier = F.struct(*((F.sum(name).over(by_split) - F.col(name)).alias(name) for name in measures))
+    counted = (
+        numbered.join(splits.select("file", "split", earlier.alias("earlier")), ["file", "split"])
+        .withColumn("value", F.when(opens_file & (F.row_number().over(by_line) == 1), after_preamble).otherwise(value))
+        .withColumns({name: rule(value) for name, rule in measures.items()})
+        .withColumns({f"{name}_so_far": F.col("earlier")[name] + F.sum(name).over(by_line) for name in measures})
+        .withColumn("is_header", F.col("filled_so_far") == 1)
     )
-    stands_alone = F.expr("toggles = 0 AND toggled % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("file_block_start", "line", "value")))["value"]
+    stands_alone = F.expr("toggles = 0 AND toggles_so_far % 2 = 0")
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
     rejoined = (
         counted.where(~stands_alone)
-        .groupBy("file_path", "file_name", F.expr("(toggled + 1) div 2"))
+        .groupBy("file", *file_columns, F.expr("(toggles_so_far + 1) div 2"))
         .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_header").alias("is_header"))
     )
-    columns = ("file_name", F.regexp_replace("value", r"\r\z", "").alias("record"), "is_header")
+    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("record")
+    columns = (*file_columns, record, "is_header")
     return counted.where(stands_alone).select(*columns).union(rejoined.select(*columns)).where("record != ''")
 
 

@@ -16,58 +16,42 @@ from ledgercast.operators.frames import canonical_names, coerce_types, select_co
 from ledgercast.schemas import EXPORT_HEADERS, INPUT_TABLES, LINE_DATES, REVENUE_LINE, ddl
 from ledgercast.sources import delimited
 from ledgercast.sources.delimited import MALFORMED
-from ledgercast.sources.folders import Location
 
 WRONG_WIDTH = "wrong_width"
 BAD_PERIOD = "bad_period"
 
-# With enforceSchema off, Spark checks every file's header against the schema.
-_FILE_OPTIONS = {
-    **delimited.KEEP_MALFORMED,
-    "header": "true",
-    "multiLine": "true",
-    "enforceSchema": "false",
-    "recursiveFileLookup": "true",
-}
 
-# A file up to this size is parsed by one task. A larger one is worth the shuffle that it takes to share it.
-LARGE_FILE_BYTES = 256 * 2**20
-
-
-def read_export_folder(spark: SparkSession, folder: str, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all export files in a folder, with their ``file_name``. Files may be of any size."""
-    header, is_large = _folder_header(spark, folder), F.col("_metadata.file_size") > large_file_bytes
-    files = spark.read.schema(delimited.text_schema(header)).options(**_FILE_OPTIONS).csv(folder)
-    fields = files.where(~is_large).select("*", "_metadata.file_name")
-    if not files.where(is_large).isEmpty():
-        lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-        fields = fields.unionByName(_fields(delimited.records_of_lines(lines), header, "file_name"))
-    return _typed(fields, header, "file_name")
+    return parse_export_lines(delimited.read_lines(spark.read.option("recursiveFileLookup", True), folder))
 
 
 def stream_export_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``read_export_folder``, as a stream that takes each file once, in one task, when it arrives."""
-    any_arrived = Location(spark, folder).names("[^_.]*", last=1)
-    header = _folder_header(spark, folder) if any_arrived else list(EXPORT_HEADERS)
-    reader = spark.readStream.schema(delimited.text_schema(header))
-    raw = reader.options(**_FILE_OPTIONS, maxFilesPerTrigger=files_per_batch).csv(folder)
-    return _typed(raw.select("*", "_metadata.file_name"), header, "file_name")
-
-
-def parse_export_files(files: DataFrame) -> DataFrame:
-    """The records of export files that are kept in a table, with their ``file_id``."""
-    return _parse_texts(files, header_from=files)
+    """The lines of export files as a stream that takes each file once, for ``parse_export_lines``."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return delimited.read_lines(reader, folder)
 
 
 def stream_export_table(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like ``parse_export_files``, as a stream of a table that grows by Parquet files.
+    """A table of export files that grows by Parquet files as a stream, for ``parse_export_files``.
 
     Thousands of small exports travel much faster packed like this than as files of their own.
     """
-    schema = ddl(INPUT_TABLES["ledger_exports"])
-    arrived = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
-    return _parse_texts(reader.parquet(folder), header_from=arrived)
+    reader = spark.readStream.schema(ddl(INPUT_TABLES["ledger_exports"]))
+    return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
+
+
+def parse_export_lines(lines: DataFrame) -> DataFrame:
+    """The records of whole export files that are given as their lines, with their ``file_name``."""
+    header = _first_header(lines.where("split = 0"), "value")
+    return _typed(_fields(delimited.records_of_lines(lines, ["file_name"]), header, "file_name"), header, "file_name")
+
+
+def parse_export_files(files: DataFrame) -> DataFrame:
+    """The records of export files that are kept in a table, with their ``file_id``."""
+    header = _first_header(files, "file_text")
+    records = delimited.records_of_texts(files, F.col("file_text"), ["file_id"])
+    return _typed(_fields(records, header, "file_id"), header, "file_id")
 
 
 def accepted_lines(records: DataFrame) -> DataFrame:
@@ -100,11 +84,11 @@ def audit_export_files(files: DataFrame) -> DataFrame:
     return files.select("file_id").join(counts, "file_id", "left").fillna(0)
 
 
-def _parse_texts(files: DataFrame, header_from: DataFrame) -> DataFrame:
-    first_line = F.regexp_extract("file_text", r"[^\r\n]+", 0)
-    (header,) = header_from.select(_header_names(first_line)).first() or [list(EXPORT_HEADERS)]
-    records = delimited.records_of_texts(files, F.col("file_text"), ["file_id"])
-    return _typed(_fields(records, header, "file_id"), header, "file_id")
+def _first_header(texts: DataFrame, column: str) -> list[str]:
+    """The header of one of the files, which decides the order of the fields."""
+    first_line = F.regexp_extract(column, r"[^\r\n]+", 0)
+    (header,) = texts.where(first_line != "").select(_header_names(first_line)).first() or [list(EXPORT_HEADERS)]
+    return header
 
 
 def _header_names(line: Column) -> Column:
@@ -120,12 +104,6 @@ def _fields(records: DataFrame, header: Sequence[str], file_key: str) -> DataFra
     return records.where(is_data).select(file_key, delimited.expand(delimited.fields_of(F.col("record"), header)))
 
 
-def _folder_header(spark: SparkSession, folder: str) -> list[str]:
-    """The header of one of the files, which decides the order of the fields."""
-    header = spark.read.options(**{**_FILE_OPTIONS, "enforceSchema": "true"}).csv(folder).columns
-    return header or list(EXPORT_HEADERS)
-
-
 def _typed(raw: DataFrame, header: Sequence[str], file_key: str) -> DataFrame:
     """Turn text fields under the export's headers into records."""
     text = canonical_names(select_columns(raw, [file_key, MALFORMED, *header]), EXPORT_HEADERS)

@@ -16,31 +16,24 @@ _FIELDS = (*PLAN_LINE, "plan_zone")
 
 
 def read_plan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of all sheets in a folder, of any year and either layout.
+    """The typed rows of all sheets in a folder, of any year, any size and either layout.
 
-    Sheets that have lost their names may lie in subfolders such as ``extension=csv``.
+    Sheets that have lost their names may lie in subfolders such as ``extension=csv``. Records of another
+    width, such as the short total at the end of a sheet, give no row.
     """
-    files = spark.read.text(folder, wholetext=True).selectExpr("*", "value AS file_text", "_metadata.file_name")
-    return parse_plan_files(files if "extension" in files.columns else with_extension(files))
-
-
-def with_extension(files: DataFrame) -> DataFrame:
-    return files.withColumn("extension", F.substring_index("file_name", ".", -1))
-
-
-def parse_plan_files(files: DataFrame) -> DataFrame:
-    """The typed rows of sheets that are given as ``file_name``, ``extension`` and ``file_text``.
-
-    Records of another width, such as the short total at the end of a sheet, give no row.
-    """
-    text, tab_separated = F.col("file_text"), F.col("extension") == "txt"
-    after_banner = F.regexp_replace(text, r"\A[^\n]*+\n?", "")
-    body = F.when(tab_separated, after_banner).otherwise(F.substr(text, F.lit(PREAMBLE_LENGTH + 1)))
+    lines = delimited.read_lines(spark.read, folder)
+    lines = lines if "extension" in lines.columns else with_extension(lines)
+    tab_separated = F.col("extension") == "txt"
+    preamble = F.when(tab_separated, F.length("value")).otherwise(PREAMBLE_LENGTH)
     by_tabs, by_commas = (delimited.fields_of(F.col("record"), _FIELDS, separator) for separator in "\t,")
     rows = (
-        delimited.records_of_texts(files, body, ["file_name", "extension"])
+        delimited.records_of_lines(lines, ["extension"], preamble)
         .where("NOT is_header")
         .select(delimited.expand(F.when(tab_separated, by_tabs).otherwise(by_commas)))
         .where(F.col(delimited.MALFORMED).isNull())
     )
     return coerce_types(rows.select(*PLAN_LINE), PLAN_LINE)
+
+
+def with_extension(files: DataFrame) -> DataFrame:
+    return files.withColumn("extension", F.substring_index("file_name", ".", -1))

@@ -22,16 +22,25 @@ def table_location(folder: Location, name: str) -> Location:
     return folder / f"{name}.parquet"
 
 
+def stack_sources(sources: Location) -> DataFrame:
+    """Parquet sources as one table, matched by column name, with every column that any of them has.
+
+    They may be files, subfolders, or partition folders such as ``ledger_year=2025``.
+    """
+    partitioned = bool(sources.names("[^_.]*=*", last=1))
+    return sources.spark.read.parquet(sources.uri, mergeSchema=True, recursiveFileLookup=not partitioned)
+
+
 def read_table(folder: Location, name: str) -> DataFrame:
     """Read a table, from one file or a folder of yearly sources, in its declared schema.
 
-    The stored columns are checked first, because Spark would fill an absent one with nulls unasked.
+    A column that only some sources have is null in the rows of the others. One that none has is an error.
     """
     declared, parquet, sheet = INPUT_TABLES[name], table_location(folder, name), folder / f"{name}.csv"
     if name in LOOKUP_HEADERS and not parquet.exists() and sheet.exists():
         stored = canonical_names(_read_in_file_order(sheet), LOOKUP_HEADERS[name])
     else:
-        stored = folder.spark.read.parquet(parquet.uri)
+        stored = stack_sources(parquet)
     return conform(require_columns(stored, declared, name), declared)
 
 
