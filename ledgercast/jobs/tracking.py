@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame
 from ledgercast.book import Book
 from ledgercast.schemas import REVENUE_LINE, ddl
 from ledgercast.session import derive_session
-from ledgercast.sources.exports import accepted_lines, rejected_records, stream_export_folder, stream_export_table
+from ledgercast.sources import exports
 from ledgercast.sources.folders import Location
+from ledgercast.sources.keyed_tables import BUCKET, keyed_table
 from ledgercast.sources.published import PublishedTable
 from ledgercast.streaming import trackers
-from ledgercast.streaming.sinks import append_to, drain
+from ledgercast.streaming.sinks import BATCH, append_to, append_to_each, drain
 
 # Totals per zone are a few thousand rows, however many lines there are.
 _STATE_PARTITIONS = 8
@@ -20,11 +21,13 @@ def ingest_exports(inbox: Location, output: Location, packed: bool = False) -> D
 
     The files arrive as they are or, if ``packed``, as the rows of a table of files.
     """
-    stream = stream_export_table if packed else stream_export_folder
-    records = stream(inbox.spark, inbox.uri, trackers.FILES_PER_BATCH)
-    lines, quarantine = output / "ingested_lines", output / "ingest_quarantine"
-    drain(append_to(accepted_lines(records), lines, ["ledger_year"]), append_to(rejected_records(records), quarantine))
-    return inbox.spark.read.schema(ddl(REVENUE_LINE)).parquet(lines.uri)
+    stream = exports.stream_export_table if packed else exports.stream_export_folder
+    parse = exports.parse_export_files if packed else exports.parse_export_lines
+    lines = PublishedTable(output / "ingested_lines", partition_by=("ledger_year", BATCH))
+    quarantine = PublishedTable(output / "ingest_quarantine", partition_by=(BATCH,))
+    arrivals = stream(inbox.spark, inbox.uri, trackers.FILES_PER_BATCH)
+    drain(append_to_each(arrivals, parse, [(lines, exports.accepted_lines), (quarantine, exports.rejected_records)]))
+    return inbox.spark.read.schema(ddl(REVENUE_LINE)).parquet(lines.folder.uri).select(*REVENUE_LINE)
 
 
 def clean_new_lines(book: Book, inbox: Location, output: Location) -> DataFrame:
@@ -50,16 +53,16 @@ def update_quarter_close(book: Book, inbox: Location, output: Location) -> DataF
 
 def update_renewal_months(book: Book, inbox: Location, output: Location) -> DataFrame:
     """Set, move or withdraw renewal months as the new lines demand."""
-    table = trackers.by_year(output / "live_renewal_months")
+    table = keyed_table(output / "live_renewal_months", by_year=True)
     drain(trackers.track_renewal_months(book.by_account(trackers.stream_ledger(inbox)), table))
-    return table.read().drop("monthly")
+    return table.read().drop("monthly", BUCKET)
 
 
 def update_year_growth(_book: Book, inbox: Location, output: Location) -> DataFrame:
     """Correct the growth of every client and quarter that the new lines affect."""
-    table = trackers.by_year(output / "live_year_growth")
+    table = keyed_table(output / "live_year_growth", by_year=True)
     drain(trackers.track_year_growth(trackers.stream_ledger(inbox), table))
-    return table.read()
+    return table.read().drop(BUCKET)
 
 
 def _zoned_for_small_state(book: Book, inbox: Location) -> DataFrame:

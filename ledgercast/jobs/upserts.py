@@ -10,18 +10,16 @@ from ledgercast.operators.grouping import last_rows
 from ledgercast.operators.joins import join_null_safe
 from ledgercast.operators.lookups import company_lookup
 from ledgercast.sources.folders import Location
+from ledgercast.sources.keyed_tables import merge_keys
 from ledgercast.sources.published import PublishedTable
 
 
 def merge_company_batch(table: PublishedTable, company_map: DataFrame) -> None:
-    """Merge a batch of company rows into the stored lookup.
+    """Merge a batch of company rows into the stored lookup, which is a ``keyed_table``.
 
     Stored rows keep their ``load_order``, so batches may come in any order and more than once.
     """
-    companies = company_lookup(company_map)
-    if table.exists():
-        companies = last_rows(table.read().unionByName(companies), ["company_number"])
-    table.replace(companies)
+    merge_keys(table, company_lookup(company_map), "company_number", lambda rows: last_rows(rows, ["company_number"]))
 
 
 class FeatureStore:

@@ -9,9 +9,10 @@ from ledgercast.jobs.upserts import FeatureStore, merge_company_batch
 from ledgercast.sources.delimited import unpack_files
 from ledgercast.sources.exports import audit_export_files, read_export_folder
 from ledgercast.sources.folders import Location, output_folder, scratch_folder
+from ledgercast.sources.keyed_tables import BUCKET, keyed_table
 from ledgercast.sources.plan_files import read_plan_folder, with_extension
 from ledgercast.sources.prediction_report import read_report
-from ledgercast.sources.published import PublishedTable, publish_csv, publish_parquet
+from ledgercast.sources.published import publish_csv, publish_parquet
 from ledgercast.streaming.replay import deliveries
 
 
@@ -59,10 +60,10 @@ def publish_ledger_csv(spark: SparkSession, folder: str, output: str | None = No
 
 def company_attributes_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored company lookup, after the company map has been merged into it batch by batch."""
-    table = PublishedTable(output_folder(spark, output) / "company_attributes")
+    table = keyed_table(output_folder(spark, output) / "company_attributes")
     for batch in deliveries(Book(spark, folder).table("company_map"), "load_order"):
         merge_company_batch(table, batch)
-    return table.read()
+    return table.read().drop(BUCKET)
 
 
 def feature_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,72 +1,78 @@
 """Exactly-once sinks. Each keeps its progress beside its rows and returns a writer that is ready to start."""
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from ledgercast.operators.closing import LedgerCalendar
+from ledgercast.operators.frames import cached
 from ledgercast.operators.joins import join_null_safe
 from ledgercast.sources.folders import Location
+from ledgercast.sources.keyed_tables import merge_keys
 from ledgercast.sources.published import PublishedTable
 
+Step = Callable[[DataFrame], DataFrame]
+
+BATCH = "batch"
 _PROGRESS = "_progress"
 
 
-def drain(*writers: DataStreamWriter) -> None:
+def drain(writer: DataStreamWriter) -> None:
     """Process all that has arrived, then stop. To keep running, set a trigger and call ``start`` instead."""
-    with ExitStack() as running:
-        queries = []
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-            running.callback(queries[-1].stop)
-        for query in queries:
-            query.awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
 
 
-def append_to(stream: DataFrame, folder: Location, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+def append_to(stream: DataFrame, folder: Location) -> DataStreamWriter:
     """Append to a Parquet folder. Spark's commit log hides the files of unfinished batches from readers."""
-    writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
-    return writer.options(path=folder.uri, checkpointLocation=(folder / _PROGRESS).uri)
+    return stream.writeStream.format("parquet").options(path=folder.uri, checkpointLocation=(folder / _PROGRESS).uri)
+
+
+def append_to_each(
+    stream: DataFrame, prepare: Step, outputs: Sequence[tuple[PublishedTable, Step]]
+) -> DataStreamWriter:
+    """Prepare each batch once, and append a part of it to each of several tables.
+
+    The tables are partitioned by ``BATCH``, so a batch that is replayed after a stop replaces its own rows.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with cached(prepare(batch)) as prepared:
+            for table, part in outputs:
+                table.replace_partitions(part(prepared).withColumn(BATCH, F.lit(batch_id).cast("long")))
+
+    return _each_batch(stream, outputs[0][0], append)
 
 
 def upsert_into(totals: DataFrame, table: PublishedTable, keys: Sequence[str]) -> DataStreamWriter:
-    """Store the rows of a streaming aggregate that each batch changed. Doing it twice changes nothing."""
+    """Store the rows of a small streaming aggregate that each batch changed. Doing it twice changes nothing."""
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
-        changed = changed.persist()
-        try:
-            rows = changed
+        with cached(changed) as rows:
             if table.exists():
                 rows = rows.unionByName(join_null_safe(table.read(), changed, keys, "left_anti"))
             table.replace(rows.hint("rebalance"))
-        finally:
-            changed.unpersist()
 
     return _each_batch(totals, table, upsert).outputMode("update")
 
 
 def accumulate_into(
-    lines: DataFrame,
-    table: PublishedTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    merge: Callable[[DataFrame, list[int]], DataFrame],
+    lines: DataFrame, table: PublishedTable, summarize: Step, combine: Step, years_back: int = 0
 ) -> DataStreamWriter:
-    """Add each batch to a table that is partitioned by year and is itself the running state.
+    """Add each batch to a keyed table per client and year that is itself the running state.
 
     That suits totals per client, which never expire and would fill a state store without end.
-    ``summarize`` reduces a batch to additive rows. ``merge`` gets these stacked on the stored rows, with the
-    years that the batch touched, and returns the new content of the years that change. The batch's number
-    is published with them, so a batch that is replayed after a stop is not added again.
+    ``summarize`` reduces a batch to additive rows, which ``merge_keys`` combines with the stored ones. The
+    batch's number is published with them, so a batch that is replayed after a stop is not added again.
     """
 
     def accumulate(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= table.properties().get("batch_id", -1):
-            return
-        added = summarize(batch)
-        stacked = added.unionByName(table.read().select(*added.columns)) if table.exists() else added
-        table.replace_partitions(merge(stacked, LedgerCalendar.of(batch).years), batch_id=batch_id)
+        if batch_id > table.properties().get("batch_id", -1):
+            merge_keys(table, summarize(batch), "client_number", combine, years_back, batch_id=batch_id)
 
     return _each_batch(lines, table, accumulate)
 

@@ -12,10 +12,9 @@ from ledgercast.functions.periods import QUARTER, row_period, with_quarter
 from ledgercast.operators.cleaning import ACCOUNT, csr_lines
 from ledgercast.operators.renewals import MONTHS, renewals_by_month, standing_month
 from ledgercast.schemas import INPUT_TABLES, TOTAL, ddl
-from ledgercast.sources.exports import accepted_lines, rejected_records
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import PublishedTable
-from ledgercast.streaming.sinks import accumulate_into, append_to, upsert_into
+from ledgercast.streaming.sinks import accumulate_into, upsert_into
 
 FILES_PER_BATCH = 10_000
 
@@ -29,19 +28,6 @@ def stream_ledger(inbox: Location, files_per_batch: int = FILES_PER_BATCH) -> Da
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(inbox.uri)
 
 
-def by_year(folder: Location) -> PublishedTable:
-    """The kind of table that the per-client trackers keep."""
-    return PublishedTable(folder, partition_by=("ledger_year",))
-
-
-def ingest_exports(records: DataFrame, ledger: Location, quarantine: Location) -> list[DataStreamWriter]:
-    """Append an export stream's lines to a ledger folder by year, and its bad records to a quarantine."""
-    return [
-        append_to(accepted_lines(records), ledger, ["ledger_year"]),
-        append_to(rejected_records(records), quarantine),
-    ]
-
-
 def track_zone_revenue(zoned_lines: DataFrame, table: PublishedTable) -> DataStreamWriter:
     """Lines, CSR and renewal revenue per zone, product and quarter. The state has as many rows."""
     keys = ("sales_zone", "product_line_nm", *QUARTER)
@@ -71,17 +57,16 @@ def track_quarter_close(zoned_lines: DataFrame, table: PublishedTable) -> DataSt
 def track_renewal_months(account_lines: DataFrame, table: PublishedTable) -> DataStreamWriter:
     """Each account's renewal month and revenue per year. The monthly totals are kept to judge reversals."""
 
-    def merge(rows: DataFrame, years: list[int]) -> DataFrame:
+    def combine(rows: DataFrame) -> DataFrame:
         monthly = F.col("monthly")
         return (
-            rows.where(F.col("ledger_year").isin(years))
-            .groupBy(*ACCOUNT, "ledger_year")
+            rows.groupBy(*ACCOUNT, "ledger_year")
             .agg(F.array(*(total(monthly[month - 1]) for month in MONTHS)).alias("monthly"))
             .withColumns({"renewal_month": standing_month(monthly), "renewal_revenue": row_sum(monthly, TOTAL)})
         )
 
     renewals = account_lines.where(is_renewal()).select(*ACCOUNT, "production_code", *_BOOKING)
-    return accumulate_into(renewals, table, renewals_by_month, merge)
+    return accumulate_into(renewals, table, renewals_by_month, combine)
 
 
 def track_year_growth(lines: DataFrame, table: PublishedTable) -> DataStreamWriter:
@@ -90,18 +75,14 @@ def track_year_growth(lines: DataFrame, table: PublishedTable) -> DataStreamWrit
     def summarize(batch: DataFrame) -> DataFrame:
         return with_quarter(batch).groupBy(*CLIENT, *QUARTER).agg(total("net_revenue").alias("csr_revenue"))
 
-    def merge(rows: DataFrame, years: list[int]) -> DataFrame:
-        changed = {year + later for year in years for later in (0, 1)}
-        needed = changed | {year - 1 for year in years}
+    def combine(rows: DataFrame) -> DataFrame:
         return (
-            rows.where(F.col("ledger_year").isin(*needed))
-            .groupBy(*CLIENT, *QUARTER)
+            rows.groupBy(*CLIENT, *QUARTER)
             .agg(total("csr_revenue").alias("csr_revenue"))
             .withColumn("period", row_period())
             .withColumn("base_revenue", Group(CLIENT).revenue_before(4))
             .withColumn("yy_growth_rate_client", growth_rate(F.col("csr_revenue"), F.col("base_revenue")))
-            .where(F.col("ledger_year").isin(*changed))
             .drop("period")
         )
 
-    return accumulate_into(csr_lines(lines).select(*CLIENT, *_BOOKING), table, summarize, merge)
+    return accumulate_into(csr_lines(lines).select(*CLIENT, *_BOOKING), table, summarize, combine, years_back=1)
