@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.config import HISTORY_YEARS
@@ -43,27 +43,39 @@ class LedgerStore:
         self.table = PublishedTable(folder, partition_by=("ledger_year",))
         self.window = SourceWindow(folder / "_window")
 
+    def latest_year(self) -> int:
+        """The highest stored year. Exports may replace it, closed or not, until the next year has lines."""
+        return max((year for (year,) in self.table.partitions()), default=0)
+
     def current_year(self) -> int:
-        """The year that exports refresh: the highest stored one, or the next after it has been closed."""
-        return max([self.window.base_year(), *(year for (year,) in self.table.partitions())])
+        """The newest year of the window: the highest stored one, or the next after it has been closed."""
+        return max(self.window.base_year(), self.latest_year())
+
+    def retains(self) -> Column:
+        """Whether a row's year is inside the window that ends with the current year."""
+        return F.col("ledger_year") > self.current_year() - HISTORY_YEARS
 
     def replace_years(self, lines: DataFrame, origin: str) -> None:
         """Replace the years that ``lines`` has rows of. Columns that it lacks are stored as null."""
-        rows = conform(lines, INPUT_TABLES["revenue_ledger"]).withColumn("origin", F.lit(origin))
+        place = F.col("load_order") if "load_order" in lines.columns else _place_after_stored_lines()
+        rows = conform(lines, INPUT_TABLES["revenue_ledger"]).withColumns({"origin": F.lit(origin), "place": place})
         self.table.replace_partitions(rows)
 
     def active(self) -> DataFrame:
         """The years that have not been retired, each with its distance from the current year."""
-        rows = self.table.read().where(self.window.retains())
+        rows = self.table.read().where(self.retains())
         return rows.withColumn("year_offset", self.current_year() - F.col("ledger_year"))
 
     def ordered_lines(self) -> DataFrame:
-        """The active years as a ledger in which every line has a ``load_order``, as "first seen" needs.
-
-        Exports carry none. Their lines are placed after all others, by month and then by a hash of their
-        content, which is the same in every run.
-        """
-        content = ", ".join(REVENUE_LINE)
-        place = F.expr(f"{2**62} + (ledger_year * 12 + ledger_month) * {2**40} + pmod(xxhash64({content}), {2**40})")
-        lines = conform(self.active(), INPUT_TABLES["revenue_ledger"])
-        return lines.withColumn("load_order", F.coalesce("load_order", place))
+        """The active years as a ledger in which every line has its own ``load_order``, as "first seen" needs."""
+        return conform(self.active().withColumn("load_order", F.col("place")), INPUT_TABLES["revenue_ledger"])
+
+
+def _place_after_stored_lines() -> Column:
+    """A unique position for lines that were exported without one: by month, then by a hash of their content.
+
+    Each month is numbered in 16,384 slices, and identical lines get consecutive numbers, the same in every run.
+    """
+    content = F.expr(f"xxhash64({', '.join(REVENUE_LINE)})")
+    slice_number = F.expr("bigint(ledger_year) * 12 + ledger_month") * 2**14 + F.pmod(content, F.lit(2**14))
+    return 2**62 + slice_number * 2**30 + F.row_number().over(Window.partitionBy(slice_number).orderBy(content))

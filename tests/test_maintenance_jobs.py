@@ -12,10 +12,11 @@ from ledgercast.jobs.upserts import merge_company_batch
 from ledgercast.plans.cleaning import client_directory
 from ledgercast.plans.ingestion import feature_table_upsert
 from ledgercast.sources.folders import Location
+from ledgercast.sources.keyed_tables import BUCKET, keyed_table
 from ledgercast.sources.prediction_report import ReportSnapshots, publish_report, read_report
 from ledgercast.sources.published import PublishedTable, publish_csv
 from ledgercast.sources.tables import read_ledger
-from tests.support import export_text, line, table, tuples, write_book
+from tests.support import export_text, files_of, line, rewritten, table, tuples, write_book
 
 FIVE_YEARS = [line(year, 1, 1) for year in range(2021, 2026)]
 ZONES = [{"department_code": "D1", "zone_name": "ACS"}]
@@ -35,12 +36,12 @@ def export_folder(folder, lines) -> str:
 def test_loading_replaces_only_the_current_year(spark, tmp_path, folder):
     export = export_table([line(2025, 2, 7), line(2024, 2, 8)])
     book = write_book(tmp_path / "book", revenue_ledger=FIVE_YEARS, ledger_exports=export)
-    older_files = ledger_load.run_ledger_load(spark, book, folder.uri).table.current_folders()[:4]
+    before = files_of(ledger_load.run_ledger_load(spark, book, folder.uri).table)
     store = ledger_load.run_ledger_load(spark, book, folder.uri)
 
     loaded = tuples(store.active(), "ledger_year", "origin", "load_order", "net_revenue")
     assert loaded[3:] == [(2024, "stored", 3, 1), (2025, "export", None, 7)]
-    assert store.table.current_folders()[:4] == older_files
+    assert rewritten(before, store.table) == ["ledger_year=2025"]
     assert tuples(PublishedTable(folder / "export_other_years").read(), "net_revenue") == [(8,)]
 
 
@@ -65,6 +66,26 @@ def test_years_age_once_and_the_next_export_opens_the_new_year(spark, tmp_path,
     assert offsets == {2022: 4, 2023: 3, 2024: 2, 2025: 1, 2026: 0}
 
 
+def test_a_closed_year_takes_corrections_until_the_next_one_opens(spark, tmp_path, folder, caplog):
+    def autumn(amount):
+        return [line(2025, month, amount) for month in (10, 11, 12)]
+
+    def load(name, lines):
+        store = ledger_load.run_ledger_load(spark, book, folder.uri, export_folder(tmp_path / name, lines))
+        return dict(tuples(store.active().groupBy("ledger_year").sum("net_revenue")))
+
+    book = write_book(tmp_path / "book", revenue_ledger=FIVE_YEARS)
+    load("closing", autumn(1))
+    ledger_load.run_year_end_rollover(spark, folder.uri)
+    earlier = {2022: 1, 2023: 1, 2024: 1}
+    assert load("corrected", [*autumn(2), line(2026, 1, 9), line(2021, 1, 9)]) == {**earlier, 2025: 6}
+    assert "{2021: 1, 2026: 1}" in caplog.text
+    assert load("january", [line(2026, 1, 4), line(2026, 1, 4), line(2025, 12, 9)]) == {**earlier, 2025: 6, 2026: 8}
+    assert load("too late", autumn(3)) == {**earlier, 2025: 6, 2026: 8}
+    orders = tuples(read_ledger(folder), "load_order")
+    assert len(set(orders)) == len(orders) == 8
+
+
 def test_loaded_lines_come_after_stored_ones_and_in_order_of_month(spark, tmp_path, folder):
     new_client = [line(2025, month, 1, client_number="C2", client_nm=f"name {month}") for month in (9, 2, 5)]
     book = write_book(
@@ -88,10 +109,20 @@ def test_company_batches_may_come_in_any_order_and_twice(spark, folder):
         row = {"country_cd": "US", "company_number": "A", "market_segment": "S", "industry": industry}
         return table(spark, "company_map", [{**row, "load_order": load_order}])
 
-    stored = PublishedTable(folder)
+    stored = keyed_table(folder)
     for rows in (batch(2, "newer"), batch(1, "older"), batch(3, None), batch(1, "older")):
         merge_company_batch(stored, rows)
-    assert tuples(stored.read()) == [("A", "newer", "S", 2)]
+    assert tuples(stored.read().drop(BUCKET)) == [("A", "newer", "S", 2)]
+
+
+def test_a_batch_of_one_company_rewrites_one_bucket(spark, folder):
+    rows = [dict(country_cd="US", company_number=f"N{n}", market_segment="S", industry="old") for n in range(80)]
+    stored = keyed_table(folder)
+    merge_company_batch(stored, table(spark, "company_map", rows))
+    before = files_of(stored)
+    merge_company_batch(stored, table(spark, "company_map", [{**rows[0], "industry": "new", "load_order": 99}]))
+    assert len(before) == 8 and len(rewritten(before, stored)) == 1
+    assert tuples(stored.read().groupBy("industry").count()) == [("new", 1), ("old", 79)]
 
 
 def test_the_feature_table_inserts_updates_and_deletes(spark, tmp_path, folder):
@@ -152,10 +183,10 @@ def test_a_backfill_writes_only_the_missing_snapshots(spark, tmp_path, folder):
     lines = [line(2025, 2, 50), line(2025, 6, -50)]
     book = write_book(tmp_path / "book", revenue_ledger=lines, stored_predictions=[PREDICTION])
     snapshots = refresh.run_snapshot_backfill(spark, book, folder.uri)
-    before = set(snapshots.table.current_folders())
+    before = files_of(snapshots.table)
     snapshots.replace(snapshots.read_all().limit(0), [(2025, 4)])
 
     cli.main(["backfill", "--input", book, "--output", folder.uri])
-    assert len(before - set(snapshots.table.current_folders())) == 1
+    assert rewritten(before, snapshots.table) == ["snapshot_year=2025/snapshot_month=4"]
     months = [month for _, month in tuples(snapshots.read_all(), "snapshot_month", "cy_renewal_month")]
     assert months == [None, 2, 2, 2, 2] + [None] * 7
