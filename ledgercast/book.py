@@ -4,30 +4,60 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgercast.features.catalogue import revenue_mix
 from ledgercast.features.definitions import CLIENT_PRODUCT, quarterly_features
-from ledgercast.features.matrices import matrix_lines
+from ledgercast.features.matrices import summarize_bookings
 from ledgercast.functions.periods import booked_by
 from ledgercast.operators import cleaning
-from ledgercast.operators.closing import LedgerCalendar
+from ledgercast.operators.closing import NOTHING_CLOSED, LedgerCalendar
 from ledgercast.operators.lookups import COMPANY_ATTRIBUTES
 from ledgercast.operators.planning import HOLDING, clean_plan
 from ledgercast.sources.exports import accepted_lines, parse_export_files
 from ledgercast.sources.folders import Location, materialize
-from ledgercast.sources.ledger_store import SourceWindow
+from ledgercast.sources.ledger_store import LedgerStore, SourceWindow
 from ledgercast.sources.prediction_report import type_report
-from ledgercast.sources.tables import read_ledger, read_plan, read_table, table_location
+from ledgercast.sources.tables import LEDGER_STORE, read_ledger, read_plan, read_table, table_location
 
 
 class Book:
     """Each frame is planned on first use and joins only the lookups that it needs."""
 
-    def __init__(self, spark: SparkSession, folder: str, window: SourceWindow | None = None):
+    def __init__(self, spark: SparkSession, folder: str, source: LedgerStore | SourceWindow | None = None):
+        """``source`` is a store to read the ledger from, or a window to apply to the folder's own ledger."""
         self.folder = Location(spark, str(folder))
-        self._window = window
+        self._source = source
         self._tables: dict[str, DataFrame] = {}
 
+    @classmethod
+    def for_job(cls, input_folder: str, output: Location, store_folder: str | None = None) -> "Book":
+        """The book as both model jobs see it, through one window of years.
+
+        A ledger store, named or found in the input folder, brings its own window. For a plain ledger table the
+        window is kept in the output folder.
+        """
+        spark = output.spark
+        folder = Location(spark, store_folder) if store_folder else Location(spark, input_folder) / LEDGER_STORE
+        store = LedgerStore(folder)
+        is_stored = store_folder or store.table.exists()
+        return cls(spark, input_folder, store if is_stored else SourceWindow(output / "source_window"))
+
+    @property
+    def window(self) -> SourceWindow | None:
+        return self._source.window if isinstance(self._source, LedgerStore) else self._source
+
+    def without_retired_years(self, rows: DataFrame) -> DataFrame:
+        """Those of any rows whose ``ledger_year`` is inside the book's window."""
+        return rows.where(self._source.retains()) if self._source else rows
+
+    def source_summary(self) -> DataFrame:
+        """The years that the book's ledger has, their lines, and the as-of quarter: what a run was based on."""
+        as_of = self.zoned_calendar.as_of
+        parts = (None, None) if as_of == NOTHING_CLOSED else as_of
+        dated = {name: F.lit(part).cast("int") for name, part in zip(("as_of_year", "as_of_quarter"), parts)}
+        return self.ledger.groupBy("ledger_year").agg(F.count("*").alias("line_count")).withColumns(dated)
+
     def has_table(self, name: str) -> bool:
         return table_location(self.folder, name).exists()
 
@@ -40,8 +70,9 @@ class Book:
     @cached_property
     def ledger(self) -> DataFrame:
         """The raw revenue lines of all departments, without the years that the window has retired."""
-        lines = read_ledger(self.folder)
-        return lines.where(self._window.retains()) if self._window else lines
+        if isinstance(self._source, LedgerStore):
+            return self._source.ordered_lines()
+        return self.without_retired_years(read_ledger(self.folder))
 
     @cached_property
     def calendar(self) -> LedgerCalendar:
@@ -64,19 +95,19 @@ class Book:
         return self.clean(self.ledger)
 
     @cached_property
-    def bookings(self) -> DataFrame:
-        """The closed, consolidated CSR bookings that the matrices are made of.
+    def booking_summary(self) -> DataFrame:
+        """The closed, consolidated CSR bookings, added up to the grain that the matrices need.
 
-        Industry and segment follow from the company, so they are joined last, when the rows are narrow.
+        Industry and segment follow from the company, so they are joined last, when the rows are few.
         """
         merged = cleaning.consolidate(self.flag(self.zoned), without=COMPANY_ATTRIBUTES)
-        narrow = matrix_lines(merged, self.zoned_calendar.as_of)
-        return cleaning.fill_sentinels(cleaning.attach_company_attributes(narrow, self.table("company_map")))
+        summary = summarize_bookings(merged, self.zoned_calendar.as_of)
+        return cleaning.fill_sentinels(cleaning.attach_company_attributes(summary, self.table("company_map")))
 
     @cached_property
-    def matrix_lines(self) -> DataFrame:
-        """The bookings, materialized: consolidating shuffles the whole ledger, and a matrix reads it often."""
-        return materialize(self.bookings, "bookings")
+    def stored_summary(self) -> DataFrame:
+        """The booking summary, materialized, so that one pass over the ledger serves all parts of both matrices."""
+        return materialize(self.booking_summary, "booking-summary")
 
     @cached_property
     def holding_revenue(self) -> DataFrame:

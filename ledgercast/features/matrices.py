@@ -4,7 +4,7 @@ Both are the same panel of 30 features per client, product and quarter. The fore
 within each sales zone, the renewal matrix within recurring and non-recurring business.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,54 +24,72 @@ from ledgercast.operators.grouping import group_modes
 from ledgercast.operators.lookups import COMPANY_ATTRIBUTES
 from ledgercast.operators.planning import HOLDING
 from ledgercast.operators.reshaping import to_wide
-from ledgercast.schemas import LINE_DATES, TOTAL
+from ledgercast.schemas import TOTAL
 
 # What a forecast model predicts for. A holding whose client changes industry or segment is several entities.
 ENTITY = (*HOLDING, *COMPANY_ATTRIBUTES)
 
 _TRENDS = (RENEWAL_RATIO, QUARTER_GROWTH, YEAR_GROWTH)
 
+_SUMMARY_KEYS = (*HOLDING, "company_number", "product_subgroup_nm", "production_code", "non_recurring_flag")
 
-def matrix_lines(consolidated: DataFrame, as_of: Quarter) -> DataFrame:
-    """The bookings that the matrices are made of, closed CSR revenue, without the columns they ignore."""
-    unused = (*LINE_DATES, "product_line_cd", "fcs_department_nr", "manual_adjustments", "restatements")
-    return consolidated.where(is_csr() & booked_by(as_of)).drop(*unused)
 
+def summarize_bookings(consolidated: DataFrame, as_of: Quarter) -> DataFrame:
+    """Closed CSR bookings per quarter and ``_SUMMARY_KEYS``: the one table that both matrices are made of.
 
-def feature_panel(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    A row reads like a single line with the total ``net_revenue`` and the first ``load_order`` of its
+    ``bookings``. It also has their revenue mix and billing volumes.
+    """
+    facts = [
+        Feature("net_revenue", F.col("net_revenue")),
+        Feature("load_order", F.col("load_order"), F.min),
+        Feature("bookings", F.lit(1), F.count),
+    ]
+    closed = consolidated.where(is_csr() & booked_by(as_of))
+    return quarterly_features(closed, [*revenue_mix(), *billing_volumes(), *facts], _SUMMARY_KEYS)
+
+
+def feature_panel(summary: DataFrame, within: Sequence[str]) -> DataFrame:
     """The 30 features per client, product and quarter, separately for each value of ``within``."""
-    keys = (*within, *CLIENT_PRODUCT)
-    aggregates = [*revenue_mix(), *billing_volumes()]
-    base = Feature("csr_revenue", F.col("net_revenue"))
-    panel = add_trends(quarterly_features(lines, [*aggregates, base], keys), lines, _TRENDS, within)
-    trend_names = [name for trend in _TRENDS for name in trend.columns]
+    keys = (*within, *CLIENT_PRODUCT, *QUARTER)
+    sums = {feature.name: total(feature.name) for feature in revenue_mix()}
+    sums |= {feature.name: F.sum(feature.name) for feature in billing_volumes()}
+    panel = summary.groupBy(*keys).agg(
+        *(column.alias(name) for name, column in sums.items()), total("net_revenue").alias("csr_revenue")
+    )
     return (
-        panel.join(client_breadth(lines, within), [*within, "client_number", *QUARTER], "left")
+        add_trends(panel, summary, _TRENDS, within)
+        .join(client_breadth(summary, within), [*within, "client_number", *QUARTER], "left")
         .fillna(0, BREADTH_FEATURES)
-        .select(*keys, *QUARTER, *(feature.name for feature in aggregates), *BREADTH_FEATURES, *trend_names)
+        .select(*keys, *sums, *BREADTH_FEATURES, *(name for trend in _TRENDS for name in trend.columns))
     )
 
 
-def attach_client_traits(holdings: DataFrame, lines: DataFrame) -> DataFrame:
+def can_vary(feature: str, quarter: Quarter, known: Collection[Quarter]) -> bool:
+    """Whether a feature can be other than 0 in a quarter. A trend cannot without its base among the known ones."""
+    return all(trend.base(quarter) in known for trend in _TRENDS if feature in trend.columns)
+
+
+def attach_client_traits(holdings: DataFrame, summary: DataFrame) -> DataFrame:
     """Make quarterly rows of holdings into rows of entities: add the client's usual industry and segment."""
     client = ["sales_zone", "client_number", *QUARTER]
-    traits = group_modes(with_quarter(lines), client, COMPANY_ATTRIBUTES)
+    traits = group_modes(summary, client, COMPANY_ATTRIBUTES, weight="bookings")
     joined = holdings.join(traits.withColumn("market_segment", model_segment()), client, "left")
     return joined.select(*HOLDING, *QUARTER, *COMPANY_ATTRIBUTES, *feature_names(holdings, HOLDING))
 
 
-def forecast_matrix(lines: DataFrame) -> DataFrame:
-    """The forecast models' features: one row per entity and quarter with ``matrix_lines``."""
-    return attach_client_traits(feature_panel(lines, ["sales_zone"]), lines)
+def forecast_matrix(summary: DataFrame) -> DataFrame:
+    """The forecast models' features: one row per entity and quarter of the booking summary."""
+    return attach_client_traits(feature_panel(summary, ["sales_zone"]), summary)
 
 
-def renewal_matrix(lines: DataFrame) -> DataFrame:
-    """The renewal models' features: one row per client, recurring flag and quarter with ``matrix_lines``.
+def renewal_matrix(summary: DataFrame) -> DataFrame:
+    """The renewal models' features: one row per client, recurring flag and quarter of the booking summary.
 
     Every feature is summed over the client's product buckets, ratios too, so it also reflects how many of
     them the client holds. CSR revenue is kept apart by bucket, since labels and sizes come from it.
     """
-    panel = feature_panel(by_account(lines), ["recurring"])
+    panel = feature_panel(by_account(summary), ["recurring"])
     types = dict(panel.dtypes)
 
     def summed(name: str) -> Column:

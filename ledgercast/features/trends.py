@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgercast.features.definitions import CLIENT, CLIENT_PRODUCT, PRODUCT
 from ledgercast.functions.ledger import revenue_totals
 from ledgercast.functions.numeric import clamp_or_zero, round_half_even, whole_units
-from ledgercast.functions.periods import QUARTER, row_period, with_quarter
+from ledgercast.functions.periods import QUARTER, Quarter, row_period, with_quarter
 from ledgercast.operators.joins import join_null_safe
 
 RATIO_BOUND = 20.0
@@ -38,10 +38,14 @@ class Group:
 
 @dataclass(frozen=True)
 class Trend:
-    """One formula for all three levels. ``{}`` in the name stands for the level."""
+    """One formula for all three levels. ``{}`` in the name stands for the level.
+
+    ``base`` gives the latest quarter with which a quarter can be compared, if there is one.
+    """
 
     name: str
     formula: Callable[[Group], Column]
+    base: Callable[[Quarter], Quarter | None] = lambda quarter: quarter.earlier(4)
 
     @property
     def columns(self) -> list[str]:
@@ -75,8 +79,10 @@ def _growth_since_last_active_year(group: Group) -> Column:
 
 
 RENEWAL_RATIO = Trend("renewal_revenue_ratio_{}", _renewal_ratio)
-QUARTER_GROWTH = Trend("qq_growth_rate_{}", _quarter_growth)
-QUARTER_GROWTH_ACROSS_YEARS = Trend("qq_growth_rate_{}", partial(_quarter_growth, across_years=True))
+QUARTER_GROWTH = Trend("qq_growth_rate_{}", _quarter_growth, lambda now: now.earlier(1) if now.number > 1 else None)
+QUARTER_GROWTH_ACROSS_YEARS = Trend(
+    "qq_growth_rate_{}", partial(_quarter_growth, across_years=True), lambda now: now.earlier(1)
+)
 YEAR_GROWTH = Trend("yy_growth_rate_{}", _year_growth)
 GROWTH_SINCE_LAST_ACTIVE_YEAR = Trend("{}_growth", _growth_since_last_active_year)
 

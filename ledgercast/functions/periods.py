@@ -22,10 +22,17 @@ class Quarter(NamedTuple):
     year: int
     number: int
 
+    @classmethod
+    def of_period(cls, period: int) -> "Quarter":
+        return cls(period // 4, period % 4 + 1)
+
     @property
     def period(self) -> int:
         return self.year * 4 + self.number - 1
 
+    def earlier(self, quarters: int) -> "Quarter":
+        return self.of_period(self.period - quarters)
+
     def __str__(self) -> str:
         return f"{self.year}Q{self.number}"
 
@@ -62,7 +69,9 @@ def quarter_of_period(period: Column) -> Column:
 
 
 def with_quarter(lines: DataFrame) -> DataFrame:
-    """Add the ``ledger_quarter`` in which each revenue line was booked."""
+    """Add the ``ledger_quarter`` in which each revenue line was booked. Quarterly rows stay as they are."""
+    if "ledger_month" not in lines.columns:
+        return lines
     return lines.withColumn("ledger_quarter", quarter_of(F.col("ledger_month")))
 
 

@@ -82,7 +82,8 @@ def flag_non_recurring(lines: DataFrame, nr_subgroups: DataFrame) -> DataFrame:
 
 def attach_company_attributes(lines: DataFrame, company_map: DataFrame) -> DataFrame:
     """Add the ``industry`` and ``market_segment`` of each line's company."""
-    return join_lookup(lines, company_lookup(company_map).drop("load_order"), ["company_number"])
+    companies = company_lookup(company_map).drop("load_order")
+    return join_lookup(lines, companies, ["company_number"], spread_nulls_by="client_number")
 
 
 def clean_ledger(

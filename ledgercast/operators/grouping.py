@@ -40,12 +40,15 @@ def first_non_null(frame: DataFrame, keys: Sequence[str], order: str = "load_ord
     )
 
 
-def group_modes(frame: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """Each group's most frequent non-null value of every text column; ties go to the lowest value."""
+def group_modes(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], weight: str | None = None) -> DataFrame:
+    """Each group's most frequent non-null value of every text column; ties go to the lowest value.
+
+    A row counts once, or as often as its column ``weight`` says.
+    """
     counts = (
-        frame.select(*keys, F.posexplode(F.array(*columns)).alias("position", "value"))
+        frame.select("*", F.posexplode(F.array(*columns)).alias("position", "value"))
         .groupBy(*keys, "position", "value")
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
     )
     standing = F.when(F.col("value").isNotNull(), F.struct(-F.col("count"), "value"))
     return counts.groupBy(*keys).agg(

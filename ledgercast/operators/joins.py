@@ -20,7 +20,16 @@ def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return rows.join(lookup.withColumnsRenamed(other), F.expr(same_keys), how).drop(*other.values())
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join on equal keys, where a null key matches nothing."""
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", spread_nulls_by: str | None = None
+) -> DataFrame:
+    """Join on equal keys, where a null key matches nothing.
+
+    Where many rows lack a key, ``spread_nulls_by`` names a column by which to deal them over all tasks.
+    """
     complete = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
-    return join_null_safe(rows, lookup.where(complete), keys, how)
+    lookup = lookup.where(complete)
+    if spread_nulls_by is None:
+        return join_null_safe(rows, lookup, keys, how)
+    spread = rows.withColumn("_spread", F.when(F.expr(complete), F.hash(*keys)).otherwise(F.hash(spread_nulls_by)))
+    return join_null_safe(spread, lookup.withColumn("_spread", F.hash(*keys)), [*keys, "_spread"], how).drop("_spread")

@@ -114,7 +114,7 @@ def product_csr_wide(spark: SparkSession, folder: str) -> DataFrame:
 def regression_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The forecast models' features per entity and quarter. They are stored both long and wide."""
     book, target = Book(spark, folder), output_folder(spark, output)
-    matrix = publish_parquet(matrices.forecast_matrix(book.matrix_lines), target / "forecast_matrix").read()
+    matrix = publish_parquet(matrices.forecast_matrix(book.stored_summary), target / "forecast_matrix").read()
     wide = matrices.wide_matrix(matrix, matrices.ENTITY, book.zoned_calendar)
     publish_parquet(wide, target / "forecast_matrix_wide")
     return matrix
@@ -123,7 +123,7 @@ def regression_matrix(spark: SparkSession, folder: str, output: str | None = Non
 def classification_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The renewal models' features per client, recurring flag and quarter, stored both long and wide."""
     book, target = Book(spark, folder), output_folder(spark, output)
-    matrix = publish_parquet(matrices.renewal_matrix(book.matrix_lines), target / "renewal_matrix").read()
+    matrix = publish_parquet(matrices.renewal_matrix(book.stored_summary), target / "renewal_matrix").read()
     wide = matrices.wide_matrix(matrix, CLIENT_BOOK, book.zoned_calendar)
     publish_parquet(wide, target / "renewal_matrix_wide")
     return matrix

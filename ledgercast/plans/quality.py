@@ -44,7 +44,7 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_renewal(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Year by year, the renewal revenue of the forecast matrix against that of the ledger."""
     book = Book(spark, folder)
-    matrix = forecast_matrix(book.matrix_lines)
+    matrix = forecast_matrix(book.stored_summary)
     check = quality.reconcile_renewal(book.zoned, matrix, ENTITY, book.zoned_calendar.as_of)
     return _judged(check, "renewal revenue of the forecast matrix", strict)
 
@@ -52,7 +52,7 @@ def reconcile_renewal(spark: SparkSession, folder: str, strict: bool = False) ->
 def reconcile_csr(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """By year and product, the CSR revenue of the wide renewal matrix against that of the ledger."""
     book = Book(spark, folder)
-    wide = wide_product_csr(renewal_matrix(book.matrix_lines), book.zoned_calendar)
+    wide = wide_product_csr(renewal_matrix(book.stored_summary), book.zoned_calendar)
     check = quality.reconcile_csr(book.zoned, wide, book.zoned_calendar)
     return _judged(check, "CSR revenue of the renewal matrix", strict)
 

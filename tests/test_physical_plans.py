@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.book import Book
+from ledgercast.features.matrices import forecast_matrix, renewal_matrix
 from ledgercast.operators.cleaning import attach_company_attributes
 from ledgercast.operators.clients import attach_group_totals
 from ledgercast.operators.ranking import percentile_ranks
 from ledgercast.operators.revenue_reports import zone_revenue
 from ledgercast.plans import cleaning, features, models, reports, training
 from ledgercast.session import derive_session
+from tests.support import table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -86,6 +88,23 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
     assert "skew=true" in plan_of(joined)
 
 
+def test_lines_without_a_company_are_spread(spark):
+    session = derive_session(spark, FIXED_PARTITIONS)
+    company = {"country_cd": "US", "company_number": "1", "industry": "I", "market_segment": "S"}
+    lines = session.range(90_000).selectExpr("id AS client_number", "if(id % 3 > 0, string(id), NULL) company_number")
+    joined = attach_company_attributes(lines, table(session, "company_map", [company]))
+    assert largest_share(joined, "industry") < 0.12
+
+
+@pytest.mark.parametrize("matrix", [forecast_matrix, renewal_matrix])
+def test_a_matrix_takes_one_pass_over_the_bookings(spark, medium_book, matrix):
+    book = Book(derive_session(spark, {"spark.sql.maxMetadataStringLength": "1000"}), medium_book)
+    assert plan_of(book.booking_summary).count("revenue_ledger.parquet") == 1
+    scans = [step for step in plan_of(matrix(book.stored_summary)).splitlines() if "FileScan" in step]
+    assert all("booking-summary" in scan for scan in scans)
+    assert sum("volume_of_journals" in scan for scan in scans) == 1
+
+
 def test_group_totals_spread_a_dominant_client(spark):
     lines = skewed_lines(derive_session(spark, FIXED_PARTITIONS))
     assert largest_share(attach_group_totals(lines), "client_total") < 0.12
