@@ -148,6 +148,13 @@ def test_every_encoding_rule_at_its_limit(spark, signed_sparse):
     assert [encoding for _, encoding in tuples(profile, "position", "encoding")] == expected
 
 
+def test_zeros_are_counted_without_being_stored(spark):
+    rows = [("a", [0.0, 2.0, 0.0]), ("a", [0.0, 2.0, 3.0]), (None, [0.0]), ("no inputs", [])]
+    counts = sparsity.value_counts(frame(spark, "model string, features array<double>", rows), ["model"])
+    assert tuples(counts) == [(None, 0, 0, 1), ("a", 0, 0, 2), ("a", 1, 2, 2), ("a", 2, 0, 1), ("a", 2, 3, 1)]
+    assert spark.read.parquet(*counts.inputFiles()).where("value = 0").isEmpty()
+
+
 def encode(column: np.ndarray, encoding: str, p99: float) -> np.ndarray:
     if encoding == "log":
         return np.log(np.abs(column) + 0.001) * np.sign(column + 0.0001)
@@ -227,6 +234,8 @@ def test_the_catalogue_describes_the_stored_inputs(result):
     assert set(catalogue["family"]) == {"forecast", "renewal"}
     assert catalogue["sources"].map(len).min() >= 1 and catalogue["training_rows"].min() >= 1
     national = catalogue.query("model_type == 'US Prediction' and phase == 'final'").sort_values("position")
+    families = {source[:-3] for sources in national["sources"] for source in sources}
+    assert {"yy_growth_rate_product", "qq_growth_rate_product", "renewal_revenue_ratio_client"} <= families
     stored = PublishedTable(result.output / "forecast_inputs").read()
     scored = stored.where("stage = 'score' AND model.model_type = 'US Prediction'").toPandas()
     np.testing.assert_allclose(np.stack(scored["features"]).mean(axis=0), national["scoring_mean"], atol=1e-12)
