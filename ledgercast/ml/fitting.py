@@ -2,13 +2,14 @@
 
 The table is written once, partitioned by model and stage, so a model reads only its own files and a lost
 executor costs only a re-read. Every fit is a distributed job with as many tasks as its rows call for.
-Several models are in flight at a time, because the small ones cannot fill a cluster alone.
+The models wait in one queue, largest first, and several are in flight at a time, because the small ones cannot
+fill a cluster alone.
 """
 
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from decimal import Decimal
 from typing import Any
@@ -20,12 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgercast.operators.frames import conform, union_by_name
+from ledgercast.operators.frames import cached, conform, union_by_name
 from ledgercast.schemas import ddl
 from ledgercast.sources.folders import Location, scratch_folder
 
 # A task gets at least the first number of rows, to be worth starting, and at most about the second.
 _ROWS_PER_TASK = (10_000, 500_000)
+_TASKS_BEFORE_GROWING = 32
 
 
 @dataclass(frozen=True)
@@ -51,18 +53,16 @@ class Sample:
         stored = spark.read.schema(self.schema).parquet(*([self.folder.uri] if self.size else []))
         return stored.withColumn("features", array_to_vector("features"))
 
-    @contextmanager
-    def cached(self) -> Iterator[DataFrame]:
-        """The rows, cached for repeated fits and in a fixed order, so that seeded fits can be repeated."""
-        cores = self.folder.spark.sparkContext.defaultParallelism
+    @property
+    def tasks(self) -> int:
+        """MLlib samples per partition, so their number follows from the rows alone and never from the cluster."""
         most, fewest = (math.ceil(self.size / rows) for rows in _ROWS_PER_TASK)
-        tasks = max(fewest, min(most, cores))
-        spread = self.rows().repartition(tasks, "row_hash") if tasks > 1 else self.rows().coalesce(1)
-        rows = spread.sortWithinPartitions("row_hash").persist()
-        try:
-            yield rows
-        finally:
-            rows.unpersist()
+        return max(fewest, min(most, _TASKS_BEFORE_GROWING), 1)
+
+    def cached(self, *columns: str) -> AbstractContextManager[DataFrame]:
+        """The features and some SQL ``columns``, cached in a fixed order, so that seeded fits can be repeated."""
+        spread = self.rows().repartition(self.tasks, "row_hash") if self.tasks > 1 else self.rows().coalesce(1)
+        return cached(spread.sortWithinPartitions("row_hash").selectExpr("features", *columns))
 
 
 @dataclass(frozen=True)
