@@ -9,14 +9,16 @@ from pyspark.sql import SparkSession
 
 from ledgercast.book import Book
 from ledgercast.jobs.forecast import run_forecast
-from ledgercast.jobs.ledger_load import run_ledger_load, run_year_end_rollover
+from ledgercast.jobs.ledger_load import run_ledger_load, run_year_end_rollover, screen_export
 from ledgercast.jobs.refresh import run_monthly_refresh, run_snapshot_backfill
 from ledgercast.jobs.renewal import run_renewal
 from ledgercast.jobs.tracking import LINE_JOBS, ingest_exports
+from ledgercast.jobs.year_end import run_year_end_cycle
 from ledgercast.ml import renewal
-from ledgercast.ml.revenue import BoostingSearch
+from ledgercast.ml.revenue import STANDARD_SEARCH, BoostingSearch
 from ledgercast.plans.index import named_queries
 from ledgercast.session import build_session
+from ledgercast.sources.exports import read_export_folder
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import publish_csv, publish_parquet
 
@@ -37,22 +39,24 @@ def build_parser() -> argparse.ArgumentParser:
         return job
 
     load = command("load", "replace the stored ledger's current year by a fresh export", _load)
-    load.add_argument("--exports", help="folder of export files; by default the table of them is read")
-
-    command("rollover", "close the stored ledger's year if its fourth quarter is complete", _rollover, tables=False)
+    rollover = command("rollover", "close the stored year if its fourth quarter is complete", _rollover, tables=False)
 
     forecast = command("forecast", "forecast renewal revenue for four quarters", _forecast, checks=True)
-    forecast.add_argument("--trials", type=int, default=BoostingSearch.trials, help="settings tried per model")
-    forecast.add_argument("--max-rounds", type=int, default=BoostingSearch.max_rounds, help="most trees per model")
-    forecast.add_argument("--seed", type=int, default=BoostingSearch.seed)
     forecast.add_argument("--run-id", help="names the run; by default the as-of quarter")
-
     predict = command("renewal", "predict and explain each client's renewals", _renewal, checks=True)
-    predict.add_argument("--trees", type=int, nargs="+", default=renewal.TREE_COUNTS, help="forest sizes to try")
-    predict.add_argument("--depths", type=int, nargs="+", default=renewal.DEPTHS, help="tree depths to try")
-    predict.add_argument("--leaf-rows", type=int, nargs="+", default=renewal.LEAF_ROWS, help="leaf sizes to try")
-    predict.add_argument("--bootstrap-only", action="store_true", help="try only forests on resampled rows")
-    predict.add_argument("--seed", type=int, default=renewal.SEED)
+    year_end = command("year-end", "load, forecast, roll the window, load a correction, predict renewals", _year_end)
+    year_end.add_argument("--correction", help="folder of export files that correct the closed year")
+
+    for job in (load, year_end):
+        job.add_argument("--exports", help="folder of export files; by default the table of them is read")
+    for job in (load, rollover, forecast, predict, year_end):
+        job.add_argument("--store", help="folder of the ledger store")
+    for job in (forecast, predict, year_end):
+        job.add_argument("--seed", type=int, default=renewal.SEED)
+    for job in (forecast, year_end):
+        _add_search_options(job)
+    for job in (predict, year_end):
+        _add_grid_options(job)
 
     refresh = command("refresh", "note this month's renewals in the prediction report", _refresh, checks=True)
     refresh.add_argument("--report", required=True, help="folder of the prediction report")
@@ -84,23 +88,60 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(options.master), options)
 
 
+def _add_search_options(job: argparse.ArgumentParser) -> None:
+    for name, meaning in (
+        ("trials", "settings tried per revenue model"),
+        ("finalists", "how many of them are run to their end"),
+        ("min_rounds", "fewest trees per revenue model"),
+        ("max_rounds", "most trees per revenue model"),
+    ):
+        job.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(STANDARD_SEARCH, name), help=meaning)
+
+
+def _add_grid_options(job: argparse.ArgumentParser) -> None:
+    for option, setting, meaning in (
+        ("--trees", "tree_count", "forest sizes to try"),
+        ("--depths", "max_depth", "tree depths to try"),
+        ("--leaf-rows", "min_leaf_rows", "leaf sizes to try"),
+    ):
+        standard = sorted({getattr(forest, setting) for forest in renewal.STANDARD_GRID})
+        job.add_argument(option, type=int, nargs="+", default=standard, help=meaning)
+    only = {"action": argparse.BooleanOptionalAction, "default": True, "help": "try only forests on resampled rows"}
+    job.add_argument("--bootstrap-only", **only)
+
+
+def _search(options: argparse.Namespace) -> BoostingSearch:
+    return BoostingSearch(options.trials, options.max_rounds, options.seed, options.min_rounds, options.finalists)
+
+
+def _grid(options: argparse.Namespace) -> Sequence[renewal.Forest]:
+    bootstraps = (True,) if options.bootstrap_only else (True, False)
+    return renewal.forest_grid(options.trees, options.depths, options.leaf_rows, bootstraps, options.seed)
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_ledger_load(spark, options.input, options.output, options.exports)
+    run_ledger_load(spark, options.input, options.output, options.exports, options.store)
 
 
 def _rollover(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_year_end_rollover(spark, options.output)
+    run_year_end_rollover(spark, options.output, options.store)
 
 
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
-    search = BoostingSearch(options.trials, options.max_rounds, options.seed)
-    run_forecast(spark, options.input, options.output, search, options.run_id, options.strict)
+    run_forecast(spark, options.input, options.output, _search(options), options.run_id, options.strict, options.store)
 
 
 def _renewal(spark: SparkSession, options: argparse.Namespace) -> None:
-    bootstraps = (True,) if options.bootstrap_only else (True, False)
-    grid = renewal.forest_grid(options.trees, options.depths, options.leaf_rows, bootstraps, options.seed)
-    run_renewal(spark, options.input, options.output, grid, options.strict)
+    run_renewal(spark, options.input, options.output, _grid(options), options.strict, options.store)
+
+
+def _year_end(spark: SparkSession, options: argparse.Namespace) -> None:
+    output, correction = Location(spark, options.output), None
+    if options.correction:
+        correction = screen_export(read_export_folder(spark, options.correction), output / "correction")
+    folders = (options.input, options.output, options.store, options.exports)
+    summary = run_year_end_cycle(spark, *folders, correction, _search(options), _grid(options))
+    publish_csv(summary, output / "year_end_summary")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -12,13 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.config import PRODUCT_BUCKETS, PRODUCT_CSR_COLUMNS
+from ledgercast.errors import MissingColumnsError
 from ledgercast.features.matrices import feature_names
 from ledgercast.functions.ledger import client_size, is_csr, renewal_label
 from ledgercast.functions.numeric import row_sum, total
-from ledgercast.functions.periods import Quarter, booked_by, row_period
+from ledgercast.functions.periods import Quarter, WideColumn, booked_by, row_period
 from ledgercast.operators.cleaning import CLIENT_BOOK
 from ledgercast.operators.frames import use_all_cores
-from ledgercast.operators.reshaping import spread_periods
+from ledgercast.operators.reshaping import newest_quarter, spread_periods
 from ledgercast.schemas import TOTAL
 from ledgercast.sources.folders import materialize
 
@@ -98,6 +99,25 @@ def refit_labels(panel: DataFrame, keys: Sequence[str], as_of: Quarter) -> DataF
     return panel.groupBy(*keys).agg(F.array(*labels).alias("labels"))
 
 
+def labels_from_wide(wide: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per row of a wide matrix and horizon, the tune and the refit label and the columns that they come from.
+
+    The matrix's newest quarter is read from its column names, so a run can go on from a stored matrix alone.
+    """
+    newest = newest_quarter(wide, base_year=0)
+    if newest is None:
+        raise MissingColumnsError("the matrix has no column for any feature and quarter")
+
+    def label(stage: str, horizon: int) -> str:
+        quarter = Quarter.of_period(window_periods(newest, stage)[0] + 1 + horizon)
+        column = WideColumn("renewal_revenue", -quarter.year, quarter.number).name
+        return f"'{column}' AS {stage}_column, {column} AS {stage}_label"
+
+    period = f"{-newest.year} AS latest_year_offset, {newest.number} AS latest_quarter"
+    rows = (f"struct({h} AS horizon, {period}, {label(TUNE, h)}, {label(REFIT, h)})" for h in HORIZONS)
+    return wide.selectExpr(*keys, f"inline(array({', '.join(rows)}))")
+
+
 def renewal_windows(
     panel: DataFrame, year: int, sql_type: str = "double", size_from_features: bool = False
 ) -> FeatureTable:

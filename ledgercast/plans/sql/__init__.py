@@ -1,9 +1,10 @@
 """The exact queries, restated in DuckDB's SQL over the input tables.
 
 Each file is one SELECT. A first line such as ``-- uses: clean_ledger`` names the other files that it reads
-as tables.
+as tables. A name in double braces stands for that file's complete statement, to run it on other input.
 """
 
+import re
 from importlib import resources
 
 _USES = "-- uses:"
@@ -31,4 +32,5 @@ def with_dependencies(select: str) -> str:
 
 
 def _read(name: str) -> str:
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return re.sub(r"\{\{(\w+)}}", lambda match: statement(match[1]), text)

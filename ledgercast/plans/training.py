@@ -18,8 +18,12 @@ from ledgercast.ml.families import constant_families
 from ledgercast.ml.preparation import RENEWAL_COHORT, PreparedInputs, prepare_forecast_inputs, prepare_renewal_inputs
 from ledgercast.ml.windows import HORIZONS, REFIT, SCORE, FeatureTable
 from ledgercast.operators.cleaning import csr_lines
+from ledgercast.operators.closing import history_quarters
 from ledgercast.operators.frames import union_by_name
+from ledgercast.operators.joins import join_lookup
 from ledgercast.operators.planning import HOLDING
+from ledgercast.operators.reshaping import to_wide
+from ledgercast.plans.features import override_pivot
 from ledgercast.schemas import TOTAL
 from ledgercast.sources.folders import materialize, output_folder
 from ledgercast.sources.published import publish_parquet
@@ -50,6 +54,18 @@ def renewal_training_windows(spark: SparkSession, folder: str) -> DataFrame:
     return csr_windows(Book(spark, folder), TOTAL).as_columns()
 
 
+def stored_matrix_labels(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the wide forecast matrix with the planners' overrides, and pick each horizon's labels from it alone."""
+    book, overrides = Book(spark, folder), override_pivot(spark, folder)
+    as_of, matrix = book.zoned_calendar.as_of, materialize(matrices.forecast_matrix(book.stored_summary), "matrix")
+    closed = [quarter for quarter in history_quarters(as_of.year) if quarter <= as_of]
+    wide = to_wide(matrix, ENTITY, matrices.feature_names(matrix, ENTITY), closed, as_of.year)
+    adjusted = join_lookup(wide, materialize(overrides, "overrides"), HOLDING)
+    adjusted = adjusted.fillna(0, matrices.feature_names(overrides, HOLDING))
+    stored = publish_parquet(adjusted, output_folder(spark, output) / "adjusted_matrix_wide")
+    return windows.labels_from_wide(stored.read(), ENTITY)
+
+
 def client_size_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Clients as small, medium or large in each of the two years before the as-of year."""
     book = Book(spark, folder)
@@ -149,7 +165,7 @@ def prepared_model_inputs(spark: SparkSession, folder: str, output: str | None =
     mean in training and in scoring, measured on the stored inputs.
     """
     book, target = Book(spark, folder), output_folder(spark, output)
-    as_of, bookings = book.zoned_calendar.as_of, book.matrix_lines
+    as_of, summary = book.zoned_calendar.as_of, book.stored_summary
 
     def publish(family: str, inputs: PreparedInputs, keys: Sequence[str]) -> DataFrame:
         rows = publish_parquet(inputs.rows, target / f"{family}_inputs").read()
@@ -160,7 +176,7 @@ def prepared_model_inputs(spark: SparkSession, folder: str, output: str | None =
         return publish("forecast", prepare_forecast_inputs(adjusted_forecast_matrix(book), as_of), ["model"])
 
     def renewal() -> DataFrame:
-        cut = windows.renewal_windows(matrices.renewal_matrix(bookings), as_of.year)
+        cut = windows.renewal_windows(matrices.renewal_matrix(summary), as_of.year)
         return publish("renewal", prepare_renewal_inputs(cut.materialize()), RENEWAL_COHORT)
 
     catalogue = union_by_name(side_by_side(spark, forecast, renewal))
@@ -171,7 +187,7 @@ def prepared_model_inputs(spark: SparkSession, folder: str, output: str | None =
 def _entity_quarters(book: Book) -> DataFrame:
     """The rows of the forecast matrix with renewal revenue as their only feature."""
     holdings = book.holding_revenue.select(*HOLDING, *QUARTER, "renewal_revenue")
-    return matrices.attach_client_traits(holdings, book.bookings)
+    return matrices.attach_client_traits(holdings, book.booking_summary)
 
 
 def _with_cohorts(entities: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
-"""The two model jobs from end to end, on small budgets."""
+"""The two model jobs from end to end."""
+
+import itertools
 
 import numpy as np
 import pytest
 
 from ledgercast import cli
-from ledgercast.jobs.forecast import run_forecast
+from ledgercast.book import Book
+from ledgercast.jobs import renewal
+from ledgercast.jobs.forecast import adjusted_forecast_matrix, run_forecast
 from ledgercast.ml.revenue import BoostingSearch
 from ledgercast.plans.sql import statement, with_dependencies
 from ledgercast.sources.folders import Location
@@ -13,7 +17,9 @@ from ledgercast.sources.formats import CSV
 from ledgercast.sources.ledger_store import SourceWindow
 from ledgercast.sources.prediction_report import read_report
 from ledgercast.sources.published import PublishedTable
-from tests.support import area_under_curve, line, run_sql, tuples, write_book
+from tests.support import area_under_curve, export_text, failing, line, run_sql, tuples, write_book
+
+ZONES = [{"department_code": "D1", "zone_name": "ACS"}]
 
 
 class StuckWindow(SourceWindow):
@@ -43,7 +49,7 @@ def test_the_forecast_continues_a_steady_book_and_survives_a_stop(spark, tmp_pat
     )
     search = BoostingSearch(trials=2, max_rounds=2)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped for the test"):
-        patch.setattr("ledgercast.jobs.forecast.SourceWindow", StuckWindow)
+        patch.setattr("ledgercast.book.SourceWindow", StuckWindow)
         run_forecast(spark, book, folder.uri, search)
     cli.main(["forecast", "--input", book, "--output", folder.uri, "--trials", "2", "--max-rounds", "2"])
     forecast = run_forecast(spark, book, folder.uri, search)
@@ -63,9 +69,90 @@ def test_the_forecast_continues_a_steady_book_and_survives_a_stop(spark, tmp_pat
     assert published(folder, "forecast_tuning").count() == 4 * 4
 
 
+def test_the_standard_search_forecasts_a_varied_book_with_little_bias(spark, tmp_path, folder):
+    """Amounts span a factor of fifty, and grow by a tenth a year in one zone and shrink in the other."""
+    draw = np.random.default_rng(5)
+    lines = [
+        line(year, number % 12 + 1, round(size * growth ** (year - 2021) * draw.uniform(0.9, 1.1)))
+        | {"client_number": f"{department}-{number}", "fcs_department_cd": department}
+        for department, growth in (("D1", 1.1), ("D2", 0.9))
+        for number, size in enumerate(np.exp(draw.uniform(6, 10, 600)))
+        for year in range(2021, 2026)
+    ]
+    zones = [{"department_code": "D1", "zone_name": "ACS"}, {"department_code": "D2", "zone_name": "West Zone"}]
+    run_forecast(spark, write_book(tmp_path / "book", revenue_ledger=lines, department_zones=zones), folder.uri)
+    tuning = published(folder, "forecast_tuning").toPandas().astype({"actual_total": float})
+    by_zone = tuning.query("model_type == 'Zone Prediction'").groupby("sales_zone").sum(numeric_only=True)
+    np.testing.assert_allclose(by_zone["predicted_total"], by_zone["actual_total"], rtol=0.08)
+    assert len(by_zone) == 2 and tuning["loss"].max() < 0.15 and tuning["rounds"].min() >= 8
+
+
+def test_an_override_of_a_quarter_without_lines_reaches_the_matrix_unless_retired(spark, tmp_path, folder):
+    plan = [
+        {"planning_year": year, "time_label": "Aug", "account_name": "PY Renewal", "nr_override": 500}
+        | {"client_code": "C1-US", "department_code": "D1", "product_code": "P1"}
+        for year in ("FY25", "FY21")
+    ]
+    lines = [line(2025, month, 1, product_line_cd="P1") for month in (1, 2, 3)]
+    tables = write_book(tmp_path / "book", revenue_ledger=lines, plan_extract=plan, department_zones=ZONES)
+    book = Book.for_job(tables, folder)
+    book.window.roll_to(2025)
+    matrix = adjusted_forecast_matrix(book)
+    assert tuples(matrix, "ledger_year", "ledger_quarter", "non_recurring_revenue") == [(2024, 3, 500), (2025, 1, 0)]
+
+
+def test_a_year_end_that_is_stopped_among_its_reports_is_completed_by_a_restart(spark, tmp_path, folder, monkeypatch):
+    """Six clients renew 100 a year, and six others left after 2022. A correction removes a line sent twice."""
+
+    def year_of(year: int, clients: int, amount: int) -> list[dict]:
+        return [line(year, 10 + number % 3, amount, client_number=f"C{number:02}") for number in range(clients)]
+
+    def exported(name: str, lines: list[dict]) -> str:
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_text(export_text(lines))
+        return str(tmp_path / name)
+
+    stored = [row for year in range(2020, 2026) for row in year_of(year, 12 if year < 2023 else 6, 100)]
+    book = write_book(tmp_path / "book", revenue_ledger=stored, department_zones=ZONES)
+    first = exported("first", [*year_of(2025, 6, 110), *year_of(2025, 1, 110), line(2021, 1, 9), line(2025, 13, 9)])
+    command = ["year-end", "--input", book, "--output", folder.uri, "--store", str(tmp_path / "store")]
+    command += ["--exports", first, "--trials", "1", "--max-rounds", "2", "--trees", "8", "--depths", "3"]
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(renewal, "top_feature_percentiles", lambda traced, *_: failing(traced))
+        cli.main([*command, "--correction", exported("mistaken", year_of(2025, 3, 1))])
+    assert published(folder, "client_revenue").count() == 48 and not (folder / "feature_percentiles").names("[^_.]*")
+    cli.main([*command, "--correction", exported("correction", year_of(2025, 6, 110))])
+
+    unchanged = [(2021, 12, 1200, 1200), (2022, 12, 1200, 1200), (2023, 6, 600, 600), (2024, 6, 600, 600)]
+    assert [row[:-1] for row in tuples(published(folder, "year_end_summary"))] == [
+        *(("forecast", *year, 2025, 4, 12) for year in [*unchanged, (2025, 7, 770, 770)]),
+        *(("renewal", *year, 2025, 4, 60) for year in [*unchanged[1:], (2025, 6, 660, 660)]),
+    ]
+    assert ForecastHistory(folder / "forecast_history").table.partitions() == [(1,)]
+    for set_aside in ("export_other_years", "export_quarantine"):
+        assert PublishedTable(folder / set_aside).read().count() == 1
+
+    def as_a_tool_reads(name: str, *columns: str) -> list[tuple]:
+        rows = spark.read.csv((folder / name).uri, header=True, inferSchema=True)
+        return tuples(rows.where("product_line_nm = 'Casualty'"), *columns)
+
+    clients = [f"C{number:02}" for number in range(12)]
+    months = [10, 11, 12] * 2 + [None] * 6
+    assert as_a_tool_reads("prediction_report", "client_number", "cy_renewal_month") == list(zip(clients, months))
+    revenue = as_a_tool_reads("client_revenue", "ledger_year", "client_number", "csr_revenue")
+    assert len(revenue) == 48 and revenue[-12:] == [(2025, client, 110 * (client < "C06")) for client in clients]
+    importances = as_a_tool_reads("feature_importance", "importance_rank", "feature_individual")
+    assert [rank for rank, _ in importances] == list(range(1, len(importances) + 1))
+    leading = sorted({name for _, name in importances[:3]})
+    percentiles = as_a_tool_reads("feature_percentiles", "feature", "client_number", "percentile")
+    assert leading and [row[:2] for row in percentiles] == list(itertools.product(leading, clients))
+    wide = as_a_tool_reads("feature_percentiles_wide", "client_number", f"{leading[0]}_percentile")
+    assert wide == [row[1:] for row in percentiles[:12]] and sum(row[1] for row in wide) == pytest.approx(650)
+
+
 def renewal_from_the_command_line(spark, book: str, output: str):
-    budget = ["--trees", "12", "--depths", "2", "4", "--leaf-rows", "2", "--bootstrap-only"]
-    cli.main(["renewal", "--input", book, "--output", output, "--strict", *budget])
+    cli.main(["renewal", "--input", book, "--output", output, "--strict"])
     return read_report(Location(spark, output) / "prediction_report")
 
 
@@ -76,6 +163,7 @@ def test_the_renewal_job_predicts_the_current_year(result, medium_book):
     outcomes = """-- uses: zoned_lines, product_buckets
         SELECT client AS client_number, product_bucket AS product_line_nm, recurring,
             sum(if(ledger_year = 2024, amount, 0))::DOUBLE AS last_year,
+            (sum(if(ledger_year = 2024 AND bucket = product_bucket, amount, 0)) > 0.5)::INT AS held_last_year,
             (sum(if(ledger_year = 2025 AND bucket = product_bucket, amount, 0)) > 0.5)::INT AS label
         FROM zoned_lines, product_buckets WHERE is_csr AND closed GROUP BY ALL"""
     outcomes = run_sql(with_dependencies(outcomes), medium_book).to_pandas()
@@ -85,7 +173,8 @@ def test_the_renewal_job_predicts_the_current_year(result, medium_book):
     assert (rows["client_size"] == sizes).all() and rows["prediction_probability"].between(0, 1).all()
     assert (rows["prediction"] == (rows["prediction_probability"] >= rows["optimal_threshold"])).all()
     assert rows.groupby(["recurring", "product_line_nm", "client_size"])["optimal_threshold"].nunique().max() == 1
-    assert area_under_curve(rows["label"], rows["prediction_probability"]) > 0.8
+    by_rule = area_under_curve(rows["label"], rows["held_last_year"])
+    assert area_under_curve(rows["label"], rows["prediction_probability"]) > by_rule > 0.8
 
     months = run_sql(f"FROM ({statement('account_months')}) WHERE scope = 'zones'", medium_book).to_pandas()
     dated = report.dropna(subset=["py_renewal_month", "cy_renewal_month"], how="all")
