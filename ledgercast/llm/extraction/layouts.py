@@ -67,7 +67,8 @@ class LabelledPage:
             text += self._leaf(tag, self._paragraph(), 1)
             text += self._some(self._structure, chance=0.12) + self._some(*inserts, chance=0.02)
         body += f"<div>{text}</div>" if draw.random() < 0.3 else text
-        return self._part("article", body + self._some(self._comments, self._footer, chance=0.15 * bool(inserts)), style)
+        body += self._some(self._comments, self._footer, chance=0.15 * bool(inserts))
+        return self._part("article", body, style)
 
     def _structure(self) -> str:
         """A subheading, list, quotation or table inside an article."""

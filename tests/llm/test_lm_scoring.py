@@ -12,7 +12,8 @@ from tests.support import area_under_curve, tuples
 
 def scored(spark, rows, **options):
     """Rows of id, text and a language; those in 'north' are the target."""
-    return cross_entropy_difference(documents(spark, rows).withColumn("kept", F.col("lang") == "north"), "kept", **options)
+    docs = documents(spark, rows).withColumn("wanted", F.col("lang") == "north")
+    return cross_entropy_difference(docs, "wanted", **options)
 
 
 def plain_scores(rows, order: int, prior: float) -> list[tuple]:

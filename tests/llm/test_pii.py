@@ -39,7 +39,7 @@ def plain_spans(text: str) -> list[tuple]:
     ]
 
 
-FRAGMENTS = [*"@._+- (\né\U0001f600", "a", "a@b.c", "1.2.", "0255", "256", "7", "0000", "4111 1111 1111 1111", "+49 30 "]
+FRAGMENTS = [*"@._+- (\né\U0001f600", "a", "a@b.c", "1.2.", "0255", "256", "7", "0000", "4111" + " 1111" * 3, "+49 30 "]
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=1000)

@@ -16,7 +16,8 @@ def tables(spark, tmp_path) -> str:
 
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tables):
     long = prose(50, 30_000)
-    clean = [(n, prose(n, 60, lang), lang, "large" if n > 5 else None) for n, lang in enumerate(["north", "south"] * 20)]
+    languages = enumerate(["north", "south"] * 20)
+    clean = [(n, prose(n, 60, language), language, "large" if n > 5 else None) for n, language in languages]
     clean += [(50, long, None, "large"), (None, prose(51, 60), None, None)]
     removed = {
         "language_id": [(60, None, "north"), (61, "", "north"), (62, "1 2 3 !", "south")],
