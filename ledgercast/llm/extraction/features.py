@@ -9,7 +9,7 @@ from ledgercast.llm.extraction.blocks import PATH_BITS, Block
 from ledgercast.llm.words import hash_words
 
 WORD_BUCKETS = 128
-_MEASURES = 9
+_MEASURES = 10
 WIDTH = PATH_BITS + WORD_BUCKETS + _MEASURES
 
 
@@ -35,6 +35,7 @@ def block_vectors(blocks: Sequence[Block], shares: Sequence[float]) -> np.ndarra
         link_share,
         in_title,
         is_sentence,
+        ["©" in block.text for block in blocks],
         shares,
         np.minimum(np.log1p(lengths) / 5, 1),
         lengths < 4,

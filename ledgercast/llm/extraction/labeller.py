@@ -39,7 +39,7 @@ def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
 
 
 def train_block_labeller(
-    pages: DataFrame, sample_pages: int = 300, layouts: int = 1200, epochs: int = 6, seed: int = 0
+    pages: DataFrame, sample_pages: int = 500, layouts: int = 2500, epochs: int = 5, seed: int = 0
 ) -> BiLstm:
     """Fit the network on at most ``sample_pages`` pages, chosen by hash, and ``layouts`` pages made of their prose.
 

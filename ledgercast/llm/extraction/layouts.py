@@ -22,11 +22,13 @@ _PARTS = {
     "share": (None, "share", "social", "related"),
     "comments": (None, "comments", "comment-list", "replies"),
 }
+# Wrappers that make a whole page look like furniture.
+_MISLEADING_WRAPPERS = ('<div class="sidebar-left">{}</div>', '<div class="menu-open">{}</div>', "<form>{}</form>")
 # Stock phrases of page furniture.
 _PHRASES = {
     "menu": ("Home", "News", "About us", "Contact", "Log in", "Privacy policy", "Terms of use", "Next page"),
     "sidebar": ("Related articles", "Most read", "Popular posts", "You may also like", "Categories", "Archive"),
-    "footer": ("© 2024 All rights reserved.", "Copyright 2019. All rights reserved.", "Powered by our publisher"),
+    "footer": ("2024 All rights reserved.", "Copyright 2019. All rights reserved.", "Powered by our publisher"),
     "form": ("Subscribe to our newsletter", "Your email address", "Sign up", "Search", "Leave a comment"),
     "notice": ("We use cookies to improve your experience.", "This site uses cookies. By continuing you accept them."),
     "advert": ("Advertisement", "Sponsored", "Buy now and save", "Special offer, click here"),
@@ -40,18 +42,23 @@ class LabelledPage:
 
     def __init__(self, prose: Sequence[str], draw: random.Random):
         self._prose, self._draw = prose, draw
-        self._styles = draw.choice([["tag"], ["class"], ["tag", "class"], ["tag", "class", "plain"], ["plain"]])
+        self._styles = draw.choice(["tag", "class", "tag class", "tag class plain", "plain", "plain"]).split()
         self.labels: list[float] = []
         title = self._words(3, 12)
         top = self._some(self._notice, self._header, self._menu, self._advert, chance=0.55)
         columns = [self._some(self._sidebar, chance=0.25)]
-        columns += [self._article(title) + self._some(self._share, self._comments, self._form, chance=0.4)]
+        article = self._some(lambda: self._article(title), chance=0.95)
+        columns += [article + self._some(self._share, self._comments, self._form, chance=0.4)]
         columns += [self._some(self._sidebar, self._advert, chance=0.4)]
-        if draw.random() < 0.15:
-            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}</tr></table>"
+        if draw.random() < 0.2:
+            last_row = self._some(lambda: "<tr>" + self._leaf("td", self._small_print()), chance=0.6)
+            middle = f"<table><tr>{''.join(f'<td>{column}</td>' for column in columns)}{last_row}</table>"
         else:
             middle = self._part("region", "".join(columns)) if draw.random() < 0.4 else "".join(columns)
-        body = top + middle + self._some(self._footer, chance=0.8) + self._some(self._notice, chance=0.2)
+        if article and draw.random() < 0.08:
+            middle = draw.choice(_MISLEADING_WRAPPERS).format(middle)
+        body = top + middle + self._some(self._footer, chance=0.7 if article else 1)
+        body += self._some(self._notice, chance=0.2)
         self.html = f"<title>{title if draw.random() < 0.6 else ''}</title>" + "<div>" * draw.randrange(3) + body
 
     def _article(self, title: str) -> str:
@@ -98,7 +105,10 @@ class LabelledPage:
 
     def _footer(self) -> str:
         links = self._some(lambda: self._links("menu", 2), chance=0.4)
-        return self._part("footer", links + self._leaf(self._draw.choice(["p", "br"]), self._phrase("footer", 20)))
+        return self._part("footer", links + self._leaf(self._draw.choice(["p", "br"]), self._small_print()))
+
+    def _small_print(self) -> str:
+        return self._draw.choice(["", "© "]) + self._phrase("footer", 20)
 
     def _form(self) -> str:
         fields = self._repeat(2, lambda: self._leaf(self._draw.choice(["p", "br"]), self._phrase("form", 10)))
@@ -116,15 +126,15 @@ class LabelledPage:
         return self._part("share", self._links("share", 5))
 
     def _comments(self) -> str:
-        tag, signed, answerable = self._draw.choice(["div", "li", "article"]), *self._draw.choices([0, 1, 1], k=2)
+        tag, answerable = self._draw.choice(["div", "div", "li", "article"]), self._draw.random() < 0.4
+        signed, says = self._draw.choice(["div", "br", None]), self._draw.choice(["", " says:"])
 
         def comment() -> str:
-            author = self._leaf("div", f"{self._maybe_link(self._words(1, 2))} says:") if signed else ""
+            author = self._leaf(signed, self._maybe_link(self._words(1, 2)) + says) if signed else ""
             text = self._leaf("p", self._words(3, 90))
             return f"<{tag}>{author}{text}{self._leaf('div', '<a>Reply</a>') if answerable else ''}</{tag}>"
 
-        chance = 1 if "plain" in self._styles else 0.5
-        heading = self._some(lambda: self._leaf("h3", self._draw.choice(_PHRASES["comments"])), chance=chance)
+        heading = self._some(lambda: self._leaf("h3", self._phrase("comments", 2)), chance=0.6)
         return self._part("comments", heading + self._repeat(6, comment))
 
     def _links(self, part: str, most_words: int) -> str:
