@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,7 +23,7 @@ def concurrently(
     """
     with ThreadPoolExecutor(limit or int(spark.conf.get(PARALLEL_JOBS_SETTING, "8"))) as pool:
         try:
-            futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+            futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)

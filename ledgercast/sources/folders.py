@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,11 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def qualified(self) -> str:
+        """The full URI, which means the same to a reader that does not know the cluster's default file system."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -65,6 +73,9 @@ class Location:
         draft.move_to(self)
 
 
+_scope: ContextVar[list[Location]] = ContextVar("scratch_scope")
+
+
 def _scratch_root(spark: SparkSession) -> Location:
     """The shared folder that the cluster names. Only a local session may do without one."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -82,9 +93,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     folder.make_folder()
     file_system, path = folder._resolve()
     file_system.deleteOnExit(path)
+    _scope.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, when the block ends, the scratch folders that were made in it.
+
+    A long session can wrap each job in one. Frames that were computed inside are no longer readable afterwards.
+    """
+    token = _scope.set(made := [])
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for file_system, path in (folder._resolve() for folder in made):
+            file_system.cancelDeleteOnExit(path)
+            file_system.delete(path, True)
+
+
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     """Compute a frame once, into shared scratch space, for several steps to read.
 

@@ -4,7 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from ledgercast.sources.folders import Location, scratch_folder
+from ledgercast.concurrency import side_by_side
+from ledgercast.sources.folders import Location, scratch_folder, scratch_scope
 from ledgercast.sources.forecast_history import ForecastHistory
 from ledgercast.sources.formats import CSV, PARQUET
 from ledgercast.sources.published import PublishedTable, publish_csv
@@ -91,6 +92,13 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert scratch_folder(spark, "test").uri.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    outside = scratch_folder(spark, "test")
+    with scratch_scope():
+        inside = [scratch_folder(spark, "test"), *side_by_side(spark, lambda: scratch_folder(spark, "test"))]
+    assert [folder.exists() for folder in (outside, *inside)] == [True, False, False]
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
