@@ -13,7 +13,7 @@ from ledgercast.llm.language_id import keep_identified, train_language_model
 from ledgercast.llm.mixing import mix_sources, temperature_weights
 from ledgercast.llm.queries import is_held_out, read_corpus_table
 from ledgercast.llm.simhash import drop_near_duplicates
-from ledgercast.sources.folders import materialize
+from ledgercast.sources.folders import scratch_folder, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The training mixture of the folder's ``documents``."""
+    """The training mixture of the folder's ``documents``. A stage's working tables are freed when it ends."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        kept = scratch_folder(spark, name) / "documents"
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(kept.uri)
+        docs = spark.read.parquet(kept.uri)
     return docs
