@@ -58,7 +58,7 @@ def write_archives(
     records = responses.select("*", key).unionByName(revisits, allowMissingColumns=True)
 
     moment = (captured_at or datetime.now(UTC)).astimezone(UTC)
-    write = partial(_write_partition, folder=folder, moment=moment, min_revisit_bytes=min_revisit_bytes)
+    write = partial(_write_partition, folder=target.qualified(), moment=moment, min_revisit_bytes=min_revisit_bytes)
     return records.mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 

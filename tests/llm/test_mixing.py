@@ -5,7 +5,8 @@ from math import ceil, floor
 
 import pytest
 
-from ledgercast.llm import mixing, queries
+from ledgercast.llm import mixing
+from ledgercast.llm.__main__ import main
 from tests.llm.support import documents, largest_share, plan_of
 from tests.support import frame, tuples
 
@@ -79,6 +80,7 @@ def test_a_source_with_most_rows_is_spread_and_no_python_runs(rigid_spark):
     assert largest_share(mixed, "position") < 0.09
 
 
-def test_the_query_accounts_for_every_document(spark, small_book):
-    rows = queries.source_mixture(spark, small_book).toPandas()
+def test_the_query_from_the_command_line_accounts_for_every_document(spark, small_book, tmp_path):
+    main(["source_mixture", "--input", small_book, "--output", str(tmp_path)])
+    rows = spark.read.parquet(str(tmp_path / "source_mixture")).toPandas()
     assert rows["doc_id"].nunique() == 200 and sorted(rows["position"].dropna()) == list(range(200))
