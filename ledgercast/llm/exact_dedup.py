@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.rows import IdFilter, keep_winners, row_key, salted_join
+from ledgercast.llm.rows import IdFilter, keep_winners, row_key, salted_join, shared_groups
 from ledgercast.sources.folders import materialize
 
 Normaliser = Callable[[Column], Column]
@@ -62,8 +62,9 @@ def _refine(
         F.xxhash64(F.substring(content, 1, prefix_length)).alias("prefix"),
     ]
     outlines = materialize(docs.select(*identity, *cheap_keys), "outlines")
-    same_length = _in_company(outlines.select("doc_id", "row", "length", "prefix"), ["length"])
-    survivors = IdFilter(_in_company(same_length, ["length", "prefix"]))
+    _, same_length = shared_groups(outlines, ["length"], spread_by="row")
+    _, same_prefix = shared_groups(same_length.drop("count"), ["length", "prefix"], spread_by="row")
+    survivors = IdFilter(same_prefix)
 
     fetched, _ = survivors.split(docs)
     _, alone = survivors.split(outlines)
@@ -75,12 +76,6 @@ def _refine(
     return alone, _elect(materialize(fetched.select(*identity, *full_keys), "digests"))
 
 
-def _in_company(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows that share their keys with another row."""
-    shared = rows.groupBy(*keys).count().where("count > 1").select(*keys)
-    return salted_join(rows, shared, keys, spread_by="row", how="left_semi")
-
-
 def _elect(digests: DataFrame) -> DataFrame:
     merit = F.struct(-F.col("chars"), F.isnull("doc_id"), "doc_id", "row_key", "row")
     groups = digests.groupBy("digest").agg(F.min(merit).alias("winner"), F.count("*").alias("group_size"))

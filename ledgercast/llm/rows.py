@@ -36,6 +36,19 @@ def salted_join(
     return salted.join(per_salt, [*keys, salt], how).drop(salt)
 
 
+def shared_groups(rows: DataFrame, keys: Sequence[str], spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """The groups that have several rows, stored, and the rows of those groups; both with the group's ``count``.
+
+    The rows of a group meet their count under 64 salts. The count's own pass notes which of them are in use.
+    """
+    salt = private_name("salt")
+    salted = rows.withColumn(salt, F.pmod(F.hash(spread_by), F.lit(64)))
+    groups = salted.groupBy(*keys).agg(F.count("*").alias("count"), F.expr(f"bit_or(shiftleft(1L, {salt})) AS used"))
+    groups = materialize(groups.where("count > 1"), "groups")
+    per_salt = groups.withColumn(salt, F.expr("explode(sequence(0, 63))")).where(f"getbit(used, {salt}) = 1")
+    return groups.drop("used"), salted.join(per_salt.hint("merge"), [*keys, salt]).drop(salt, "used")
+
+
 class IdFilter:
     """A Bloom filter of ids, which lets rows that are surely not listed bypass a join.
 

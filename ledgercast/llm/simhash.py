@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import slices_within, starts_of
 from ledgercast.llm.components import connected_components
-from ledgercast.llm.rows import keep_winners, row_key, salted_join
+from ledgercast.llm.rows import keep_winners, row_key, salted_join, shared_groups
 from ledgercast.sources.folders import materialize
 
 SHINGLE_SEED = 42
@@ -121,8 +121,7 @@ def covering_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> Dat
         entries = crowded.select("fingerprint", F.explode(F.expr(f"map({finer})[mask]")).alias("mask"))
         entries = entries.withColumn("key", F.expr("fingerprint & mask"))
         entries = entries.distinct() if buckets else entries
-        sizes = materialize(entries.groupBy("mask", "key").count().where("count > 1"), "bucket-sizes")
-        shared = entries.join(sizes, ["mask", "key"])
+        sizes, shared = shared_groups(entries, ["mask", "key"], spread_by="fingerprint")
 
         small = F.col("count") <= max_bucket
         buckets.append(shared.where(small).groupBy("mask", "key").agg(F.collect_list("fingerprint").alias("members")))
