@@ -45,10 +45,11 @@ def group_modes(frame: DataFrame, keys: Sequence[str], columns: Sequence[str], w
 
     A row counts once, or as often as its column ``weight`` says.
     """
+    times = F.col(weight) if weight else F.lit(1)
     counts = (
-        frame.select("*", F.posexplode(F.array(*columns)).alias("position", "value"))
+        frame.select(*keys, times.alias("count"), F.posexplode(F.array(*columns)).alias("position", "value"))
         .groupBy(*keys, "position", "value")
-        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
+        .agg(F.sum("count").alias("count"))
     )
     standing = F.when(F.col("value").isNotNull(), F.struct(-F.col("count"), "value"))
     return counts.groupBy(*keys).agg(
