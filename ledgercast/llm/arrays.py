@@ -17,8 +17,12 @@ def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
-    """Slices of whole texts, so that a task's working memory follows bytes and not a number of rows."""
-    return slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    """Slices of whole texts, so that a task's working memory follows bytes and not a number of rows.
+
+    Workers outlive their tasks, so what Arrow has freed meanwhile is handed back to the system at the end.
+    """
+    yield from slices_within(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+    pa.default_memory_pool().release_unused()
 
 
 def starts_of(sizes: np.ndarray) -> np.ndarray:
