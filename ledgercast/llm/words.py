@@ -13,7 +13,9 @@ import xxhash
 # Kana and Han ideographs.
 _UNSPACED = "\u3041-\u3096\u30a1-\u30fa\u3400-\u4dbf\u4e00-\u9fff"
 _WORD = re.compile(f"[{_UNSPACED}]|[^\\W_{_UNSPACED}]+")
-_TOKEN = re.compile(f"[^\\W{_UNSPACED}]+|[^\\w\\s]+|[{_UNSPACED}\n]")
+_UNSPACED_WORD = re.compile(f"([{_UNSPACED}])")
+# Naming the commonest characters first and avoiding a leading repeat lets the matcher skip ahead quickly.
+_PUNCTUATION = re.compile(r"([^a-z \w\t-\r][^a-z \w\t-\r]*)")
 _NEEDS_SPACES = re.compile(f"([{_UNSPACED}])|[^\\x00-\\x7f\\w]")
 _BEYOND_LATIN_LETTERS = re.compile("[^\x00-\x7f\xc0-\xd6\xd8-\xf6\xf8-\u024f]")
 _ASCII_TO_SPACES = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
@@ -30,7 +32,10 @@ def split_words(text: str | None) -> list[bytes]:
 
 def split_tokens(text: str | None) -> list[bytes]:
     """The words of a text as they are written, with its runs of punctuation and its line breaks, in UTF-8."""
-    return " ".join(tokens).encode().split(b" ") if (tokens := _TOKEN.findall(text or "")) else []
+    if not text:
+        return []
+    spaced = text if text.isascii() else " ".join(_UNSPACED_WORD.split(text))
+    return " ".join(_PUNCTUATION.split(spaced)).replace("\n", " \N{PILCROW SIGN} ").encode().split()
 
 
 def word_spans(text: str) -> list[tuple[int, int]]:

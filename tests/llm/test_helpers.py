@@ -44,6 +44,16 @@ def test_words_ignore_case_and_punctuation_and_split_unspaced_scripts():
     assert words.split_words("L’ÉTÉ, x2_商店") == [word.encode() for word in ("l", "été", "x2", "商", "店")]
 
 
+def test_tokens_keep_case_punctuation_and_line_breaks():
+    assert words.split_tokens("Été!!! x,\n商店") == [token.encode() for token in "Été !!! x , ¶ 商 店".split()]
+
+
+def test_shared_groups_spread_a_key_that_has_a_third_of_the_rows(rigid_spark):
+    many = rigid_spark.range(90_000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -id ELSE id % 999 END key")
+    groups, members = rows.shared_groups(many, ["key"], spread_by="id")
+    assert (groups.count(), members.count()) == (334, 60_000) and largest_share(members, "count") < 0.15
+
+
 def test_a_salted_join_spreads_a_key_that_has_a_third_of_the_rows(rigid_spark):
     many = rigid_spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     joined = rows.salted_join(many, many.groupBy("key").count(), ["key"], spread_by="id")
