@@ -127,9 +127,10 @@ def _one_cycle(lanes: DataFrame) -> DataFrame:
 def _rank_within_source(rows: DataFrame, buckets: DataFrame, lanes: DataFrame) -> DataFrame:
     """Number each source's rows in the order of their draws. A source is sorted in buckets, never in one task."""
     running = F.sum("count").over(Window.partitionBy("source").orderBy("bucket"))
-    offsets = buckets.select(F.struct("source", "bucket").alias("group"), (running - F.col("count")).alias("earlier"))
+    group = F.concat_ws(":", "bucket", "source")
+    offsets = buckets.select(group.alias("group"), (running - F.col("count")).alias("earlier"))
     # The window shuffles by the same key, so a merge join costs nothing extra, where a broadcast could be large.
-    grouped = rows.withColumn("group", F.struct("source", "bucket")).join(offsets.hint("merge"), "group")
+    grouped = rows.withColumn("group", group).join(offsets.hint("merge"), "group")
     rank = F.col("earlier") + F.row_number().over(Window.partitionBy("group").orderBy("draw")) - 1
     return join_null_safe(grouped.withColumn("rank", rank), lanes, ["source"])
 

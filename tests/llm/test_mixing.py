@@ -77,6 +77,7 @@ def test_a_source_with_most_rows_is_spread_and_no_python_runs(rigid_spark):
     docs = rigid_spark.range(60_000).selectExpr("id AS doc_id", "if(id % 3 > 0, 'hot', string(id % 7)) AS source")
     mixed = mixing.mix_sources(docs, mixing.temperature_weights(docs, exponent=1, resolution=100))
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(mixed))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*group", plan_of(mixed))) == 2
     assert largest_share(mixed, "position") < 0.09
 
 
