@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from ledgercast.llm.rows import salted_join
 from ledgercast.sources.folders import materialize
 
+# The graph shrinks with every pass, and so does the number of files that it is written to.
+EDGES_PER_TASK = 2**20
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by the columns ``a`` and ``b``.
@@ -14,13 +17,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     hash, which about halves even a chain, so passes grow with the logarithm of a component's size. Each pass is
     written to shared storage, and the links of a hub are spread over many tasks.
     """
-    edges, merges = _distinct_edges(links), []
-    while not edges.isEmpty():
-        merges.append(materialize(_leaders(edges, seed=len(merges)), "leaders"))
+    edges, merges = materialize(_distinct_edges(links), "edges"), []
+    while size := edges.count():
+        tasks = max(size // EDGES_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+        merges.append(materialize(_leaders(edges, seed=len(merges)).coalesce(tasks), "leaders"))
         for end, other in ("ab", "ba"):
             moved = salted_join(edges, merges[-1].withColumnRenamed("node", end), [end], spread_by=other)
             edges = moved.select(F.col("component").alias(end), other)
-        edges = _distinct_edges(edges)
+        edges = materialize(_distinct_edges(edges).coalesce(tasks), "edges")
 
     members = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
@@ -30,8 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _distinct_edges(links: DataFrame) -> DataFrame:
-    ordered = links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.distinct(), "edges")
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
