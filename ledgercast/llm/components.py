@@ -1,32 +1,42 @@
 """Connected components of a graph of any size, by repeated contraction."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.rows import salted_join
 from ledgercast.sources.folders import materialize
 
-# The graph shrinks with every pass, and so does the number of files that it is written to.
+# Between 64-bit nodes, this many edges take 16 MB.
 EDGES_PER_TASK = 2**20
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for every node linked to another by the columns ``a`` and ``b``.
 
     A component is named after one of its nodes. In each pass every node merges into its neighbour of lowest
     hash, which about halves even a chain, so passes grow with the logarithm of a component's size. Each pass is
     written to shared storage, and the links of a hub are spread over many tasks.
+
+    A pass takes a dozen shuffles however little is left, so the last ``edges_per_task`` edges are settled by
+    union-find in one task. That bound does not affect which nodes belong together. Links with a null end are
+    ignored, and no links give no rows.
     """
+    if edges_per_task < 1:
+        raise ValueError("edges_per_task must be at least 1")
     edges, merges = materialize(_distinct_edges(links), "edges"), []
-    while size := edges.count():
-        tasks = max(size // EDGES_PER_TASK, links.sparkSession.sparkContext.defaultParallelism)
+    while (size := edges.count()) > edges_per_task:
+        tasks = max(size // edges_per_task, links.sparkSession.sparkContext.defaultParallelism)
         merges.append(materialize(_leaders(edges, seed=len(merges)).coalesce(tasks), "leaders"))
         for end, other in ("ab", "ba"):
             moved = salted_join(edges, merges[-1].withColumnRenamed("node", end), [end], spread_by=other)
             edges = moved.select(F.col("component").alias(end), other)
         edges = materialize(_distinct_edges(edges).coalesce(tasks), "edges")
 
-    members = merges.pop() if merges else edges.toDF("node", "component")
+    members = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
     for merge in reversed(merges):
         later = salted_join(merge, members.toDF("component", "final"), ["component"], spread_by="node", how="left")
         members = later.select("node", F.coalesce("final", "component").alias("component"))
@@ -42,3 +52,19 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     lower = F.expr(f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", F.xxhash64(F.lit(seed), "offer")).alias("component"))
+
+
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of a task's edges. All roots hook onto their lowest neighbour at once, until no edge is left."""
+    columns = [column for side in zip(*(batch.columns for batch in batches)) for column in side]
+    if not columns:
+        return
+    numbered = pa.concat_arrays(columns).dictionary_encode()
+    nodes, ends = numbered.dictionary, numbered.indices.to_numpy().reshape(2, -1)
+    roots = np.arange(len(nodes), dtype=ends.dtype)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        ends = roots[ends]
+    yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})

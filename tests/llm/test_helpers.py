@@ -78,10 +78,17 @@ def test_an_overfull_id_filter_changes_no_result(spark, filter_words):
     assert tuples(flagged.groupBy("kept").count()) == [(False, 102), (True, 101)]
 
 
-def test_components_of_a_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_per_task", [1, 100, 10_000])
+def test_components_of_a_chain_a_hub_and_a_random_graph(spark, edges_per_task):
     draw = random.Random(1)
     links = [*pairwise(draw.sample(range(60), 60)), *((-1, -leaf) for leaf in range(2, 500)), (900, 900)]
     links += [(draw.randrange(100, 400), draw.randrange(400, 700)) for _ in range(250)]
-    found = connected_components(frame(spark, "a long, b long", links + links[:9]))
+    found = connected_components(frame(spark, "a long, b long", links + links[:9]), edges_per_task)
     groups = {frozenset(nodes) for _, nodes in found.groupBy("component").agg(F.collect_list("node")).collect()}
     assert groups == components_of({node for link in links for node in link}, links) - {frozenset([900])}
+
+
+def test_a_long_chain_over_many_batches_is_one_component(spark):
+    chain = spark.range(50_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
+    found = connected_components(chain.union(frame(spark, "a long, b long", [(1, None), (None, None)])))
+    assert tuples(found.agg(F.count("node"), F.count_distinct("component"))) == [(50_001, 1)]
