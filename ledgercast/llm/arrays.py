@@ -1,10 +1,24 @@
-"""Small array helpers for code that runs inside tasks."""
+"""Small array helpers for code that runs inside tasks, and the size of the batches that reach it."""
 
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8_000_000
+
+
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have the session send rows to Python in batches of about ``BATCH_BYTES``, unless it names a size itself.
+
+    A batch is held several times outside the executor's heap, in buffers that outlive the task. A text that is
+    larger than a batch still arrives whole.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 def slices_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:

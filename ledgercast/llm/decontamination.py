@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.alignment import MATCH, Stretches, align
-from ledgercast.llm.arrays import offsets_within, owners, slices_within, starts_of, text_slices
+from ledgercast.llm.arrays import limit_batch_bytes, offsets_within, owners, slices_within, starts_of, text_slices
 from ledgercast.llm.rows import drop_listed, row_key
 from ledgercast.llm.words import hash_words, word_spans
 from ledgercast.operators.joins import join_lookup
@@ -152,6 +152,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     texts, and texts or items shorter than a seed, match nothing. Null ids are reported as they are, repeated
     rows and items each on their own, and an empty table on either side gives no rows.
     """
+    limit_batch_bytes(docs.sparkSession)
     texts = docs.select("doc_id", row_key().alias("row_key"), F.col("text").cast("string"))
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
     shards = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.shard_bytes), 1)

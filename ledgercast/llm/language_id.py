@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.arrays import text_slices
+from ledgercast.llm.arrays import limit_batch_bytes, text_slices
 from ledgercast.llm.segmentation import Vocabulary, read_pieces
 from ledgercast.sources.folders import materialize
 
@@ -78,6 +78,7 @@ def train_language_model(
     Each language learns from about ``documents_per_language`` distinct whole texts at most, chosen by their hash.
     Rows with a null text or language teach nothing. ``smoothing`` is the probability spread evenly over all pieces.
     """
+    limit_batch_bytes(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
     sizes = dict(rows.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
     if len(sizes) > MAX_LANGUAGES:
@@ -109,6 +110,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     text if the model knows no language. Ties go to the first language in alphabetical order. An empty table
     gives no rows.
     """
+    limit_batch_bytes(docs.sparkSession)
     return docs.select("doc_id", _prediction(model).alias("prediction")).select("doc_id", "prediction.*")
 
 
@@ -117,6 +119,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 
     Texts that ``identify_languages`` calls ``und`` never stay.
     """
+    limit_batch_bytes(docs.sparkSession)
     return docs.where(_prediction(model)["score"] > max(min_score, 0))
 
 

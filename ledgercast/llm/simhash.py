@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.arrays import slices_within, starts_of
+from ledgercast.llm.arrays import limit_batch_bytes, slices_within, starts_of
 from ledgercast.llm.components import connected_components
 from ledgercast.llm.rows import keep_winners, row_key, salted_join, shared_groups
 from ledgercast.sources.folders import materialize
@@ -34,6 +34,7 @@ def near_duplicates(
     zero and are linked like any other. A null id wins only where all are null, and of repeated rows exactly one
     is kept. An empty table gives no rows. ``max_bucket`` bounds the work of a task and does not affect results.
     """
+    limit_batch_bytes(docs.sparkSession)
     rows = docs.select(
         "doc_id",
         row_key().alias("row_key"),

@@ -4,13 +4,14 @@ import random
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ledgercast.llm import rows, varints, words
-from ledgercast.llm.arrays import slices_within
+from ledgercast.llm.arrays import BATCH_BYTES_SETTING, limit_batch_bytes, slices_within
 from ledgercast.llm.components import connected_components
 from ledgercast.session import derive_session
 from tests.llm.support import components_of, documents, largest_share
@@ -92,3 +93,21 @@ def test_a_long_chain_over_many_batches_is_one_component(spark):
     chain = spark.range(50_000).selectExpr("xxhash64(id) AS a", "xxhash64(id + 1) AS b")
     found = connected_components(chain.union(frame(spark, "a long, b long", [(1, None), (None, None)])))
     assert tuples(found.agg(F.count("node"), F.count_distinct("component"))) == [(50_001, 1)]
+
+
+def test_batches_are_bounded_in_bytes_and_hold_whole_texts(spark):
+    session = spark.newSession()
+    limit_batch_bytes(session)
+
+    def measure(batches):
+        yield from (pa.record_batch({"size": [len("".join(batch[0].to_pylist()))]}) for batch in batches)
+
+    texts = session.range(30, numPartitions=1).selectExpr("repeat('x', if(id = 0, 9000000, 1000000))")
+    sizes = [row.size for row in texts.mapInArrow(measure, "size long").collect()]
+    assert sum(sizes) == 38_000_000 and max(sizes) == 9_000_000
+
+
+def test_a_batch_size_that_the_session_names_is_kept(spark):
+    session = derive_session(spark, {BATCH_BYTES_SETTING: "32m"})
+    limit_batch_bytes(session)
+    assert session.conf.get(BATCH_BYTES_SETTING) == "32m"
