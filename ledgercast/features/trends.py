@@ -30,10 +30,22 @@ class Group:
     revenue: str = "csr_revenue"
     renewal: str = "renewal_revenue"
 
-    def revenue_before(self, quarters: int) -> Column:
-        """The group's revenue exactly so many quarters earlier; null if it was idle then."""
-        history = Window.partitionBy(*self.keys).orderBy("period")
-        return F.max(self.revenue).over(history.rangeBetween(-quarters, -quarters))
+    def earlier(self, value: Column | str, quarters: int) -> Column:
+        """The group's value exactly so many quarters earlier; null if it was idle then."""
+        periods = Window.partitionBy(*self.keys).orderBy("period")
+        return F.max(value).over(periods.rangeBetween(-quarters, -quarters))
+
+    def history(self) -> dict[str, Column]:
+        """The group's revenue in whole units now, a quarter ago and a year ago.
+
+        Formulas read these as columns, because Spark computes a window anew wherever an expression repeats it.
+        """
+        units = whole_units(F.col(self.revenue))
+        return {
+            "units_now": units,
+            "units_quarter_ago": self.earlier(units, 1),
+            "units_year_ago": self.earlier(units, 4),
+        }
 
 
 @dataclass(frozen=True)
@@ -54,22 +66,21 @@ class Trend:
 
 def growth_rate(current: Column, base: Column) -> Column:
     """Bounded growth in percent. The base counts without its sign, so a recovery from a loss is growth."""
-    current, base = whole_units(current), whole_units(base)
     return clamp_or_zero(round_half_even(F.try_divide(current - base, F.abs(base)) * 100), GROWTH_BOUND)
 
 
 def _renewal_ratio(group: Group) -> Column:
-    ratio = F.try_divide(whole_units(F.col(group.renewal)), whole_units(group.revenue_before(4)))
+    ratio = F.try_divide(whole_units(F.col(group.renewal)), "units_year_ago")
     return clamp_or_zero(round_half_even(ratio), RATIO_BOUND)
 
 
 def _quarter_growth(group: Group, across_years: bool = False) -> Column:
-    base = group.revenue_before(1)
-    return growth_rate(F.col(group.revenue), base if across_years else F.when(F.col("ledger_quarter") > 1, base))
+    base = F.col("units_quarter_ago")
+    return growth_rate(F.col("units_now"), base if across_years else F.when(F.col("ledger_quarter") > 1, base))
 
 
 def _year_growth(group: Group) -> Column:
-    return growth_rate(F.col(group.revenue), group.revenue_before(4))
+    return growth_rate(F.col("units_now"), F.col("units_year_ago"))
 
 
 def _growth_since_last_active_year(group: Group) -> Column:
@@ -95,24 +106,25 @@ def add_trends(
     Both client levels share one shuffle. The product level is a small table of its own.
     """
 
-    def at_level(level: str, group: Group) -> dict[str, Column]:
-        return {trend.name.format(level): trend.formula(group) for trend in trends}
+    def at_level(rows: DataFrame, level: str, group: Group) -> DataFrame:
+        history, formulas = group.history(), {trend.name.format(level): trend.formula(group) for trend in trends}
+        return rows.withColumns(history).withColumns(formulas).drop(*history)
 
     product = Group((*within, *PRODUCT))
     products = (
         _quarterly_revenue(lines, product.keys)
         .withColumn("period", row_period())
-        .withColumns(at_level("product", product))
+        .transform(at_level, "product", product)
         .drop("period", product.revenue, product.renewal)
     )
     client = Group((*within, *CLIENT), "client_revenue", "client_renewal")
+    client_totals = {client.revenue: "csr_revenue", client.renewal: "renewal_revenue"}
     same_period = Window.partitionBy(*client.keys).orderBy("period").rangeBetween(0, 0)
     clients = (
         panel.withColumn("period", row_period())
-        .withColumn(client.revenue, F.sum("csr_revenue").over(same_period))
-        .withColumn(client.renewal, F.sum("renewal_revenue").over(same_period))
-        .withColumns(at_level("client", client))
-        .withColumns(at_level("client_product", Group((*within, *CLIENT_PRODUCT))))
+        .withColumns({name: F.sum(source).over(same_period) for name, source in client_totals.items()})
+        .transform(at_level, "client", client)
+        .transform(at_level, "client_product", Group((*within, *CLIENT_PRODUCT)))
     )
     added = [name for trend in trends for name in trend.columns]
     return join_null_safe(clients, products, [*product.keys, *QUARTER]).select(*panel.columns, *added)

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgercast.features.definitions import CLIENT
 from ledgercast.features.trends import Group, growth_rate
 from ledgercast.functions.ledger import is_renewal, revenue_totals
-from ledgercast.functions.numeric import row_sum, total
+from ledgercast.functions.numeric import row_sum, total, whole_units
 from ledgercast.functions.periods import QUARTER, row_period, with_quarter
 from ledgercast.operators.cleaning import ACCOUNT, csr_lines
 from ledgercast.operators.renewals import MONTHS, renewals_by_month, standing_month
@@ -76,12 +76,13 @@ def track_year_growth(lines: DataFrame, table: PublishedTable) -> DataStreamWrit
         return with_quarter(batch).groupBy(*CLIENT, *QUARTER).agg(total("net_revenue").alias("csr_revenue"))
 
     def combine(rows: DataFrame) -> DataFrame:
+        growth = growth_rate(whole_units(F.col("csr_revenue")), whole_units(F.col("base_revenue")))
         return (
             rows.groupBy(*CLIENT, *QUARTER)
             .agg(total("csr_revenue").alias("csr_revenue"))
             .withColumn("period", row_period())
-            .withColumn("base_revenue", Group(CLIENT).revenue_before(4))
-            .withColumn("yy_growth_rate_client", growth_rate(F.col("csr_revenue"), F.col("base_revenue")))
+            .withColumn("base_revenue", Group(CLIENT).earlier("csr_revenue", 4))
+            .withColumn("yy_growth_rate_client", growth)
             .drop("period")
         )
 

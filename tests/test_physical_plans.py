@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgercast.book import Book
 from ledgercast.features.matrices import forecast_matrix, renewal_matrix
+from ledgercast.features.trends import LEVELS, QUARTER_GROWTH, RENEWAL_RATIO, YEAR_GROWTH, trend_features
 from ledgercast.operators.cleaning import attach_company_attributes
 from ledgercast.operators.clients import attach_group_totals
 from ledgercast.operators.ranking import percentile_ranks
@@ -114,3 +115,8 @@ def test_ranks_spread_a_dominant_value(spark):
     lines = skewed_lines(derive_session(spark, FIXED_PARTITIONS))
     ranked = percentile_ranks(lines, ["product_line_nm"], {"net_revenue": "percentile"}, "load_order")
     assert largest_share(ranked, "percentile") < 0.12
+
+
+def test_trends_share_their_earlier_totals(spark, small_book):
+    trends = trend_features(Book(spark, small_book).ledger, [RENEWAL_RATIO, QUARTER_GROWTH, YEAR_GROWTH])
+    assert len(re.findall(r"max\(\S+\) windowspecdefinition", plan_of(trends))) == 2 * len(LEVELS)
