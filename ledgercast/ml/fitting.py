@@ -8,6 +8,7 @@ fill a cluster alone.
 
 import math
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -32,7 +33,10 @@ _TASKS_BEFORE_GROWING = 32
 
 @dataclass(frozen=True)
 class Sample:
-    """One model's rows of one stage. ``label_totals`` holds the sum of each of its labels."""
+    """One model's rows of one stage.
+
+    ``label_totals`` holds the sum of each of its labels. ``checksum`` covers all of the rows but the model's name.
+    """
 
     folder: Location
     schema: StructType
@@ -40,6 +44,7 @@ class Sample:
     width: int = 0
     label_totals: Sequence[int | Decimal] = ()
     checksum: int = 0
+    model_id: int = 0
 
     def label_total(self, position: int = 0) -> int | Decimal:
         return self.label_totals[position] if self.size else 0
@@ -77,6 +82,11 @@ class ModelRows:
     def sample(self, stage: str) -> Sample:
         return Sample(self.folder / f"sample={stage}", self.schema, **self.summaries.get(stage, {}))
 
+    @property
+    def content(self) -> frozenset[tuple[str, int, int]]:
+        """Equal for models that have the same rows, features and labels in every stage."""
+        return frozenset((stage, facts["size"], facts["checksum"]) for stage, facts in self.summaries.items())
+
 
 def split_by_model(
     rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], labels: Sequence[Column]
@@ -85,7 +95,8 @@ def split_by_model(
     folder = scratch_folder(rows.sparkSession, "models") / "rows"
     rows = rows.withColumn("row_hash", row_hash(row_key))
     parts = {"model_id": row_hash(keys), "sample": F.col("stage")}
-    stored = rows.withColumns({"width": F.size("features"), "checksum": F.xxhash64(*rows.columns), **parts})
+    checksum = F.xxhash64(*(name for name in rows.columns if name not in keys))
+    stored = rows.withColumns({"width": F.size("features"), "checksum": checksum, **parts})
     stored.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder.uri)
 
     summary = F.struct(
@@ -108,12 +119,23 @@ def split_by_model(
             model.key.asDict(recursive=True),
             folder / f"model_id={model.model_id}",
             rows.schema,
-            {stage: summary.asDict() for stage, summary in model.samples},
+            {stage: {**summary.asDict(), "model_id": model.model_id} for stage, summary in model.samples},
         )
         for model in sorted(models, key=lambda model: (-model.size, model.model_id))
     ]
 
 
+def group_alike(models: Iterable[ModelRows]) -> list[list[ModelRows]]:
+    """The models in their order, in groups that differ only in name. Fits are seeded, so one serves a whole group.
+
+    A zone whose products are all folded into one cohort is such a case.
+    """
+    groups = defaultdict(list)
+    for model in models:
+        groups[model.content].append(model)
+    return list(groups.values())
+
+
 def row_hash(columns: Sequence[str]) -> Column:
     """A hash of some columns that tells which of them are null."""
     return F.xxhash64(F.to_json(F.struct(*columns)))
