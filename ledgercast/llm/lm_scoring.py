@@ -4,12 +4,14 @@ A target model is counted over the documents one wants more of, and a background
 share vocabulary, order and smoothing, and the background's counts are scaled to the target's size. A document
 is left out of the counts that score it, so being in the target is no advantage.
 
-No n-gram is pruned, and the models are never held in one place:
+Every word of every document is in the vocabulary and no n-gram is pruned. Words and n-grams are known by their
+hashes, so neither the vocabulary nor the models are ever held in one place:
 
-1. Documents are stored as blocks of token numbers.
+1. Documents are stored as blocks of token numbers, each block with the hashes of its own words.
 2. Each block sends the counts of its distinct n-grams to the shards that own them. However common an n-gram
    is, it arrives only once per block.
-3. Each shard adds up and answers every block with the totals, in the order in which it asked.
+3. Each shard adds up and answers every block with the totals, in the order in which it asked, and with the
+   number of words that it owns.
 4. Each block scores its tokens from the answers.
 """
 
@@ -24,40 +26,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.arrays import offsets_within, owners, text_slices
+from ledgercast.llm.arrays import bytes_of, offsets_within, owners, starts_of, text_slices
 from ledgercast.llm.varints import pack, unpack
 from ledgercast.llm.words import hash_words, split_tokens
 from ledgercast.sources.folders import materialize
 
-END, UNKNOWN = 0, 1
-# No more than a million words can have this share each, so the vocabulary can travel with the tasks.
-MIN_WORD_SHARE = 1e-6
+# Stands for the end mark among the hashes of words.
+END = 0
 NGRAMS_PER_SHARD = 2**22
 
 
-def shared_vocabulary(target: DataFrame, min_count: int = 2, block_bytes: int = 2**23) -> np.ndarray:
-    """Hashes of the words that the target uses ``min_count`` times and once in a million, the commonest first."""
-    counted = target.select("text").mapInArrow(partial(_count_words, block_bytes=block_bytes), "word long, uses long")
-    words = materialize(counted.groupBy("word").agg(F.sum("uses").alias("uses")), "target-words")
-    total = words.agg(F.sum("uses")).first()[0] or 0
-    known = words.where(F.col("uses") >= max(min_count, total * MIN_WORD_SHARE)).toArrow()
-    return known.sort_by([("uses", "descending"), ("word", "ascending")])["word"].to_numpy()
-
-
 def cross_entropy_difference(
     docs: DataFrame,
     in_target: str = "in_target",
     order: int = 2,
     prior: float = 200.0,
-    min_count: int = 2,
     block_bytes: int = 2**23,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``in_target``, ``n_tokens``, ``target_bits``, ``background_bits``, ``difference``.
 
     The bits are mean losses per token, and a lower difference is more like the target, which the boolean column
-    ``in_target`` marks; null is false. Tokens are a text's words and punctuation as written, with one token for all
-    outside the vocabulary, and an end mark. After a history h a token has the probability (count(h, token) +
-    prior * p) / (count(h) + prior), where p is that after a history one shorter, and at last its add-one frequency.
+    ``in_target`` marks; null is false. Tokens are a text's words and punctuation as written, however rare, and an
+    end mark. After a history h a token has the probability (count(h, token) + prior * p) / (count(h) + prior),
+    where p is that after a history one shorter, and at last its add-one frequency.
 
     A null or empty text is scored on its end mark alone. Repeated rows each count and each get a row, and null
     ids stay null. Without target documents every difference is 0, and an empty table gives no rows.
@@ -66,11 +57,10 @@ def cross_entropy_difference(
     if order not in (1, 2, 3):
         raise ValueError("order must be 1, 2 or 3")
     rows = docs.select("doc_id", F.col("text").cast("string"), F.col(in_target).eqNullSafe(True).alias("in_target"))
-    vocabulary = pd.Index(shared_vocabulary(rows.where("in_target"), min_count, block_bytes))
     id_type = rows.dtypes[0][1]
     blocks = rows.mapInArrow(
-        partial(_encode, vocabulary=vocabulary, block_bytes=block_bytes),
-        f"documents array<struct<doc_id: {id_type}, in_target: boolean, n_tokens: long>>, tokens binary",
+        partial(_encode, block_bytes=block_bytes),
+        f"documents array<struct<doc_id: {id_type}, in_target: boolean, n_tokens: long>>, words binary, tokens binary",
     )
     blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
 
@@ -79,12 +69,14 @@ def cross_entropy_difference(
     )
     documents, tokens = np.reshape([size or 0 for size in sizes.first()], (2, 2))
     shards = max(ceil(tokens[1] * order / NGRAMS_PER_SHARD), docs.sparkSession.sparkContext.defaultParallelism)
-    models = _Models(order, prior, len(vocabulary) + 2, shards, documents, tokens)
+    models = _Models(order, prior, shards, documents, tokens)
 
     requests = blocks.mapInArrow(models.request_counts, "shard long, block long, keys binary, counts binary")
-    answers = requests.groupBy("shard").applyInArrow(_answer, "block long, shard long, totals binary")
+    answers = requests.groupBy("shard").applyInArrow(
+        lambda sent: _answer(sent, order), "block long, shard long, totals binary, n_words long"
+    )
     schema = f"doc_id {id_type}, in_target boolean, n_tokens long, target_bits double, background_bits double"
-    asked = blocks.select("documents", "tokens", F.col("block").alias("asker")).groupBy("asker")
+    asked = blocks.select("documents", "words", "tokens", F.col("block").alias("asker")).groupBy("asker")
     scores = asked.cogroup(answers.groupBy("block")).applyInArrow(lambda own, told: models.score(own, told), schema)
     return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
@@ -92,21 +84,22 @@ def cross_entropy_difference(
 class _Block:
     """The distinct n-grams of a stored block. ``ngrams[k]`` numbers the one of k + 1 tokens ending at each token."""
 
-    def __init__(self, stored: pa.RecordBatch, order: int, vocabulary_size: int, shards: int):
+    def __init__(self, stored: pa.RecordBatch, order: int, shards: int):
         self.documents = pa.RecordBatch.from_struct_array(stored["documents"].flatten())
         self.lengths = self.documents["n_tokens"].to_numpy()
         self.in_target = np.repeat(self.documents["in_target"].to_numpy(zero_copy_only=False), self.lengths)
         tokens, position = unpack(stored["tokens"])[0], offsets_within(self.lengths)
         self.opens_document = position == 0
 
-        key, keys, self.ngrams = 0, [], []
+        words = bytes_of(stored["words"])[0].view("<u8")
+        hashes, keys, self.ngrams, span = 0, [], [], _keys_per_length(order)
         for back in range(order):
-            key = key + (np.where(position < back, END, np.roll(tokens, back)) + 1) * (vocabulary_size + 1) ** back
-            numbers, distinct = pd.factorize(key, sort=True)
+            hashes = pd.util.hash_array(hashes + np.where(position < back, END, words[np.roll(tokens, back)]))
+            distinct, numbers = np.unique((hashes % span).astype(np.int64), return_inverse=True)
             self.ngrams.append((numbers + sum(map(len, keys))).astype(np.int32))
-            keys.append(distinct)
+            keys.append(distinct + back * span)
         self.keys = np.concatenate(keys)
-        self.shards = (pd.util.hash_array(self.keys) % shards).astype(np.min_scalar_type(shards))
+        self.shards = (self.keys % shards).astype(np.min_scalar_type(shards))
         self.asking_order = np.argsort(self.shards, kind="stable")
 
     def uses_in_own_document(self, ngrams: np.ndarray) -> np.ndarray:
@@ -120,79 +113,88 @@ class _Models:
 
     order: int
     prior: float
-    vocabulary_size: int
     shards: int
     documents: np.ndarray
     tokens: np.ndarray
 
     def request_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            block = _Block(stored, self.order, self.vocabulary_size, self.shards)
+            block = _Block(stored, self.order, self.shards)
             counts = np.zeros((len(block.keys), 2), np.int32)
             for ngrams in block.ngrams:
                 counts[:, 0] += np.bincount(ngrams[block.in_target], minlength=len(counts))
                 counts[:, 1] += np.bincount(ngrams, minlength=len(counts))
-            shards, firsts, sizes = np.unique(block.shards[block.asking_order], return_index=True, return_counts=True)
+            # Every shard is asked, even for nothing, because the answers add up to the size of the vocabulary.
+            sizes = np.bincount(block.shards, minlength=self.shards)
+            firsts = starts_of(sizes)[sizes > 0]
             keys = block.keys[block.asking_order]
             gaps = np.diff(keys, prepend=0)
             gaps[firsts] = keys[firsts]
             yield pa.record_batch(
                 {
-                    "shard": shards.astype(np.int64),
-                    "block": pa.repeat(stored["block"][0], len(shards)),
+                    "shard": np.arange(self.shards),
+                    "block": pa.repeat(stored["block"][0], self.shards),
                     "keys": pack(gaps, sizes),
                     "counts": pack(counts[block.asking_order].ravel(), 2 * sizes),
                 }
             )
 
     def score(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(stored.combine_chunks().to_batches()[0], self.order, self.vocabulary_size, self.shards)
+        block = _Block(stored.combine_chunks().to_batches()[0], self.order, self.shards)
+        vocabulary_size = answers["n_words"].to_numpy().sum()
         totals = np.empty((2, len(block.keys)))
         totals[:, block.asking_order] = unpack(answers.sort_by("shard")["totals"].combine_chunks())[0].reshape(-1, 2).T
         own_uses = [block.uses_in_own_document(ngrams) for ngrams in block.ngrams]
         scores = block.documents
         for model, (name, counted) in enumerate([("target_bits", block.in_target), ("background_bits", True)]):
             elsewhere = [totals[model][ngrams] - own * counted for ngrams, own in zip(block.ngrams, own_uses)]
-            losses = -np.log2(self._probabilities(block, model, counted, elsewhere))
+            losses = -np.log2(self._probabilities(block, model, counted, elsewhere, vocabulary_size))
             scores = scores.append_column(name, pa.array(np.bincount(owners(block.lengths), losses) / block.lengths))
         return pa.Table.from_batches([scores])
 
     def _probabilities(
-        self, block: _Block, model: int, counted: np.ndarray | bool, counts: list[np.ndarray]
+        self, block: _Block, model: int, counted: np.ndarray | bool, counts: list[np.ndarray], vocabulary_size: int
     ) -> np.ndarray:
         """Each token's probability from the ``counts`` of other documents; ``counted`` marks the model's own."""
         scale = self.tokens[0] / max(self.tokens[model], 1)
         other_tokens = self.tokens[model] - np.repeat(block.lengths, block.lengths) * counted
-        probabilities = (scale * counts[0] + 1) / (scale * other_tokens + self.vocabulary_size)
+        probabilities = (scale * counts[0] + 1) / (scale * other_tokens + vocabulary_size)
         for shorter, longer in zip(counts, counts[1:]):
             histories = np.where(block.opens_document, self.documents[model] - counted, np.roll(shorter, 1))
             probabilities = (scale * longer + self.prior * probabilities) / (scale * histories + self.prior)
         return probabilities
 
 
-def _answer(requests: pa.Table) -> pa.Table:
-    """Add up one shard's counts, and tell each block the totals of the n-grams that it sent."""
+def _keys_per_length(order: int) -> int:
+    """Each length of n-gram has a range of keys to itself, and single words have the lowest."""
+    return (2**63 - 1) // order
+
+
+def _answer(requests: pa.Table, order: int) -> pa.Table:
+    """Add up one shard's counts, and tell each block the totals of the n-grams that it sent and the shard's words."""
     gaps, sizes = unpack(requests["keys"].combine_chunks())
-    running = np.cumsum(gaps)
-    numbers, _ = pd.factorize(running - np.repeat(np.r_[0, running[np.cumsum(sizes)[:-1] - 1]], sizes))
+    # The running sum may wrap around; its differences are exact all the same.
+    running = np.r_[0, np.cumsum(gaps)]
+    numbers, keys = pd.factorize(running[1:] - np.repeat(running[starts_of(sizes)], sizes))
     counts = unpack(requests["counts"].combine_chunks())[0].reshape(-1, 2)
     for column in counts.T:
         column[:] = np.bincount(numbers, column)[numbers]
-    return pa.table({"block": requests["block"], "shard": requests["shard"], "totals": pack(counts.ravel(), 2 * sizes)})
-
-
-def _count_words(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"], block_bytes):
-            tokens, _ = hash_words(batch["text"][part].to_pylist(), split_tokens)
-            words, uses = np.unique(tokens, return_counts=True)
-            yield pa.record_batch({"word": words, "uses": uses})
+    answers = requests.select(["block", "shard"]).append_column("totals", pack(counts.ravel(), 2 * sizes))
+    return answers.append_column("n_words", pa.repeat(np.count_nonzero(keys < _keys_per_length(order)), len(sizes)))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: pd.Index, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"], block_bytes)):
-        words, lengths = hash_words(docs["text"].to_pylist(), split_tokens)
-        tokens = np.insert(vocabulary.get_indexer(words) + UNKNOWN + 1, np.cumsum(lengths), END)
+        hashes, lengths = hash_words(docs["text"].to_pylist(), split_tokens)
+        numbers, words = pd.factorize(np.insert(hashes, np.cumsum(lengths), END))
+        # Small numbers pack into fewer bytes.
+        commonest_first = np.argsort(-np.bincount(numbers), kind="stable")
+        tokens = np.argsort(commonest_first)[numbers]
         documents = docs.drop_columns(["text"]).append_column("n_tokens", pa.array(lengths + 1)).to_struct_array()
-        listed = pa.ListArray.from_arrays([0, len(documents)], documents)
-        yield pa.record_batch({"documents": listed, "tokens": pack(tokens, np.array([len(tokens)]))})
+        yield pa.record_batch(
+            {
+                "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
+                "words": [words[commonest_first].astype("<i8").tobytes()],
+                "tokens": pack(tokens, np.array([len(tokens)])),
+            }
+        )

@@ -19,9 +19,8 @@ def scored(spark, rows, **options):
 def plain_scores(rows, order: int, prior: float) -> list[tuple]:
     """For every document, count both models afresh over all the others."""
     texts, targets = [(text or "").split() for _, text, _ in rows], [lang == "north" for *_, lang in rows]
-    uses = Counter(word for words, target in zip(texts, targets) if target for word in words)
-    known = {word for word, count in uses.items() if count >= 2}
-    texts = [[word if word in known else "?" for word in words] + ["."] for words in texts]
+    texts = [[*words, "."] for words in texts]
+    vocabulary = {word for words in texts for word in words}
 
     def ngrams(tokens):
         padded = ["."] * (order - 1) + tokens
@@ -34,7 +33,7 @@ def plain_scores(rows, order: int, prior: float) -> list[tuple]:
         sizes = [sum(len(text) for text, member in zip(texts, group) if member) for group in (targets, members)]
         scale, loss = sizes[0] / sizes[1], 0
         for word, *longer in ngrams(texts[own]):
-            chance = (scale * counts[word] + 1) / (scale * histories[()] + len(known) + 2)
+            chance = (scale * counts[word] + 1) / (scale * histories[()] + len(vocabulary))
             for ngram in longer:
                 chance = (scale * counts[ngram] + prior * chance) / (scale * histories[ngram[:-1]] + prior)
             loss -= math.log2(chance)
@@ -56,6 +55,14 @@ def test_scores_match_models_counted_without_the_document(spark, order, block_by
         assert row[:3] == expected[:3] and row[3:] == pytest.approx((*expected[3:], expected[3] - expected[4]))
 
 
+def test_words_that_are_rare_in_the_target_or_missing_from_it_are_counted_apart(spark):
+    rows = [(1, "once", None), (2, "often", None), (3, "never", None)]
+    rows += [(4, "usual usual once", "north"), (5, "often " * 9, "south")]
+    found = [row[1] for row in tuples(scored(spark, rows), "doc_id", "difference")]
+    assert found[0] < found[2] < found[1]
+    assert found == pytest.approx([row[3] - row[4] for row in plain_scores(rows, 2, 200.0)])
+
+
 def test_unmarked_texts_like_the_target_score_lowest_however_long(spark):
     rows = [(None, prose(number, 300), "north") for number in range(40)]
     rows += [(n, prose(100 + n, 200_000 if n < 2 else 100, ("north", "south")[n % 2]), None) for n in range(60)]
