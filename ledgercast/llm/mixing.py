@@ -4,8 +4,8 @@ A source with weight w out of W is cut into blocks. Block k, from 0, is released
 before slot ceil((k + 1) W / w). Every slot goes to the released block with the earliest deadline. After any
 number of slots t, each source has then had t w / W blocks to within less than one (Baruah et al., 1996).
 
-With whole-number weights the schedule repeats every W slots. Only that cycle is worked out slot by slot, and
-every document finds its place from it by arithmetic.
+With whole-number weights the schedule repeats every W slots. Only that cycle is worked out, as far as the
+mixture reaches, and every document finds its place from it by arithmetic.
 """
 
 from collections.abc import Mapping
@@ -14,42 +14,27 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgercast.operators.joins import join_null_safe
+from ledgercast.operators.joins import join_lookup, join_null_safe
 from ledgercast.sources.folders import materialize
 
-MAX_CYCLE = 50_000
+# Rounding changes a weight of this size or more by 2.5% at most.
+LEAST_WEIGHT = 20
+# These two decide only how the work is dealt out, never a result.
+BROADCAST_ROWS = 50_000
+TASK_BITS = 15
 RANK_BUCKET_BITS = 12
 SCHEDULE_COLUMNS = ("target_share", "epoch", "block", "release", "deadline", "slot", "position")
 
-# The number of the source that each slot of a cycle goes to. Equal deadlines go to the lower number.
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0, cycle - 1),
-    named_struct('served', array_repeat(0L, size(weights)), 'turns', CAST(array() AS array<int>)),
-    (state, slot) -> transform(
-        array(array_min(transform(weights, (weight, lane) -> if(
-            state.served[lane] * cycle div weight <= slot,
-            named_struct('deadline', ((state.served[lane] + 1) * cycle + weight - 1) div weight, 'lane', lane),
-            NULL
-        )))),
-        winner -> named_struct(
-            'served', transform(state.served, (blocks, lane) -> blocks + if(lane = winner.lane, 1, 0)),
-            'turns', array_append(state.turns, winner.lane)
-        )
-    )[0],
-    state -> state.turns
-)
-"""
-
 
 def temperature_weights(docs: DataFrame, exponent: float = 0.5, resolution: int = 2000) -> DataFrame:
     """``source`` and a whole ``weight`` that follows its number of documents to the power ``exponent``.
 
-    The weights add up to about ``resolution``, and none is below 1. Null is a source like any other.
+    The weights add up to about ``resolution``, or to as much more as gives the lightest source ``LEAST_WEIGHT``,
+    so that all keep their proportions. Null is a source like any other.
     """
     sizes = materialize(docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size")), "sources")
-    total = sizes.agg(F.sum("size")).first()[0] or 1.0
-    weight = F.greatest(F.round(F.col("size") / total * resolution), F.lit(1)).cast("long")
+    total, least = (size or 1.0 for size in sizes.agg(F.sum("size"), F.min("size")).first())
+    weight = F.round(F.col("size") / total * max(resolution, LEAST_WEIGHT * total / least)).cast("long")
     return sizes.select("source", weight.alias("weight"))
 
 
@@ -87,52 +72,89 @@ def mix_sources(
     buckets = materialize(rows.groupBy("source", "bucket").count(), "source-buckets")
 
     lanes, cycle, documents = _lanes(buckets, weights)
-    turns = materialize(_one_cycle(lanes), "cycle")
-    whole_cycles, rest = divmod(ceil(documents / block_size) if total_blocks is None else total_blocks, cycle)
-    blocks = F.count("*") * whole_cycles + F.count_if(F.col("offset") < rest)
-    lanes = lanes.join(turns.groupBy("lane").agg((blocks * block_size).alias("quota")), "lane")
-
-    ranked = _rank_within_source(rows, buckets, F.broadcast(lanes))
+    slots = ceil(documents / block_size) if total_blocks is None else total_blocks
+    turns = materialize(_one_cycle(lanes, cycle, min(max(slots, 1), cycle)), "cycle")
+    whole_cycles, rest = divmod(slots, cycle)
+    last_turns = turns.where(F.col("offset") < rest).groupBy("lane").count()
+    blocks = F.col("weight") * whole_cycles + F.coalesce("count", F.lit(0))
+    lanes = lanes.join(last_turns, "lane", "left").withColumn("quota", blocks * block_size).drop("count")
+    # There are no more lanes or turns than a cycle has slots.
+    if cycle <= BROADCAST_ROWS:
+        lanes, turns = F.broadcast(lanes), F.broadcast(turns)
+
+    ranked = _rank_within_source(rows, buckets, lanes)
     draws = F.when(F.col("rank") < F.col("quota"), F.sequence("rank", F.col("quota") - 1, "documents"))
     uses = ranked.withColumn("use", F.explode_outer(draws)).withColumn("block", F.expr(f"use div {block_size}"))
-    uses = uses.withColumn("turn", F.expr("block % weight")).join(F.broadcast(turns), ["lane", "turn"], "left")
+    uses = uses.withColumn("turn", F.expr("block % weight"))
+    uses = join_lookup(uses, turns, ["lane", "turn"], spread_nulls_by="rank")
     return uses.select("doc.*", *_places(cycle, block_size))
 
 
 def _lanes(buckets: DataFrame, weights: DataFrame) -> tuple[DataFrame, int, int]:
-    """The numbered sources that have both weight and documents, the cycle's length, and their documents in all.
-
-    Every lane has a turn in the cycle, so the bound on the cycle also bounds the tables that are broadcast.
-    """
+    """The numbered sources that have both weight and documents, the cycle's length, and their documents in all."""
     sizes = buckets.groupBy("source").agg(F.sum("count").alias("documents"))
     wanted = weights.groupBy("source").agg(F.sum("weight").alias("weight")).where("weight != 0")
     lanes = materialize(join_null_safe(sizes, wanted, ["source"], "inner"), "lanes")
     cycle, documents, invalid = lanes.selectExpr(
         "sum(weight)", "sum(documents)", "count_if(weight < 0 OR weight != floor(weight))"
     ).first()
-    if invalid or (cycle or 0) > MAX_CYCLE:
-        raise ValueError(f"weights must be whole numbers, none below 0, that add up to {MAX_CYCLE} at most")
+    if invalid:
+        raise ValueError("weights must be whole numbers, none below 0")
     number = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("source")) - 1
     return lanes.withColumns({"lane": number, "weight": F.col("weight").cast("long")}), int(cycle or 1), documents or 0
 
 
-def _one_cycle(lanes: DataFrame) -> DataFrame:
-    """The ``offset`` in a cycle of each ``turn`` of each ``lane``."""
-    in_order = F.sort_array(F.collect_list(F.struct("lane", "weight")))["weight"]
-    plan = lanes.agg(in_order.alias("weights"), F.sum("weight").alias("cycle"))
-    slots = plan.select(F.posexplode(F.expr(_EARLIEST_DEADLINE_FIRST)).alias("offset", "lane"))
-    return slots.withColumn("turn", F.row_number().over(Window.partitionBy("lane").orderBy("offset")).cast("long") - 1)
+def _one_cycle(lanes: DataFrame, cycle: int, slots: int) -> DataFrame:
+    """The ``lane`` and its ``turn`` that each ``offset`` among the first ``slots`` of a cycle goes to.
+
+    Turns are numbered by deadline and then by lane. They are halved by that priority again and again, and the
+    slots are shared out between the halves, until the ``part`` of each slot is the priority of a single turn.
+    Parts do not depend on each other, so large ones go to tasks of their own.
+    """
+    last, step = f"({slots} * weight - 1) div {cycle}", 2**TASK_BITS
+    turns = lanes.withColumn("start", F.explode(F.expr(f"sequence(0L, {last}, {step}L)")))
+    turns = turns.withColumn("turn", F.explode(F.expr(f"sequence(start, least(start + {step - 1}, {last}))")))
+    deadline = F.expr(f"((turn + 1) * {cycle} + weight - 1) div weight")
+    priority = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(deadline, "lane")).cast("long") - 1
+    release = F.expr(f"turn * {cycle} div weight")
+    turns = materialize(turns.select("lane", "turn", release.alias("release"), priority.alias("priority")), "turns")
+
+    events = lanes.sparkSession.range(slots).selectExpr("id AS offset", "bigint(NULL) AS priority")
+    events = events.union(turns.select("release", "priority")).withColumn("part", F.lit(0).cast("long"))
+    bits = (turns.count() - 1).bit_length()
+    for bit in reversed(range(bits)):
+        if bit + 1 >= min(bits, TASK_BITS):
+            events = events.withColumn("task", F.col("part")).repartition("task")
+        events = _halve(events, bit)
+    taken = events.where("priority IS NULL").select("offset", F.col("part").alias("priority"))
+    return taken.join(turns, "priority").select("offset", "lane", "turn")
+
+
+def _halve(events: DataFrame, bit: int) -> DataFrame:
+    """Split each part's turns by a ``bit`` of their priority, and its slots, which have none, by who takes them.
+
+    The urgent half never waits for the other. It leaves a slot only when none of its turns is waiting, which is
+    when its releases so far less the slots so far fall to a new low.
+    """
+    in_time = Window.partitionBy("task", "part").orderBy("offset", F.col("priority").asc_nulls_last())
+    so_far, before = (in_time.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    half = F.getbit("priority", F.lit(bit))
+    events = events.withColumn("balance", F.sum(F.coalesce(1 - half, F.lit(-1))).over(so_far))
+    left_over = F.col("balance") < F.least(F.min("balance").over(before), F.lit(0))
+    part = 2 * F.col("part") + F.coalesce(half, left_over.cast("byte"))
+    return events.select("offset", "priority", "task", part.alias("part"))
 
 
 def _rank_within_source(rows: DataFrame, buckets: DataFrame, lanes: DataFrame) -> DataFrame:
     """Number each source's rows in the order of their draws. A source is sorted in buckets, never in one task."""
     running = F.sum("count").over(Window.partitionBy("source").orderBy("bucket"))
     group = F.concat_ws(":", "bucket", "source")
-    offsets = buckets.select(group.alias("group"), (running - F.col("count")).alias("earlier"))
+    offsets = buckets.select("source", group.alias("group"), (running - F.col("count")).alias("earlier"))
+    offsets = join_null_safe(offsets, lanes, ["source"]).drop("source")
     # The window shuffles by the same key, so a merge join costs nothing extra, where a broadcast could be large.
     grouped = rows.withColumn("group", group).join(offsets.hint("merge"), "group")
     rank = F.col("earlier") + F.row_number().over(Window.partitionBy("group").orderBy("draw")) - 1
-    return join_null_safe(grouped.withColumn("rank", rank), lanes, ["source"])
+    return grouped.withColumn("rank", rank)
 
 
 def _places(cycle: int, block_size: int) -> list[Column]:
