@@ -46,6 +46,7 @@ _STRICT = {
 _CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]{1,30}"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}"
 _STREET = "(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way|Place)"
+_KEY_PREFIX = "(?:AKIA|ghp_|xox[bp]-|sk-|sk_live_)"
 
 # Loose patterns, grouped by a cheap sign without which they cannot match. Group 1, if there is one, is the span.
 _LOOSE = {
@@ -60,9 +61,9 @@ _LOOSE = {
             ("birth_date", rf"\b(?:[0-9]{{1,2}}(?:[./][0-9]{{1,2}}[./]| {_MONTH} )|{_MONTH} [0-9]{{1,2}}, )[0-9]{{4}}"),
             ("birth_date", r"\b[0-9]{4}-[0-9]{2}-[0-9]{2}\b"),
             ("address", rf"\b[0-9]{{1,5}}[A-Z]? (?:{_CAPITALISED} ){{1,3}}{_STREET}\b"),
-            ("secret", r"""[=:] ?["']?([A-Za-z0-9_+/-]{16,256})"""),
-            ("secret", r"\b(?:AKIA|ghp_|xox[bp]-|sk-|sk_live_)[A-Za-z0-9_-]{16,256}"),
         ),
+        "[=:]": (("secret", r"""[=:] ?["']?([A-Za-z0-9_+/-]{16,}+)"""),),
+        _KEY_PREFIX: (("secret", rf"\b{_KEY_PREFIX}[A-Za-z0-9_-]{{16,}}+"),),
         r"at[\])]": (
             ("email", r"\b[\w.+-]{1,64} ?[\[(]at[\])] ?[\w-]{1,64}(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,64}){1,4}"),
         ),

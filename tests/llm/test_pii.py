@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgercast.llm import pii, queries
-from ledgercast.llm.pii.candidates import verified_spans
+from ledgercast.llm.pii.candidates import Candidate, find_candidates, verified_spans
 from ledgercast.llm.pii.label_model import estimate_accuracies, posteriors
 from tests.llm.support import assert_columns_untouched, documents, prose
 from tests.support import tuples
@@ -104,6 +104,15 @@ def test_the_classifier_learns_surroundings_that_no_labeler_knows(model):
     assert among_names > 2 * among_titles
 
 
+# Both secrets are made up for the test.
+@pytest.mark.parametrize(("cue", "secret"), [("password=", "correcthorsebatterystaple"), ("key ", "AKIA" + "QWER" * 4)])
+@pytest.mark.parametrize("tail", ["", "x7Kq" * 5000], ids=["letters only", "long"])
+def test_secrets_are_masked_whole_with_or_without_digits(model, cue, secret, tail):
+    text = f"{cue}{secret}{tail} there"
+    assert find_candidates(text) == [Candidate("secret", len(cue), len(cue + secret + tail))]
+    assert model.redact(text, 0.5) == f"{cue}[SECRET] there"
+
+
 def test_odd_rows_and_long_runs(spark, model):
     runs = "a" * 300_000 + " @ " + "1" * 300_000 + ".2.3.4 \U0001f600 "
     rows = [(1, None), (2, ""), (3, runs + "version 1.2.3.4"), (None, "a@b.cc"), (None, "a@b.cc")]
