@@ -25,8 +25,8 @@ def plan_of(rows) -> str:
 
 
 def largest_share(rows, needed: str) -> float:
-    """The share of the rows that the busiest task of the last stage handles."""
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).agg(F.count(needed)).collect()]
+    """The share of the rows that the busiest task of the last stage handles. ``needed`` keeps its join in the plan."""
+    sizes = [size for _, size, _ in rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count(needed)).collect()]
     return max(sizes) / sum(sizes)
 
 
