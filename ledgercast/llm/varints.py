@@ -5,13 +5,14 @@ import pyarrow as pa
 
 from ledgercast.llm.arrays import bytes_of
 
-_WIDTH_LIMITS = 128 ** np.arange(1, 9)
+_WIDTH_LIMITS = 128 ** np.arange(1, 10, dtype=np.uint64)
 
 
 def pack(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """One binary value for each run of ``sizes`` numbers. No number may be negative."""
-    bounds = np.r_[0, np.cumsum(np.searchsorted(_WIDTH_LIMITS, values, side="right") + 1)]
-    data, at, rest = np.empty(bounds[-1], np.uint8), bounds[:-1], values.astype(np.int64)
+    """One binary value for each run of ``sizes`` numbers. A negative number takes ten bytes."""
+    rest = values.astype(np.uint64)
+    bounds = np.r_[0, np.cumsum(np.searchsorted(_WIDTH_LIMITS, rest, side="right") + 1)]
+    data, at = np.empty(bounds[-1], np.uint8), bounds[:-1]
     while len(at):
         more = np.flatnonzero(rest > 127)
         data[at] = rest & 127

@@ -28,7 +28,7 @@ def test_slices_hold_everything_once_and_keep_to_their_limit(sizes):
 
 
 @QUICKLY
-@given(st.lists(st.lists(st.integers(0, 2**63 - 1) | st.integers(126, 129))))
+@given(st.lists(st.lists(st.integers(-(2**63), 2**63 - 1) | st.integers(126, 129))))
 def test_packed_numbers_come_back(runs):
     values, sizes = np.array(sum(runs, []), np.int64), np.array(list(map(len, runs)), np.int64)
     found, found_sizes = varints.unpack(varints.pack(values, sizes))
