@@ -16,6 +16,7 @@ QUERIES = (
     queries.personal_data,
     queries.exact_copies,
     queries.near_copies,
+    queries.repeated_passages,
     queries.benchmark_contamination,
     queries.target_likeness,
     queries.source_mixture,

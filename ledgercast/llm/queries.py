@@ -17,6 +17,7 @@ from ledgercast.llm.mixing import mix_sources, temperature_weights
 from ledgercast.llm.pii import VERIFIED_KINDS, find_personal_data, train_pii_model
 from ledgercast.llm.rows import flag_listed
 from ledgercast.llm.simhash import near_duplicates
+from ledgercast.llm.substring_dedup import remove_repeated_passages
 from ledgercast.sources.folders import output_folder
 
 EXACT_COPIES_SQL = r"""
@@ -110,3 +111,11 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the one that stays of all that equal it apart from white space."""
     digest = F.sha2(without_whitespace(F.col("text")), 256)
     return exact_duplicates(read_corpus_table(spark, folder, "documents"), carry={"text_sha256": digest})
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the words that go because an earlier one has their 50-word passage, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_corpus_table(spark, folder, "documents"))
+    # A lone space is left unmatched, which spares a replacement for nearly every word.
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
