@@ -1,38 +1,55 @@
 """Cutting delimited files into records and fields, so that no single task has to parse a large file.
 
-Quoting must be well-formed: a field with a quote in it is quoted, and that quote is doubled.
+Only a field's first character can open quotes; elsewhere, as in ``12" Pipe``, a quote is an ordinary character.
+Inside quotes a field may hold separators, line breaks and doubled quotes.
+
+A record whose quotes never close, or that outgrows ``spark.ledgercast.maxRecordBytes``, is put down to a stray
+opening quote. Each of its lines is then a record of its own, so the sound ones are still read, and those that leave
+a quote open are marked ``unclosed``. These rules give the same records however a file is split.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
-from ledgercast.operators.frames import use_all_cores
+from ledgercast.operators.frames import union_by_name, use_all_cores
 from ledgercast.schemas import ddl
-from ledgercast.sources.folders import Location
-from ledgercast.sources.formats import DOUBLED_QUOTES, UNTRIMMED
+from ledgercast.sources import quoting
+from ledgercast.sources.folders import Location, materialize
+from ledgercast.sources.formats import DOUBLED_QUOTES
 
 # Holds the text of a record that has too few or too many fields, and is null for all others.
 MALFORMED = "malformed_record"
-KEEP_MALFORMED = {**DOUBLED_QUOTES, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED}
+KEEP_MALFORMED = {
+    **DOUBLED_QUOTES,
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": MALFORMED,
+    # Left unset, this makes the parser drop a NUL before a quote. A Unicode noncharacter is in no text.
+    "charToEscapeQuoteEscaping": "\ufdd0",
+}
 
-# A record runs to the first line end outside quotes. Possessive quantifiers keep the match linear.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
+# Why a record cannot be read.
+WRONG_WIDTH = "wrong_width"
+UNCLOSED_QUOTE = "unclosed_quote"
 
-# A file's records are dealt out to tasks in runs of this many.
-_RECORDS_PER_RUN = 2000
+RECORD_BYTES_SETTING = "spark.ledgercast.maxRecordBytes"
+_RECORD_BYTES = 2**24
 
 
-def records_of_texts(files: DataFrame, text: Column, file_key: Sequence[str]) -> DataFrame:
-    """One row per ``record`` of files that are rows of a table. ``is_header`` marks each file's first."""
-    records = F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD), 0)).alias("position", "record")
-    return (
-        files.select(*file_key, records)
-        .repartition(*file_key, F.expr(f"position div {_RECORDS_PER_RUN}"))
-        .selectExpr(*file_key, "record", "position = 0 AS is_header")
-    )
+def records_of_texts(files: DataFrame, text: str, source: str) -> DataFrame:
+    """The comma-separated records of files that are rows of a table.
+
+    Each has its file's ``source`` column, its text in ``record``, ``is_header`` if it is the file's first, and
+    ``unclosed``. They are dealt out evenly, because a row cannot be split and may hold a large file.
+    """
+    lines = files.withColumns({"file": F.monotonically_increasing_id(), "split": F.lit(0).cast("long")})
+    lines = _described(lines.withColumn("value", F.explode(F.split(text, "\n"))), source)
+    records = lines.mapInArrow(partial(quoting.cut_records, entries={}, limit=_record_limit(files)), quoting.RECORDS)
+    return _finished(records.repartition("source", "record"), source, dict(files.dtypes)[source])
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
@@ -41,45 +58,29 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return reader.text(folder, lineSep="\n").selectExpr("*", *place)
 
 
-def records_of_lines(lines: DataFrame, file_columns: Sequence[str], preamble: Column | None = None) -> DataFrame:
+def records_of_lines(
+    lines: DataFrame, source: str, separator: Column | str = ",", preamble: Column | int = 0
+) -> DataFrame:
     """Like ``records_of_texts``, from ``read_lines``. A file's first line loses ``preamble`` characters.
 
-    Spark reads a CSV file with quoted line breaks in one task, because a split could begin inside a field.
-    But only a line with an odd number of quotes opens or closes such a field. Counting those lines per
-    split tells every split how it begins, and the lines from an opening to a closing one are put together.
+    Spark reads a CSV file with quoted line breaks in one task, because a split could begin inside a field. Here a
+    first pass works out how each split ends for both ways that it can begin, and a prefix scan over those
+    transitions tells which way it does. The second pass cuts records in their own splits. Only the fragments of
+    records that lie across the end of a split are shuffled.
     """
-    value, preamble, opens_file = F.col("value"), F.lit(0) if preamble is None else preamble, F.col("split") == 0
-    after_preamble = F.substr(value, preamble + 1)
-    measures = {
-        "toggles": lambda text: (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2,
-        "filled": lambda text: (~text.isin("", "\r")).cast("int"),
-    }
-
-    def in_split(measure: Callable[[Column], Column]) -> Column:
-        in_preamble = F.when(opens_file & (preamble > 0), measure(value) - measure(after_preamble)).otherwise(0)
-        return F.sum(measure(value)) - F.min_by(in_preamble, "line")
-
-    numbered = lines.withColumn("line", F.monotonically_increasing_id())
-    splits = numbered.groupBy("file", "split").agg(*(in_split(rule).alias(name) for name, rule in measures.items()))
-    by_split, by_line = Window.partitionBy("file").orderBy("split"), Window.partitionBy("file", "split").orderBy("line")
-    earlier = F.struct(*((F.sum(name).over(by_split) - F.col(name)).alias(name) for name in measures))
-    counted = (
-        numbered.join(splits.select("file", "split", earlier.alias("earlier")), ["file", "split"])
-        .withColumn("value", F.when(opens_file & (F.row_number().over(by_line) == 1), after_preamble).otherwise(value))
-        .withColumns({name: rule(value) for name, rule in measures.items()})
-        .withColumns({f"{name}_so_far": F.col("earlier")[name] + F.sum(name).over(by_line) for name in measures})
-        .withColumn("is_header", F.col("filled_so_far") == 1)
-    )
-    stands_alone = F.expr("toggles = 0 AND toggles_so_far % 2 = 0")
-    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
-    rejoined = (
-        counted.where(~stands_alone)
-        .groupBy("file", *file_columns, F.expr("(toggles_so_far + 1) div 2"))
-        .agg(F.array_join(in_order, "\n").alias("value"), F.bool_or("is_header").alias("is_header"))
-    )
-    record = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("record")
-    columns = (*file_columns, record, "is_header")
-    return counted.where(stands_alone).select(*columns).union(rejoined.select(*columns)).where("record != ''")
+    lines, limit = _with_fixed_splits(_described(lines, source, separator, preamble)), _record_limit(lines)
+    survey = lines.mapInArrow(partial(quoting.survey, limit=limit), from_arrow_schema(quoting.SURVEY))
+    survey, entries, rejoined = materialize(survey, "split-survey"), {}, []
+    if not survey.isEmpty():
+        fragments = _real_fragments(_begin_splits(survey.drop("texts")))
+        entries, rejoined = _unusual_entries(fragments), [_rejoin(fragments, survey)]
+    records = lines.mapInArrow(partial(quoting.cut_records, entries=entries, limit=limit), quoting.RECORDS)
+    return _finished(union_by_name([records, *rejoined]), source, "string")
+
+
+def unreadable() -> Column:
+    """Why a record that has been expanded into its fields cannot be read; null if it can."""
+    return F.when(F.col("unclosed"), UNCLOSED_QUOTE).when(F.col(MALFORMED).isNotNull(), WRONG_WIDTH)
 
 
 def text_schema(fields: Sequence[str]) -> str:
@@ -92,11 +93,6 @@ def fields_of(record: Column, fields: Sequence[str], separator: str = ",") -> Co
     return F.from_csv(record, text_schema(fields), {**KEEP_MALFORMED, "sep": separator})
 
 
-def record_of(fields: Column) -> Column:
-    """A struct of text fields as a comma-separated record."""
-    return F.to_csv(fields, {**DOUBLED_QUOTES, **UNTRIMMED})
-
-
 def expand(fields: Column) -> Column:
     """Turn a parsed record into columns.
 
@@ -110,3 +106,79 @@ def unpack_files(files: DataFrame, folder: Location, partition_by: Sequence[str]
     """Write each row's ``file_text`` as a file of its own into a new folder."""
     writer = use_all_cores(files, "file_id").select("file_text", *partition_by).write.partitionBy(*partition_by)
     writer.option("maxRecordsPerFile", 1).text(folder.uri)
+
+
+def _record_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(RECORD_BYTES_SETTING, str(_RECORD_BYTES)))
+
+
+def _described(lines: DataFrame, source: str, separator: Column | str = ",", preamble: Column | int = 0) -> DataFrame:
+    """Each line's ``value`` with the fields of its ``quoting.Split``."""
+    layout = (F.lit(separator).alias("separator"), F.lit(preamble).alias("preamble"))
+    return lines.select("value", F.col(source).cast("string").alias("source"), "file", "split", *layout)
+
+
+def _with_fixed_splits(lines: DataFrame) -> DataFrame:
+    """The scan, planned once. Each action would otherwise cut the files anew, by the cores that the cluster has then."""
+    spark = lines.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
+
+
+def _begin_splits(survey: DataFrame) -> DataFrame:
+    """Add whether each split begins ``inside`` quotes, and whether its file's header is still due.
+
+    A transition settles the state, swaps it or keeps it. So a split begins as the last settling one before it
+    ended, turned over by each swap since.
+    """
+    so_far = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, 0)
+    earlier = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.expr("from_outside AND NOT from_inside")
+    settled = F.expr("if(from_outside = from_inside, int(from_outside) + swaps, NULL)")
+    turns = F.coalesce(F.last(settled, ignorenulls=True).over(earlier), F.lit(0)) + F.count_if(swaps).over(earlier)
+    header_due = (F.min("split").over(so_far) == 0) & (F.count_if("filled").over(earlier) == 0)
+    counted = survey.withColumn("swaps", F.count_if(swaps).over(so_far))
+    return counted.withColumns({"inside": turns % 2 == 1, "header_due": header_due})
+
+
+def _real_fragments(splits: DataFrame) -> DataFrame:
+    """The fragments for the way that each split does begin, with their ``record`` and whether that is ``sound``."""
+    real = F.expr("filter(fragments, fragment -> fragment.begins_inside = inside)")
+    so_far, record = Window.partitionBy("file").orderBy("split", "opens"), Window.partitionBy("file", "record")
+    return (
+        splits.select("*", F.inline_outer(real))
+        .withColumn("record", F.count_if("opens").over(so_far))
+        .withColumn("sound", F.bool_or("closes").over(record) & (F.sum("size").over(record) <= _record_limit(splits)))
+    )
+
+
+def _unusual_entries(fragments: DataFrame) -> dict[tuple[int, int], quoting.Entry]:
+    """How the splits begin that cannot tell by themselves: four flags each, for some of the scan's own tasks."""
+    rejoined = (f"count_if(sound AND {end}) > 0" for end in ("NOT opens", "opens"))
+    entries = fragments.groupBy("file", "split", "header_due", "inside").agg(*map(F.expr, rejoined))
+    unusual = entries.toDF("file", "split", *quoting.Entry._fields).where("header_due OR inside OR tail_rejoined")
+    return {(file, split): quoting.Entry(*entry) for file, split, *entry in unusual.collect()}
+
+
+def _rejoin(fragments: DataFrame, survey: DataFrame) -> DataFrame:
+    """The sound records that lie across splits."""
+    texts = survey.selectExpr("file", "split", "inline(arrays_zip(fragments, texts))")
+    place = ["file", "split", "begins_inside", "opens"]
+    return (
+        fragments.where("sound")
+        .join(texts.select("*", "fragments.*").select(*place, "texts"), place)
+        .groupBy("source", "file", F.col("record").alias("number"))
+        .agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct("split", "texts")))["texts"], "\n").alias("record"),
+            F.expr("bool_or(header_due AND leads) AS is_header"),
+            F.lit(False).alias("unclosed"),
+        )
+        .drop("file", "number")
+    )
+
+
+def _finished(records: DataFrame, source: str, source_type: str) -> DataFrame:
+    """Records without the carriage return of their line end, and without the empty ones."""
+    text = F.col("record")
+    record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("record")
+    named = F.col("source").cast(source_type).alias(source)
+    return records.where(~text.isin("", "\r")).select(named, record, "is_header", "unclosed")

@@ -17,9 +17,10 @@ from ledgercast.schemas import EXPORT_HEADERS, INPUT_TABLES, LINE_DATES, REVENUE
 from ledgercast.sources import delimited
 from ledgercast.sources.delimited import MALFORMED
 
-WRONG_WIDTH = "wrong_width"
 BAD_PERIOD = "bad_period"
 
+_AS_WRITTEN = "record_as_written"
+
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all export files in a folder, with their ``file_name``. Files may be of any size."""
@@ -44,13 +45,13 @@ def stream_export_table(spark: SparkSession, folder: str, files_per_batch: int)
 def parse_export_lines(lines: DataFrame) -> DataFrame:
     """The records of whole export files that are given as their lines, with their ``file_name``."""
     header = _first_header(lines.where("split = 0"), "value")
-    return _typed(_fields(delimited.records_of_lines(lines, ["file_name"]), header, "file_name"), header, "file_name")
+    return _typed(_fields(delimited.records_of_lines(lines, "file_name"), header, "file_name"), header, "file_name")
 
 
 def parse_export_files(files: DataFrame) -> DataFrame:
     """The records of export files that are kept in a table, with their ``file_id``."""
     header = _first_header(files, "file_text")
-    records = delimited.records_of_texts(files, F.col("file_text"), ["file_id"])
+    records = delimited.records_of_texts(files, "file_text", "file_id")
     return _typed(_fields(records, header, "file_id"), header, "file_id")
 
 
@@ -65,7 +66,10 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def audit_export_files(files: DataFrame) -> DataFrame:
-    """Per file: records accepted and rejected, unreadable values and a control total."""
+    """Per file: records accepted and rejected, unreadable values and a control total.
+
+    A record with an unclosed quote has no width that could be right, and counts under ``wrong_width``.
+    """
     rejection = F.col("rejection")
     accepted = rejection.isNull()
     counts = (
@@ -73,7 +77,7 @@ def audit_export_files(files: DataFrame) -> DataFrame:
         .groupBy("file_id")
         .agg(
             F.count("*").alias("record_count"),
-            F.count_if(rejection == WRONG_WIDTH).alias("wrong_width"),
+            F.count_if(rejection != BAD_PERIOD).alias("wrong_width"),
             F.count_if(rejection == BAD_PERIOD).alias("bad_period"),
             F.count_if(accepted).alias("accepted"),
             F.sum(F.when(accepted, F.col("bad_amounts"))).alias("bad_amounts"),
@@ -101,12 +105,13 @@ def _fields(records: DataFrame, header: Sequence[str], file_key: str) -> DataFra
     same_header = F.array_join(_header_names(F.col("record")), ",") == ",".join(header)
     complaint = F.format_string("export file %s has another header than the first", file_key)
     is_data = F.when(~F.col("is_header"), True).when(same_header, False).otherwise(F.raise_error(complaint))
-    return records.where(is_data).select(file_key, delimited.expand(delimited.fields_of(F.col("record"), header)))
+    fields = delimited.expand(delimited.fields_of(F.col("record"), header))
+    return records.where(is_data).select(file_key, F.col("record").alias(_AS_WRITTEN), "unclosed", fields)
 
 
 def _typed(raw: DataFrame, header: Sequence[str], file_key: str) -> DataFrame:
     """Turn text fields under the export's headers into records."""
-    text = canonical_names(select_columns(raw, [file_key, MALFORMED, *header]), EXPORT_HEADERS)
+    text = canonical_names(select_columns(raw, [file_key, _AS_WRITTEN, "unclosed", MALFORMED, *header]), EXPORT_HEADERS)
     fields = text.columns[-len(header) :]
     absent = [name for name, column in EXPORT_HEADERS.items() if column not in fields]
     if absent:
@@ -116,12 +121,11 @@ def _typed(raw: DataFrame, header: Sequence[str], file_key: str) -> DataFrame:
         return F.expr(" + ".join(f"int(delivered.{name} IS NOT NULL AND {name} IS NULL)" for name in columns))
 
     in_calendar = holds(F.expr("ledger_year BETWEEN 1000 AND 9999 AND ledger_month BETWEEN 1 AND 12"))
-    rejection = F.when(F.col(MALFORMED).isNotNull(), WRONG_WIDTH).when(~in_calendar, BAD_PERIOD)
-    record = F.coalesce(MALFORMED, delimited.record_of(F.col("delivered")))
-    delivered = f"struct({', '.join(f'`{name}`' for name in fields)}) AS delivered"
+    rejection = delimited.unreadable().when(~in_calendar, BAD_PERIOD)
+    delivered = f"struct(net_revenue, {', '.join(LINE_DATES)}) AS delivered"
     findings = {
         "rejection": rejection,
-        "rejected_record": F.when(rejection.isNotNull(), record),
+        "rejected_record": F.when(rejection.isNotNull(), F.col(_AS_WRITTEN)),
         "bad_amounts": unreadable("net_revenue"),
         "bad_dates": unreadable(*LINE_DATES),
     }

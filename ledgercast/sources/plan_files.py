@@ -4,35 +4,60 @@ A ``.txt`` sheet has a banner line and then tab-separated text. Any other has a
 and then comma-separated text. Both go on with a header and 17 fields a record.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.operators.frames import coerce_types
 from ledgercast.schemas import PLAN_LINE
 from ledgercast.sources import delimited
+from ledgercast.sources.folders import Location, materialize
+from ledgercast.sources.published import publish_parquet
+
+log = logging.getLogger(__name__)
 
 PREAMBLE_LENGTH = 15
+_WHOLE_LINE = 2**31 - 1
 _FIELDS = (*PLAN_LINE, "plan_zone")
 
 
-def read_plan_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed rows of all sheets in a folder, of any year, any size and either layout.
+def read_plan_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of all sheets in a folder, of any year, any size and either layout.
 
-    Sheets that have lost their names may lie in subfolders such as ``extension=csv``. Records of another
-    width, such as the short total at the end of a sheet, give no row.
+    Each has its ``file_name``, its typed fields and, if it cannot be read, a ``rejection`` and the
+    ``rejected_record``. Sheets that have lost their names may lie in subfolders such as ``extension=csv``.
     """
     lines = delimited.read_lines(spark.read, folder)
-    lines = lines if "extension" in lines.columns else with_extension(lines)
-    tab_separated = F.col("extension") == "txt"
-    preamble = F.when(tab_separated, F.length("value")).otherwise(PREAMBLE_LENGTH)
-    by_tabs, by_commas = (delimited.fields_of(F.col("record"), _FIELDS, separator) for separator in "\t,")
-    rows = (
-        delimited.records_of_lines(lines, ["extension"], preamble)
+    if "extension" in lines.columns:
+        lines = lines.withColumn("file_name", F.concat_ws(".", "file_name", "extension"))
+    tab_separated = F.col("file_name").endswith(".txt")
+    separator = F.when(tab_separated, "\t").otherwise(",")
+    preamble = F.when(tab_separated, _WHOLE_LINE).otherwise(PREAMBLE_LENGTH)
+    by_tabs, by_commas = (delimited.fields_of(F.col("record"), _FIELDS, mark) for mark in "\t,")
+    records = (
+        delimited.records_of_lines(lines, "file_name", separator, preamble)
         .where("NOT is_header")
-        .select(delimited.expand(F.when(tab_separated, by_tabs).otherwise(by_commas)))
-        .where(F.col(delimited.MALFORMED).isNull())
+        .select("*", delimited.expand(F.when(tab_separated, by_tabs).otherwise(by_commas)))
+        .withColumn("rejection", delimited.unreadable())
+        .selectExpr("file_name", *PLAN_LINE, "rejection", "if(rejection IS NULL, NULL, record) AS rejected_record")
     )
-    return coerce_types(rows.select(*PLAN_LINE), PLAN_LINE)
+    return coerce_types(records, PLAN_LINE)
+
+
+def read_plan_folder(spark: SparkSession, folder: str, quarantine: Location | None = None) -> DataFrame:
+    """The typed rows of all sheets in a folder.
+
+    Records that cannot be read, such as the short total at the end of a sheet, give no row. They are counted in a
+    warning, and published to ``quarantine`` if there is one.
+    """
+    records = materialize(read_plan_records(spark, folder), "plan-records")
+    rejected = records.where("rejection IS NOT NULL").drop(*PLAN_LINE)
+    if reasons := dict(rejected.groupBy("rejection").count().collect()):
+        log.warning("plan records in %s were set aside: %s", folder, reasons)
+    if quarantine is not None:
+        publish_parquet(rejected, quarantine)
+    return records.where("rejection IS NULL").select(*PLAN_LINE)
 
 
 def with_extension(files: DataFrame) -> DataFrame:
