@@ -11,23 +11,29 @@ from ledgercast.features.definitions import CLIENT_PRODUCT, quarterly_features
 from ledgercast.features.matrices import summarize_bookings
 from ledgercast.functions.periods import booked_by
 from ledgercast.operators import cleaning
-from ledgercast.operators.closing import NOTHING_CLOSED, LedgerCalendar
+from ledgercast.operators.closing import NOTHING_CLOSED, LedgerCalendar, monthly_totals
 from ledgercast.operators.lookups import COMPANY_ATTRIBUTES
 from ledgercast.operators.planning import HOLDING, clean_plan
 from ledgercast.sources.exports import accepted_lines, parse_export_files
 from ledgercast.sources.folders import Location, materialize
 from ledgercast.sources.ledger_store import LedgerStore, SourceWindow
 from ledgercast.sources.prediction_report import type_report
-from ledgercast.sources.tables import LEDGER_STORE, read_ledger, read_plan, read_table, table_location
+from ledgercast.sources.tables import LEDGER_STORE, find_store, read_ledger, read_plan, read_table, table_location
 
 
 class Book:
     """Each frame is planned on first use and joins only the lookups that it needs."""
 
-    def __init__(self, spark: SparkSession, folder: str, source: LedgerStore | SourceWindow | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        source: LedgerStore | SourceWindow | None = None,
+        plan_quarantine: Location | None = None,
+    ):
         """``source`` is a store to read the ledger from, or a window to apply to the folder's own ledger."""
         self.folder = Location(spark, str(folder))
-        self._source = source
+        self._source, self._plan_quarantine = source, plan_quarantine
         self._tables: dict[str, DataFrame] = {}
 
     @classmethod
@@ -40,8 +46,8 @@ class Book:
         spark = output.spark
         folder = Location(spark, store_folder) if store_folder else Location(spark, input_folder) / LEDGER_STORE
         store = LedgerStore(folder)
-        is_stored = store_folder or store.table.exists()
-        return cls(spark, input_folder, store if is_stored else SourceWindow(output / "source_window"))
+        source = store if store_folder or store.table.exists() else SourceWindow(output / "source_window")
+        return cls(spark, input_folder, source, output / "plan_quarantine")
 
     @property
     def window(self) -> SourceWindow | None:
@@ -56,7 +62,7 @@ class Book:
         as_of = self.zoned_calendar.as_of
         parts = (None, None) if as_of == NOTHING_CLOSED else as_of
         dated = {name: F.lit(part).cast("int") for name, part in zip(("as_of_year", "as_of_quarter"), parts)}
-        return self.ledger.groupBy("ledger_year").agg(F.count("*").alias("line_count")).withColumns(dated)
+        return self.months.groupBy("ledger_year").agg(F.sum("line_count").alias("line_count")).withColumns(dated)
 
     def has_table(self, name: str) -> bool:
         return table_location(self.folder, name).exists()
@@ -74,10 +80,18 @@ class Book:
             return self._source.ordered_lines()
         return self.without_retired_years(read_ledger(self.folder))
 
+    @cached_property
+    def months(self) -> DataFrame:
+        """The raw ledger's lines and revenue per month and department. A store knows them without a scan."""
+        store = self._source if isinstance(self._source, LedgerStore) else find_store(self.folder)
+        if store is None:
+            return monthly_totals(self.ledger)
+        return self.without_retired_years(store.monthly_totals().where(store.retains()))
+
     @cached_property
     def calendar(self) -> LedgerCalendar:
         """The months of the raw ledger."""
-        return LedgerCalendar.of(self.ledger)
+        return LedgerCalendar.of(self.months)
 
     @cached_property
     def zoned(self) -> DataFrame:
@@ -87,7 +101,7 @@ class Book:
     @cached_property
     def zoned_calendar(self) -> LedgerCalendar:
         """The months of the cleaned ledger, which decide the as-of quarter of the model jobs."""
-        return LedgerCalendar.of(self.zoned)
+        return LedgerCalendar.of(self.in_sales_zones(self.months))
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -102,7 +116,8 @@ class Book:
         """
         merged = cleaning.consolidate(self.flag(self.zoned), without=COMPANY_ATTRIBUTES)
         summary = summarize_bookings(merged, self.zoned_calendar.as_of)
-        return cleaning.fill_sentinels(cleaning.attach_company_attributes(summary, self.table("company_map")))
+        described = cleaning.attach_company_attributes(summary, self.table("company_map"), aggregated=True)
+        return cleaning.fill_sentinels(described)
 
     @cached_property
     def stored_summary(self) -> DataFrame:
@@ -117,7 +132,7 @@ class Book:
     @cached_property
     def plan(self) -> DataFrame:
         """The raw planning rows."""
-        return read_plan(self.folder)
+        return read_plan(self.folder, self._plan_quarantine)
 
     @cached_property
     def cleaned_plan(self) -> DataFrame:

@@ -13,7 +13,7 @@ from ledgercast.functions.ledger import client_or_missing, is_csr, product_bucke
 from ledgercast.functions.numeric import total
 from ledgercast.functions.text import add_prefix, holds
 from ledgercast.operators.frames import keep_values, require_columns
-from ledgercast.operators.joins import join_lookup
+from ledgercast.operators.joins import fits_broadcast, join_lookup, join_skewed
 from ledgercast.operators.lookups import COMPANY_ATTRIBUTES, company_lookup, zone_lookup
 from ledgercast.schemas import AMOUNT, LINE_DATES, REVENUE_LINE
 
@@ -80,10 +80,17 @@ def flag_non_recurring(lines: DataFrame, nr_subgroups: DataFrame) -> DataFrame:
     return marked.withColumn("non_recurring_flag", flag).drop("listed")
 
 
-def attach_company_attributes(lines: DataFrame, company_map: DataFrame) -> DataFrame:
-    """Add the ``industry`` and ``market_segment`` of each line's company."""
+def attach_company_attributes(lines: DataFrame, company_map: DataFrame, aggregated: bool = False) -> DataFrame:
+    """Add the ``industry`` and ``market_segment`` of each line's company.
+
+    Where the map is too large to broadcast, the companies with very many lines are looked for first. A stream cannot
+    be searched ahead, and rows that are ``aggregated`` per client are not worth computing twice for it.
+    """
     companies = company_lookup(company_map).drop("load_order")
-    return join_lookup(lines, companies, ["company_number"], spread_nulls_by="client_number")
+    if aggregated or lines.isStreaming or fits_broadcast(company_map):
+        return join_lookup(lines, companies, ["company_number"], spread_nulls_by="client_number")
+    telling = [name for name in ("load_order", "revenue_id", "client_number") if name in lines.columns]
+    return join_skewed(lines, companies, "company_number", telling)
 
 
 def clean_ledger(

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.config import HISTORY_YEARS
+from ledgercast.functions.ledger import is_csr, line_totals
+from ledgercast.functions.numeric import total
 from ledgercast.functions.periods import Quarter
 
 # Earlier than every booking, so filters on a ledger without a complete quarter keep nothing.
@@ -76,6 +78,12 @@ def history_quarters(base_year: int) -> list[Quarter]:
     return quarters_of(range(base_year, base_year - HISTORY_YEARS, -1))
 
 
+def monthly_totals(lines: DataFrame) -> DataFrame:
+    """Lines, net and CSR revenue per month and department: all that calendars and control totals need of a ledger."""
+    months = lines.groupBy("ledger_year", "ledger_month", "fcs_department_cd")
+    return months.agg(*line_totals(), total("net_revenue", is_csr()).alias("csr_revenue"))
+
+
 def closing_status(lines: DataFrame) -> DataFrame:
     """How far the whole ledger, and each department on its own, has closed its books."""
     level = F.when(F.grouping("fcs_department_cd") == 1, "ledger").otherwise("department")

@@ -1,6 +1,6 @@
 """Joins of many rows to a table with one row per key.
 
-No join carries a broadcast hint. Spark broadcasts the lookup once it has measured it to be under
+No whole lookup carries a broadcast hint. Spark broadcasts one once it has measured it to be under
 ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides beyond that. Adaptive execution then
 splits the rows of a hot key over many tasks, but only if both sides come straight from a shuffle, which a
 lookup that was just aggregated on the join key does not. Null-safe equality hashes the keys afresh and so
@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key is hot if it may have more than this share of the rows. There are at most as many as its inverse.
+HOT_SHARE = 0.001
+
 
 def join_null_safe(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, with null as a value like any other. The key columns are those of ``rows``."""
@@ -33,3 +36,28 @@ def join_lookup(
         return join_null_safe(rows, lookup, keys, how)
     spread = rows.withColumn("_spread", F.when(F.expr(complete), F.hash(*keys)).otherwise(F.hash(spread_nulls_by)))
     return join_null_safe(spread, lookup.withColumn("_spread", F.hash(*keys)), [*keys, "_spread"], how).drop("_spread")
+
+
+def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
+    """A left ``join_lookup`` whose tasks are even, without adaptive execution, however many rows share a key.
+
+    One pass over the key column finds the heavy hitters in bounded memory. Their few lookup rows are broadcast, and
+    their own rows go through the shuffled join as if they had no key, dealt out by the ``spread_by`` columns.
+    """
+    (frequent,) = rows.where(F.col(key).isNotNull()).freqItems([key], HOT_SHARE).first()
+    is_hot, added = F.col(key).isin(frequent), F.struct(*lookup.drop(key).columns)
+    cold = rows.withColumns({"_cold_key": F.when(~is_hot, F.col(key)), "_dealt": F.hash(*spread_by)})
+    usual = lookup.select(F.col(key).alias("_cold_key"), added.alias("_cold"))
+    hot = lookup.where(is_hot).select(key, added.alias("_hot"))
+    return (
+        join_lookup(cold, usual, ["_cold_key"], spread_nulls_by="_dealt")
+        .transform(join_lookup, F.broadcast(hot), [key])
+        .withColumn("_found", F.coalesce("_hot", "_cold"))
+        .select(*rows.columns, "_found.*")
+    )
+
+
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether Spark takes a table to be small enough to broadcast without being told to."""
+    limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -49,14 +49,14 @@ def report_verdict(check: DataFrame, name: str, strict: bool = False) -> Verdict
 
 
 def control_totals(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Yearly line counts and revenue of each named stage of the ledger, measured on its own rows."""
+    """Yearly line counts and revenue of each named stage of the ledger, from that stage's own ``monthly_totals``."""
     return union_by_name(
-        lines.groupBy(F.lit(stage).alias("stage"), "ledger_year").agg(
-            *line_totals(),
-            total("net_revenue", is_csr()).alias("csr_revenue"),
-            total("net_revenue", is_csr() & (F.col("ledger_month") <= 6)).alias("first_half_csr_revenue"),
+        months.groupBy(F.lit(stage).alias("stage"), "ledger_year").agg(
+            F.sum("line_count").alias("line_count"),
+            *(total(amount).alias(amount) for amount in ("net_revenue", "csr_revenue")),
+            total("csr_revenue", F.col("ledger_month") <= 6).alias("first_half_csr_revenue"),
         )
-        for stage, lines in stages.items()
+        for stage, months in stages.items()
     )
 
 

@@ -6,20 +6,20 @@ from ledgercast.book import Book
 from ledgercast.features.matrices import ENTITY, forecast_matrix, renewal_matrix, wide_product_csr
 from ledgercast.operators import quality
 from ledgercast.operators.cleaning import consolidate
-from ledgercast.operators.closing import closing_status
+from ledgercast.operators.closing import closing_status, monthly_totals
 from ledgercast.sources.folders import materialize
 
 
 def as_of_quarter(spark: SparkSession, folder: str) -> DataFrame:
     """The latest complete quarter of the whole ledger and of each department."""
-    return closing_status(Book(spark, folder).ledger)
+    return closing_status(Book(spark, folder).months)
 
 
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly lines and revenue of the raw, the cleaned and the consolidated ledger."""
     book = Book(spark, folder)
-    stages = {"raw": book.ledger, "cleaned": book.cleaned, "consolidated": consolidate(book.cleaned)}
-    return quality.control_totals(stages)
+    cleaned, consolidated = map(monthly_totals, (book.cleaned, consolidate(book.cleaned)))
+    return quality.control_totals({"raw": book.months, "cleaned": cleaned, "consolidated": consolidated})
 
 
 def dropped_department_revenue(spark: SparkSession, folder: str) -> DataFrame:

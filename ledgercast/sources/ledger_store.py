@@ -1,15 +1,18 @@
 """The ledger as one Parquet source per year, and the moving window of years that the jobs read."""
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.config import HISTORY_YEARS
-from ledgercast.operators.frames import conform
+from ledgercast.operators.closing import monthly_totals
+from ledgercast.operators.frames import conform, union_by_name
 from ledgercast.schemas import INPUT_TABLES, REVENUE_LINE
 from ledgercast.sources.folders import Location
-from ledgercast.sources.published import PublishedTable
+from ledgercast.sources.published import Partition, PublishedTable
 
 _BASE_YEAR = "base_year="
 
@@ -37,11 +40,15 @@ class SourceWindow:
 
 
 class LedgerStore:
-    """The stored ledger. Each row notes its ``origin``; a year is replaced without touching the others."""
+    """The stored ledger. Each row notes its ``origin``; a year is replaced without touching the others.
+
+    Every load also writes an index of its monthly totals, which is published together with its lines.
+    """
 
     def __init__(self, folder: Location):
         self.table = PublishedTable(folder, partition_by=("ledger_year",))
         self.window = SourceWindow(folder / "_window")
+        self._indexes = folder / "_monthly_totals"
 
     def latest_year(self) -> int:
         """The highest stored year. Exports may replace it, closed or not, until the next year has lines."""
@@ -59,7 +66,16 @@ class LedgerStore:
         """Replace the years that ``lines`` has rows of. Columns that it lacks are stored as null."""
         place = F.col("load_order") if "load_order" in lines.columns else _place_after_stored_lines()
         rows = conform(lines, INPUT_TABLES["revenue_ledger"]).withColumns({"origin": F.lit(origin), "place": place})
-        self.table.replace_partitions(rows)
+        self.table.replace_partitions(rows, describe=self._index)
+
+    def monthly_totals(self) -> DataFrame:
+        """The ``monthly_totals`` of all stored years, retired ones too. Only a year that has no index is scanned."""
+        indexes, year = self.table.properties().get("indexes", {}), F.col("ledger_year")
+        scanned = monthly_totals(self.table.read().where(~year.isin(*map(int, indexes))))
+        reader = self._indexes.spark.read.schema(scanned.schema)
+        years = {name: [int(own) for own in indexes if indexes[own] == name] for name in indexes.values()}
+        parts = [reader.parquet((self._indexes / name).uri).where(year.isin(own)) for name, own in years.items()]
+        return union_by_name(parts if parts and len(indexes) == len(self.table.partitions()) else [*parts, scanned])
 
     def active(self) -> DataFrame:
         """The years that have not been retired, each with its distance from the current year."""
@@ -70,6 +86,13 @@ class LedgerStore:
         """The active years as a ledger in which every line has its own ``load_order``, as "first seen" needs."""
         return conform(self.active().withColumn("load_order", F.col("place")), INPUT_TABLES["revenue_ledger"])
 
+    def _index(self, written: DataFrame, years: Sequence[Partition]) -> dict:
+        """Write the totals of the years that a load has just written, and name the index of every stored year."""
+        name, indexes = uuid.uuid4().hex, self.table.properties().get("indexes", {})
+        if years:
+            monthly_totals(written).write.parquet((self._indexes / name).uri)
+        return {"indexes": indexes | {str(year): name for (year,) in years}}
+
 
 def _place_after_stored_lines() -> Column:
     """A unique position for lines that were exported without one: by month, then by a hash of their content.

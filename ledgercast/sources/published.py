@@ -14,7 +14,7 @@ write to a table.
 
 import json
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -77,9 +77,16 @@ class PublishedTable:
         return self.replace_partitions(rows, self.partitions(), **properties)
 
     def replace_partitions(
-        self, rows: DataFrame, clear: Iterable[Partition] = (), **properties: Any
+        self,
+        rows: DataFrame,
+        clear: Iterable[Partition] = (),
+        describe: Callable[[DataFrame, Sequence[Partition]], dict[str, Any]] | None = None,
+        **properties: Any,
     ) -> "PublishedTable":
-        """Replace the partitions that ``rows`` fills or ``clear`` names. The others keep their files."""
+        """Replace the partitions that ``rows`` fills or ``clear`` names. The others keep their files.
+
+        ``describe`` gets the rows as written and their partitions, and gives further properties to publish with them.
+        """
         properties, edition = self.properties() | properties, self._next_edition()
         staged = edition / _STAGED
         self.file_format.write(rows, staged.uri, self.partition_by)
@@ -87,6 +94,8 @@ class PublishedTable:
             (staged / _COMPLETE).create_text("")
 
         filled = _partitions_in(staged, self.partition_by)
+        if describe is not None:
+            properties |= describe(self.file_format.reader(staged.spark, rows.schema).load(staged.uri), filled)
         displaced = [_COMPLETE, *self._entries(self.folder, {*filled, *clear})]
         record = {
             "schema": rows.schema.jsonValue(),

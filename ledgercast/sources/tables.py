@@ -44,16 +44,23 @@ def read_table(folder: Location, name: str) -> DataFrame:
     return conform(require_columns(stored, declared, name), declared)
 
 
-def read_ledger(folder: Location) -> DataFrame:
-    """The active years of the folder's ledger store if the load job keeps one there, else the table."""
+def find_store(folder: Location) -> LedgerStore | None:
+    """The folder's ledger store, if the load job keeps one there."""
     store = LedgerStore(folder / LEDGER_STORE)
-    return store.ordered_lines() if store.table.exists() else read_table(folder, "revenue_ledger")
+    return store if store.table.exists() else None
+
+
+def read_ledger(folder: Location) -> DataFrame:
+    """The active years of the folder's ledger store if it has one, else the table."""
+    store = find_store(folder)
+    return store.ordered_lines() if store else read_table(folder, "revenue_ledger")
 
 
-def read_plan(folder: Location) -> DataFrame:
+def read_plan(folder: Location, quarantine: Location | None = None) -> DataFrame:
     """The planning rows of all years, from the table or else from the planners' sheets."""
     if not table_location(folder, "plan_extract").exists() and (folder / PLAN_SHEETS).exists():
-        return conform(read_plan_folder(folder.spark, (folder / PLAN_SHEETS).uri), INPUT_TABLES["plan_extract"])
+        rows = read_plan_folder(folder.spark, (folder / PLAN_SHEETS).uri, quarantine)
+        return conform(rows, INPUT_TABLES["plan_extract"])
     return read_table(folder, "plan_extract")
 
 

@@ -43,6 +43,12 @@ def skewed_lines(spark):
     )
 
 
+def many_companies(spark):
+    """The dominant company of ``skewed_lines`` and most of the others."""
+    described = ("'US' AS country_cd", "concat('I', id) AS industry", "'S' AS market_segment")
+    return spark.range(4000).selectExpr("id AS load_order", "if(id = 0, 'hot', string(id)) company_number", *described)
+
+
 def test_the_zone_report_reads_only_its_columns_and_closed_quarters(spark, small_book):
     book = Book(derive_session(spark, {"spark.sql.maxMetadataStringLength": "1000"}), small_book)
     plan = plan_of(zone_revenue(book.zoned, book.zoned_calendar.as_of))
@@ -81,14 +87,21 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
     }
     session = derive_session(spark, {**NO_BROADCAST, **small_partitions})
-    companies = session.range(5000).selectExpr(
-        "id AS load_order", "'US' AS country_cd", "string(id) AS company_number", "'I' industry", "'S' market_segment"
-    )
-    joined = attach_company_attributes(skewed_lines(session), companies).agg(F.sum("load_order"), F.count("industry"))
+    joined = attach_company_attributes(skewed_lines(session), many_companies(session), aggregated=True)
+    joined = joined.agg(F.sum("load_order"), F.count("industry"))
     joined.collect()
     assert "skew=true" in plan_of(joined)
 
 
+def test_hot_companies_are_spread_without_adaptive_execution(spark):
+    session = derive_session(spark, FIXED_PARTITIONS)
+    lines, companies = skewed_lines(session), many_companies(session)
+    joined, plain = (attach_company_attributes(lines, companies, aggregated) for aggregated in (False, True))
+    assert largest_share(joined, "industry") < 0.12 and largest_share(plain, "industry") > 0.33
+    found, expected = (tuples(rows.groupBy("company_number", "industry").count()) for rows in (joined, plain))
+    assert joined.columns == plain.columns and found == expected and ("hot", "I0", 200_000) in found
+
+
 def test_lines_without_a_company_are_spread(spark):
     session = derive_session(spark, FIXED_PARTITIONS)
     company = {"country_cd": "US", "company_number": "1", "industry": "I", "market_segment": "S"}
