@@ -7,14 +7,23 @@ from ledgercast.schemas import REVENUE_LINE, ddl
 from ledgercast.session import derive_session
 from ledgercast.sources import exports
 from ledgercast.sources.folders import Location
-from ledgercast.sources.keyed_tables import BUCKET, keyed_table
+from ledgercast.sources.keyed_tables import BATCH, KeyedTable
 from ledgercast.sources.published import PublishedTable
 from ledgercast.streaming import trackers
-from ledgercast.streaming.sinks import BATCH, append_to, append_to_each, drain
+from ledgercast.streaming.sinks import append_to, append_to_each, drain
 
 # Totals per zone are a few thousand rows, however many lines there are.
 _STATE_PARTITIONS = 8
 
+# Totals per client never expire. They are kept on the executors' disks, and a batch checkpoints only its changes.
+STATE_PARTITIONS_SETTING = "spark.ledgercast.statePartitions"
+_LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def ingest_exports(inbox: Location, output: Location, packed: bool = False) -> DataFrame:
     """Add each new export file's lines to the stored ones, by year, and its bad records to a quarantine.
@@ -53,16 +62,27 @@ def update_quarter_close(book: Book, inbox: Location, output: Location) -> DataF
 
 def update_renewal_months(book: Book, inbox: Location, output: Location) -> DataFrame:
     """Set, move or withdraw renewal months as the new lines demand."""
-    table = keyed_table(output / "live_renewal_months", by_year=True)
-    drain(trackers.track_renewal_months(book.by_account(trackers.stream_ledger(inbox)), table))
-    return table.read().drop("monthly", BUCKET)
+    table = KeyedTable(output / "live_renewal_months", trackers.ACCOUNT_IN_YEAR)
+    drain(trackers.track_renewal_months(book.by_account(_lines_for_large_state(inbox)), table))
+    return table.read()
 
 
 def update_year_growth(_book: Book, inbox: Location, output: Location) -> DataFrame:
     """Correct the growth of every client and quarter that the new lines affect."""
-    table = keyed_table(output / "live_year_growth", by_year=True)
-    drain(trackers.track_year_growth(trackers.stream_ledger(inbox), table))
-    return table.read().drop(BUCKET)
+    table = KeyedTable(output / "live_year_growth", trackers.CLIENT_IN_QUARTER)
+    drain(trackers.track_year_growth(_lines_for_large_state(inbox), table))
+    return table.read()
+
+
+def _lines_for_large_state(inbox: Location) -> DataFrame:
+    """The arriving lines, in a session with a state store per core unless ``STATE_PARTITIONS_SETTING`` says more.
+
+    A stream keeps the number that it was first started with.
+    """
+    spark = inbox.spark
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    session = derive_session(spark, {**_LARGE_STATE, "spark.sql.shuffle.partitions": partitions})
+    return trackers.stream_ledger(Location(session, inbox.uri))
 
 
 def _zoned_for_small_state(book: Book, inbox: Location) -> DataFrame:

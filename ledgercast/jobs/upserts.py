@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from ledgercast.features.definitions import CLIENT_PRODUCT
 from ledgercast.features.matrices import feature_names
 from ledgercast.functions.periods import QUARTER
-from ledgercast.operators.grouping import last_rows
 from ledgercast.operators.joins import join_null_safe
 from ledgercast.operators.lookups import company_lookup
 from ledgercast.sources.folders import Location
-from ledgercast.sources.keyed_tables import merge_keys
+from ledgercast.sources.keyed_tables import KeyedTable
 from ledgercast.sources.published import PublishedTable
 
 
-def merge_company_batch(table: PublishedTable, company_map: DataFrame) -> None:
-    """Merge a batch of company rows into the stored lookup, which is a ``keyed_table``.
+def company_table(folder: Location) -> KeyedTable:
+    """The stored company lookup. ``load_order`` decides, so batches may come in any order and more than once."""
+    return KeyedTable(folder, ["company_number"], version="load_order")
 
-    Stored rows keep their ``load_order``, so batches may come in any order and more than once.
-    """
-    merge_keys(table, company_lookup(company_map), "company_number", lambda rows: last_rows(rows, ["company_number"]))
+
+def merge_company_batch(table: KeyedTable, company_map: DataFrame) -> None:
+    """Merge the usable rows of a batch into a ``company_table``."""
+    table.upsert(company_lookup(company_map))
 
 
 class FeatureStore:

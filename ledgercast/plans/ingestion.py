@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from ledgercast.book import Book
 from ledgercast.jobs.ledger_load import screen_export
-from ledgercast.jobs.upserts import FeatureStore, merge_company_batch
+from ledgercast.jobs.upserts import FeatureStore, company_table, merge_company_batch
 from ledgercast.sources.delimited import unpack_files
 from ledgercast.sources.exports import audit_export_files, read_export_folder
 from ledgercast.sources.folders import Location, output_folder, scratch_folder
-from ledgercast.sources.keyed_tables import BUCKET, keyed_table
 from ledgercast.sources.plan_files import read_plan_folder, with_extension
 from ledgercast.sources.prediction_report import read_report
 from ledgercast.sources.published import publish_csv, publish_parquet
@@ -40,11 +39,11 @@ def export_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audit_export_files(Book(spark, folder).table("ledger_exports"))
 
 
-def read_plan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The planning sheets of all years and both layouts as one typed table."""
+def read_plan_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The planning sheets of all years and both layouts as one typed table, beside a quarantine of bad records."""
     sheets = scratch_folder(spark, "plans") / "files"
     unpack_files(with_extension(Book(spark, folder).table("plan_files")), sheets, ["extension"])
-    return read_plan_folder(spark, sheets.uri)
+    return read_plan_folder(spark, sheets.uri, output_folder(spark, output) / "plan_quarantine")
 
 
 def read_prediction_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,10 +59,10 @@ def publish_ledger_csv(spark: SparkSession, folder: str, output: str | None = No
 
 def company_attributes_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The stored company lookup, after the company map has been merged into it batch by batch."""
-    table = keyed_table(output_folder(spark, output) / "company_attributes")
+    table = company_table(output_folder(spark, output) / "company_attributes")
     for batch in deliveries(Book(spark, folder).table("company_map"), "load_order"):
         merge_company_batch(table, batch)
-    return table.read().drop(BUCKET)
+    return table.read()
 
 
 def feature_table_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

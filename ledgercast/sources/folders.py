@@ -35,6 +35,11 @@ class Location:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below the location."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def names(self, pattern: str, last: int | None = None) -> list[str]:
         """The names that match a glob, sorted, or only the ``last`` few. An absent folder has none."""
         file_system, path = (self / pattern)._resolve()

@@ -1,65 +1,45 @@
-"""Stored tables per client or company, in which a merge costs what it changes and not what is stored.
+"""Stored tables per client or company, in which an upsert costs what it changes and not what is stored.
 
-Rows are kept in buckets by a hash of their key, within their year if they have one. A merge recomputes only the
-keys that it is given and rewrites only the buckets that hold them.
+A batch of changed rows is stored beside the earlier ones, and reading takes each key's newest row. Once there are
+many batches and the later ones outweigh the first, they are folded into one. That rewrites at most twice as many
+bytes as have arrived since the last time.
 """
 
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.operators.frames import cached
+from ledgercast.operators.grouping import last_rows
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import PublishedTable
 
-BUCKET = "bucket"
-# Read when a table is first written; the table keeps that number.
-BUCKETS_SETTING = "spark.ledgercast.keyBuckets"
+BATCH = "batch"
 
 
-def keyed_table(folder: Location, by_year: bool = False) -> PublishedTable:
-    return PublishedTable(folder, partition_by=("ledger_year", BUCKET) if by_year else (BUCKET,))
+@dataclass(frozen=True)
+class KeyedTable:
+    """One current row for each value of ``keys``: that with the highest ``version``, by default the latest batch's."""
 
+    folder: Location
+    keys: Sequence[str]
+    version: str = BATCH
+    batches_before_folding: int = 16
 
-def merge_keys(
-    table: PublishedTable,
-    changes: DataFrame,
-    key: str,
-    combine: Callable[[DataFrame], DataFrame],
-    years_back: int = 0,
-    **properties: Any,
-) -> None:
-    """Replace the rows of the non-null keys in ``changes`` by ``combine`` of the changes and their stored rows.
+    @property
+    def batches(self) -> PublishedTable:
+        return PublishedTable(self.folder, partition_by=(BATCH,))
 
-    If a row depends on its key's rows of up to ``years_back`` years earlier, those are read as well, and a
-    change reaches as many years ahead.
-    """
-    buckets = table.properties().get("buckets") or int(table.folder.spark.conf.get(BUCKETS_SETTING, "8"))
-    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
-    with cached(changes):
-        touched = changes.withColumn(BUCKET, bucket).select(*table.partition_by).distinct().collect()
-        read = _around(table, touched, range(-years_back, years_back + 1))
-        rewritten = _around(table, touched, range(years_back + 1))
+    def read(self) -> DataFrame:
+        return last_rows(self.batches.read(), self.keys, self.version).drop(BATCH)
 
-        def merged(rows: DataFrame) -> DataFrame:
-            return combine(rows).withColumn(BUCKET, bucket).where(rewritten).hint("rebalance", *table.partition_by)
-
-        if table.exists():
-            stored = table.read()
-            own = stored.where(read).join(changes, key, "left_semi").select(*changes.columns)
-            rows = merged(changes.union(own)).unionByName(stored.where(rewritten).join(changes, key, "left_anti"))
-        else:
-            rows = merged(changes)
-        table.replace_partitions(rows, buckets=buckets, **properties)
-
-
-def _around(table: PublishedTable, partitions: Sequence[Row], year_shifts: range) -> Column:
-    """Whether a row lies in one of the partitions, moved by any of the shifts. Scans are pruned by it."""
-    names = {
-        "/".join(str(value + shift * (column != BUCKET)) for column, value in partition.asDict().items())
-        for partition in partitions
-        for shift in year_shifts
-    }
-    return F.concat_ws("/", *table.partition_by).isin(sorted(names))
+    def upsert(self, changed: DataFrame, batch: int | None = None) -> None:
+        """Store rows as the next batch, or under a stream's own rising number, so that a replay replaces them."""
+        stored = [number for (number,) in self.batches.partitions()]
+        batch = max(stored, default=-1) + 1 if batch is None else batch
+        if batch not in stored and len(stored) >= self.batches_before_folding:
+            first, *later = ((self.folder / f"{BATCH}={number}").size() for number in stored)
+            if sum(later) >= first:
+                self.batches.replace(self.read().withColumn(BATCH, F.lit(stored[-1]).cast("long")))
+        self.batches.replace_partitions(changed.withColumn(BATCH, F.lit(batch).cast("long")))

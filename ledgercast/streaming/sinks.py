@@ -9,12 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from ledgercast.operators.frames import cached
 from ledgercast.operators.joins import join_null_safe
 from ledgercast.sources.folders import Location
-from ledgercast.sources.keyed_tables import merge_keys
+from ledgercast.sources.keyed_tables import BATCH, KeyedTable
 from ledgercast.sources.published import PublishedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
-BATCH = "batch"
 _PROGRESS = "_progress"
 
 
@@ -60,21 +59,9 @@ def upsert_into(totals: DataFrame, table: PublishedTable, keys: Sequence[str]) -
     return _each_batch(totals, table, upsert).outputMode("update")
 
 
-def accumulate_into(
-    lines: DataFrame, table: PublishedTable, summarize: Step, combine: Step, years_back: int = 0
-) -> DataStreamWriter:
-    """Add each batch to a keyed table per client and year that is itself the running state.
-
-    That suits totals per client, which never expire and would fill a state store without end.
-    ``summarize`` reduces a batch to additive rows, which ``merge_keys`` combines with the stored ones. The
-    batch's number is published with them, so a batch that is replayed after a stop is not added again.
-    """
-
-    def accumulate(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > table.properties().get("batch_id", -1):
-            merge_keys(table, summarize(batch), "client_number", combine, years_back, batch_id=batch_id)
-
-    return _each_batch(lines, table, accumulate)
+def upsert_keys_into(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Store the rows of a large streaming aggregate that each batch changed, and no others."""
+    return _each_batch(totals, table.batches, table.upsert).outputMode("update")
 
 
 def _each_batch(stream: DataFrame, table: PublishedTable, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:

@@ -5,21 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from ledgercast.features.definitions import CLIENT
-from ledgercast.features.trends import Group, growth_rate
+from ledgercast.features.trends import growth_rate
 from ledgercast.functions.ledger import is_renewal, revenue_totals
 from ledgercast.functions.numeric import row_sum, total, whole_units
-from ledgercast.functions.periods import QUARTER, row_period, with_quarter
+from ledgercast.functions.periods import QUARTER, with_quarter
 from ledgercast.operators.cleaning import ACCOUNT, csr_lines
-from ledgercast.operators.renewals import MONTHS, renewals_by_month, standing_month
+from ledgercast.operators.renewals import renewals_by_month, standing_month
 from ledgercast.schemas import INPUT_TABLES, TOTAL, ddl
 from ledgercast.sources.folders import Location
+from ledgercast.sources.keyed_tables import KeyedTable
 from ledgercast.sources.published import PublishedTable
-from ledgercast.streaming.sinks import accumulate_into, upsert_into
+from ledgercast.streaming.sinks import upsert_into, upsert_keys_into
 
 FILES_PER_BATCH = 10_000
 
-# Spark prunes no columns across the start of a batch function, so the trackers select theirs before it.
-_BOOKING = ("ledger_year", "ledger_month", "net_revenue")
+# The keys of the two trackers whose state grows with the clients.
+ACCOUNT_IN_YEAR = (*ACCOUNT, "ledger_year")
+CLIENT_IN_QUARTER = (*CLIENT, *QUARTER)
 
 
 def stream_ledger(inbox: Location, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -54,36 +56,29 @@ def track_quarter_close(zoned_lines: DataFrame, table: PublishedTable) -> DataSt
     return upsert_into(status, table, keys)
 
 
-def track_renewal_months(account_lines: DataFrame, table: PublishedTable) -> DataStreamWriter:
-    """Each account's renewal month and revenue per year. The monthly totals are kept to judge reversals."""
+def track_renewal_months(account_lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Each account's renewal month and revenue per year. The state has the monthly totals, to judge reversals."""
+    accounts, monthly = renewals_by_month(account_lines.where(is_renewal())), F.col("monthly")
+    outcome = (standing_month(monthly).alias("renewal_month"), row_sum(monthly, TOTAL).alias("renewal_revenue"))
+    return upsert_keys_into(accounts.select(*ACCOUNT_IN_YEAR, *outcome), table)
 
-    def combine(rows: DataFrame) -> DataFrame:
-        monthly = F.col("monthly")
-        return (
-            rows.groupBy(*ACCOUNT, "ledger_year")
-            .agg(F.array(*(total(monthly[month - 1]) for month in MONTHS)).alias("monthly"))
-            .withColumns({"renewal_month": standing_month(monthly), "renewal_revenue": row_sum(monthly, TOTAL)})
-        )
-
-    renewals = account_lines.where(is_renewal()).select(*ACCOUNT, "production_code", *_BOOKING)
-    return accumulate_into(renewals, table, renewals_by_month, combine)
-
-
-def track_year_growth(lines: DataFrame, table: PublishedTable) -> DataStreamWriter:
-    """Each client's quarterly CSR revenue and its growth. A change is also the next year's new base."""
 
-    def summarize(batch: DataFrame) -> DataFrame:
-        return with_quarter(batch).groupBy(*CLIENT, *QUARTER).agg(total("net_revenue").alias("csr_revenue"))
+def track_year_growth(lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
+    """Each client's quarterly CSR revenue and its growth.
 
-    def combine(rows: DataFrame) -> DataFrame:
-        growth = growth_rate(whole_units(F.col("csr_revenue")), whole_units(F.col("base_revenue")))
-        return (
-            rows.groupBy(*CLIENT, *QUARTER)
-            .agg(total("csr_revenue").alias("csr_revenue"))
-            .withColumn("period", row_period())
-            .withColumn("base_revenue", Group(CLIENT).earlier("csr_revenue", 4))
-            .withColumn("yy_growth_rate_client", growth)
-            .drop("period")
+    A line counts twice: in its own quarter, and in the base of the quarter a year on. So a late line changes just
+    those two rows of the state, and no row ever has to look up another.
+    """
+    is_base = F.col("years_on") == 1
+    growth = growth_rate(whole_units(F.col("csr_revenue")), whole_units(F.col("base_revenue")))
+    quarters = (
+        with_quarter(csr_lines(lines))
+        .withColumn("years_on", F.explode(F.lit([0, 1])))
+        .withColumn("ledger_year", F.col("ledger_year") + F.col("years_on"))
+        .groupBy(*CLIENT_IN_QUARTER)
+        .agg(
+            F.when(F.bool_or(~is_base), total("net_revenue", ~is_base)).alias("csr_revenue"),
+            F.when(F.bool_or(is_base), total("net_revenue", is_base)).alias("base_revenue"),
         )
-
-    return accumulate_into(csr_lines(lines).select(*CLIENT, *_BOOKING), table, summarize, combine, years_back=1)
+    )
+    return upsert_keys_into(quarters.dropna(subset="csr_revenue").withColumn("yy_growth_rate_client", growth), table)

@@ -6,13 +6,16 @@ from datetime import date
 import pytest
 
 from ledgercast import cli
+from ledgercast.book import Book
 from ledgercast.errors import DataQualityError
 from ledgercast.jobs import ledger_load, refresh
-from ledgercast.jobs.upserts import merge_company_batch
+from ledgercast.jobs.upserts import company_table, merge_company_batch
+from ledgercast.operators.closing import monthly_totals
+from ledgercast.plans import quality
 from ledgercast.plans.cleaning import client_directory
 from ledgercast.plans.ingestion import feature_table_upsert
 from ledgercast.sources.folders import Location
-from ledgercast.sources.keyed_tables import BUCKET, keyed_table
+from ledgercast.sources.keyed_tables import KeyedTable
 from ledgercast.sources.prediction_report import ReportSnapshots, publish_report, read_report
 from ledgercast.sources.published import PublishedTable, publish_csv
 from ledgercast.sources.tables import read_ledger
@@ -109,22 +112,47 @@ def test_company_batches_may_come_in_any_order_and_twice(spark, folder):
         row = {"country_cd": "US", "company_number": "A", "market_segment": "S", "industry": industry}
         return table(spark, "company_map", [{**row, "load_order": load_order}])
 
-    stored = keyed_table(folder)
+    stored = company_table(folder)
     for rows in (batch(2, "newer"), batch(1, "older"), batch(3, None), batch(1, "older")):
         merge_company_batch(stored, rows)
-    assert tuples(stored.read().drop(BUCKET)) == [("A", "newer", "S", 2)]
+    assert tuples(stored.read()) == [("A", "newer", "S", 2)]
 
 
-def test_a_batch_of_one_company_rewrites_one_bucket(spark, folder):
+def test_a_batch_of_one_company_writes_one_row_and_rewrites_none(spark, folder):
     rows = [dict(country_cd="US", company_number=f"N{n}", market_segment="S", industry="old") for n in range(80)]
-    stored = keyed_table(folder)
+    stored = company_table(folder)
     merge_company_batch(stored, table(spark, "company_map", rows))
-    before = files_of(stored)
+    before = files_of(stored.batches)
     merge_company_batch(stored, table(spark, "company_map", [{**rows[0], "industry": "new", "load_order": 99}]))
-    assert len(before) == 8 and len(rewritten(before, stored)) == 1
+    assert rewritten(before, stored.batches) == ["batch=1"] and stored.batches.read().count() == 81
     assert tuples(stored.read().groupBy("industry").count()) == [("new", 1), ("old", 79)]
 
 
+def test_batches_are_folded_once_they_outweigh_the_first_and_a_replay_loses_nothing(spark, folder):
+    stored = KeyedTable(folder, ["id"], batches_before_folding=2)
+
+    def upsert(batch: int, keys: int) -> list[int]:
+        stored.upsert(spark.range(keys, numPartitions=1).selectExpr("id", f"{batch} AS value"), batch)
+        return [number for (number,) in stored.batches.partitions()]
+
+    assert [upsert(*batch) for batch in enumerate([5000, 3, 6000])] == [[0], [0, 1], [0, 1, 2]]
+    assert upsert(3, 2) == upsert(3, 2) == [2, 3]
+    assert tuples(stored.read().groupBy("value").count()) == [(2, 5998), (3, 2)]
+
+
+def test_a_store_knows_its_months_without_a_scan_after_every_load(spark, tmp_path):
+    export = export_table([line(2025, month, 7, fcs_department_cd="D1" if month < 6 else "D2") for month in range(1, 7)])
+    ledger = [line(2020, 1, 1), *FIVE_YEARS, line(2025, 12, 1)]
+    tables = write_book(tmp_path, revenue_ledger=ledger, ledger_exports=export, department_zones=ZONES)
+    store, book = ledger_load.run_ledger_load(spark, tables, tables), Book(spark, tables)
+    assert tuples(book.months) == tuples(monthly_totals(book.ledger))
+    assert (book.calendar.as_of, book.zoned_calendar.as_of) == ((2025, 2), (2025, 1))
+    assert all("_monthly_totals" in name for name in quality.as_of_quarter(spark, tables).inputFiles())
+
+    store.table.replace_partitions(store.table.read().limit(0), indexes={})
+    assert tuples(store.monthly_totals()) == tuples(monthly_totals(store.table.read()))
+
+
 def test_the_feature_table_inserts_updates_and_deletes(spark, tmp_path, folder):
     same, deleted = line(2025, 1, 1, product_line_nm=None), line(2025, 7, 1)
     book = write_book(
