@@ -8,14 +8,17 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from ledgercast.book import Book
+from ledgercast.jobs import saved_models
 from ledgercast.jobs.forecast import run_forecast
 from ledgercast.jobs.ledger_load import run_ledger_load, run_year_end_rollover, screen_export
 from ledgercast.jobs.refresh import run_monthly_refresh, run_snapshot_backfill
 from ledgercast.jobs.renewal import run_renewal
 from ledgercast.jobs.tracking import LINE_JOBS, ingest_exports
 from ledgercast.jobs.year_end import run_year_end_cycle
-from ledgercast.ml import renewal
-from ledgercast.ml.revenue import STANDARD_SEARCH, BoostingSearch
+from ledgercast.ml import forests
+from ledgercast.ml.boosting import BoostingSearch
+from ledgercast.ml.renewal import STANDARD_RACE
+from ledgercast.ml.revenue import STANDARD_SEARCH, TRAINING_SEARCH
 from ledgercast.plans.index import named_queries
 from ledgercast.session import build_session
 from ledgercast.sources.exports import read_export_folder
@@ -28,12 +31,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, summary: str, run, tables: bool = True, checks: bool = False):
+    def command(name: str, summary: str, run, tables: bool = True, checks: bool = False, reports: bool = True):
         job = commands.add_parser(name, help=summary, description=summary)
         job.set_defaults(run=run)
         if tables:
             job.add_argument("--input", required=True, help="folder of the input tables")
-        job.add_argument("--output", required=True, help="folder to publish in")
+        if reports:
+            job.add_argument("--output", required=True, help="folder to publish in")
         if checks:
             job.add_argument("--strict", action="store_true", help="stop if a check fails")
         return job
@@ -47,16 +51,25 @@ def build_parser() -> argparse.ArgumentParser:
     year_end = command("year-end", "load, forecast, roll the window, load a correction, predict renewals", _year_end)
     year_end.add_argument("--correction", help="folder of export files that correct the closed year")
 
+    train_forecast = command("train-forecast", "search and save the forecast models", _train_forecast, reports=False)
+    train_renewal = command("train-renewal", "search and save the renewal models", _train_renewal, reports=False)
+    score_forecast = command("score-forecast", "forecast every entity with saved models", _score_forecast)
+    score_renewal = command("score-renewal", "predict renewals with saved models", _score_renewal)
+    with_models = (train_forecast, train_renewal, score_forecast, score_renewal)
+
+    for job in with_models:
+        job.add_argument("--models", required=True, help="folder of the saved models")
     for job in (load, year_end):
         job.add_argument("--exports", help="folder of export files; by default the table of them is read")
-    for job in (load, rollover, forecast, predict, year_end):
+    for job in (load, rollover, forecast, predict, year_end, *with_models):
         job.add_argument("--store", help="folder of the ledger store")
-    for job in (forecast, predict, year_end):
-        job.add_argument("--seed", type=int, default=renewal.SEED)
-    for job in (forecast, year_end):
-        _add_search_options(job)
-    for job in (predict, year_end):
-        _add_grid_options(job)
+    for job in (forecast, predict, year_end, train_forecast, train_renewal):
+        job.add_argument("--seed", type=int, default=forests.SEED)
+    for job, budget in ((forecast, STANDARD_SEARCH), (year_end, STANDARD_SEARCH), (train_forecast, TRAINING_SEARCH)):
+        job.add_argument("--trials", type=int, default=budget.trials, help="settings tried per revenue model")
+        job.add_argument("--max-rounds", type=int, default=budget.max_rounds, help="most trees per revenue model")
+    for job in (predict, year_end, train_renewal):
+        _add_race_options(job)
 
     refresh = command("refresh", "note this month's renewals in the prediction report", _refresh, checks=True)
     refresh.add_argument("--report", required=True, help="folder of the prediction report")
@@ -88,35 +101,29 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.run(build_session(options.master), options)
 
 
-def _add_search_options(job: argparse.ArgumentParser) -> None:
-    for name, meaning in (
-        ("trials", "settings tried per revenue model"),
-        ("finalists", "how many of them are run to their end"),
-        ("min_rounds", "fewest trees per revenue model"),
-        ("max_rounds", "most trees per revenue model"),
-    ):
-        job.add_argument(f"--{name.replace('_', '-')}", type=int, default=getattr(STANDARD_SEARCH, name), help=meaning)
-
-
-def _add_grid_options(job: argparse.ArgumentParser) -> None:
-    for option, setting, meaning in (
-        ("--trees", "tree_count", "forest sizes to try"),
-        ("--depths", "max_depth", "tree depths to try"),
-        ("--leaf-rows", "min_leaf_rows", "leaf sizes to try"),
+def _add_race_options(job: argparse.ArgumentParser) -> None:
+    for option, standard, meaning in (
+        ("--trees", forests.TREE_COUNTS, "forest sizes to try"),
+        ("--depths", forests.DEPTHS, "tree depths to try"),
+        ("--leaf-rows", forests.LEAF_ROWS, "leaf sizes to try"),
     ):
-        standard = sorted({getattr(forest, setting) for forest in renewal.STANDARD_GRID})
         job.add_argument(option, type=int, nargs="+", default=standard, help=meaning)
-    only = {"action": argparse.BooleanOptionalAction, "default": True, "help": "try only forests on resampled rows"}
-    job.add_argument("--bootstrap-only", **only)
+    job.add_argument("--bootstrap-only", action="store_true", help="try only forests on resampled rows")
+    for option, standard, meaning in (
+        ("--tree-divisor", STANDARD_RACE.tree_divisor, "candidates race with their trees divided by this"),
+        ("--drop-at", STANDARD_RACE.drop_at, "standard errors by which a candidate must trail to drop out"),
+    ):
+        job.add_argument(option, type=type(standard), default=standard, help=meaning)
 
 
 def _search(options: argparse.Namespace) -> BoostingSearch:
-    return BoostingSearch(options.trials, options.max_rounds, options.seed, options.min_rounds, options.finalists)
+    return BoostingSearch(options.trials, options.max_rounds, options.seed)
 
 
-def _grid(options: argparse.Namespace) -> Sequence[renewal.Forest]:
+def _race(options: argparse.Namespace) -> forests.ForestSearch:
     bootstraps = (True,) if options.bootstrap_only else (True, False)
-    return renewal.forest_grid(options.trees, options.depths, options.leaf_rows, bootstraps, options.seed)
+    grid = forests.forest_grid(options.trees, options.depths, options.leaf_rows, bootstraps, options.seed)
+    return forests.ForestSearch(grid, options.tree_divisor, options.drop_at)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,7 +139,23 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _renewal(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_renewal(spark, options.input, options.output, _grid(options), options.strict, options.store)
+    run_renewal(spark, options.input, options.output, _race(options), options.strict, options.store)
+
+
+def _train_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
+    saved_models.run_forecast_training(spark, options.input, options.models, _search(options), options.store)
+
+
+def _train_renewal(spark: SparkSession, options: argparse.Namespace) -> None:
+    saved_models.run_renewal_training(spark, options.input, options.models, _race(options), options.store)
+
+
+def _score_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
+    saved_models.run_forecast_scoring(spark, options.input, options.models, options.output, options.store)
+
+
+def _score_renewal(spark: SparkSession, options: argparse.Namespace) -> None:
+    saved_models.run_renewal_scoring(spark, options.input, options.models, options.output, options.store)
 
 
 def _year_end(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -140,7 +163,7 @@ def _year_end(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.correction:
         correction = screen_export(read_export_folder(spark, options.correction), output / "correction")
     folders = (options.input, options.output, options.store, options.exports)
-    summary = run_year_end_cycle(spark, *folders, correction, _search(options), _grid(options))
+    summary = run_year_end_cycle(spark, *folders, correction, _search(options), _race(options))
     publish_csv(summary, output / "year_end_summary")
 
 

@@ -7,3 +7,7 @@ class MissingColumnsError(ValueError):
 
 class DataQualityError(RuntimeError):
     """A check that was asked to be strict found violations."""
+
+
+class UnusableModelsError(RuntimeError):
+    """Saved models are incomplete, or were trained on other features than the ledger now gives."""

@@ -16,12 +16,12 @@ from decimal import Decimal
 from typing import Any
 
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgercast.ml import vectors
 from ledgercast.operators.frames import cached, conform, union_by_name
 from ledgercast.schemas import ddl
 from ledgercast.sources.folders import Location, scratch_folder
@@ -56,7 +56,7 @@ class Sample:
         """The rows, with ``features`` as an MLlib vector."""
         spark = self.folder.spark
         stored = spark.read.schema(self.schema).parquet(*([self.folder.uri] if self.size else []))
-        return stored.withColumn("features", array_to_vector("features"))
+        return stored.withColumn("features", vectors.as_vector(stored))
 
     @property
     def tasks(self) -> int:
@@ -75,12 +75,14 @@ class ModelRows:
     """The values of one model's key columns, and its samples."""
 
     key: Mapping[str, Any]
+    model_id: int
     folder: Location
     schema: StructType
     summaries: Mapping[str, Mapping[str, Any]]
 
     def sample(self, stage: str) -> Sample:
-        return Sample(self.folder / f"sample={stage}", self.schema, **self.summaries.get(stage, {}))
+        summary = self.summaries.get(stage, {})
+        return Sample(self.folder / f"sample={stage}", self.schema, model_id=self.model_id, **summary)
 
     @property
     def content(self) -> frozenset[tuple[str, int, int]]:
@@ -89,14 +91,14 @@ class ModelRows:
 
 
 def split_by_model(
-    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], labels: Sequence[Column]
+    rows: DataFrame, keys: Sequence[str], row_key: Sequence[str], labels: Sequence[Column] = ()
 ) -> list[ModelRows]:
     """Store each model's rows apart and list the models, the largest first. ``row_key`` identifies a row."""
     folder = scratch_folder(rows.sparkSession, "models") / "rows"
     rows = rows.withColumn("row_hash", row_hash(row_key))
     parts = {"model_id": row_hash(keys), "sample": F.col("stage")}
     checksum = F.xxhash64(*(name for name in rows.columns if name not in keys))
-    stored = rows.withColumns({"width": F.size("features"), "checksum": checksum, **parts})
+    stored = rows.withColumns({"width": vectors.width(rows), "checksum": checksum, **parts})
     stored.hint("rebalance", *parts).write.partitionBy(*parts).parquet(folder.uri)
 
     summary = F.struct(
@@ -117,9 +119,10 @@ def split_by_model(
     return [
         ModelRows(
             model.key.asDict(recursive=True),
+            model.model_id,
             folder / f"model_id={model.model_id}",
             rows.schema,
-            {stage: {**summary.asDict(), "model_id": model.model_id} for stage, summary in model.samples},
+            {stage: summary.asDict() for stage, summary in model.samples},
         )
         for model in sorted(models, key=lambda model: (-model.size, model.model_id))
     ]

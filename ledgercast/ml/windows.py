@@ -17,6 +17,7 @@ from ledgercast.features.matrices import feature_names
 from ledgercast.functions.ledger import client_size, is_csr, renewal_label
 from ledgercast.functions.numeric import row_sum, total
 from ledgercast.functions.periods import Quarter, WideColumn, booked_by, row_period
+from ledgercast.ml import vectors
 from ledgercast.operators.cleaning import CLIENT_BOOK
 from ledgercast.operators.frames import use_all_cores
 from ledgercast.operators.reshaping import newest_quarter, spread_periods
@@ -37,7 +38,7 @@ RENEWAL_MODEL = ("recurring", "product_line_nm", "client_size")
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """Rows with an array ``features``, and the names of its elements.
+    """Rows with ``features``, an array or a vector, and the names of its elements.
 
     One array instead of hundreds of columns keeps plans small and lets one expression treat every feature.
     """
@@ -53,6 +54,10 @@ class FeatureTable:
         """Only the rows of some stages."""
         return self.transform(lambda rows: rows.where(F.col("stage").isin(*stages)))
 
+    def compress(self) -> "FeatureTable":
+        """The table with vectors, which leave out the zeros of idle quarters, in the place of arrays."""
+        return self.transform(vectors.compress, len(self.names))
+
     def materialize(self) -> "FeatureTable":
         """The table computed once and stored, for steps that read it several times."""
         return self.transform(materialize, "windows").transform(use_all_cores, "client_number")

@@ -177,7 +177,7 @@ def prepared_model_inputs(spark: SparkSession, folder: str, output: str | None =
 
     def renewal() -> DataFrame:
         cut = windows.renewal_windows(matrices.renewal_matrix(summary), as_of.year)
-        return publish("renewal", prepare_renewal_inputs(cut.materialize()), RENEWAL_COHORT)
+        return publish("renewal", prepare_renewal_inputs(cut.compress().materialize()), RENEWAL_COHORT)
 
     catalogue = union_by_name(side_by_side(spark, forecast, renewal))
     details = catalogue.drop("family", "model", *RENEWAL_COHORT).columns

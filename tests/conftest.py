@@ -1,11 +1,13 @@
 import inspect
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar
 from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.ml.wrapper import JavaEstimator
 
 from ledgercast.session import build_session
 from ledgercast.sources.folders import Location
@@ -66,6 +68,15 @@ def folder(spark, tmp_path) -> Location:
     return Location(spark, str(tmp_path / "output"))
 
 
+@pytest.fixture
+def fits(monkeypatch) -> list:
+    """The MLlib estimators that the test fits. Those of the queries in the background are not among them."""
+    own, fit = ContextVar("fits"), JavaEstimator._fit
+    own.set([])
+    monkeypatch.setattr(JavaEstimator, "_fit", lambda self, rows: own.get([]).append(self) or fit(self, rows))
+    return own.get()
+
+
 class QueryResult(NamedTuple):
     rows: pa.Table
     output: Location

@@ -9,7 +9,7 @@ from ledgercast import cli
 from ledgercast.book import Book
 from ledgercast.jobs import renewal
 from ledgercast.jobs.forecast import adjusted_forecast_matrix, run_forecast
-from ledgercast.ml.revenue import BoostingSearch
+from ledgercast.ml.boosting import BoostingSearch
 from ledgercast.plans.sql import statement, with_dependencies
 from ledgercast.sources.folders import Location
 from ledgercast.sources.forecast_history import ForecastHistory
@@ -84,7 +84,8 @@ def test_the_standard_search_forecasts_a_varied_book_with_little_bias(spark, tmp
     tuning = published(folder, "forecast_tuning").toPandas().astype({"actual_total": float})
     by_zone = tuning.query("model_type == 'Zone Prediction'").groupby("sales_zone").sum(numeric_only=True)
     np.testing.assert_allclose(by_zone["predicted_total"], by_zone["actual_total"], rtol=0.08)
-    assert len(by_zone) == 2 and tuning["loss"].max() < 0.15 and tuning["rounds"].min() >= 8
+    assert len(by_zone) == 2 and tuning["loss"].max() < 0.15 and tuning["rounds"].nunique() > 1
+    assert tuning["loss"].mean() < tuning["baseline_loss"].mean() / 2
 
 
 def test_an_override_of_a_quarter_without_lines_reaches_the_matrix_unless_retired(spark, tmp_path, folder):
