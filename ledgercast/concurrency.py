@@ -21,7 +21,7 @@ def concurrently(
 
     Results keep the order of the items. After a failure, items that have not started are given up.
     """
-    with ThreadPoolExecutor(limit or int(spark.conf.get(PARALLEL_JOBS_SETTING, "8"))) as pool:
+    with ThreadPoolExecutor(limit or int(spark.conf.get(PARALLEL_JOBS_SETTING, "16"))) as pool:
         try:
             futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
             return [future.result() for future in futures]

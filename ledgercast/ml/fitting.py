@@ -10,21 +10,22 @@ import math
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from decimal import Decimal
+from functools import cached_property, partial
+from threading import Lock
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgercast.ml import vectors
-from ledgercast.operators.frames import cached, conform, union_by_name
+from ledgercast.operators.frames import conform, select_columns, union_by_name
 from ledgercast.schemas import ddl
-from ledgercast.sources.folders import Location, scratch_folder
+from ledgercast.sources.folders import Location, checkpoint, scratch_folder
 
 # A task gets at least the first number of rows, to be worth starting, and at most about the second.
 _ROWS_PER_TASK = (10_000, 500_000)
@@ -45,6 +46,7 @@ class Sample:
     label_totals: Sequence[int | Decimal] = ()
     checksum: int = 0
     model_id: int = 0
+    _ordering: Any = field(default_factory=Lock, repr=False, compare=False)
 
     def label_total(self, position: int = 0) -> int | Decimal:
         return self.label_totals[position] if self.size else 0
@@ -64,10 +66,19 @@ class Sample:
         most, fewest = (math.ceil(self.size / rows) for rows in _ROWS_PER_TASK)
         return max(fewest, min(most, _TASKS_BEFORE_GROWING), 1)
 
-    def cached(self, *columns: str) -> AbstractContextManager[DataFrame]:
-        """The features and some SQL ``columns``, cached in a fixed order, so that seeded fits can be repeated."""
-        spread = self.rows().repartition(self.tasks, "row_hash") if self.tasks > 1 else self.rows().coalesce(1)
-        return cached(spread.sortWithinPartitions("row_hash").selectExpr("features", *columns))
+    def for_fitting(self, *columns: str) -> DataFrame:
+        """The features and some SQL ``columns`` in a fixed order, so that seeded fits can be repeated.
+
+        The rows are checkpointed once for all fits, because MLlib sends their lineage out with every level of a tree.
+        """
+        with self._ordering:
+            return self._ordered.selectExpr("features", *columns)
+
+    @cached_property
+    def _ordered(self) -> DataFrame:
+        rows = select_columns(self.rows(), ("row_hash", "features", "label", "labels", "fold"), strict=False)
+        spread = rows.repartition(self.tasks, "row_hash") if self.tasks > 1 else rows.coalesce(1)
+        return checkpoint(spread.sortWithinPartitions("row_hash"))
 
 
 @dataclass(frozen=True)
@@ -75,19 +86,16 @@ class ModelRows:
     """The values of one model's key columns, and its samples."""
 
     key: Mapping[str, Any]
-    model_id: int
-    folder: Location
-    schema: StructType
-    summaries: Mapping[str, Mapping[str, Any]]
+    samples: Mapping[str, Sample]
+    no_rows: Sample
 
     def sample(self, stage: str) -> Sample:
-        summary = self.summaries.get(stage, {})
-        return Sample(self.folder / f"sample={stage}", self.schema, model_id=self.model_id, **summary)
+        return self.samples.get(stage, self.no_rows)
 
     @property
     def content(self) -> frozenset[tuple[str, int, int]]:
         """Equal for models that have the same rows, features and labels in every stage."""
-        return frozenset((stage, facts["size"], facts["checksum"]) for stage, facts in self.summaries.items())
+        return frozenset((stage, sample.size, sample.checksum) for stage, sample in self.samples.items())
 
 
 def split_by_model(
@@ -116,16 +124,14 @@ def split_by_model(
         .agg(F.collect_list(F.struct("sample", "summary")).alias("samples"), F.sum("summary.size").alias("size"))
         .collect()
     )
-    return [
-        ModelRows(
-            model.key.asDict(recursive=True),
-            model.model_id,
-            folder / f"model_id={model.model_id}",
-            rows.schema,
-            {stage: summary.asDict() for stage, summary in model.samples},
-        )
-        for model in sorted(models, key=lambda model: (-model.size, model.model_id))
-    ]
+
+    def described(model: Row) -> ModelRows:
+        own = folder / f"model_id={model.model_id}"
+        sample = partial(Sample, schema=rows.schema, model_id=model.model_id)
+        samples = {stage: sample(own / f"sample={stage}", **facts.asDict()) for stage, facts in model.samples}
+        return ModelRows(model.key.asDict(recursive=True), samples, sample(own))
+
+    return [described(model) for model in sorted(models, key=lambda model: (-model.size, model.model_id))]
 
 
 def group_alike(models: Iterable[ModelRows]) -> list[list[ModelRows]]:

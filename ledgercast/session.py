@@ -13,6 +13,9 @@ SETTINGS = {
     # Hundreds of models share the same generated code, and nobody reads their plans in full.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
+    # Every level of a tree makes three tiny broadcasts, and each of them allocates a whole block.
+    "spark.broadcast.blockSize": "256k",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # With one session there is nothing to isolate, and isolation slows every compilation of generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",

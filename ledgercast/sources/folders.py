@@ -129,15 +129,17 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(target.uri)
 
 
-def materialize_buckets(frame: DataFrame, purpose: str, key: str, compression: str = "snappy") -> DataFrame:
+def materialize_buckets(
+    frame: DataFrame, purpose: str, key: str, compression: str = "snappy", buckets: int | None = None
+) -> DataFrame:
     """Like ``materialize``, but in buckets of ``key``: grouping or joining on that key then moves no stored row.
 
-    There is a bucket for each shuffle partition. Every task writes a file for each bucket that it has rows of, so
-    the frame should be partitioned by the key, or have few keys in a task.
+    By default there is a bucket for each shuffle partition. Every task writes a file for each bucket that it has
+    rows of, so the frame should be partitioned by the key, or have few keys in a task.
     """
     spark, name = frame.sparkSession, f"ledgercast_{uuid.uuid4().hex}"
     target = scratch_folder(spark, purpose) / "rows"
-    writer = frame.write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key)
+    writer = frame.write.bucketBy(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), key)
     writer.saveAsTable(name, "parquet", path=target.qualified(), compression=compression)
     try:
         return spark.table(name)
@@ -146,6 +148,14 @@ def materialize_buckets(frame: DataFrame, purpose: str, key: str, compression: s
         spark.sql(f"DROP TABLE {name}")
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage in the shared scratch space, and keep its partitions and the order within them."""
+    context, root = frame.sparkSession.sparkContext, _scratch_root(frame.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root.uri)
+    return frame.checkpoint()
+
+
 def output_folder(spark: SparkSession, uri: str | None) -> Location:
     """The given folder, or scratch space for a caller who only wants the returned rows."""
     return Location(spark, uri) if uri else scratch_folder(spark, "output")
