@@ -12,14 +12,18 @@ from ledgercast.features.matrices import summarize_bookings
 from ledgercast.functions.periods import booked_by
 from ledgercast.operators import cleaning
 from ledgercast.operators.closing import NOTHING_CLOSED, LedgerCalendar, monthly_totals
+from ledgercast.operators.frames import estimated_bytes
 from ledgercast.operators.lookups import COMPANY_ATTRIBUTES
 from ledgercast.operators.planning import HOLDING, clean_plan
 from ledgercast.sources.exports import accepted_lines, parse_export_files
-from ledgercast.sources.folders import Location, materialize
+from ledgercast.sources.folders import Location, materialize_buckets
 from ledgercast.sources.ledger_store import LedgerStore, SourceWindow
 from ledgercast.sources.prediction_report import type_report
 from ledgercast.sources.tables import LEDGER_STORE, find_store, read_ledger, read_plan, read_table, table_location
 
+# The summary of this much ledger is one task's work. Spark allows no more buckets than the second number.
+_LEDGER_BYTES_PER_BUCKET, _MOST_BUCKETS = 2**28, 100_000
+
 
 class Book:
     """Each frame is planned on first use and joins only the lookups that it needs."""
@@ -121,8 +125,11 @@ class Book:
 
     @cached_property
     def stored_summary(self) -> DataFrame:
-        """The booking summary, materialized, so that one pass over the ledger serves all parts of both matrices."""
-        return materialize(self.booking_summary, "booking-summary")
+        """The booking summary, stored by client, so that one pass over the ledger serves all parts of both matrices."""
+        cores = self.folder.spark.sparkContext.defaultParallelism
+        buckets = min(max(estimated_bytes(self.ledger) // _LEDGER_BYTES_PER_BUCKET, cores), _MOST_BUCKETS)
+        by_client = self.booking_summary.repartition(buckets, "client_number")
+        return materialize_buckets(by_client, "booking-summary", "client_number", buckets=buckets)
 
     @cached_property
     def holding_revenue(self) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.config import PRODUCT_CSR_COLUMNS
-from ledgercast.features.breadth import BREADTH_FEATURES, client_breadth
+from ledgercast.features.breadth import BREADTH_FEATURES, add_book_shares, client_holdings
 from ledgercast.features.catalogue import billing_volumes, revenue_mix
 from ledgercast.features.definitions import CLIENT_PRODUCT, Feature, quarterly_features
-from ledgercast.features.trends import QUARTER_GROWTH, RENEWAL_RATIO, YEAR_GROWTH, add_trends
+from ledgercast.features.trends import QUARTER_GROWTH, RENEWAL_RATIO, YEAR_GROWTH, add_client_trends, add_product_trends
 from ledgercast.functions.ledger import is_csr, model_segment
 from ledgercast.functions.numeric import round_half_even, total
 from ledgercast.functions.periods import QUARTER, Quarter, booked_by, with_quarter
@@ -21,6 +21,7 @@ from ledgercast.operators.cleaning import CLIENT_BOOK, by_account
 from ledgercast.operators.closing import LedgerCalendar
 from ledgercast.operators.frames import select_matching
 from ledgercast.operators.grouping import group_modes
+from ledgercast.operators.joins import join_within_clients
 from ledgercast.operators.lookups import COMPANY_ATTRIBUTES
 from ledgercast.operators.planning import HOLDING
 from ledgercast.operators.reshaping import to_wide
@@ -49,19 +50,27 @@ def summarize_bookings(consolidated: DataFrame, as_of: Quarter) -> DataFrame:
     return quarterly_features(closed, [*revenue_mix(), *billing_volumes(), *facts], _SUMMARY_KEYS)
 
 
-def feature_panel(summary: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The 30 features per client, product and quarter, separately for each value of ``within``."""
+def feature_panel(summary: DataFrame, within: Sequence[str], traits: DataFrame | None = None) -> DataFrame:
+    """The 30 features per client, product and quarter, separately for each value of ``within``.
+
+    ``traits`` are further columns per client and quarter. All that concerns one client comes first, so a summary that
+    is stored by client is not shuffled until companies and products are looked up.
+    """
     keys = (*within, *CLIENT_PRODUCT, *QUARTER)
     sums = {feature.name: total(feature.name) for feature in revenue_mix()}
     sums |= {feature.name: F.sum(feature.name) for feature in billing_volumes()}
     panel = summary.groupBy(*keys).agg(
         *(column.alias(name) for name, column in sums.items()), total("net_revenue").alias("csr_revenue")
     )
+    panel, client = add_client_trends(panel, _TRENDS, within), (*within, *QUARTER)
+    for facts in filter(None, (client_holdings(summary, within), traits)):
+        panel = join_within_clients(panel, facts, client)
+    described = feature_names(traits, keys) if traits else ()
     return (
-        add_trends(panel, summary, _TRENDS, within)
-        .join(client_breadth(summary, within), [*within, "client_number", *QUARTER], "left")
+        panel.transform(add_book_shares, summary, within)
+        .transform(add_product_trends, summary, _TRENDS, within)
         .fillna(0, BREADTH_FEATURES)
-        .select(*keys, *sums, *BREADTH_FEATURES, *(name for trend in _TRENDS for name in trend.columns))
+        .select(*keys, *described, *sums, *BREADTH_FEATURES, *(name for trend in _TRENDS for name in trend.columns))
     )
 
 
@@ -70,17 +79,21 @@ def can_vary(feature: str, quarter: Quarter, known: Collection[Quarter]) -> bool
     return all(trend.base(quarter) in known for trend in _TRENDS if feature in trend.columns)
 
 
+def client_traits(summary: DataFrame) -> DataFrame:
+    """Each client's usual industry and segment, per zone and quarter."""
+    traits = group_modes(summary, ["sales_zone", "client_number", *QUARTER], COMPANY_ATTRIBUTES, weight="bookings")
+    return traits.withColumn("market_segment", model_segment())
+
+
 def attach_client_traits(holdings: DataFrame, summary: DataFrame) -> DataFrame:
-    """Make quarterly rows of holdings into rows of entities: add the client's usual industry and segment."""
-    client = ["sales_zone", "client_number", *QUARTER]
-    traits = group_modes(summary, client, COMPANY_ATTRIBUTES, weight="bookings")
-    joined = holdings.join(traits.withColumn("market_segment", model_segment()), client, "left")
+    """Make quarterly rows of holdings into rows of entities."""
+    joined = holdings.join(client_traits(summary), ["sales_zone", "client_number", *QUARTER], "left")
     return joined.select(*HOLDING, *QUARTER, *COMPANY_ATTRIBUTES, *feature_names(holdings, HOLDING))
 
 
 def forecast_matrix(summary: DataFrame) -> DataFrame:
     """The forecast models' features: one row per entity and quarter of the booking summary."""
-    return attach_client_traits(feature_panel(summary, ["sales_zone"]), summary)
+    return feature_panel(summary, ["sales_zone"], client_traits(summary))
 
 
 def renewal_matrix(summary: DataFrame) -> DataFrame:

@@ -98,42 +98,47 @@ YEAR_GROWTH = Trend("yy_growth_rate_{}", _year_growth)
 GROWTH_SINCE_LAST_ACTIVE_YEAR = Trend("{}_growth", _growth_since_last_active_year)
 
 
-def add_trends(
-    panel: DataFrame, lines: DataFrame, trends: Sequence[Trend], within: Sequence[str] = ()
-) -> DataFrame:
-    """Add trends to a ``panel`` that has the ``revenue_totals`` of ``lines`` per client, product and quarter.
+def add_client_trends(panel: DataFrame, trends: Sequence[Trend], within: Sequence[str] = ()) -> DataFrame:
+    """Add the two client levels of trends to a ``panel`` with ``revenue_totals`` per client, product and quarter.
 
-    Both client levels share one shuffle. The product level is a small table of its own.
+    Both share one shuffle, and need none if the panel is partitioned by client.
     """
+    client = Group((*within, *CLIENT), "client_revenue", "client_renewal")
+    client_totals = {client.revenue: "csr_revenue", client.renewal: "renewal_revenue"}
+    same_period = Window.partitionBy(*client.keys).orderBy("period").rangeBetween(0, 0)
+    return (
+        panel.withColumn("period", row_period())
+        .withColumns({name: F.sum(source).over(same_period) for name, source in client_totals.items()})
+        .transform(_at_level, trends, "client", client)
+        .transform(_at_level, trends, "client_product", Group((*within, *CLIENT_PRODUCT)))
+        .drop("period", *client_totals)
+    )
 
-    def at_level(rows: DataFrame, level: str, group: Group) -> DataFrame:
-        history, formulas = group.history(), {trend.name.format(level): trend.formula(group) for trend in trends}
-        return rows.withColumns(history).withColumns(formulas).drop(*history)
 
+def add_product_trends(
+    panel: DataFrame, lines: DataFrame, trends: Sequence[Trend], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the product level of the trends of ``lines``, which is a small table of its own."""
     product = Group((*within, *PRODUCT))
     products = (
         _quarterly_revenue(lines, product.keys)
         .withColumn("period", row_period())
-        .transform(at_level, "product", product)
+        .transform(_at_level, trends, "product", product)
         .drop("period", product.revenue, product.renewal)
     )
-    client = Group((*within, *CLIENT), "client_revenue", "client_renewal")
-    client_totals = {client.revenue: "csr_revenue", client.renewal: "renewal_revenue"}
-    same_period = Window.partitionBy(*client.keys).orderBy("period").rangeBetween(0, 0)
-    clients = (
-        panel.withColumn("period", row_period())
-        .withColumns({name: F.sum(source).over(same_period) for name, source in client_totals.items()})
-        .transform(at_level, "client", client)
-        .transform(at_level, "client_product", Group((*within, *CLIENT_PRODUCT)))
-    )
-    added = [name for trend in trends for name in trend.columns]
-    return join_null_safe(clients, products, [*product.keys, *QUARTER]).select(*panel.columns, *added)
+    return join_null_safe(panel, products, [*product.keys, *QUARTER])
 
 
 def trend_features(lines: DataFrame, trends: Sequence[Trend]) -> DataFrame:
     """Just the trends, per client, product and quarter with lines."""
-    panel = _quarterly_revenue(lines, CLIENT_PRODUCT)
-    return add_trends(panel, lines, trends).drop("csr_revenue", "renewal_revenue")
+    panel = add_client_trends(_quarterly_revenue(lines, CLIENT_PRODUCT), trends)
+    added = (name for trend in trends for name in trend.columns)
+    return add_product_trends(panel, lines, trends).select(*CLIENT_PRODUCT, *QUARTER, *added)
+
+
+def _at_level(rows: DataFrame, trends: Sequence[Trend], level: str, group: Group) -> DataFrame:
+    history, formulas = group.history(), {trend.name.format(level): trend.formula(group) for trend in trends}
+    return rows.withColumns(history).withColumns(formulas).drop(*history)
 
 
 def _quarterly_revenue(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -87,6 +87,11 @@ def drop_values(frame: DataFrame, column: str, values: Sequence[str] | DataFrame
     return exclude_where(frame, F.col(column).isin(*values))
 
 
+def estimated_bytes(stored: DataFrame) -> int:
+    """The size that Spark assumes for a stored table when it plans. Nothing is read."""
+    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def use_all_cores(stored: DataFrame, spread_by: str) -> DataFrame:
     """Spread a stored table that has fewer input splits than there are cores. A large one is left as it is.
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgercast.operators.frames import estimated_bytes
+
 # A key is hot if it may have more than this share of the rows. There are at most as many as its inverse.
 HOT_SHARE = 0.001
 
@@ -38,6 +40,18 @@ def join_lookup(
     return join_null_safe(spread, lookup.withColumn("_spread", F.hash(*keys)), [*keys, "_spread"], how).drop("_spread")
 
 
+def join_within_clients(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join on ``client_number`` and ``keys`` of which a client has few values, such as zones and quarters.
+
+    Spark wants both sides partitioned by all keys that are compared for equality. The others are therefore compared
+    as a range, and tables that are stored by client are joined where they lie.
+    """
+    other = {key: f"_lookup_{key}" for key in ("client_number", *keys)}
+    wanted = F.struct(*(F.col(other[key]).alias(key) for key in keys))
+    same_keys = (F.col("client_number") == F.col(other["client_number"])) & F.struct(*keys).between(wanted, wanted)
+    return rows.join(lookup.withColumnsRenamed(other).hint("merge"), same_keys, "left").drop(*other.values())
+
+
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """A left ``join_lookup`` whose tasks are even, without adaptive execution, however many rows share a key.
 
@@ -60,4 +74,4 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequenc
 def fits_broadcast(stored: DataFrame) -> bool:
     """Whether Spark takes a table to be small enough to broadcast without being told to."""
     limit = stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(stored) <= limit
