@@ -7,18 +7,16 @@ is left out of the counts that score it, so being in the target is no advantage.
 Every word of every document is in the vocabulary and no n-gram is pruned. Words and n-grams are known by their
 hashes, so neither the vocabulary nor the models are ever held in one place:
 
-1. Documents are stored as blocks of token numbers, each block with the hashes of its own words.
-2. Each block sends the counts of its distinct n-grams to the shards that own them. However common an n-gram
-   is, it arrives only once per block.
-3. Each shard adds up and answers every block with the totals, in the order in which it asked, and with the
-   number of words that it owns.
-4. Each block scores its tokens from the answers.
+1. Documents are stored as blocks of token numbers, each block with the hashes of its own words. Blocks never move.
+2. The blocks send their words through a ``KeyExchange`` once, to count the vocabulary.
+3. Each block sends the counts of its distinct n-grams and gets their totals back. However common an n-gram is,
+   it leaves a block only once.
+4. Each block scores its tokens from those totals.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -26,65 +24,84 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgercast.llm.arrays import bytes_of, offsets_within, owners, starts_of, text_slices
+from ledgercast.llm.arrays import bytes_of, offsets_within, owners, text_slices
+from ledgercast.llm.exchange import REQUESTS, KeyExchange, KeyGroups, Routing
 from ledgercast.llm.varints import pack, unpack
 from ledgercast.llm.words import hash_words, split_tokens
-from ledgercast.sources.folders import materialize
+from ledgercast.operators.joins import join_lookup
+from ledgercast.sources.folders import materialize_buckets
 
 # Stands for the end mark among the hashes of words.
 END = 0
-NGRAMS_PER_SHARD = 2**22
+_KEY_BITS = 63
 
 
 def cross_entropy_difference(
     docs: DataFrame,
-    in_target: str = "in_target",
+    target: str | DataFrame = "in_target",
     order: int = 2,
     prior: float = 200.0,
     block_bytes: int = 2**23,
+    routing: Routing = Routing(),
 ) -> DataFrame:
     """Per document: ``doc_id``, ``in_target``, ``n_tokens``, ``target_bits``, ``background_bits``, ``difference``.
 
-    The bits are mean losses per token, and a lower difference is more like the target, which the boolean column
-    ``in_target`` marks; null is false. Tokens are a text's words and punctuation as written, however rare, and an
-    end mark. After a history h a token has the probability (count(h, token) + prior * p) / (count(h) + prior),
-    where p is that after a history one shorter, and at last its add-one frequency.
+    The bits are mean losses per token, and a lower difference is more like the ``target``. That is a boolean column,
+    in which null is false, or a table of any size that lists the ``doc_id``; a null id is never listed. Tokens are a
+    text's words and punctuation as written, however rare, and an end mark. After a history h a token has the
+    probability (count(h, token) + prior * p) / (count(h) + prior), where p is that after a history one shorter, and
+    at last its add-one frequency.
 
-    A null or empty text is scored on its end mark alone. Repeated rows each count and each get a row, and null
-    ids stay null. Without target documents every difference is 0, and an empty table gives no rows.
-    ``block_bytes`` sets the working memory of a task and does not affect results.
+    A null or empty text is scored on its end mark alone, and a very long one whole. Repeated rows each count and each
+    get a row, and null ids stay null. Other columns are ignored, whatever their names. Without target documents every
+    difference is 0, and an empty table gives no rows. ``block_bytes`` and ``routing`` do not affect results.
     """
     if order not in (1, 2, 3):
         raise ValueError("order must be 1, 2 or 3")
-    rows = docs.select("doc_id", F.col("text").cast("string"), F.col(in_target).eqNullSafe(True).alias("in_target"))
-    id_type = rows.dtypes[0][1]
+    in_target = F.col(target).eqNullSafe(True) if isinstance(target, str) else F.lit(False)
+    rows = docs.select("doc_id", F.col("text").cast("string"), in_target.alias("in_target"))
+    id_type, hops = rows.dtypes[0][1], partial(routing.hops, docs.sparkSession)
     blocks = rows.mapInArrow(
         partial(_encode, block_bytes=block_bytes),
-        f"documents array<struct<doc_id: {id_type}, in_target: boolean, n_tokens: long>>, words binary, tokens binary",
+        f"documents array<struct<doc_id: {id_type}, in_target: boolean, n_tokens: long>>, "
+        "n_words long, words binary, tokens binary",
     )
-    blocks = materialize(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    blocks = materialize_buckets(blocks.withColumn("block", F.monotonically_increasing_id()), "tokens", "block", "zstd")
+    if not isinstance(target, str):
+        blocks = _mark_listed(blocks, target)
 
     sizes = blocks.select(F.inline("documents")).selectExpr(
         "count_if(in_target)", "count(*)", "sum(if(in_target, n_tokens, 0))", "sum(n_tokens)"
     )
     documents, tokens = np.reshape([size or 0 for size in sizes.first()], (2, 2))
-    shards = max(ceil(tokens[1] * order / NGRAMS_PER_SHARD), docs.sparkSession.sparkContext.defaultParallelism)
-    models = _Models(order, prior, shards, documents, tokens)
+    census = KeyExchange(_KEY_BITS, hops(blocks.agg(F.sum("n_words")).first()[0] or 0))
+    words = blocks.select("block", "words").mapInArrow(partial(_list_words, census=census), REQUESTS)
+    exchange = KeyExchange(_KEY_BITS, hops(tokens[1] * order), (np.add, np.add))
+    models = _Models(order, prior, exchange, census.count_keys(words), documents, tokens)
 
-    requests = blocks.mapInArrow(models.request_counts, "shard long, block long, keys binary, counts binary")
-    answers = requests.groupBy("shard").applyInArrow(
-        lambda sent: _answer(sent, order), "block long, shard long, totals binary, n_words long"
-    )
+    replies = exchange.replies(blocks.mapInArrow(models.request_counts, REQUESTS)).groupBy("asker")
     schema = f"doc_id {id_type}, in_target boolean, n_tokens long, target_bits double, background_bits double"
-    asked = blocks.select("documents", "words", "tokens", F.col("block").alias("asker")).groupBy("asker")
-    scores = asked.cogroup(answers.groupBy("block")).applyInArrow(lambda own, told: models.score(own, told), schema)
+    scores = blocks.groupBy("block").cogroup(replies).applyInArrow(lambda own, told: models.score(own, told), schema)
     return scores.withColumn("difference", F.col("target_bits") - F.col("background_bits"))
 
 
+def _mark_listed(blocks: DataFrame, listed: DataFrame) -> DataFrame:
+    """The blocks with their listed documents in the target. Only ids are shuffled."""
+    marks = listed.select("doc_id", F.lit(True).alias("listed")).distinct()
+    documents = blocks.select("block", F.posexplode("documents")).select("*", "col.doc_id")
+    marked = F.struct("pos", F.col("col").withField("in_target", F.col("listed").isNotNull()).alias("document"))
+    lists = (
+        join_lookup(documents, marks, ["doc_id"], spread_nulls_by="block")
+        .groupBy("block")
+        .agg(F.sort_array(F.collect_list(marked))["document"].alias("documents"))
+    )
+    return blocks.drop("documents").join(materialize_buckets(lists, "targets", "block").hint("shuffle_hash"), "block")
+
+
 class _Block:
     """The distinct n-grams of a stored block. ``ngrams[k]`` numbers the one of k + 1 tokens ending at each token."""
 
-    def __init__(self, stored: pa.RecordBatch, order: int, shards: int):
+    def __init__(self, stored: pa.RecordBatch, order: int):
         self.documents = pa.RecordBatch.from_struct_array(stored["documents"].flatten())
         self.lengths = self.documents["n_tokens"].to_numpy()
         self.in_target = np.repeat(self.documents["in_target"].to_numpy(zero_copy_only=False), self.lengths)
@@ -92,15 +109,14 @@ class _Block:
         self.opens_document = position == 0
 
         words = bytes_of(stored["words"])[0].view("<u8")
-        hashes, keys, self.ngrams, span = 0, [], [], _keys_per_length(order)
+        hashes, keys = 0, []
         for back in range(order):
             hashes = pd.util.hash_array(hashes + np.where(position < back, END, words[np.roll(tokens, back)]))
-            distinct, numbers = np.unique((hashes % span).astype(np.int64), return_inverse=True)
-            self.ngrams.append((numbers + sum(map(len, keys))).astype(np.int32))
-            keys.append(distinct + back * span)
-        self.keys = np.concatenate(keys)
-        self.shards = (self.keys % shards).astype(np.min_scalar_type(shards))
-        self.asking_order = np.argsort(self.shards, kind="stable")
+            # Each length of n-gram has the keys of one remainder to itself.
+            keys.append((hashes % (2**_KEY_BITS // order) * order + back).view(np.int64))
+        groups = KeyGroups(np.concatenate(keys))
+        self.keys = groups.distinct
+        self.ngrams = groups.spread(np.arange(len(self.keys), dtype=np.int32)).reshape(order, -1)
 
     def uses_in_own_document(self, ngrams: np.ndarray) -> np.ndarray:
         numbers, _ = pd.factorize(owners(self.lengths) * len(self.keys) + ngrams)
@@ -113,74 +129,45 @@ class _Models:
 
     order: int
     prior: float
-    shards: int
+    exchange: KeyExchange
+    vocabulary_size: int
     documents: np.ndarray
     tokens: np.ndarray
 
     def request_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stored in (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows)):
-            block = _Block(stored, self.order, self.shards)
-            counts = np.zeros((len(block.keys), 2), np.int32)
-            for ngrams in block.ngrams:
-                counts[:, 0] += np.bincount(ngrams[block.in_target], minlength=len(counts))
-                counts[:, 1] += np.bincount(ngrams, minlength=len(counts))
-            # Every shard is asked, even for nothing, because the answers add up to the size of the vocabulary.
-            sizes = np.bincount(block.shards, minlength=self.shards)
-            firsts = starts_of(sizes)[sizes > 0]
-            keys = block.keys[block.asking_order]
-            gaps = np.diff(keys, prepend=0)
-            gaps[firsts] = keys[firsts]
-            yield pa.record_batch(
-                {
-                    "shard": np.arange(self.shards),
-                    "block": pa.repeat(stored["block"][0], self.shards),
-                    "keys": pack(gaps, sizes),
-                    "counts": pack(counts[block.asking_order].ravel(), 2 * sizes),
-                }
-            )
-
-    def score(self, stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(stored.combine_chunks().to_batches()[0], self.order, self.shards)
-        vocabulary_size = answers["n_words"].to_numpy().sum()
-        totals = np.empty((2, len(block.keys)))
-        totals[:, block.asking_order] = unpack(answers.sort_by("shard")["totals"].combine_chunks())[0].reshape(-1, 2).T
+            block = _Block(stored, self.order)
+            counted = (block.ngrams[:, block.in_target], block.ngrams)
+            counts = (np.bincount(ngrams.ravel(), minlength=len(block.keys)) for ngrams in counted)
+            yield self.exchange.ask(stored["block"][0].as_py(), block.keys, *counts)
+
+    def score(self, stored: pa.Table, replies: pa.Table) -> pa.Table:
+        block, totals = _Block(stored.combine_chunks().to_batches()[0], self.order), self.exchange.totals(replies).T
         own_uses = [block.uses_in_own_document(ngrams) for ngrams in block.ngrams]
         scores = block.documents
         for model, (name, counted) in enumerate([("target_bits", block.in_target), ("background_bits", True)]):
             elsewhere = [totals[model][ngrams] - own * counted for ngrams, own in zip(block.ngrams, own_uses)]
-            losses = -np.log2(self._probabilities(block, model, counted, elsewhere, vocabulary_size))
+            losses = -np.log2(self._probabilities(block, model, counted, elsewhere))
             scores = scores.append_column(name, pa.array(np.bincount(owners(block.lengths), losses) / block.lengths))
         return pa.Table.from_batches([scores])
 
     def _probabilities(
-        self, block: _Block, model: int, counted: np.ndarray | bool, counts: list[np.ndarray], vocabulary_size: int
+        self, block: _Block, model: int, counted: np.ndarray | bool, counts: list[np.ndarray]
     ) -> np.ndarray:
         """Each token's probability from the ``counts`` of other documents; ``counted`` marks the model's own."""
         scale = self.tokens[0] / max(self.tokens[model], 1)
         other_tokens = self.tokens[model] - np.repeat(block.lengths, block.lengths) * counted
-        probabilities = (scale * counts[0] + 1) / (scale * other_tokens + vocabulary_size)
+        probabilities = (scale * counts[0] + 1) / (scale * other_tokens + self.vocabulary_size)
         for shorter, longer in zip(counts, counts[1:]):
             histories = np.where(block.opens_document, self.documents[model] - counted, np.roll(shorter, 1))
             probabilities = (scale * longer + self.prior * probabilities) / (scale * histories + self.prior)
         return probabilities
 
 
-def _keys_per_length(order: int) -> int:
-    """Each length of n-gram has a range of keys to itself, and single words have the lowest."""
-    return (2**63 - 1) // order
-
-
-def _answer(requests: pa.Table, order: int) -> pa.Table:
-    """Add up one shard's counts, and tell each block the totals of the n-grams that it sent and the shard's words."""
-    gaps, sizes = unpack(requests["keys"].combine_chunks())
-    # The running sum may wrap around; its differences are exact all the same.
-    running = np.r_[0, np.cumsum(gaps)]
-    numbers, keys = pd.factorize(running[1:] - np.repeat(running[starts_of(sizes)], sizes))
-    counts = unpack(requests["counts"].combine_chunks())[0].reshape(-1, 2)
-    for column in counts.T:
-        column[:] = np.bincount(numbers, column)[numbers]
-    answers = requests.select(["block", "shard"]).append_column("totals", pack(counts.ravel(), 2 * sizes))
-    return answers.append_column("n_words", pa.repeat(np.count_nonzero(keys < _keys_per_length(order)), len(sizes)))
+def _list_words(batches: Iterator[pa.RecordBatch], census: KeyExchange) -> Iterator[pa.RecordBatch]:
+    for stored in (row for batch in batches for row in batch.to_pylist()):
+        keys = np.frombuffer(stored["words"], "<u8") >> (64 - _KEY_BITS)
+        yield census.ask(stored["block"], KeyGroups(keys.view(np.int64)).distinct)
 
 
 def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -194,6 +181,7 @@ def _encode(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
         yield pa.record_batch(
             {
                 "documents": pa.ListArray.from_arrays([0, len(documents)], documents),
+                "n_words": [len(words)],
                 "words": [words[commonest_first].astype("<i8").tobytes()],
                 "tokens": pack(tokens, np.array([len(tokens)])),
             }

@@ -15,7 +15,6 @@ from ledgercast.llm.licenses import scan_licenses
 from ledgercast.llm.lm_scoring import cross_entropy_difference
 from ledgercast.llm.mixing import mix_sources, temperature_weights
 from ledgercast.llm.pii import VERIFIED_KINDS, find_personal_data, train_pii_model
-from ledgercast.llm.rows import flag_listed
 from ledgercast.llm.simhash import near_duplicates
 from ledgercast.llm.substring_dedup import remove_repeated_passages
 from ledgercast.sources.folders import output_folder
@@ -94,8 +93,7 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def target_likeness(spark: SparkSession, folder: str) -> DataFrame:
     """How much better than the whole corpus its good, non-toxic labelled documents predict each document."""
     good = read_corpus_table(spark, folder, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1")
-    docs = read_corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return cross_entropy_difference(flag_listed(docs, good, "in_target"))
+    return cross_entropy_difference(read_corpus_table(spark, folder, "documents"), target=good)
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

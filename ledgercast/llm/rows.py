@@ -72,17 +72,6 @@ class IdFilter:
         return probed.where(maybe).drop(slot, word), probed.where(~maybe).drop(slot, word)
 
 
-def flag_listed(docs: DataFrame, listed: DataFrame, flag: str) -> DataFrame:
-    """Add the boolean ``flag``: whether ``listed`` has the row's ``doc_id``. A null id is never listed.
-
-    The list may be of any size, so it is never broadcast. The rows that may be on it are joined once and stored.
-    """
-    maybe, unlisted = IdFilter(listed).split(docs.drop(flag))
-    marks = listed.select("doc_id", F.lit(True).alias(flag)).distinct()
-    checked = materialize(maybe.join(marks.hint("merge"), "doc_id", "left").fillna(False, [flag]), "flagged")
-    return unlisted.withColumn(flag, F.lit(False)).unionByName(checked)
-
-
 def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
     """The documents, with all their columns, but for those that ``listed`` names by ``doc_id`` and ``row_key``."""
     key = private_name("key")

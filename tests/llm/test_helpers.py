@@ -75,8 +75,6 @@ def test_an_overfull_id_filter_changes_no_result(spark, filter_words):
     listed = docs.where("doc_id % 2 = 0 AND text = 'a' OR doc_id IS NULL").withColumn("row_key", rows.row_key())
     staying = [(0, "b"), (1, "a"), *((number, "a") for number in range(1, 200, 2))]
     assert tuples(rows.drop_listed(docs, listed), "doc_id", "text") == staying
-    flagged = rows.flag_listed(docs, listed.union(listed), "kept")
-    assert tuples(flagged.groupBy("kept").count()) == [(False, 102), (True, 101)]
 
 
 @pytest.mark.parametrize("edges_per_task", [1, 100, 10_000])

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgercast.llm import queries
+from ledgercast.llm.exchange import Routing
 from ledgercast.llm.lm_scoring import cross_entropy_difference
 from tests.llm.support import documents, in_order, prose
 from tests.support import area_under_curve, tuples
@@ -45,11 +46,11 @@ def plain_scores(rows, order: int, prior: float) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 2**20), (2, 300), (3, 1000)])
-def test_scores_match_models_counted_without_the_document(spark, order, block_bytes):
+@pytest.mark.parametrize(("order", "block_bytes", "fan_out"), [(1, 2**20, 1024), (2, 300, 4), (3, 1000, 1024)])
+def test_scores_match_models_counted_without_the_document(spark, order, block_bytes, fan_out):
     rows = [(n, prose(n % 17, 10 + 3 * n, language), language) for n, language in enumerate(["north", "south"] * 12)]
     rows += [(30, None, "north"), (31, "", None), (None, "th er th er", "north"), rows[0]]
-    found = tuples(scored(spark, rows, order=order, prior=3.0, block_bytes=block_bytes))
+    found = tuples(scored(spark, rows, order=order, prior=3.0, block_bytes=block_bytes, routing=Routing(200, fan_out)))
     assert len(found) == len(rows)
     for row, expected in zip(found, in_order(plain_scores(rows, order, 3.0))):
         assert row[:3] == expected[:3] and row[3:] == pytest.approx((*expected[3:], expected[3] - expected[4]))
@@ -70,6 +71,12 @@ def test_unmarked_texts_like_the_target_score_lowest_however_long(spark):
     assert max(row[1] for row in found[::2]) < min(row[1] for row in found[1::2]) and found[0][2] == 200_001
 
 
+def test_the_target_may_be_a_list_of_ids(spark):
+    rows = [(n, prose(n % 5, 20), "north" if n % 3 == 0 else None) for n in range(20)] + [(None, "a", None)]
+    listed = documents(spark, [(n, None) for n in [None, 0, 0, 99, *range(3, 20, 3)]])
+    assert tuples(cross_entropy_difference(documents(spark, rows), listed)) == tuples(scored(spark, rows))
+
+
 def test_without_a_target_or_without_rows(spark):
     assert tuples(scored(spark, [(1, "a b", "south"), (2, None, None)]), "difference") == [(0,), (0,)]
     assert scored(spark, []).isEmpty()
