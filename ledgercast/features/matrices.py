@@ -14,10 +14,10 @@ from ledgercast.features.breadth import BREADTH_FEATURES, add_book_shares, clien
 from ledgercast.features.catalogue import billing_volumes, revenue_mix
 from ledgercast.features.definitions import CLIENT_PRODUCT, Feature, quarterly_features
 from ledgercast.features.trends import QUARTER_GROWTH, RENEWAL_RATIO, YEAR_GROWTH, add_client_trends, add_product_trends
-from ledgercast.functions.ledger import is_csr, model_segment
+from ledgercast.functions.ledger import is_csr, model_segment, product_bucket
 from ledgercast.functions.numeric import round_half_even, total
 from ledgercast.functions.periods import QUARTER, Quarter, booked_by, with_quarter
-from ledgercast.operators.cleaning import CLIENT_BOOK, by_account
+from ledgercast.operators.cleaning import CLIENT_BOOK
 from ledgercast.operators.closing import LedgerCalendar
 from ledgercast.operators.frames import select_matching
 from ledgercast.operators.grouping import group_modes
@@ -102,7 +102,8 @@ def renewal_matrix(summary: DataFrame) -> DataFrame:
     Every feature is summed over the client's product buckets, ratios too, so it also reflects how many of
     them the client holds. CSR revenue is kept apart by bucket, since labels and sizes come from it.
     """
-    panel = feature_panel(by_account(summary), ["recurring"])
+    accounts = summary.withColumns({"product_line_nm": product_bucket(), "recurring": ~F.col("non_recurring_flag")})
+    panel = feature_panel(accounts, ["recurring"])
     types = dict(panel.dtypes)
 
     def summed(name: str) -> Column:

@@ -5,6 +5,7 @@ quarter, and it and all earlier ones are closed. Only closed quarters feed model
 """
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,9 +79,9 @@ def history_quarters(base_year: int) -> list[Quarter]:
     return quarters_of(range(base_year, base_year - HISTORY_YEARS, -1))
 
 
-def monthly_totals(lines: DataFrame) -> DataFrame:
+def monthly_totals(lines: DataFrame, by: Sequence[str] = ("fcs_department_cd",)) -> DataFrame:
     """Lines, net and CSR revenue per month and department: all that calendars and control totals need of a ledger."""
-    months = lines.groupBy("ledger_year", "ledger_month", "fcs_department_cd")
+    months = lines.groupBy("ledger_year", "ledger_month", *by)
     return months.agg(*line_totals(), total("net_revenue", is_csr()).alias("csr_revenue"))
 
 

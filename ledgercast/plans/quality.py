@@ -18,7 +18,7 @@ def as_of_quarter(spark: SparkSession, folder: str) -> DataFrame:
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly lines and revenue of the raw, the cleaned and the consolidated ledger."""
     book = Book(spark, folder)
-    cleaned, consolidated = map(monthly_totals, (book.cleaned, consolidate(book.cleaned)))
+    cleaned, consolidated = (monthly_totals(lines, by=()) for lines in (book.cleaned, consolidate(book.cleaned)))
     return quality.control_totals({"raw": book.months, "cleaned": cleaned, "consolidated": consolidated})
 
 

@@ -15,7 +15,7 @@ from ledgercast.operators.ranking import percentile_ranks
 from ledgercast.operators.revenue_reports import zone_revenue
 from ledgercast.plans import cleaning, features, models, reports, training
 from ledgercast.session import derive_session
-from tests.support import table
+from tests.support import table, tuples
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
