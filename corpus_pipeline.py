@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. Its result is
 written as Parquet and read back, so a lost executor never costs more than a part of one stage. Every stage
-passes all columns of its input on unchanged, whatever their names, and turns no rows into no rows.
+reads texts of any length whole and turns no rows into no rows. The four filters pass all columns on unchanged,
+whatever their names; mixing replaces those that have the name of a column of its schedule.
 """
 
 from pyspark.sql import DataFrame, SparkSession
