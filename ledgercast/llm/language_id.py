@@ -5,8 +5,9 @@ tokenisation that suits another. Pieces do not cross white space; the sum theref
 distinct word of a batch is scored once. Texts are lower-cased, and every word is read with a leading space.
 """
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -15,31 +16,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import limit_batch_bytes, text_slices
-from ledgercast.llm.segmentation import Vocabulary, read_pieces
+from ledgercast.llm.segmentation import WORD_BYTES_AT_ONCE, Vocabulary, read_pieces
 from ledgercast.sources.folders import materialize
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 TEXT_BYTES_AT_ONCE = 2**22
-WORD_BYTES_AT_ONCE = 2**17
+LANGUAGES_AT_ONCE = 16
+TRAINING_WORD_LETTERS = 256
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities with a row per piece and a column per language, and the languages' log priors."""
+    """The languages, their log priors and, for each that has words, the pieces that it uses with their shares."""
 
     vocabulary: Vocabulary
     languages: tuple[str, ...]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    shares: Mapping[str, tuple[np.ndarray, np.ndarray]]
+    smoothing: float
+
+    def log_probabilities(self, language: str) -> np.ndarray:
+        """Of every piece. A language without words finds all equally likely."""
+        probabilities = np.full(self.vocabulary.size, 1 / self.vocabulary.size)
+        if language in self.shares:
+            pieces, shares = self.shares[language]
+            probabilities *= self.smoothing
+            probabilities[pieces] += (1 - self.smoothing) * shares
+        return np.log(probabilities)
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Texts by languages."""
-        words, occurrences, text_numbers = _distinct_words(texts)
-        by_word = np.empty((len(self.languages), len(words)))
-        for part in text_slices(words, WORD_BYTES_AT_ONCE):
-            by_word[:, part] = self.vocabulary.lattice(words[part]).log_likelihoods(self.log_probabilities).T
-        return np.stack([np.bincount(text_numbers, row[occurrences], len(texts)) for row in by_word], axis=1)
+        """Texts by languages, worked out for a group of languages at a time."""
+        (words, occurrences, text_numbers), columns = _distinct_words(texts), []
+        for first in range(0, len(self.languages), LANGUAGES_AT_ONCE):
+            group = list(map(self.log_probabilities, self.languages[first : first + LANGUAGES_AT_ONCE]))
+            by_word = self.vocabulary.log_likelihoods(words, np.stack(group, axis=1)).T.copy()
+            columns += [np.bincount(text_numbers, row[occurrences], len(texts)) for row in by_word]
+        return np.stack(columns, axis=1)
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
         """The likeliest language of each text and its posterior probability."""
@@ -53,17 +65,15 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, pa.array(posterior)], ["lang_pred", "score"])
 
     def expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The expectation step, over one partition of ``lang``, ``word`` and ``occurrences``."""
-        counts = np.zeros_like(self.log_probabilities)
-        for batch in batches:
-            for column, language in enumerate(self.languages):
-                own = batch.filter(pc.equal(batch["lang"], language))
-                for part in text_slices(own["word"], WORD_BYTES_AT_ONCE):
-                    counts[:, column] += self.vocabulary.lattice(own["word"][part]).expected_counts(
-                        self.log_probabilities[:, column].copy(), own["occurrences"][part].to_numpy()
-                    )
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "expected": counts.flat[cells]})
+        """The expectation step, over one partition of ``lang``, ``word`` and ``occurrences`` in order of language."""
+        parts = (batch.filter(pc.equal(batch["lang"], own)) for batch in batches for own in batch["lang"].unique())
+        for language, run in groupby(parts, lambda part: part["lang"][0].as_py()):
+            log_probabilities, counts = self.log_probabilities(language), np.zeros(self.vocabulary.size)
+            for some in (words[part] for words in run for part in text_slices(words["word"], WORD_BYTES_AT_ONCE)):
+                lattice = self.vocabulary.lattice(some["word"])
+                counts += lattice.expected_counts(log_probabilities, some["occurrences"].to_numpy())
+            used = np.flatnonzero(counts)
+            yield pa.record_batch({"lang": pa.repeat(language, len(used)), "piece": used, "expected": counts[used]})
 
 
 def train_language_model(
@@ -77,29 +87,29 @@ def train_language_model(
 
     Each language learns from about ``documents_per_language`` distinct whole texts at most, chosen by their hash.
     Rows with a null text or language teach nothing. ``smoothing`` is the probability spread evenly over all pieces.
+    There may be any number of languages. In training alone, a word of over 256 letters counts as several.
     """
     limit_batch_bytes(labelled.sparkSession)
     rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
-    sizes = dict(rows.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-    vocabulary, documents = Vocabulary(read_pieces(vocabulary_file)), np.array(list(sizes.values()), float)
-    uniform = np.full((vocabulary.size, len(sizes)), -np.log(vocabulary.size))
-    model = LanguageModel(vocabulary, tuple(sizes), np.log(documents / documents.sum()), uniform)
-    if not sizes:
+    sizes = rows.groupBy("lang").count().toArrow().sort_by("lang")
+    vocabulary, documents = Vocabulary(read_pieces(vocabulary_file)), sizes["count"].to_numpy()
+    languages = tuple(sizes["lang"].to_pylist())
+    model = LanguageModel(vocabulary, languages, np.log(documents / documents.sum()), {}, smoothing)
+    if not languages:
         return model
 
-    language_size = F.create_map(*(F.lit(value) for entry in sizes.items() for value in entry))[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), language_size) < documents_per_language).distinct()
-    words = sample.mapInArrow(_count_words, "lang string, word string, occurrences long")
-    words = materialize(words.groupBy("lang", "word").agg(F.sum("occurrences").alias("occurrences")), "words")
+    sized = rows.join(rows.sparkSession.createDataFrame(sizes), "lang")
+    sample = sized.where(F.pmod(F.xxhash64("text"), "count") < documents_per_language).drop("count").distinct()
+    words = sample.mapInArrow(_count_words, "lang string, word string, occurrences long").groupBy("lang", "word")
+    words = materialize(words.agg(F.sum("occurrences").alias("occurrences")).sortWithinPartitions("lang"), "words")
     for _ in range(iterations):
-        expected = words.mapInArrow(model.expected_counts, "cell long, expected double")
-        totals = expected.groupBy("cell").agg(F.sum("expected").alias("expected")).toArrow()
-        counts = np.full_like(uniform, 1e-12)
-        counts.flat[totals["cell"].to_numpy()] += totals["expected"].to_numpy()
-        probabilities = (1 - smoothing) * counts / counts.sum(axis=0) + smoothing / vocabulary.size
-        model = replace(model, log_probabilities=np.log(probabilities))
+        expected = words.mapInArrow(model.expected_counts, "lang string, piece long, expected double")
+        totals = expected.groupBy("lang", "piece").agg(F.sum("expected").alias("expected")).toArrow().to_pandas()
+        shares = {
+            language: (own["piece"].to_numpy(np.int32), own["expected"].to_numpy() / own["expected"].sum())
+            for language, own in totals.groupby("lang")
+        }
+        model = replace(model, shares=shares)
     return model
 
 
@@ -114,13 +124,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.select("doc_id", _prediction(model).alias("prediction")).select("doc_id", "prediction.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, wanted: Collection[str] | None = None
+) -> DataFrame:
     """The rows, with all their columns unchanged, whose language has a probability above ``min_score``.
 
-    Texts that ``identify_languages`` calls ``und`` never stay.
+    If some languages are ``wanted``, it must be one of them. Texts whose language is ``und`` never stay.
     """
     limit_batch_bytes(docs.sparkSession)
-    return docs.where(_prediction(model)["score"] > max(min_score, 0))
+
+    def acceptable(prediction: Column) -> Column:
+        sure = prediction["score"] > max(min_score, 0)
+        return sure if wanted is None else sure & prediction["lang_pred"].isin(list(wanted))
+
+    # As the only element of an array the prediction is made once, however often the condition names it.
+    return docs.where(F.exists(F.array(_prediction(model)), acceptable))
 
 
 def _prediction(model: LanguageModel) -> Column:
@@ -146,5 +164,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             for part in text_slices(texts, TEXT_BYTES_AT_ONCE):
                 words, occurrences, _ = _distinct_words(texts[part])
+                if (pc.max(pc.utf8_length(words)).as_py() or 0) > TRAINING_WORD_LETTERS:
+                    spaced = pc.replace_substring_regex(texts[part], rf"[^\s\pZ]{{{TRAINING_WORD_LETTERS}}}", r"\0 ")
+                    words, occurrences, _ = _distinct_words(spaced)
                 counts = np.bincount(occurrences, minlength=len(words))
                 yield pa.record_batch({"lang": pa.repeat(language, len(words)), "word": words, "occurrences": counts})

@@ -4,17 +4,22 @@ import base64
 import os
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count, islice, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from ledgercast.llm.arrays import bytes_of, offsets_within, owners, starts_of
+from ledgercast.llm.arrays import bytes_of, offsets_within, owners, slices_within, starts_of
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
+# A sweep takes a step for every byte of its longest word, so longer words are swept in chunks of about this size.
+CHUNK_BYTES = 128
+WORD_BYTES_AT_ONCE = 2**17
+
 
 def read_pieces(path: str | None = None) -> list[bytes]:
     """The pieces of a tiktoken rank file; by default of the multilingual one in the folder ``TOKENIZER_DIR``."""
@@ -41,17 +46,17 @@ class Lattice:
 
     def log_likelihoods(self, log_probabilities: np.ndarray) -> np.ndarray:
         """Words by models: the log of the summed probability of all segmentations. Pieces are rows."""
-        return self._sweep(log_probabilities)[self.last_cuts]
+        return self.sweep(log_probabilities)[self.last_cuts]
 
     def expected_counts(self, log_probabilities: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
         """How often one model expects each piece to be used, if the words occur that many times."""
-        before, after = self._sweep(log_probabilities), self._sweep(log_probabilities, backward=True)
+        before, after = self.sweep(log_probabilities), self.sweep(log_probabilities, backward=True)
         word = owners(self.last_cuts - self.first_cuts + 1)[self.sources]
         through = before[self.sources] + log_probabilities[self.pieces] + after[self.targets]
         shares = np.exp(through - before[self.last_cuts][word])
         return np.bincount(self.pieces, shares * occurrences[word], len(log_probabilities))
 
-    def _sweep(self, log_probabilities: np.ndarray, backward: bool = False) -> np.ndarray:
+    def sweep(self, log_probabilities: np.ndarray, backward: bool = False) -> np.ndarray:
         """The forward algorithm, on all words at once: the log probability of reaching each cut."""
         totals = np.full((self.last_cuts[-1] + 1, *log_probabilities.shape[1:]), -np.inf)
         totals[self.last_cuts if backward else self.first_cuts] = 0
@@ -66,6 +71,14 @@ class Lattice:
             yield slice(*sorted(bounds))
 
 
+class _Chunk(NamedTuple):
+    """A part of a word. Earlier pieces may cover its first ``lead`` bytes; its last ``overhang`` belong to the next."""
+
+    text: bytes
+    lead: int
+    overhang: int
+
+
 class Vocabulary:
     """A trie of pieces. Every single byte is a piece as well, so any word has a segmentation."""
 
@@ -78,17 +91,67 @@ class Vocabulary:
             for byte in piece:
                 node = children.setdefault(node * 256 + byte, len(children) + 1)
             ends.append(node)
-        self.size = len(distinct)
+        self.size, self._longest = len(distinct), max(map(len, distinct))
         self._branches = pd.Index(np.fromiter(children, np.int64))
         self._piece_at = np.full(len(children) + 1, -1, np.int32)
         self._piece_at[ends] = np.arange(self.size)
 
-    def lattice(self, words: pa.Array) -> Lattice:
-        """The lattice of one or more non-empty words, found by walking the trie from all their bytes at once."""
+    def log_likelihoods(self, words: pa.Array, log_probabilities: np.ndarray) -> np.ndarray:
+        """Words by models, exactly and in bounded memory for non-empty words of any length."""
+        sizes, found = bytes_of(words)[1], np.empty((len(words), log_probabilities.shape[1]))
+        short = np.flatnonzero(sizes <= 8 * CHUNK_BYTES)
+        for some in (short[part] for part in slices_within(sizes[short], WORD_BYTES_AT_ONCE)):
+            found[some] = self.lattice(words.take(some)).log_likelihoods(log_probabilities)
+        long = np.flatnonzero(sizes > 8 * CHUNK_BYTES)
+        chunks = [self._chunks(word) for word in words.take(long).cast(pa.binary()).to_pylist()]
+        transfers = self._transfers([chunk for word in chunks for chunk in word], log_probabilities)
+        for number, own in zip(long, chunks):
+            reached = np.zeros((1, found.shape[1]))
+            for transfer in islice(transfers, len(own)):
+                reached = np.logaddexp.reduce(reached[:, None] + transfer, axis=0)
+            found[number] = reached[0]
+        return found
+
+    def lattice(self, words: pa.Array, overhangs: np.ndarray | int = 0) -> Lattice:
+        """The lattice of one or more non-empty words. No piece starts in a word's last ``overhangs`` bytes."""
         data, sizes = bytes_of(words)
         word, offset = owners(sizes), offsets_within(sizes)
-        room = sizes[word] - offset
-        first, node, found = np.arange(len(data)), np.zeros(len(data), np.int64), []
+        starts, lengths, pieces = self._edges(data, sizes[word] - offset, offset < (sizes - overhangs)[word])
+        reach = (offset[starts] + lengths).astype(np.min_scalar_type(sizes.max()))
+        order = np.argsort(reach, kind="stable")
+        sources, lengths, reach = (starts + word[starts])[order], lengths[order], reach[order]
+        changes = np.flatnonzero((reach[1:] != reach[:-1]) | (lengths[1:] != lengths[:-1])) + 1
+        first_cuts, steps = starts_of(sizes + 1), np.r_[0, changes, len(order)]
+        return Lattice(first_cuts, first_cuts + sizes, sources, sources + lengths, pieces[order], steps)
+
+    def _chunks(self, word: bytes) -> list[_Chunk]:
+        """A long word, cut where the pieces that lie across the cut reach least far beyond it."""
+        data, furthest = np.frombuffer(word, np.uint8), np.zeros(len(word) + 1, np.int32)
+        for first in range(0, len(word), WORD_BYTES_AT_ONCE):
+            part = data[first : first + WORD_BYTES_AT_ONCE + self._longest]
+            starts, lengths, _ = self._edges(part, np.arange(len(part), 0, -1), np.ones(len(part), bool))
+            np.maximum.at(furthest, first + starts + 1, (first + starts + lengths).astype(np.int32))
+        overhang, cuts = np.maximum.accumulate(furthest) - np.arange(len(furthest), dtype=np.int32), [0]
+        latest = len(word) - CHUNK_BYTES - self._longest
+        while (earliest := cuts[-1] + int(overhang[cuts[-1]]) + CHUNK_BYTES // 2) < latest:
+            cuts.append(earliest + int(overhang[earliest : earliest + CHUNK_BYTES].argmin()))
+        bounds = pairwise([*cuts, len(word)])
+        return [_Chunk(word[start : stop + overhang[stop]], overhang[start], overhang[stop]) for start, stop in bounds]
+
+    def _transfers(self, chunks: list[_Chunk], log_probabilities: np.ndarray) -> Iterator[np.ndarray]:
+        """For each chunk, the log probability of going from each cut where it can be entered to each beyond it."""
+        costs = np.array([len(chunk.text) * (chunk.lead + 1) for chunk in chunks], np.int64)
+        for some in (chunks[part] for part in slices_within(costs, 2 * WORD_BYTES_AT_ONCE)):
+            ways = [(chunk.text[entry:], chunk.overhang) for chunk in some for entry in range(chunk.lead + 1)]
+            texts, overhangs = zip(*ways)
+            lattice = self.lattice(pa.array(texts), np.array(overhangs))
+            totals, ends = lattice.sweep(log_probabilities), iter(lattice.last_cuts.tolist())
+            for chunk in some:
+                yield np.array([totals[end - chunk.overhang : end + 1] for end in islice(ends, chunk.lead + 1)])
+
+    def _edges(self, data: np.ndarray, room: np.ndarray, may_start: np.ndarray) -> Iterator[np.ndarray]:
+        """Start, length and number of every piece, found by walking the trie from all starting bytes at once."""
+        first, node, found = np.flatnonzero(may_start), np.int64(0), []
         for length in count(1):
             node = self._branches.get_indexer(node * 256 + data[first + length - 1]) + 1
             piece = self._piece_at[node]
@@ -97,12 +160,4 @@ class Vocabulary:
             alive = np.flatnonzero((node > 0) & (room[first] > length))
             first, node = first[alive], node[alive]
             if not len(first):
-                break
-
-        starts, lengths, pieces = map(np.concatenate, zip(*found))
-        reach = (offset[starts] + lengths).astype(np.min_scalar_type(sizes.max()))
-        order = np.argsort(reach, kind="stable")
-        sources, lengths, reach = (starts + word[starts])[order], lengths[order], reach[order]
-        changes = np.flatnonzero((reach[1:] != reach[:-1]) | (lengths[1:] != lengths[:-1])) + 1
-        first_cuts, steps = starts_of(sizes + 1), np.r_[0, changes, len(order)]
-        return Lattice(first_cuts, first_cuts + sizes, sources, sources + lengths, pieces[order], steps)
+                return map(np.concatenate, zip(*found))

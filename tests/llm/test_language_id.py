@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledgercast.llm import language_id, queries
+from ledgercast.llm import language_id, queries, segmentation
 from ledgercast.llm.segmentation import Vocabulary
 from tests.llm.support import SYLLABLES, assert_columns_untouched, documents, prose
 from tests.support import tuples
@@ -29,6 +29,16 @@ def test_the_forward_algorithm_sums_all_segmentations():
     np.testing.assert_allclose(found, np.log(expected))
 
 
+@pytest.mark.parametrize("letters", ["ab", "abé c", "b"])
+def test_a_long_word_gets_the_same_sum_in_chunks(letters, monkeypatch):
+    monkeypatch.setattr(segmentation, "WORD_BYTES_AT_ONCE", 700)
+    draw, vocabulary = np.random.default_rng(2), Vocabulary(PIECES)
+    log_probabilities = np.log(draw.dirichlet(np.ones(len(PIECES)), 2).T)
+    words = pa.array(["".join(draw.choice(list(letters), size)) for size in (3000, 5, 1025, 1024)])
+    expected = vocabulary.lattice(words).log_likelihoods(log_probabilities)
+    np.testing.assert_allclose(vocabulary.log_likelihoods(words, log_probabilities), expected, rtol=1e-11)
+
+
 def test_expected_counts_weigh_every_segmentation():
     probabilities, occurrences = np.random.default_rng(1).dirichlet(np.ones(len(PIECES))), np.array([2, 1, 5, 3])
     expected = np.zeros(len(PIECES))
@@ -67,6 +77,15 @@ def test_odd_rows_and_whole_texts(spark, model):
     found = kept.collect()
     assert Counter(row.doc_id for row in found) == {None: 1, 4: 1, 5: 1, 6: 2}
     assert_columns_untouched(kept, docs, found)
+    assert tuples(language_id.keep_identified(docs, model, wanted={"south"}), "doc_id") == [(None,), (4,)]
+
+
+def test_there_may_be_any_number_of_languages(spark):
+    names = [f"language {number}" for number in range(501)]
+    rows = [(number, prose(number, 12, "east") + prose(number, 12), name) for number, name in enumerate(names)]
+    docs = documents(spark, [*rows, (501, "z" * 200_000, "unbroken")])
+    found = language_id.identify_languages(docs.where("doc_id % 50 = 0"), language_id.train_language_model(docs))
+    assert tuples(found, "doc_id", "lang_pred") == list(enumerate(names))[::50]
 
 
 def test_a_tie_goes_to_the_first_language_and_is_rejected(spark):
