@@ -2,7 +2,8 @@
 
 A first pass counts the documents that hold each n-gram of the benchmark. A second joins passages to items on
 those n-grams and aligns the pairs whose shared n-grams are rare enough. One rare n-gram will do, and so will
-several common ones together, so an item is still found when it has leaked into a third of the corpus.
+several common ones together, so an item is still found when it has leaked into a third of the corpus. Each
+n-gram is also taken with a word skipped before its last, so that edits at regular steps leave seeds too.
 
 The benchmark travels to the documents, in shards of bounded size. No document text is shuffled.
 """
@@ -88,10 +89,11 @@ class _SeedIndex:
 class _Matcher:
     """A seed index with the rarity of its seeds in the corpus."""
 
-    def __init__(self, index: _SeedIndex, counts: np.ndarray):
+    def __init__(self, index: _SeedIndex, counts: np.ndarray, holders: np.ndarray):
+        """``holders`` counts each seed's items in the whole benchmark, not only in this shard."""
         self.index = index
         # An n-gram that many items share, such as a question's template, says little about any one of them.
-        self.bits = np.log2(1 + counts[-1] / np.maximum(counts[:-1], 1)) / index.holder_counts
+        self.bits = np.log2(1 + counts[-1] / np.maximum(counts[:-1], 1)) / holders
         item_bits = np.bincount(index.holders, np.repeat(self.bits, index.holder_counts), len(index.item_ids))
         self.bits_needed = np.minimum(index.settings.seed_bits, item_bits / 2)
 
@@ -150,14 +152,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     The columns are ``doc_id``, ``row_key``, ``item_id``, the alignment's ``score``, its ``similarity`` (1 for the
     whole item unchanged), and its ``start`` and ``end`` in code points. Case and punctuation are ignored. Null
     texts, and texts or items shorter than a seed, match nothing. Null ids are reported as they are, repeated
-    rows and items each on their own, and an empty table on either side gives no rows.
+    rows and items each on their own, and an empty table on either side gives no rows. Texts of any length are
+    searched whole, and other columns are ignored, whatever their names.
     """
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select("doc_id", row_key().alias("row_key"), F.col("text").cast("string"))
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
     shards = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.shard_bytes), 1)
-    shard = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    leaks = (materialize(_find_shard(texts, items.where(shard == n), settings), "leaks") for n in range(shards))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
+    seeds = items.mapInArrow(partial(_list_seeds, size=settings.seed_words), "seed long, shard long").groupBy("seed")
+    spread = seeds.agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
+    spread = materialize(spread.where("size(shards) > 1"), "shared-seeds")
+    parts = ((items.where(f"shard = {n}"), spread.where(F.array_contains("shards", n))) for n in range(shards))
+    leaks = (materialize(_find_shard(texts, *part, settings), "leaks") for part in parts)
     return reduce(DataFrame.union, leaks)
 
 
@@ -180,8 +187,10 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
     return drop_listed(docs, find_leaks(docs, benchmark, settings))
 
 
-def _find_shard(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    index = _SeedIndex(items.toArrow(), settings)
+def _find_shard(texts: DataFrame, items: DataFrame, shared_seeds: DataFrame, settings: LeakSettings) -> DataFrame:
+    index, shared = _SeedIndex(items.toArrow(), settings), shared_seeds.select("seed", "holders").toArrow()
+    holders = index.holder_counts.copy()
+    holders[index.seeds.get_indexer(shared["seed"].to_numpy())] = shared["holders"].to_numpy()
     counted = texts.select("text").mapInArrow(index.count_documents, "seed long, documents long")
     totals = counted.groupBy("seed").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(len(index.seeds) + 1)
@@ -190,7 +199,7 @@ def _find_shard(texts: DataFrame, items: DataFrame, settings: LeakSettings) -> D
         f"doc_id {texts.dtypes[0][1]}, row_key string, item_id {items.dtypes[0][1]}, "
         "score double, similarity double, start long, end long"
     )
-    return texts.mapInArrow(partial(_scan, matcher=_Matcher(index, counts)), schema)
+    return texts.mapInArrow(partial(_scan, matcher=_Matcher(index, counts, holders)), schema)
 
 
 def _scan(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator[pa.RecordBatch]:
@@ -199,15 +208,28 @@ def _scan(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator[pa.R
             yield from matcher.leaks(batch[part])
 
 
+def _list_seeds(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The distinct seeds of each item, with the item's shard."""
+    for batch in batches:
+        words, lengths = hash_words(batch["text"].to_pylist())
+        positions, keys = _ngrams(words, lengths, size)
+        seeds, items = np.unique([keys, owners(lengths)[positions]], axis=1)
+        yield pa.record_batch({"seed": seeds, "shard": batch["shard"].take(items)})
+
+
 def _ngrams(words: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and hashes of all n-grams that lie within one text."""
-    keys = words.copy()
-    for shift in range(1, size):
-        keys[:-shift] = keys[:-shift] * _MIXER + words[shift:]
-    whole = np.ones(len(words), bool)
-    for shift in range(1, size):
-        whole[np.cumsum(lengths)[lengths >= shift] - shift] = False
-    return np.flatnonzero(whole), keys[whole]
+    """The positions and hashes of all n-grams within one text, plain and with a word skipped before the last.
+
+    Both kinds hash alike, so a plain one matches a skipping one where a word was added or dropped.
+    """
+    padded, stem = np.r_[words, np.zeros(size, np.int64)], 0
+    for shift in range(size - 1):
+        stem = (stem + padded[shift : shift + len(words)]) * _MIXER
+    keys = np.stack([stem + padded[last : last + len(words)] for last in (size - 1, size)], axis=1)
+    whole = np.ones(keys.shape, bool)
+    for shift in range(1, size + 1):
+        whole[np.cumsum(lengths)[lengths >= shift] - shift, int(shift == size) :] = False
+    return np.flatnonzero(whole) >> 1, keys[whole]
 
 
 def _character_spans(texts: list[str], numbers: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:

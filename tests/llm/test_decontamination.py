@@ -10,6 +10,7 @@ from ledgercast.llm import decontamination, queries
 from ledgercast.llm.alignment import GAP, MATCH, MISMATCH, Stretches, align
 from ledgercast.llm.arrays import starts_of
 from ledgercast.llm.decontamination import LeakSettings
+from ledgercast.llm.words import hash_words
 from tests.llm.support import assert_columns_untouched, documents, in_order, prose
 from tests.support import frame, tuples
 
@@ -59,6 +60,37 @@ def test_copies_edits_and_excerpts_are_found_and_clean_texts_are_not(spark, shar
     assert tuples(leaks, "doc_id", "item_id") == [(number, item) for number, (item, _) in planted.items()]
 
 
+def test_recall_against_aligning_every_document_with_every_item(spark):
+    def at_steps(text: str, step: int, edit: str) -> str:
+        return " ".join(edit.format(word) if n % step == step - 1 else word for n, word in enumerate(text.split()))
+
+    items = [(number, prose(-50 - number, 20 + 3 * number)) for number in range(15)]
+    regular = [at_steps(text, step, edit) for _, text in items for step in (3, 4) for edit in ("new", "", "{} new")]
+    scattered = [edited(text, seed) for _, text in items for seed in range(6)]
+    texts = [f"{prose(n, 30)} {passage} {prose(n + 999, 30)}" for n, passage in enumerate(regular + scattered)]
+
+    def stretches(some: list[str]) -> Stretches:
+        words, lengths = hash_words(some)
+        return Stretches(words, starts_of(lengths), lengths)
+
+    docs, wanted = np.indices((len(texts), len(items))).reshape(2, -1)
+    asked = stretches([text for _, text in items]).pick(wanted)
+    leaks = align(asked, stretches(texts).pick(docs))[:, 0] / MATCH >= LeakSettings().points_needed(asked.lengths)
+    expected = set(zip(docs[leaks].tolist(), wanted[leaks].tolist()))
+    found = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+    assert len(expected) > 170 and set(tuples(found, "doc_id", "item_id")) == expected
+
+
+def test_items_that_share_a_template_weigh_the_same_in_any_shards(spark):
+    items = benchmark(spark, [(number, f"{prose(-9, 14)} {prose(-100 - number, 10)}") for number in range(40)])
+    docs = documents(spark, [(1, prose(-9, 14)), (2, prose(-100, 10)), *((n, prose(n, 9)) for n in range(3, 4000))])
+    whole, in_three = (
+        tuples(decontamination.find_leaks(docs, items, LeakSettings(shard_bytes=size)), "doc_id", "item_id")
+        for size in (2**24, 2200)
+    )
+    assert whole == in_three == [(2, 0)]
+
+
 def test_an_item_that_every_document_holds_is_still_found(spark):
     docs = documents(spark, [(number, f"{prose(number, 30)} {edited(ITEMS[0][1], 0)}") for number in range(200)])
     assert decontamination.find_leaks(docs, benchmark(spark)).count() == 200
