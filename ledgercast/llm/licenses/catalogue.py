@@ -12,13 +12,15 @@ RESERVED = "LicenseRef-All-Rights-Reserved"
 class Rule:
     """A licence is present if these sentences occur in order, each at most ``max_gap`` others after the last.
 
-    The rule does not hold where the sentence ``unless_then`` follows within the same gap.
+    The rule does not hold where one of ``unless_then`` follows within the same gap, nor in a text that has one of
+    ``unless_anywhere``.
     """
 
     license_id: str
     sentences: Sequence[str]
     max_gap: int = 2
-    unless_then: str | None = None
+    unless_then: Sequence[str] = ()
+    unless_anywhere: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,8 @@ _CLAUSES = {
     "apache_grant": (
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
         "compliance with the License.",
+        'The ASF licenses this file to you under the Apache License, Version 2.0 (the "License"); you may not use '
+        "this file except in compliance with the License.",
     ),
     "apache_copy": (
         "You may obtain a copy of the License at",
@@ -86,6 +90,25 @@ _CLAUSES = {
         for work in ("program", "library")
     ),
     "mpl_grant": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
+    "mpl_1.1_grant": (
+        'The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License"); you may '
+        "not use this file except in compliance with the License.",
+    ),
+    "apache_title": (
+        "Apache License Version 2.0, January 2004",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
+    ),
+    "apache_terms": ("TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",),
+    "artistic_title": ('The "Artistic License"',),
+    "cc_legal_code": ("Creative Commons Legal Code",),
+    "cc0_title": ("CC0 1.0 Universal",),
+    "mpl_1.1_title": ("Mozilla Public License Version 1.1",),
+    "definitions": ("Definitions", "Additional Definitions"),
+    "preamble": ("Preamble",),
+    "gnu_verbatim": (
+        "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is "
+        "not allowed.",
+    ),
     "unlicense_release": ("This is free and unencumbered software released into the public domain.",),
     "rights_reserved": (
         "All rights reserved.",
@@ -99,13 +122,30 @@ _CLAUSE_RULES = (
     Rule("MIT", ("mit_grant", "mit_condition")),
     Rule("ISC", ("isc_grant",)),
     Rule("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_endorsement")),
-    Rule("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary"), unless_then="bsd_endorsement"),
+    Rule("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary"), unless_then=("bsd_endorsement",)),
     Rule("Apache-2.0", ("apache_grant", "apache_copy")),
     Rule("MPL-2.0", ("mpl_grant",)),
     Rule("Unlicense", ("unlicense_release",)),
-    Rule(RESERVED, ("rights_reserved",), unless_then="bsd_grant"),
+    Rule("Apache-2.0", ("apache_title", "apache_terms")),
+    Rule("Artistic-1.0-Perl", ("artistic_title", "preamble")),
+    Rule("CC0-1.0", ("cc_legal_code", "cc0_title")),
+    Rule("MPL-1.1", ("mpl_1.1_title", "definitions")),
+    Rule("MPL-1.1", ("mpl_1.1_grant",)),
 )
 
+# The headings of the GNU licences' full texts.
+_GNU_HEADINGS = {
+    "GPL-1.0": "General Public License Version 1, February 1989",
+    "GPL-2.0": "General Public License Version 2, June 1991",
+    "GPL-3.0": "General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "Affero General Public License Version 3, 19 November 2007",
+    "GFDL-1.2": "Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "Free Documentation License Version 1.3, 3 November 2008",
+}
+
 _GNU_LICENSES = (
     ("GPL", "General Public License", "2.0"),
     ("GPL", "General Public License", "3.0"),
@@ -134,6 +174,8 @@ def _license_names() -> dict[str, tuple[str, ...]]:
         "BSD-2-Clause": ("permissive", "2-Clause BSD", "Simplified BSD"),
         "BSD-3-Clause": ("permissive", "3-Clause BSD", "New BSD"),
         "Apache-2.0": ("permissive", "Apache License 2.0"),
+        "Artistic-1.0-Perl": ("copyleft",),
+        "MPL-1.1": ("copyleft", "Mozilla Public License 1.1"),
         "MPL-2.0": ("copyleft", "Mozilla Public License 2.0"),
     }
     for code, title, version in _GNU_LICENSES:
@@ -158,11 +200,21 @@ def _standard_catalogue() -> Catalogue:
             for work in ("program", "library")
         )
         rules.append(Rule(f"{code}-{version}-or-later", (grant, "gnu_no_warranty")))
+    for name, heading in _GNU_HEADINGS.items():
+        stem = name.lower().replace("-", "_")
+        sentences[f"{stem}_title"] = (f"GNU {heading}",)
+        for opening in ("gnu_verbatim", "definitions" if name == "LGPL-3.0" else "preamble"):
+            rules.append(Rule(f"{name}-only", (f"{stem}_title", opening), 15, unless_anywhere=(f"{stem}_grant",)))
+        categories[f"{name}-only"] = "copyleft"
     for license_id, (category, *names) in _license_names().items():
-        notice = f"{license_id.lower()}_notice"
-        sentences[notice] = tuple(f"Licensed under {name}." for name in (license_id, *names))
+        notice, endings = f"{license_id.lower()}_notice", (".", " License.")
+        sentences[notice] = tuple(f"Licensed under {name}{end}" for name in (license_id, *names) for end in endings)
         rules.append(Rule(license_id, (notice,)))
         categories[license_id] = category
+    # A reservation yields to a grant that follows it, and means nothing inside a licence's own text or form.
+    grants = sorted({rule.sentences[0] for rule in rules})
+    full_texts = [*(name for name in sentences if name.endswith("_title")), "mpl_1.1_grant"]
+    rules.append(Rule(RESERVED, ("rights_reserved",), unless_then=grants, unless_anywhere=full_texts))
     return Catalogue(sentences, rules, categories)
 
 

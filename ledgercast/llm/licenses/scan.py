@@ -25,13 +25,12 @@ _NOTICE_OPENING = (
 
 # Applied in order to lower-cased text. They leave words, spaces, line breaks, and a pilcrow after each sentence.
 _REWRITES = (
-    (r"v(?<![a-km-z]v)(?:ersion|\.)?\s?(?=\d)|\.0\b", " "),
-    (r"""[.!?]["'”)\]]{0,2}(?=\s|$)|\n[^\p{L}\p{N}\n]*+\n""", "¶"),
+    (r"v(?<![a-km-z]v)(?:(?:ersion|\.)[^\p{L}\p{N}.]*+|\s?)(?=\d)|\.0\b", " "),
+    (r"""[.!?]["'”)\]]{0,2}(?=\s|$)|:(?=\W++\d\.\s)|\n[^\p{L}\p{N}\n]*+\n""", "¶"),
     (r"[^\p{L}\p{N}¶\n]++", " "),
     (r"licence", "license"),
     (rf"([¶\n]) ?{_NOTICE_OPENING}", "$1licensed under "),
-    (r"(licensed under [^¶]{1,100}?)\slicense(?= ?(?:¶|\n\s*+(?!\d)))", "$1"),
-    (r"neither the name of [^¶]{1,120}?\snor\s++the\s++names", "neither the name nor the names"),
+    (r"neither\s++the\s++name\s++of\s[^¶]{1,120}?\snor\s++the\s++names", "neither the name nor the names"),
 )
 
 
@@ -47,7 +46,8 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = CATALOGUE) -> DataFram
     ``licenses`` holds the sorted SPDX identifiers of all rules that match anywhere in the text, and ``category``
     is the most restrictive of theirs. ``license_sentences`` is the evidence: the known sentences in text order. A
     text without a licence, such as a null or empty one, has an empty list and the category ``none``. Repeated
-    rows each get a row, null ids stay null, and an empty table gives no rows.
+    rows each get a row, null ids stay null, and an empty table gives no rows. Texts of any length are read whole,
+    and other columns are ignored, whatever their names.
     """
     identifiers = _normalised_wordings(docs.sparkSession, catalogue)
     lookup = F.str_to_map(F.lit(",".join(map(":".join, identifiers.items()))))
@@ -62,7 +62,7 @@ def scan_licenses(docs: DataFrame, catalogue: Catalogue = CATALOGUE) -> DataFram
         F.concat_ws(" ", F.lit(""), "sequence", F.lit("")).alias("spelt"),
     )
 
-    verdicts = [F.when(F.col("spelt").rlike(_rule_pattern(rule)), rule.license_id) for rule in catalogue.rules]
+    verdicts = [F.when(_holds(rule), rule.license_id) for rule in catalogue.rules]
     matched = F.when(F.size("license_sentences") > 0, F.array(*verdicts)).otherwise(F.array())
     found = read.withColumn("licenses", F.sort_array(F.array_distinct(F.array_compact(matched))))
     return found.select("doc_id", "licenses", _strictest_category(catalogue), "license_sentences", "n_sentences")
@@ -89,10 +89,14 @@ def _sentence_pattern(wordings: Iterable[str]) -> str:
     return rf"({'|'.join(branches)})(?= ?[¶\n])|[^ ¶\n][^¶\n]*+"
 
 
-def _rule_pattern(rule: Rule) -> str:
-    gap = rf"(?: \S++){{0,{rule.max_gap}}}? "
-    ending = rf"(?!{gap}{re.escape(rule.unless_then)} ) " if rule.unless_then else " "
-    return " " + gap.join(map(re.escape, rule.sentences)) + ending
+def _holds(rule: Rule) -> Column:
+    def any_of(sentences: Iterable[str]) -> str:
+        return f"(?:{'|'.join(map(re.escape, sentences))})"
+
+    gap, spelt = rf"(?: \S++){{0,{rule.max_gap}}}? ", F.col("spelt")
+    ending = rf"(?!{gap}{any_of(rule.unless_then)} ) " if rule.unless_then else " "
+    found = spelt.rlike(" " + gap.join(map(re.escape, rule.sentences)) + ending)
+    return found & ~spelt.rlike(f" {any_of(rule.unless_anywhere)} ") if rule.unless_anywhere else found
 
 
 def _strictest_category(catalogue: Catalogue) -> Column:
