@@ -5,10 +5,12 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
-# What the markup itself says about an element: nothing, a main region, an article, or page furniture.
-UNMARKED, REGION, ARTICLE, FORM, FURNITURE = range(5)
+# What the markup itself says about an element: nothing, a main region, an article, a form or page furniture. A name
+# such as "social-policy", in which a word for furniture stands beside another, leaves it in doubt.
+UNMARKED, REGION, ARTICLE, FORM, DOUBTFUL, FURNITURE = range(6)
 
 BLOCK_TAGS = (
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -36,6 +38,12 @@ _FURNITURE_WORDS = frozenset(
     "reply respond search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement promo sponsor sponsored".split())
+# Words that only say where or what shape a part is.
+_PLACE_WORDS = frozenset(
+    "area bar block bottom box container inner left link links list main page post posts primary right section site "
+    "slot top unit wrap wrapper".split()
+)
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _REGION_WORDS = frozenset("content main".split())
 _HEADINGS = frozenset("h1 h2 h3".split())
@@ -98,7 +106,7 @@ def leaf_blocks(page: str | None) -> list[Block]:
         elif tag and tag not in _WITHOUT_CONTENT:
             reader.open(tag, attributes)
     reader.add_text(page[position:])
-    reader.end_block()
+    reader.end_all_blocks()
     return reader.blocks
 
 
@@ -110,14 +118,16 @@ class _Reader:
         self.title = ""
         self._stack, self._open = [("", Element(), False)], Counter()
         self._parts, self._linked, self._shared_depth = [], 0, 0
+        # An inline advert is a leaf of its own. By stack height: the block that it interrupts, which goes on after it.
+        self._interrupted: dict[int, tuple[list[str], int] | None] = {}
 
     def add_text(self, raw: str) -> None:
         if not self._stack[-1][2]:
             self._parts.append(_decode(raw))
             self._linked += len(self._parts[-1].strip()) if self._open["a"] else 0
 
-    def end_block(self) -> None:
-        element = self._stack[-1][1]
+    def end_block(self, element: Element | None = None) -> None:
+        element = element or self._stack[-1][1]
         if self._parts and (text := " ".join("".join(self._parts).split())):
             in_title = self.title.startswith(text) or self.title.endswith(text)
             self.blocks.append(Block(text, element, min(self._linked / len(text), 1), self._shared_depth, in_title))
@@ -126,17 +136,34 @@ class _Reader:
             self._shared_depth = element.depth
         self._parts, self._linked = [], 0
 
+    def end_all_blocks(self) -> None:
+        """End the current block after those that it interrupts, so that text stays in page order."""
+        current = self._parts, self._linked
+        for height, (self._parts, self._linked) in reversed(self._waiting()):
+            self.end_block(self._stack[height - 1][1])
+            self._interrupted[height] = None
+        self._parts, self._linked = current
+        self.end_block()
+
+    def _waiting(self) -> list[tuple[int, tuple[list[str], int]]]:
+        """The interrupted blocks that have not been ended yet, the innermost first."""
+        return list(takewhile(lambda entry: entry[1], reversed(self._interrupted.items())))
+
     def open(self, tag: str, attributes: str) -> None:
-        words, hidden = _read_attributes(attributes) if attributes else ((), False)
+        names, hidden = _read_attributes(attributes) if attributes else ((), False)
         if tag in _TAG_NUMBERS:
-            self.end_block()
+            self.end_all_blocks()
             self.close("p")
             while self._stack[-1][1].tag in _SIBLINGS.get(tag, ()):
                 self.close(self._stack[-1][1].tag)
         elif tag == "a":
             self.close("a")
         _, element, hidden_above = self._stack[-1]
-        element = _child(element, tag, words) if tag in _TAG_NUMBERS else element
+        if tag in _TAG_NUMBERS:
+            element = _child(element, tag, names)
+        elif any(_ADVERT_WORDS.intersection(name) and _only_furniture(name) for name in names):
+            self._interrupted[len(self._stack)] = self._parts, self._linked
+            element, self._parts, self._linked = _child(element, "div", names), [], 0
         self._stack.append((tag, element, hidden or hidden_above))
         self._open[tag] += 1
 
@@ -146,6 +173,9 @@ class _Reader:
         while self._open[tag] and closed != tag:
             if self._stack[-1][0] in _TAG_NUMBERS:
                 self.end_block()
+            elif len(self._stack) - 1 in self._interrupted:
+                self.end_block()
+                self._parts, self._linked = self._interrupted.pop(len(self._stack) - 1) or ([], 0)
             closed = self._stack.pop()[0]
             self._open[closed] -= 1
             self._shared_depth = min(self._shared_depth, self._stack[-1][1].depth)
@@ -156,15 +186,21 @@ def _decode(raw: str) -> str:
     return html.unescape(re.sub(r"&#[0-9]{20,};?", "\ufffd", raw)) if "&" in raw else raw
 
 
-def _read_attributes(attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's class, id and role, and whether it is hidden."""
+def _read_attributes(attributes: str) -> tuple[list[list[str]], bool]:
+    """The words of each name in an element's class, id and role, and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER.sub("", names)) if names else ()
-    return [word.lower() for word in words], "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    split = (re.findall("[A-Z]?[a-z]+|[A-Z]+", name) for name in _MODIFIER.sub("", names).split())
+    hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
+    return [[word.lower() for word in name] for name in split], hidden
+
+
+def _only_furniture(name: list[str]) -> bool:
+    return not _FURNITURE_WORDS.isdisjoint(name) and set(name) - _FURNITURE_WORDS <= _PLACE_WORDS
 
 
-def _child(parent: Element, tag: str, words: list[str]) -> Element:
+def _child(parent: Element, tag: str, own_names: list[list[str]]) -> Element:
+    words = [word for name in own_names for word in name]
     path = parent.path | 1 << _TAG_NUMBERS[tag]
     for word in words:
         path |= 1 << 2 * len(BLOCK_TAGS) + zlib.crc32(word.encode()) % _NAME_BITS
@@ -177,8 +213,10 @@ def _child(parent: Element, tag: str, words: list[str]) -> Element:
         marking = REGION
     elif in_header and tag in _HEADINGS:
         marking = ARTICLE
-    elif furniture or parent.marking == FURNITURE:
+    elif parent.marking == FURNITURE or tag in furniture or any(map(_only_furniture, own_names)):
         marking = FURNITURE
+    elif furniture or parent.marking == DOUBTFUL:
+        marking = DOUBTFUL
     elif tag == "form":
         marking = FORM
     elif of_article:

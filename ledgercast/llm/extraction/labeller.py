@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.arrays import text_slices
-from ledgercast.llm.extraction.blocks import ARTICLE, FURNITURE, REGION, Block, leaf_blocks
+from ledgercast.llm.extraction.blocks import ARTICLE, DOUBTFUL, FURNITURE, REGION, Block, leaf_blocks
 from ledgercast.llm.extraction.features import block_vectors, container_shares
 from ledgercast.llm.extraction.layouts import LabelledPage
 from ledgercast.llm.extraction.lstm import BiLstm, train
 
 HTML_BYTES_AT_ONCE = 2**21
 BLOCKS_AT_ONCE = 2**12
-MAX_SAMPLE_PAGE_BYTES = 2**18
-MAX_SAMPLE_PAGE_BLOCKS = 1000
 # Stands in for the prose of a corpus that has none.
 _FILLER = "This sentence only fills a page, so that its layout can be learnt from where it stands."
 
@@ -33,23 +31,30 @@ def markup_labels(blocks: Sequence[Block]) -> np.ndarray:
     main = ARTICLE if ARTICLE in markings else REGION
     labels = np.where(markings == FURNITURE, 0, np.nan)
     if main in markings:
-        labels[(markings != ARTICLE) & (markings != REGION)] = 0
+        labels[~np.isin(markings, (ARTICLE, REGION, DOUBTFUL))] = 0
         labels[(markings == main) & np.array([block.link_share < 0.5 for block in blocks])] = 1
     return labels
 
 
 def train_block_labeller(
-    pages: DataFrame, sample_pages: int = 500, layouts: int = 2500, epochs: int = 5, seed: int = 0
+    pages: DataFrame,
+    sample_pages: int = 500,
+    layouts: int = 2500,
+    epochs: int = 5,
+    seed: int = 0,
+    sample_page_bytes: int = 2**18,
+    sample_page_blocks: int = 1000,
 ) -> BiLstm:
     """Fit the network on at most ``sample_pages`` pages, chosen by hash, and ``layouts`` pages made of their prose.
 
-    To bound the sample, pages over 256 KiB or 1,000 blocks are not learnt from; extraction has no such limit.
+    To bound the sample, pages over ``sample_page_bytes`` or ``sample_page_blocks`` are not learnt from. Extraction
+    has no such limit.
     """
     draw = F.xxhash64(F.lit(seed), "page_id", "url")
     drawn = pages.where(F.pmod(draw, F.lit(max(pages.count(), 1))) < 2 * sample_pages)
-    drawn = drawn.where(F.octet_length("html") <= MAX_SAMPLE_PAGE_BYTES).select(draw.alias("draw"), "html").distinct()
+    drawn = drawn.where(F.octet_length("html") <= sample_page_bytes).select(draw.alias("draw"), "html").distinct()
     sample = [leaf_blocks(row.html) for row in drawn.orderBy("draw", "html").take(sample_pages)]
-    labelled = [(blocks, markup_labels(blocks)) for blocks in sample if 0 < len(blocks) <= MAX_SAMPLE_PAGE_BLOCKS]
+    labelled = [(blocks, markup_labels(blocks)) for blocks in sample if 0 < len(blocks) <= sample_page_blocks]
 
     prose = [block.text for blocks, labels in labelled for block in compress(blocks, labels != 0)] or [_FILLER]
     chance = random.Random(seed)

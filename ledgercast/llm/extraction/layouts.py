@@ -71,8 +71,9 @@ class LabelledPage:
         inserts = [self._advert, self._share, self._sidebar, self._form, self._notice] * ("plain" not in self._styles)
         text = ""
         for _ in range(draw.choice([1, 1, 2, 3, 4, 6, 9, 14, 24])):
-            text += self._leaf(tag, self._paragraph(), 1)
-            text += self._some(self._structure, chance=0.12) + self._some(*inserts, chance=0.02)
+            text += self._leaf(tag, self._some(self._inline_advert, chance=0.01) + self._paragraph(), 1)
+            text += self._some(self._structure, chance=0.12) + self._some(self._table, self._section, chance=0.03)
+            text += self._some(self._inline_advert, *inserts, chance=0.02)
         body += f"<div>{text}</div>" if draw.random() < 0.3 else text
         body += self._some(self._comments, self._footer, chance=0.15 * bool(inserts))
         return self._part("article", body, style)
@@ -86,6 +87,33 @@ class LabelledPage:
         items = self._repeat(most, lambda: self._leaf(inner, self._words(1, 14), 1))
         return f"<{outer}>{'<tr>' * (inner == 'td')}{items}</{outer}>" if outer else items
 
+    def _table(self) -> str:
+        """Rows of short names and figures, perhaps under a caption and headings."""
+        draw, columns = self._draw, self._draw.randint(2, 4)
+
+        def cell(tag: str) -> str:
+            figure = draw.choice(["{}", "{}.5", "{}%", "${}"]).format(draw.randrange(10 ** draw.randint(1, 4)))
+            return self._leaf(tag, self._words(1, 2) if tag == "th" or draw.random() < 0.4 else figure, 1)
+
+        def row(tag: str = "td") -> str:
+            return f"<tr>{''.join(cell(tag) for _ in range(columns))}</tr>"
+
+        top = self._some(lambda: self._leaf("caption", self._words(2, 8), 1), chance=0.3)
+        return f"<table>{top}{self._some(lambda: row('th'), chance=0.7)}{self._repeat(4, row)}</table>"
+
+    def _section(self) -> str:
+        """A section of the article whose topic happens to have a word for furniture in it."""
+        word = self._draw.choice(self._draw.choice(list(_PARTS.values())[2:])[1:])
+        heading = self._some(lambda: self._leaf("h2", self._words(1, 6), 1), chance=0.6)
+        paragraphs = self._repeat(3, lambda: self._leaf("p", self._paragraph(), 1))
+        box = self._draw.choice(["section", "section", "div"])
+        return f'<{box} id="{word}-{self._noise()}">{heading}{paragraphs}</{box}>'
+
+    def _inline_advert(self) -> str:
+        self.labels.append(0)
+        name = self._draw.choice(["adsbygoogle", *_PARTS["advert"][1:]])
+        return f'<span class="{name}">{self._maybe_link(self._phrase("advert", 25))}</span>'
+
     def _header(self) -> str:
         name = self._leaf(self._draw.choice(["div", "h1", "p"]), self._maybe_link(self._words(1, 6)))
         return self._part("header", name + self._some(self._menu, self._form, chance=0.35))
@@ -146,11 +174,16 @@ class LabelledPage:
     def _part(self, part: str, content: str, style: str | None = None) -> str:
         tag, *classes = _PARTS[part]
         style = style or self._draw.choice(self._styles)
-        noise = self._draw.choice(["", "".join(self._draw.choices("bcdfghjklmpqrstvwxz", k=4))])
+        noise = self._draw.choice(["", self._noise()])
         if style == "tag" and tag:
             return f'<{tag} class="{noise}">{content}</{tag}>'
         box = self._draw.choice(["div", "div", "div", "section"])
-        return f'<{box} class="{"" if style == "plain" else self._draw.choice(classes)} {noise}">{content}</{box}>'
+        joint = "-" if self._draw.random() < 0.2 else " "
+        name = "" if style == "plain" else self._draw.choice(classes)
+        return f'<{box} class="{name}{joint}{noise}">{content}</{box}>'
+
+    def _noise(self) -> str:
+        return "".join(self._draw.choices("bcdfghjklmpqrstvwxz", k=4))
 
     def _leaf(self, tag: str, text: str, label: float = 0) -> str:
         self.labels.append(label)

@@ -18,6 +18,8 @@ from ledgercast.llm.extraction.layouts import LabelledPage
 from tests.llm.support import pages, prose
 from tests.support import tuples
 
+SOUP = "x <p> </p> <li> </ul> <ul> <td> <tr> <a> </a> <b> </b> <div> </div> <br>".split()
+
 
 @pytest.mark.parametrize(
     ("page", "texts"),
@@ -32,15 +34,17 @@ from tests.support import tuples
         ("a<!-- never closed", ["a"]),
         ("a<div class='never closed", ["a"]),
         ("&#" + "9" * 5000 + ";", ["�"]),
+        ("<p>a <span class=ad>b</span> c <i class=ad-hoc>d</i>", ["b", "a c d"]),
+        ("<div>a<ins class=ad>b<div>c</div></ins>d</div>e<b class=ad>f", ["a", "b", "c", "d", "e", "f"]),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_leaf_blocks(page, texts):
     assert [block.text for block in leaf_blocks(page)] == texts
 
 
 @settings(database=None, deadline=None, derandomize=True, max_examples=300)
-@given(st.lists(st.sampled_from("x <p> </p> <li> </ul> <ul> <td> <tr> <a> </a> <b> </b> <div> </div> <br>".split())))
+@given(st.lists(st.sampled_from([*SOUP, "<b class=ad>"])))
 def test_no_text_is_lost_in_any_tag_soup(parts):
     assert "".join(block.text for block in leaf_blocks("".join(parts))) == "x" * parts.count("x")
 
@@ -113,6 +117,24 @@ def test_hand_written_pages_in_a_language_never_seen(network, layout):
     assert main_texts([LAYOUTS[layout]], network)[0].split("\n") == ARTICLE
 
 
+POLICY = "The council's new plan gives every tenant the right to a hearing, and it sets aside money for repairs."
+INSERTS = {
+    "<table><tr><th>Town<th>Bags<tr><td>Eastwick<td>1,200<tr><td>Norby<td>850</table>": "Bags\nEastwick\n1,200\nNorby",
+    f"<section id=social-policy><h2>Social policy</h2><p>{POLICY}</p></section>": f"Social policy\n{POLICY}",
+    f"<section id=search-warrants><p>{POLICY}</p></section>": POLICY,
+    "<ins class=adsbygoogle>Boots at half price, this week only.</ins>": "",
+    f"<p>{POLICY} <span class=ad>Boots at half price, this week only.</span> {REMARK}</p>": f"{POLICY} {REMARK}",
+}
+
+
+@pytest.mark.parametrize("insert", INSERTS, ids=range(len(INSERTS)))
+def test_tables_and_oddly_named_sections_stay_and_inline_adverts_go(network, medium_book, insert):
+    stored = pq.read_table(f"{medium_book}/pages.parquet")["html"].to_pylist()
+    stored = [page for page in stored if re.search("(?s)<article>.*</p>.*</article>", page)][:200]
+    texts = main_texts([re.sub("(?s)(<article>.*?</p>)", rf"\1{insert}", page, count=1) for page in stored], network)
+    assert sum(INSERTS[insert] in text and "Boots" not in text for text in texts) >= 0.92 * len(stored)
+
+
 def test_held_out_layouts_are_labelled_accurately(network):
     draw, texts = random.Random(99), [prose(number, 5 + number % 60) + "." for number in range(500)]
     right = found = wanted = 0
