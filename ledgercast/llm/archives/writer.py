@@ -38,6 +38,7 @@ def write_archives(
     Of pages with the same html of at least ``min_revisit_bytes`` in UTF-8, the one with the smallest id gets a
     response record and the others revisit it. A null id comes last, and of repeated rows just one is the response.
     Null html is an empty payload, and a missing URL is written as ``about:blank``. An empty table gives no file.
+    Pages of any length are stored whole, and other columns are ignored, whatever their names.
 
     The folder must hold no archives yet, and tasks must be able to reach it through Arrow's file systems. A file
     gets its final name only when it is complete, and a task that runs again replaces its own file.

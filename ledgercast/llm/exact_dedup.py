@@ -30,7 +30,8 @@ def exact_duplicates(
 
     Texts are equal if they are identical after ``normalise``; a null text counts as empty. Of equal texts the
     longest original stays, then the smallest id, with a null id last. Repeated rows all count towards
-    ``group_size``, and exactly one of them is kept. An empty table gives no rows.
+    ``group_size``, and exactly one of them is kept. An empty table gives no rows. Texts of any length are compared
+    whole, and other columns are ignored, whatever their names.
     """
     carry = carry or {}
     alone, compared = _refine(docs, normalise, prefix_length, list(carry.values()))

@@ -90,7 +90,8 @@ def find_personal_data(docs: DataFrame, model: PiiModel, min_score: float = 0.5)
 
     Offsets are code points with the end excluded. Verified spans are always listed, others if the classifier scores
     them above ``min_score``; of overlapping ones the likeliest wins, then the first found. A null or empty text has
-    no spans. Repeated rows each get a row, null ids stay null, and an empty table gives no rows.
+    no spans. Repeated rows each get a row, null ids stay null, and an empty table gives no rows. Texts of any
+    length are searched whole, and other columns are ignored, whatever their names.
     """
 
     @F.arrow_udf(from_arrow_type(_SPANS))

@@ -33,6 +33,7 @@ def near_duplicates(
     that a chain of links reaches, and the row with that id is kept. Null and wordless texts have fingerprint
     zero and are linked like any other. A null id wins only where all are null, and of repeated rows exactly one
     is kept. An empty table gives no rows. ``max_bucket`` bounds the work of a task and does not affect results.
+    Texts of any length are read whole, and other columns are ignored, whatever their names.
     """
     limit_batch_bytes(docs.sparkSession)
     rows = docs.select(
