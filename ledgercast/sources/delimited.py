@@ -119,7 +119,7 @@ def _described(lines: DataFrame, source: str, separator: Column | str = ",", pre
 
 
 def _with_fixed_splits(lines: DataFrame) -> DataFrame:
-    """The scan, planned once. Each action would otherwise cut the files anew, by the cores that the cluster has then."""
+    """The scan, planned once. Each action would otherwise cut the files anew, by the cores that it finds then."""
     spark = lines.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema()), spark)
 

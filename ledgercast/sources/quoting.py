@@ -183,7 +183,8 @@ def _by_split(batches: Batches) -> Iterator[tuple[Split, Iterator[pa.Array]]]:
         for batch in filter(len, batches):
             changes = np.flatnonzero(np.diff(batch["file"].to_numpy()) | np.diff(batch["split"].to_numpy())) + 1
             for start, stop in pairwise([0, *changes, len(batch)]):
-                split, lines = Split(*(batch[name][start].as_py() for name in Split._fields)), batch["value"][start:stop]
+                split = Split(*(batch[name][start].as_py() for name in Split._fields))
+                lines = batch["value"][start:stop]
                 if split != previous and split.split == 0:
                     first = lines[0].as_buffer().to_pybytes().decode("utf-8-sig", "replace")[split.preamble :]
                     lines = pa.concat_arrays([pa.array([first]), lines[1:].cast(pa.string())])

@@ -141,7 +141,7 @@ def test_batches_are_folded_once_they_outweigh_the_first_and_a_replay_loses_noth
 
 
 def test_a_store_knows_its_months_without_a_scan_after_every_load(spark, tmp_path):
-    export = export_table([line(2025, month, 7, fcs_department_cd="D1" if month < 6 else "D2") for month in range(1, 7)])
+    export = export_table(line(2025, month, 7, fcs_department_cd="D1" if month < 6 else "D2") for month in range(1, 7))
     ledger = [line(2020, 1, 1), *FIVE_YEARS, line(2025, 12, 1)]
     tables = write_book(tmp_path, revenue_ledger=ledger, ledger_exports=export, department_zones=ZONES)
     store, book = ledger_load.run_ledger_load(spark, tables, tables), Book(spark, tables)

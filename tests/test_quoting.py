@@ -93,7 +93,8 @@ def test_no_export_record_is_lost_to_a_stray_quote(spark, tmp_path, folder, way)
         rejected = spark.read.parquet((folder / "ingest_quarantine").uri)
     else:
         if way == "table":
-            records = exports.parse_export_files(table(spark, "ledger_exports", [{"file_text": text} for text in texts]))
+            files = table(spark, "ledger_exports", [{"file_text": text} for text in texts])
+            records = exports.parse_export_files(files)
         else:
             session = splitting(spark, 3000) if way == "split files" else spark
             records = exports.read_export_folder(session, write_files(tmp_path / "in", texts))
