@@ -14,7 +14,7 @@ from ledgercast.functions.numeric import or_zero, total
 from ledgercast.functions.periods import Quarter, booked_by
 from ledgercast.functions.text import holds
 from ledgercast.operators.cleaning import attach_zone
-from ledgercast.operators.closing import LedgerCalendar
+from ledgercast.operators.closing import LedgerCalendar, monthly_totals
 from ledgercast.operators.frames import drop_values, union_by_name
 from ledgercast.operators.joins import join_lookup
 from ledgercast.operators.lookups import zone_lookup
@@ -49,14 +49,15 @@ def report_verdict(check: DataFrame, name: str, strict: bool = False) -> Verdict
 
 
 def control_totals(stages: Mapping[str, DataFrame]) -> DataFrame:
-    """Yearly line counts and revenue of each named stage of the ledger, from that stage's own ``monthly_totals``."""
+    """Yearly line counts and revenue of each named stage of the ledger, from its own lines or ``monthly_totals``."""
+    totals = (rows if "line_count" in rows.columns else monthly_totals(rows, by=()) for rows in stages.values())
     return union_by_name(
         months.groupBy(F.lit(stage).alias("stage"), "ledger_year").agg(
             F.sum("line_count").alias("line_count"),
             *(total(amount).alias(amount) for amount in ("net_revenue", "csr_revenue")),
             total("csr_revenue", F.col("ledger_month") <= 6).alias("first_half_csr_revenue"),
         )
-        for stage, months in stages.items()
+        for stage, months in zip(stages, totals)
     )
 
 

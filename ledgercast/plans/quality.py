@@ -6,7 +6,7 @@ from ledgercast.book import Book
 from ledgercast.features.matrices import ENTITY, forecast_matrix, renewal_matrix, wide_product_csr
 from ledgercast.operators import quality
 from ledgercast.operators.cleaning import consolidate
-from ledgercast.operators.closing import closing_status, monthly_totals
+from ledgercast.operators.closing import closing_status
 from ledgercast.sources.folders import materialize
 
 
@@ -18,8 +18,8 @@ def as_of_quarter(spark: SparkSession, folder: str) -> DataFrame:
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly lines and revenue of the raw, the cleaned and the consolidated ledger."""
     book = Book(spark, folder)
-    cleaned, consolidated = (monthly_totals(lines, by=()) for lines in (book.cleaned, consolidate(book.cleaned)))
-    return quality.control_totals({"raw": book.months, "cleaned": cleaned, "consolidated": consolidated})
+    stages = {"raw": book.months, "cleaned": book.cleaned, "consolidated": consolidate(book.cleaned)}
+    return quality.control_totals(stages)
 
 
 def dropped_department_revenue(spark: SparkSession, folder: str) -> DataFrame:
