@@ -10,7 +10,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import accumulate, groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
