@@ -9,8 +9,8 @@ A row is a *symbol*: ``s``, ``u``, ``a`` or, for any other role, ``x``; in upper
 """
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from functools import cache, lru_cache
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import groupby
 from operator import add, itemgetter
 from typing import NamedTuple
@@ -24,6 +24,8 @@ _DUE = "uuau"
 _AFTER_DUE = (AFTER_USER, AFTER_USER, AFTER_ASSISTANT, AFTER_USER)
 _CLOSING = ("", "II", "I", "")
 
+_CACHED_RESULTS = 2**14
+
 Runs = tuple[tuple[str, int], ...]
 Costs = tuple[float, ...]
 
@@ -76,6 +78,21 @@ def audit_of(runs: Runs, entry: int, exit_state: int) -> str:
     return _walk(_sweep(runs, exit_state)[0], entry)
 
 
+def _cached(function: Callable) -> Callable:
+    """A bounded cache that can travel with the tasks. Those of ``functools`` are pickled only by name."""
+    results = {}
+
+    @wraps(function)
+    def remembering(*arguments):
+        if arguments not in results:
+            if len(results) >= _CACHED_RESULTS:
+                results.clear()
+            results[arguments] = function(*arguments)
+        return results[arguments]
+
+    return remembering
+
+
 def _moves(symbol: str, state: int) -> Iterator[tuple[str, int, int]]:
     """Letters, cost and next state of each way to deal with a row, in ASCII order.
 
@@ -96,7 +113,7 @@ def _times(matrix: Sequence[Costs], costs: Costs) -> Costs:
     return tuple(min(map(add, row, costs)) for row in matrix)
 
 
-@cache
+@_cached
 def _power(symbol: str, doublings: int) -> tuple[Costs, ...]:
     """The least cost of 2 ** ``doublings`` rows of a symbol, from each state to each."""
     if doublings:
@@ -108,7 +125,7 @@ def _power(symbol: str, doublings: int) -> tuple[Costs, ...]:
     )
 
 
-@lru_cache(2**14)
+@_cached
 def _step_back(symbol: str, doublings: int, after: Costs) -> tuple[float, Costs]:
     """The costs to go before some rows, as the least of them and each state's excess, which takes few values."""
     costs = _times(_power(symbol, doublings), after)
@@ -135,7 +152,7 @@ def _walk(steps: Iterable[tuple[str, int, Costs]], state: int) -> str:
     return "".join(audit)
 
 
-@lru_cache(2**12)
+@_cached
 def _unroll(symbol: str, doublings: int, after: Costs, state: int) -> tuple[str, int]:
     """The audit of a power of a symbol and the state that it ends in, from those of its two halves."""
     if not doublings:

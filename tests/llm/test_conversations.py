@@ -4,10 +4,13 @@ import hashlib
 import itertools
 import random
 import re
+import subprocess
+import sys
 from collections import defaultdict
-from functools import cache
+from functools import cache, partial
 
 import pytest
+from pyspark import cloudpickle
 
 from ledgercast.llm import role_edits
 from ledgercast.llm.conversations import repair_conversations
@@ -91,10 +94,17 @@ def test_long_runs_give_the_same_audit_wherever_they_are_cut():
         assert by_runs(symbols) == by_runs(symbols, cuts) == by_trying_all(symbols), (symbols, cuts)
 
 
-def test_a_run_takes_steps_by_the_bits_of_its_length():
-    role_edits._unroll.cache_clear()
+def test_a_run_takes_steps_by_the_bits_of_its_length(monkeypatch):
+    steps, unroll = [], role_edits._unroll
+    monkeypatch.setattr(role_edits, "_unroll", lambda *step: steps.append(step) or unroll(*step))
     audit = role_edits.audit_of((("u", 3_000_000),), role_edits.START, role_edits.AFTER_ASSISTANT)
-    assert audit == "KR" * 1_500_000 and sum(role_edits._unroll.cache_info()[:2]) < 200
+    assert audit == "KR" * 1_500_000 and len(steps) < 200
+
+
+def test_the_search_runs_where_the_package_is_not_installed():
+    script = "import pickle, sys; sys.modules['ledgercast'] = None; print(pickle.load(sys.stdin.buffer)())"
+    task = cloudpickle.dumps(partial(role_edits.audit_of, (("u", 2),), role_edits.START, role_edits.AFTER_ASSISTANT))
+    assert subprocess.check_output([sys.executable, "-c", script], input=task).strip() == b"KR"
 
 
 @pytest.mark.parametrize("stretch_rows", [3, 8192])
