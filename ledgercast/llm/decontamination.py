@@ -5,13 +5,15 @@ those n-grams and aligns the pairs whose shared n-grams are rare enough. One rar
 several common ones together, so an item is still found when it has leaked into a third of the corpus. Each
 n-gram is also taken with a word skipped before its last, so that edits at regular steps leave seeds too.
 
-The benchmark travels to the documents, in shards of bounded size. No document text is shuffled.
+A benchmark of checked size travels to the documents, and nothing is shuffled. A larger one is joined to them on
+the hashes of its seeds, and only the texts with a passage to align are shuffled. Both ways give the same rows, and
+read the corpus twice.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from math import ceil
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,15 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgercast.llm.alignment import MATCH, Stretches, align
-from ledgercast.llm.arrays import limit_batch_bytes, offsets_within, owners, slices_within, starts_of, text_slices
-from ledgercast.llm.rows import drop_listed, row_key
+from ledgercast.llm.arrays import limit_batch_bytes, offsets_within, owners, slices_within, starts_of
+from ledgercast.llm.rows import IdFilter, drop_listed, row_key, salted_join
+from ledgercast.llm.seeds import UNITS_PER_BIT, heavy_chains, in_text_slices, ngrams
 from ledgercast.llm.words import hash_words, word_spans
 from ledgercast.operators.joins import join_lookup
 from ledgercast.sources.folders import materialize
 
-TEXT_BYTES_AT_ONCE = 2**22
 SEED_PAIRS_AT_ONCE = 2**20
-_MIXER = 0x5851F42D4C957F2D
 
 
 @dataclass(frozen=True)
@@ -39,6 +40,8 @@ class LeakSettings:
     a leak at ``min_similarity`` times the item's length, but never needs more than ``sure_words`` points, nor
     fewer than ``chance_words`` unless it is the whole item. A passage is aligned if its seeds of ``seed_words``
     words are worth ``seed_bits``: ten bits is one n-gram that a document in a thousand holds.
+
+    A benchmark with more text than ``broadcast_bytes`` is joined and not broadcast, which affects no result.
     """
 
     seed_words: int = 3
@@ -46,20 +49,29 @@ class LeakSettings:
     min_similarity: float = 0.4
     chance_words: int = 9
     sure_words: int = 13
-    shard_bytes: int = 2**24
+    broadcast_bytes: int = 2**24
 
     def points_needed(self, item_words: np.ndarray) -> np.ndarray:
         return np.minimum(np.clip(self.min_similarity * item_words, self.chance_words, self.sure_words), item_words)
 
 
+class _Chains(NamedTuple):
+    """Chains of seeds: the number of each one's text, its first and last position among all words, and its item."""
+
+    text: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    items: Stretches
+    item_ids: pa.Array
+
+
 class _SeedIndex:
-    """The n-grams of one shard of test items, and the items that hold each."""
+    """The n-grams of the test items, and the items that hold each."""
 
     def __init__(self, items: pa.Table, settings: LeakSettings):
         self.settings, self.item_ids = settings, items["item_id"].combine_chunks()
-        words, lengths = hash_words(items["text"].to_pylist())
-        self.items = Stretches(words, starts_of(lengths), lengths)
-        positions, keys = _ngrams(words, lengths, settings.seed_words)
+        words, _, lengths = self.items = _hashed(items["text"].to_pylist())
+        positions, keys = ngrams(words, lengths, settings.seed_words)
         keys, seeds = np.unique(keys, return_inverse=True)
         self.seeds = pd.Index(keys)
         seeds, self.holders = np.divmod(np.unique(seeds * len(lengths) + owners(lengths)[positions]), len(lengths))
@@ -68,34 +80,33 @@ class _SeedIndex:
 
     def hits(self, texts: list[str | None]) -> tuple[Stretches, np.ndarray, np.ndarray, np.ndarray]:
         """The words of some texts and, for each seed in them, its text, its position and its number."""
-        words, lengths = hash_words(texts)
-        positions, keys = _ngrams(words, lengths, self.settings.seed_words)
+        corpus = _hashed(texts)
+        positions, keys = ngrams(corpus.words, corpus.lengths, self.settings.seed_words)
         seeds = self.seeds.get_indexer(keys)
         positions = positions[seeds >= 0]
-        text_numbers = np.searchsorted(np.cumsum(lengths), positions, side="right")
-        return Stretches(words, starts_of(lengths), lengths), text_numbers, positions, seeds[seeds >= 0]
+        text_numbers = np.searchsorted(np.cumsum(corpus.lengths), positions, side="right")
+        return corpus, text_numbers, positions, seeds[seeds >= 0]
 
     def count_documents(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How many documents of a partition hold each seed. The entry after the last seed counts them all."""
         counts = np.zeros(len(self.seeds) + 1, np.int64)
-        for batch in batches:
-            counts[-1] += batch.num_rows
-            for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
-                _, text_numbers, _, seeds = self.hits(batch["text"][part].to_pylist())
-                np.add.at(counts, pd.unique(text_numbers * len(counts) + seeds) % len(counts), 1)
+        for docs in in_text_slices(batches):
+            counts[-1] += docs.num_rows
+            _, text_numbers, _, seeds = self.hits(docs["text"].to_pylist())
+            np.add.at(counts, pd.unique(text_numbers * len(counts) + seeds) % len(counts), 1)
         yield pa.record_batch({"seed": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
 
 class _Matcher:
     """A seed index with the rarity of its seeds in the corpus."""
 
-    def __init__(self, index: _SeedIndex, counts: np.ndarray, holders: np.ndarray):
-        """``holders`` counts each seed's items in the whole benchmark, not only in this shard."""
+    def __init__(self, index: _SeedIndex, counts: np.ndarray):
         self.index = index
+        rarity = np.rint(np.log2(1 + counts[-1] / np.maximum(counts[:-1], 1)) * UNITS_PER_BIT)
         # An n-gram that many items share, such as a question's template, says little about any one of them.
-        self.bits = np.log2(1 + counts[-1] / np.maximum(counts[:-1], 1)) / holders
-        item_bits = np.bincount(index.holders, np.repeat(self.bits, index.holder_counts), len(index.item_ids))
-        self.bits_needed = np.minimum(index.settings.seed_bits, item_bits / 2)
+        self.weights = np.floor(rarity / index.holder_counts)
+        item_weights = np.bincount(index.holders, np.repeat(self.weights, index.holder_counts), len(index.item_ids))
+        self.needed = np.minimum(index.settings.seed_bits * UNITS_PER_BIT, item_weights / 2)
 
     def leaks(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         index, texts = self.index, docs["text"].to_pylist()
@@ -103,30 +114,12 @@ class _Matcher:
         pairs_per_text = np.bincount(text_numbers, index.holder_counts[seeds], len(texts))
         for part in slices_within(pairs_per_text, SEED_PAIRS_AT_ONCE):
             hits = slice(*np.searchsorted(text_numbers, [part.start, part.stop]))
-            if hits.start == hits.stop:
-                continue
-            text, item, passages = self._passages(corpus, text_numbers[hits], positions[hits], seeds[hits])
-            scores, starts, ends = align(index.items.pick(item), passages).T
-            found = scores / MATCH >= index.settings.points_needed(index.items.lengths[item])
-            text, item, points = text[found], item[found], scores[found] / MATCH
-            skipped = passages.starts[found] - corpus.starts[text]
-            spans = _character_spans(texts, text, skipped + starts[found], skipped + ends[found] - 1)
-            yield pa.record_batch(
-                {
-                    "doc_id": docs["doc_id"].take(text),
-                    "row_key": docs["row_key"].take(text),
-                    "item_id": index.item_ids.take(item),
-                    "score": points,
-                    "similarity": points / index.items.lengths[item],
-                    "start": spans[0],
-                    "end": spans[1],
-                }
-            )
-
-    def _passages(
-        self, corpus: Stretches, text_numbers: np.ndarray, positions: np.ndarray, seeds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, Stretches]:
-        """Chain the seeds of one item that lie within its length of each other, and widen the rare chains by it."""
+            if hits.start < hits.stop:
+                chains = self._heavy_chains(text_numbers[hits], positions[hits], seeds[hits])
+                yield _aligned(docs, texts, corpus, chains, index.settings)
+
+    def _heavy_chains(self, text_numbers: np.ndarray, positions: np.ndarray, seeds: np.ndarray) -> _Chains:
+        """Chain the seeds of one item that lie within its length of each other, and keep the chains of weight."""
         index = self.index
         fan_out = index.holder_counts[seeds]
         hit = owners(fan_out)
@@ -138,12 +131,9 @@ class _Matcher:
         breaks = (np.diff(item) != 0) | (np.diff(text) != 0) | (np.diff(position) > reach[1:])
         first = np.flatnonzero(np.r_[True, breaks])
         last = np.r_[first[1:], len(item)] - 1
-        rare = np.add.reduceat(self.bits[seeds[hit]], first) >= self.bits_needed[item[first]]
-        first, last = first[rare], last[rare]
-        text, margin = text[first], reach[first] * 3 // 2
-        starts = np.maximum(position[first] - margin, corpus.starts[text])
-        ends = np.minimum(position[last] + margin, corpus.starts[text] + corpus.lengths[text])
-        return text, item[first], Stretches(corpus.words, starts, ends - starts)
+        heavy = np.add.reduceat(self.weights[seeds[hit]], first) >= self.needed[item[first]]
+        first, last, item = first[heavy], last[heavy], item[first[heavy]]
+        return _Chains(text[first], position[first], position[last], index.items.pick(item), index.item_ids.take(item))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -158,14 +148,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     limit_batch_bytes(docs.sparkSession)
     texts = docs.select("doc_id", row_key().alias("row_key"), F.col("text").cast("string"))
     items = benchmark.select("item_id", F.col("text").cast("string")).where("text IS NOT NULL")
-    shards = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / settings.shard_bytes), 1)
-    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)))
-    seeds = items.mapInArrow(partial(_list_seeds, size=settings.seed_words), "seed long, shard long").groupBy("seed")
-    spread = seeds.agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
-    spread = materialize(spread.where("size(shards) > 1"), "shared-seeds")
-    parts = ((items.where(f"shard = {n}"), spread.where(F.array_contains("shards", n))) for n in range(shards))
-    leaks = (materialize(_find_shard(texts, *part, settings), "leaks") for part in parts)
-    return reduce(DataFrame.union, leaks)
+    (size,) = items.agg(F.sum(F.octet_length("text"))).first()
+    schema = (
+        f"doc_id {texts.dtypes[0][1]}, row_key string, item_id {items.dtypes[0][1]}, "
+        "score double, similarity double, start long, end long"
+    )
+    find = _find_by_join if (size or 0) > settings.broadcast_bytes else _find_by_broadcast
+    return materialize(find(texts, items, settings, schema), "leaks")
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
@@ -187,49 +176,66 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
     return drop_listed(docs, find_leaks(docs, benchmark, settings))
 
 
-def _find_shard(texts: DataFrame, items: DataFrame, shared_seeds: DataFrame, settings: LeakSettings) -> DataFrame:
-    index, shared = _SeedIndex(items.toArrow(), settings), shared_seeds.select("seed", "holders").toArrow()
-    holders = index.holder_counts.copy()
-    holders[index.seeds.get_indexer(shared["seed"].to_numpy())] = shared["holders"].to_numpy()
+def _find_by_broadcast(texts: DataFrame, items: DataFrame, settings: LeakSettings, schema: str) -> DataFrame:
+    index = _SeedIndex(items.toArrow(), settings)
     counted = texts.select("text").mapInArrow(index.count_documents, "seed long, documents long")
     totals = counted.groupBy("seed").agg(F.sum("documents").alias("documents")).toArrow()
     counts = np.zeros(len(index.seeds) + 1)
     counts[totals["seed"].to_numpy()] = totals["documents"].to_numpy()
-    schema = (
-        f"doc_id {texts.dtypes[0][1]}, row_key string, item_id {items.dtypes[0][1]}, "
-        "score double, similarity double, start long, end long"
-    )
-    return texts.mapInArrow(partial(_scan, matcher=_Matcher(index, counts, holders)), schema)
+    return texts.mapInArrow(partial(_scan, matcher=_Matcher(index, counts)), schema)
 
 
-def _scan(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE):
-            yield from matcher.leaks(batch[part])
+def _find_by_join(texts: DataFrame, items: DataFrame, settings: LeakSettings, schema: str) -> DataFrame:
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
+    chains = materialize(heavy_chains(texts, items, settings.seed_words, settings.seed_bits), "chains")
+    by_text = salted_join(chains, items, ["item"], spread_by="row_key").groupBy("row_key")
+    listed = by_text.agg(F.collect_list(F.struct("item_id", "text", "first", "last")).alias("chains"))
+    maybe, _ = IdFilter(chains, "row_key").split(texts)
+    wanted = join_lookup(maybe, listed, ["row_key"], "inner")
+    return wanted.mapInArrow(partial(_align_listed, settings=settings), schema)
 
 
-def _list_seeds(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The distinct seeds of each item, with the item's shard."""
-    for batch in batches:
-        words, lengths = hash_words(batch["text"].to_pylist())
-        positions, keys = _ngrams(words, lengths, size)
-        seeds, items = np.unique([keys, owners(lengths)[positions]], axis=1)
-        yield pa.record_batch({"seed": seeds, "shard": batch["shard"].take(items)})
-
+def _scan(batches: Iterator[pa.RecordBatch], matcher: _Matcher) -> Iterator[pa.RecordBatch]:
+    for docs in in_text_slices(batches):
+        yield from matcher.leaks(docs)
+
+
+def _align_listed(batches: Iterator[pa.RecordBatch], settings: LeakSettings) -> Iterator[pa.RecordBatch]:
+    for docs in in_text_slices(batches):
+        texts, text = docs["text"].to_pylist(), owners(docs["chains"].value_lengths().to_numpy())
+        corpus, (item_ids, items, *ends) = _hashed(texts), docs["chains"].flatten().flatten()
+        first, last = (corpus.starts[text] + end.to_numpy() for end in ends)
+        yield _aligned(docs, texts, corpus, _Chains(text, first, last, _hashed(items.to_pylist()), item_ids), settings)
+
+
+def _aligned(
+    docs: pa.RecordBatch, texts: list[str], corpus: Stretches, chains: _Chains, settings: LeakSettings
+) -> pa.RecordBatch:
+    """Widen each chain by more than its item's length, align the two, and report the leaks."""
+    text, margin = chains.text, chains.items.lengths * 3 // 2
+    firsts = np.maximum(chains.first - margin, corpus.starts[text])
+    stops = np.minimum(chains.last + margin, corpus.starts[text] + corpus.lengths[text])
+    scores, starts, ends = align(chains.items, Stretches(corpus.words, firsts, stops - firsts)).T
+    found = np.flatnonzero(scores / MATCH >= settings.points_needed(chains.items.lengths))
+    text, points = text[found], scores[found] / MATCH
+    skipped = firsts[found] - corpus.starts[text]
+    spans = _character_spans(texts, text, skipped + starts[found], skipped + ends[found] - 1)
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(text),
+            "row_key": docs["row_key"].take(text),
+            "item_id": chains.item_ids.take(found),
+            "score": points,
+            "similarity": points / chains.items.lengths[found],
+            "start": spans[0],
+            "end": spans[1],
+        }
+    )
 
-def _ngrams(words: np.ndarray, lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions and hashes of all n-grams within one text, plain and with a word skipped before the last.
 
-    Both kinds hash alike, so a plain one matches a skipping one where a word was added or dropped.
-    """
-    padded, stem = np.r_[words, np.zeros(size, np.int64)], 0
-    for shift in range(size - 1):
-        stem = (stem + padded[shift : shift + len(words)]) * _MIXER
-    keys = np.stack([stem + padded[last : last + len(words)] for last in (size - 1, size)], axis=1)
-    whole = np.ones(keys.shape, bool)
-    for shift in range(1, size + 1):
-        whole[np.cumsum(lengths)[lengths >= shift] - shift, int(shift == size) :] = False
-    return np.flatnonzero(whole) >> 1, keys[whole]
+def _hashed(texts: list[str | None]) -> Stretches:
+    words, lengths = hash_words(texts)
+    return Stretches(words, starts_of(lengths), lengths)
 
 
 def _character_spans(texts: list[str], numbers: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:

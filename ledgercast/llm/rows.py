@@ -26,7 +26,7 @@ def row_key(id_column: str = "doc_id", *content: str) -> Column:
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join rows to a table with one row per key, dealing the rows of every key over up to ``SALTS`` tasks.
+    """Join rows to a lookup table, dealing the rows of every key over up to ``SALTS`` tasks.
 
     A lookup row is repeated only for the salts that its rows use, so a key with one row costs nothing extra.
     """

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgercast.llm import decontamination, queries
+from ledgercast.llm import decontamination, queries, seeds
 from ledgercast.llm.alignment import GAP, MATCH, MISMATCH, Stretches, align
 from ledgercast.llm.arrays import starts_of
 from ledgercast.llm.decontamination import LeakSettings
@@ -16,6 +16,8 @@ from tests.support import frame, tuples
 
 ITEMS = [(number, prose(-1 - number, words)) for number, words in enumerate([40, 16, 300, 6])]
 SEQUENCE = st.lists(st.integers(0, 3), min_size=1, max_size=20)
+BROADCAST, JOINED = LeakSettings(), LeakSettings(broadcast_bytes=0)
+EITHER_WAY = pytest.mark.parametrize("way", [BROADCAST, JOINED], ids=["broadcast", "joined"])
 
 
 def benchmark(spark, items=ITEMS):
@@ -47,8 +49,8 @@ def edited(text: str, seed: int) -> str:
     return " ".join(draw.choice(["new", "", f"{word} new"]) if draw.random() < 0.2 else word for word in text.split())
 
 
-@pytest.mark.parametrize("shard_bytes", [1000, 2**24])
-def test_copies_edits_and_excerpts_are_found_and_clean_texts_are_not(spark, shard_bytes):
+@EITHER_WAY
+def test_copies_edits_and_excerpts_are_found_and_clean_texts_are_not(spark, way):
     planted = {number: (0, edited(ITEMS[0][1], number)) for number in range(30)}
     planted[30] = (1, ITEMS[1][1].upper().replace(" ", ",\n"))
     planted[31] = (2, " ".join(ITEMS[2][1].split()[100:114]))
@@ -56,11 +58,12 @@ def test_copies_edits_and_excerpts_are_found_and_clean_texts_are_not(spark, shar
     too_little = {33: (None, " ".join(ITEMS[0][1].split()[:6])), 34: (None, " ".join(ITEMS[0][1].split()[::-1]))}
     passages = planted | too_little
     rows = [(n, f"{prose(n, 200)} {passages.get(n, (None, ''))[1]} {prose(n + 999, 200)}") for n in range(300)]
-    leaks = decontamination.find_leaks(documents(spark, rows), benchmark(spark), LeakSettings(shard_bytes=shard_bytes))
+    leaks = decontamination.find_leaks(documents(spark, rows), benchmark(spark), way)
     assert tuples(leaks, "doc_id", "item_id") == [(number, item) for number, (item, _) in planted.items()]
 
 
-def test_recall_against_aligning_every_document_with_every_item(spark):
+@EITHER_WAY
+def test_recall_against_aligning_every_document_with_every_item(spark, way):
     def at_steps(text: str, step: int, edit: str) -> str:
         return " ".join(edit.format(word) if n % step == step - 1 else word for n, word in enumerate(text.split()))
 
@@ -77,18 +80,33 @@ def test_recall_against_aligning_every_document_with_every_item(spark):
     asked = stretches([text for _, text in items]).pick(wanted)
     leaks = align(asked, stretches(texts).pick(docs))[:, 0] / MATCH >= LeakSettings().points_needed(asked.lengths)
     expected = set(zip(docs[leaks].tolist(), wanted[leaks].tolist()))
-    found = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items))
+    found = decontamination.find_leaks(documents(spark, enumerate(texts)), benchmark(spark, items), way)
     assert len(expected) > 170 and set(tuples(found, "doc_id", "item_id")) == expected
 
 
-def test_items_that_share_a_template_weigh_the_same_in_any_shards(spark):
+@EITHER_WAY
+def test_a_template_that_many_items_share_seeds_none_of_them(spark, way):
     items = benchmark(spark, [(number, f"{prose(-9, 14)} {prose(-100 - number, 10)}") for number in range(40)])
     docs = documents(spark, [(1, prose(-9, 14)), (2, prose(-100, 10)), *((n, prose(n, 9)) for n in range(3, 4000))])
-    whole, in_three = (
-        tuples(decontamination.find_leaks(docs, items, LeakSettings(shard_bytes=size)), "doc_id", "item_id")
-        for size in (2**24, 2200)
-    )
-    assert whole == in_three == [(2, 0)]
+    assert tuples(decontamination.find_leaks(docs, items, way), "doc_id", "item_id") == [(2, 0)]
+
+
+def test_both_ways_read_the_corpus_twice_and_agree_even_with_an_overfull_filter(spark, monkeypatch):
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(seeds, "MOST_FILTER_WORDS", 2)
+    items = [(number, prose(-200 - number, 12 + number)) for number in range(60)]
+    copies = [edited(items[n % 70 % 60][1], n) for n in range(140)]
+    rows = [(n % 130, f"{copy} {prose(n, 2 * n)} {copy} {copies[n // 2]}") for n, copy in enumerate(copies)]
+    docs, found = documents(spark, rows + rows[:5]).select("doc_id", "text"), []
+    for way in (BROADCAST, JOINED):
+        rows_read = spark.sparkContext.accumulator(0)
+        found.append(decontamination.find_leaks(docs.mapInArrow(counting, docs.schema), benchmark(spark, items), way))
+        assert rows_read.value == 2 * 145
+    assert found[0].count() > 300 and tuples(found[0]) == tuples(found[1])
 
 
 def test_an_item_that_every_document_holds_is_still_found(spark):
@@ -96,25 +114,28 @@ def test_an_item_that_every_document_holds_is_still_found(spark):
     assert decontamination.find_leaks(docs, benchmark(spark)).count() == 200
 
 
-def test_odd_rows_get_a_verdict_each(spark):
+@EITHER_WAY
+def test_odd_rows_get_a_verdict_each(spark, way):
     item, before = ITEMS[1][1], "\U0001f600 É. " + prose(7, 100_000) + " «"
     rows = [(1, None), (2, ""), (3, f"{before}{item}»"), (3, "same id, clean"), (4, item), (4, item), (None, item)]
     docs, items = documents(spark, rows), benchmark(spark, [(9, item), (8, item), (7, None), (6, ""), (None, "clean")])
-    report = decontamination.contamination_report(docs, items)
+    report = decontamination.contamination_report(docs, items, way)
     clean, whole = (False, 0, None, None, None, 0, 0), (True, 2, 8, 0, len(item), 16, 1)
     at_the_end = (True, 2, 8, len(before), len(before + item), 16, 1)
     verdicts = [clean, clean, at_the_end, clean, whole, whole, whole]
     assert tuples(report) == in_order((row[0], *verdict) for row, verdict in zip(rows, verdicts))
 
-    kept = decontamination.drop_contaminated(docs, items)
+    kept = decontamination.drop_contaminated(docs, items, way)
     found = kept.collect()
     assert in_order(row[:2] for row in found) == [rows[0], rows[1], rows[3]]
     assert_columns_untouched(kept, docs, found)
 
 
-def test_empty_tables_give_no_leaks(spark):
-    assert decontamination.contamination_report(documents(spark, []), benchmark(spark)).isEmpty()
-    assert decontamination.drop_contaminated(documents(spark, ITEMS), benchmark(spark, [])).count() == len(ITEMS)
+@EITHER_WAY
+def test_empty_tables_give_no_leaks(spark, way):
+    assert decontamination.contamination_report(documents(spark, []), benchmark(spark), way).isEmpty()
+    assert decontamination.drop_contaminated(documents(spark, ITEMS), benchmark(spark, []), way).count() == len(ITEMS)
+    assert decontamination.find_leaks(documents(spark, ITEMS), benchmark(spark, [(1, "seedless")]), way).isEmpty()
 
 
 def test_the_query_flags_the_documents_that_contain_an_item(spark, medium_book):
