@@ -5,6 +5,7 @@ import gzip
 import hashlib
 import io
 import json
+import random
 import zipfile
 
 import pyarrow as pa
@@ -165,3 +166,16 @@ def test_the_query_reads_back_every_page(spark, small_book):
     payloads = {page["page_id"]: page["html"].encode() for page in stored}
     found = tuples(queries.archived_pages(spark, small_book).drop("url"))
     assert found == [(page, len(data), digest(data), "response", None) for page, data in sorted(payloads.items())]
+
+
+def test_the_revisits_of_the_query_match_comparing_every_pair_of_pages(spark, tmp_path):
+    draw = random.Random(4)
+    bodies = [None, "", " ", *(f"<p>{prose(number, 5, 'east')}" for number in range(60))]
+    rows = [(page_id, f"u{page_id % 7}", draw.choice(bodies)) for page_id in draw.sample(range(-99, 999), 200)]
+    pages(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    payloads, expected = {page_id: (html or "").encode() for page_id, _, html in rows}, []
+    for page_id, data in sorted(payloads.items()):
+        first = min(other for other in payloads if payloads[other] == data)
+        outcome = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(data), digest(data), *outcome))
+    assert tuples(queries.archived_pages(spark, str(tmp_path)).drop("url")) == expected

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 import duckdb
 from pyspark.sql import functions as F
@@ -43,6 +44,18 @@ def test_dropping_leaves_exactly_the_kept_rows(spark):
     assert_columns_untouched(kept, docs, rows)
 
 
+def test_verdicts_match_comparing_every_pair_of_texts(spark):
+    draw = random.Random(3)
+    texts = [draw.choice(["", "x" * 63, "x" * 64]) + "".join(draw.choices("aé \n\xa0", k=n % 6)) for n in range(400)]
+    rows = list(zip(draw.sample(range(-500, 500), 402), [*texts, None, None]))
+    bare = {doc_id: [char for char in text or "" if char not in " \t\n\v\f\r"] for doc_id, text in rows}
+    expected = []
+    for doc_id in bare:
+        equal = [(-len(text or ""), other) for other, text in rows if bare[other] == bare[doc_id]]
+        expected.append((doc_id, min(equal)[1], len(equal), min(equal)[1] == doc_id))
+    assert tuples(exact_dedup.exact_duplicates(documents(spark, rows))) == sorted(expected)
+
+
 def test_only_texts_alike_in_length_and_prefix_are_hashed_in_full(spark):
     texts = ["abcd", "abce", "xbcd", "abcde", "a b c d"]
     _, compared = exact_dedup._refine(documents(spark, enumerate(texts)), exact_dedup.without_whitespace, 2, [])
