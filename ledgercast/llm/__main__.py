@@ -17,9 +17,12 @@ QUERIES = (
     queries.exact_copies,
     queries.near_copies,
     queries.repeated_passages,
+    queries.texts_without_repeats,
     queries.benchmark_contamination,
     queries.target_likeness,
     queries.source_mixture,
+    queries.repaired_conversations,
+    queries.training_triples,
 )
 
 
@@ -32,9 +35,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--input", required=True, help="folder of the input tables")
         command.add_argument("--output", required=True, help="folder to publish in")
         command.set_defaults(query=query)
+        if query is queries.training_triples:
+            command.add_argument("--anchors", default="true", help="SQL condition that picks them; all rows by default")
     options = parser.parse_args(arguments)
-    spark = build_session(options.master)
-    publish_parquet(options.query(spark, options.input), Location(spark, options.output) / options.name)
+    spark, chosen = build_session(options.master), {"anchors": options.anchors} if "anchors" in options else {}
+    publish_parquet(options.query(spark, options.input, **chosen), Location(spark, options.output) / options.name)
 
 
 if __name__ == "__main__":

@@ -1,15 +1,18 @@
 """The corpus operators on a folder of tables, with their production settings.
 
-The folder holds ``documents``, ``pages``, ``benchmark`` and ``labels``, each as ``<name>.parquet``.
+The folder holds ``documents``, ``pages``, ``benchmark``, ``labels``, ``conversations`` and ``embeddings``, each as
+``<name>.parquet``. A query needs only those that it reads.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgercast.llm.archives import read_index, read_records, resolve_revisits, write_archives
+from ledgercast.llm.conversations import repair_conversations
 from ledgercast.llm.decontamination import contamination_report
 from ledgercast.llm.exact_dedup import exact_duplicates, without_whitespace
 from ledgercast.llm.extraction import extract_main_text, train_block_labeller
+from ledgercast.llm.hard_negatives import mine_hard_negatives
 from ledgercast.llm.language_id import identify_languages, train_language_model
 from ledgercast.llm.licenses import scan_licenses
 from ledgercast.llm.lm_scoring import cross_entropy_difference
@@ -117,3 +120,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     # A lone space is left unmatched, which spares a replacement for nearly every word.
     spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
+def texts_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the 50-word passages that an earlier one has, and the ranges of words cut."""
+    return remove_repeated_passages(read_corpus_table(spark, folder, "documents"))
+
+
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make user and assistant alternate."""
+    return repair_conversations(read_corpus_table(spark, folder, "conversations")).turns()
+
+
+def training_triples(spark: SparkSession, folder: str, anchors: str = "true") -> DataFrame:
+    """For each anchor among the embeddings, its closest rows of the same label, each with its hard negatives."""
+    return mine_hard_negatives(read_corpus_table(spark, folder, "embeddings"), F.expr(anchors))
