@@ -111,21 +111,32 @@ def fill_sentinels(lines: DataFrame) -> DataFrame:
     return lines.fillna({name: label for name, label in SENTINELS.items() if name in lines.columns})
 
 
-def consolidate(cleaned: DataFrame, drop_null_keys: bool = False, without: Sequence[str] = ()) -> DataFrame:
+def consolidate(
+    cleaned: DataFrame, drop_null_keys: bool = False, without: Sequence[str] = (), control_by: Sequence[str] = ()
+) -> DataFrame:
     """Merge the lines of each booking, so that split and repeated lines count once in billing volumes.
 
     Revenue is conserved, unless ``drop_null_keys`` discards lines with a code that has no sentinel.
     The two correction columns are 0: planners' figures come in through ``merge_manual_adjustments``.
     ``without`` names descriptive columns that follow from the others and are attached afterwards.
+
+    With ``control_by``, the same pass also totals all incoming lines by those few descriptive columns. Each such
+    control row has their number in a further column, ``input_lines``, which is null on the bookings.
     """
     lines, keys = fill_sentinels(cleaned), [name for name in DESCRIPTIVE_COLUMNS if name not in without]
-    if drop_null_keys:
-        lines = lines.dropna(subset=[name for name in keys if name not in LINE_DATES])
-    merged = lines.groupBy(*keys).agg(
-        F.min("load_order").alias("load_order"), total("net_revenue").alias("net_revenue")
+    if control_by:
+        groups, counted = lines.groupingSets([keys, control_by], *keys), F.when(F.grouping_id() > 0, F.count("*"))
+    else:
+        groups, counted = lines.groupBy(*keys), F.lit(None)
+    merged = groups.agg(
+        F.min("load_order").alias("load_order"), total("net_revenue").alias("net_revenue"), counted.alias("input_lines")
     )
+    if drop_null_keys:
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in keys if name not in LINE_DATES)
+        merged = merged.where(f"input_lines IS NOT NULL OR {complete}")
     corrections = dict.fromkeys(("manual_adjustments", "restatements"), F.lit(0).cast(AMOUNT))
-    return merged.select("load_order", *keys, "net_revenue").withColumns(corrections)
+    rows = merged.select("load_order", *keys, "net_revenue", "input_lines").withColumns(corrections)
+    return rows if control_by else rows.drop("input_lines")
 
 
 def pool_missing_clients(lines: DataFrame) -> DataFrame:
