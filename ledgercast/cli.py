@@ -43,6 +43,7 @@ def build_parser() -> argparse.ArgumentParser:
         return job
 
     load = command("load", "replace the stored ledger's current year by a fresh export", _load)
+    load.add_argument("--max-lost-share", type=float, help="refuse an export that lacks more of any month's lines")
     rollover = command("rollover", "close the stored year if its fourth quarter is complete", _rollover, tables=False)
 
     forecast = command("forecast", "forecast renewal revenue for four quarters", _forecast, checks=True)
@@ -127,7 +128,8 @@ def _race(options: argparse.Namespace) -> forests.ForestSearch:
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    run_ledger_load(spark, options.input, options.output, options.exports, options.store)
+    folders = (options.input, options.output, options.exports, options.store)
+    run_ledger_load(spark, *folders, max_lost_share=options.max_lost_share)
 
 
 def _rollover(spark: SparkSession, options: argparse.Namespace) -> None:

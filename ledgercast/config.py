@@ -70,3 +70,6 @@ HISTORY_YEARS = 5
 
 # Features count as redundant above this absolute Pearson correlation.
 CORRELATION_LIMIT = 0.7
+
+# An export that lacks more than this share of a stored month's lines is taken to be incomplete.
+MAX_LOST_SHARE = 0.1

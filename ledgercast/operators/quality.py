@@ -13,7 +13,7 @@ from ledgercast.functions.ledger import is_csr, is_renewal, line_totals, product
 from ledgercast.functions.numeric import or_zero, total
 from ledgercast.functions.periods import Quarter, booked_by
 from ledgercast.functions.text import holds
-from ledgercast.operators.cleaning import attach_zone
+from ledgercast.operators.cleaning import attach_zone, consolidate
 from ledgercast.operators.closing import LedgerCalendar, monthly_totals
 from ledgercast.operators.frames import drop_values, union_by_name
 from ledgercast.operators.joins import join_lookup
@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Verdict:
-    """The outcome of a check: the rows of its yearly summary that did not pass."""
+    """The outcome of a check: the rows of its yearly or monthly summary that did not pass."""
 
     name: str
     failures: list[Row]
@@ -36,7 +36,7 @@ class Verdict:
 
 
 def report_verdict(check: DataFrame, name: str, strict: bool = False) -> Verdict:
-    """Log whether every row of a yearly check has ``passed``. If ``strict``, a failure stops the job."""
+    """Log whether every row of a yearly or monthly check has ``passed``. If ``strict``, a failure stops the job."""
     verdict = Verdict(name, check.where("NOT passed").collect())
     if verdict.passed:
         log.info("%s passed", name)
@@ -51,13 +51,24 @@ def report_verdict(check: DataFrame, name: str, strict: bool = False) -> Verdict
 def control_totals(stages: Mapping[str, DataFrame]) -> DataFrame:
     """Yearly line counts and revenue of each named stage of the ledger, from its own lines or ``monthly_totals``."""
     totals = (rows if "line_count" in rows.columns else monthly_totals(rows, by=()) for rows in stages.values())
-    return union_by_name(
-        months.groupBy(F.lit(stage).alias("stage"), "ledger_year").agg(
-            F.sum("line_count").alias("line_count"),
-            *(total(amount).alias(amount) for amount in ("net_revenue", "csr_revenue")),
-            total("csr_revenue", F.col("ledger_month") <= 6).alias("first_half_csr_revenue"),
-        )
-        for stage, months in zip(stages, totals)
+    return union_by_name(_yearly_totals(months, F.lit(stage)) for stage, months in zip(stages, totals))
+
+
+def consolidation_totals(cleaned: DataFrame, drop_null_keys: bool = False) -> DataFrame:
+    """The ``control_totals`` of the stages ``cleaned`` and ``consolidated``, from one pass over the lines.
+
+    Neither is derived from the other: the first adds up the lines that go in, the second the bookings that come out.
+    """
+    rows = consolidate(cleaned, drop_null_keys, control_by=("ledger_year", "ledger_month", "production_code"))
+    tallies = {"line_count": F.coalesce("input_lines", F.lit(1)), "csr_revenue": F.when(is_csr(), F.col("net_revenue"))}
+    return _yearly_totals(rows.withColumns(tallies), F.expr("if(input_lines IS NULL, 'consolidated', 'cleaned')"))
+
+
+def _yearly_totals(months: DataFrame, stage: Column) -> DataFrame:
+    return months.groupBy(stage.alias("stage"), "ledger_year").agg(
+        F.sum("line_count").alias("line_count"),
+        *(total(amount).alias(amount) for amount in ("net_revenue", "csr_revenue")),
+        total("csr_revenue", F.col("ledger_month") <= 6).alias("first_half_csr_revenue"),
     )
 
 
@@ -142,6 +153,39 @@ def restatements(stored: DataFrame, export: DataFrame, year: int) -> DataFrame:
     )
 
 
+def month_movements(
+    stored_months: DataFrame, export: DataFrame, year: int, max_lost_share: float = config.MAX_LOST_SHARE
+) -> DataFrame:
+    """Per month of a year, how lines and revenue would move if a fresh export replaced it.
+
+    The ledger is known only by its ``monthly_totals``. ``lost_lines`` adds up each department's shortfall, so late
+    lines of one cannot hide that another is missing. A month has ``passed`` if it loses ``max_lost_share`` at most.
+    """
+    in_export, month = F.col("in_export"), ("ledger_year", "ledger_month")
+    both = union_by_name(
+        months.where(F.col("ledger_year") == year).withColumn("in_export", F.lit(is_export))
+        for months, is_export in ((stored_months, False), (monthly_totals(export), True))
+    )
+    departments = both.groupBy(*month, "fcs_department_cd").agg(
+        F.expr("sum(if(in_export, 0, line_count)) AS lines_before"),
+        F.expr("sum(if(in_export, line_count, 0)) AS lines_after"),
+        total("net_revenue", ~in_export).alias("stored_revenue"),
+        total("net_revenue", in_export).alias("export_revenue"),
+    )
+    return (
+        departments.groupBy(*month)
+        .agg(
+            F.expr("sum(lines_before) AS stored_lines"),
+            F.expr("sum(lines_after) AS export_lines"),
+            F.expr("sum(greatest(lines_before - lines_after, 0)) AS lost_lines"),
+            F.expr("count_if(lines_after = 0) AS lost_departments"),
+            *(total(amount).alias(amount) for amount in ("stored_revenue", "export_revenue")),
+        )
+        .withColumn("difference", or_zero(F.col("export_revenue") - F.col("stored_revenue")))
+        .withColumn("passed", F.col("lost_lines") <= F.col("stored_lines") * max_lost_share)
+    )
+
+
 def reconcile_renewal(lines: DataFrame, matrix: DataFrame, entity: Sequence[str], as_of: Quarter) -> DataFrame:
     """Per year, whether a quarterly matrix holds exactly the ledger's closed renewal revenue."""
     closed = booked_by(as_of)

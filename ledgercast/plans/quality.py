@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgercast.book import Book
 from ledgercast.features.matrices import ENTITY, forecast_matrix, renewal_matrix, wide_product_csr
 from ledgercast.operators import quality
-from ledgercast.operators.cleaning import consolidate
 from ledgercast.operators.closing import closing_status
 from ledgercast.sources.folders import materialize
 
@@ -18,8 +17,7 @@ def as_of_quarter(spark: SparkSession, folder: str) -> DataFrame:
 def control_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly lines and revenue of the raw, the cleaned and the consolidated ledger."""
     book = Book(spark, folder)
-    stages = {"raw": book.months, "cleaned": book.cleaned, "consolidated": consolidate(book.cleaned)}
-    return quality.control_totals(stages)
+    return quality.control_totals({"raw": book.months}).unionByName(quality.consolidation_totals(book.cleaned))
 
 
 def dropped_department_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +39,13 @@ def export_restatements(spark: SparkSession, folder: str) -> DataFrame:
     return quality.restatements(book.ledger, book.export_lines, book.calendar.latest_year)
 
 
+def export_month_movements(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """Per month of the current year, the lines and revenue that loading the fresh export would gain or lose."""
+    book = Book(spark, folder)
+    check = quality.month_movements(book.months, book.export_lines, book.calendar.latest_year)
+    return _judged(check, "completeness of the export", strict) if strict else check
+
+
 def reconcile_renewal(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """Year by year, the renewal revenue of the forecast matrix against that of the ledger."""
     book = Book(spark, folder)

@@ -15,6 +15,7 @@ from ledgercast.plans import quality
 from ledgercast.plans.cleaning import client_directory
 from ledgercast.plans.ingestion import feature_table_upsert
 from ledgercast.sources.folders import Location
+from ledgercast.sources.formats import CSV
 from ledgercast.sources.keyed_tables import KeyedTable
 from ledgercast.sources.prediction_report import ReportSnapshots, publish_report, read_report
 from ledgercast.sources.published import PublishedTable, publish_csv
@@ -153,6 +154,22 @@ def test_a_store_knows_its_months_without_a_scan_after_every_load(spark, tmp_pat
     assert tuples(store.monthly_totals()) == tuples(monthly_totals(store.table.read()))
 
 
+def test_an_incomplete_export_is_refused_though_late_lines_make_up_its_size(spark, tmp_path, folder):
+    def may(department: str | None, size: int) -> list[dict]:
+        return [line(2025, 5, 1, fcs_department_cd=department)] * size
+
+    book = write_book(tmp_path / "book", revenue_ledger=[line(2024, 5, 1), *may("D1", 7), *may(None, 3)])
+    load = ["load", "--input", book, "--output", folder.uri, "--max-lost-share", "0.1", "--exports"]
+    with pytest.raises(DataQualityError, match="completeness of the export"):
+        cli.main([*load, export_folder(tmp_path / "cut short", [*may("D1", 11), line(2025, 6, 4)])])
+    movements = PublishedTable(folder / "export_movements", CSV)
+    assert tuples(movements.read()) == [(2025, 5, 10, 11, 3, 1, 10, 11, 1, False), (2025, 6, 0, 1, 0, 0, 0, 4, 4, True)]
+    assert read_ledger(folder).count() == 11
+
+    cli.main([*load, export_folder(tmp_path / "complete", [*may("D1", 7), *may(None, 2)])])
+    assert tuples(movements.read(), "lost_lines", "passed") == [(1, True)] and read_ledger(folder).count() == 10
+
+
 def test_the_feature_table_inserts_updates_and_deletes(spark, tmp_path, folder):
     same, deleted = line(2025, 1, 1, product_line_nm=None), line(2025, 7, 1)
     book = write_book(

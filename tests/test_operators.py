@@ -98,6 +98,12 @@ def test_consolidation_keeps_lines_with_null_codes_unless_asked(spark):
     assert tuples(cleaning.consolidate(cleaned), "load_order", "industry", "net_revenue") == [(0, "Missing", 100)]
     assert cleaning.consolidate(cleaned, drop_null_keys=True).isEmpty()
 
+    def controlled(drop_null_keys: bool) -> list[tuple]:
+        return tuples(quality.consolidation_totals(cleaned, drop_null_keys), "stage", "line_count", "net_revenue")
+
+    assert controlled(False) == [("cleaned", 3, 100), ("consolidated", 1, 100)]
+    assert controlled(True) == [("cleaned", 3, 100)]
+
 
 def test_overrides_count_once_and_only_before_the_as_of_quarter(spark):
     holding = "sales_zone string, client_number string, product_line_nm string, ledger_year int, ledger_quarter int"

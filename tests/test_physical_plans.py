@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from ledgercast.book import Book
 from ledgercast.features.matrices import forecast_matrix, renewal_matrix
 from ledgercast.features.trends import LEVELS, QUARTER_GROWTH, RENEWAL_RATIO, YEAR_GROWTH, trend_features
+from ledgercast.jobs.ledger_load import run_ledger_load
 from ledgercast.operators.cleaning import attach_company_attributes
 from ledgercast.operators.clients import attach_group_totals
 from ledgercast.operators.ranking import percentile_ranks
 from ledgercast.operators.revenue_reports import zone_revenue
-from ledgercast.plans import cleaning, features, models, reports, training
+from ledgercast.plans import cleaning, features, models, quality, reports, training
 from ledgercast.session import derive_session
-from tests.support import table, tuples
+from tests.support import line, table, tuples, write_book
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 FIXED_PARTITIONS = {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
@@ -132,6 +133,15 @@ def test_nothing_is_shuffled_under_the_client_level_of_a_matrix(spark, small_boo
     assert "Window" in below and "sum(volume_of_journals" in below and "collect_set(product_subgroup_nm" in below
 
 
+@pytest.mark.parametrize(("query", "scans"), [(quality.control_totals, 1), (quality.export_month_movements, 0)])
+def test_the_monthly_index_spares_checks_their_scans_of_a_store(spark, tmp_path, query, scans):
+    session = derive_session(spark, {"spark.sql.maxMetadataStringLength": "1000"})
+    tables = write_book(tmp_path, revenue_ledger=[line(2024, 1, 1), line(2025, 1, 1)])
+    run_ledger_load(session, tables, tables)
+    of_the_store = [step for step in plan_of(query(session, tables)).splitlines() if "/ledger_store" in step]
+    assert sorted("_monthly_totals" in step for step in of_the_store) == [False] * scans + [True]
+
+
 def test_group_totals_spread_a_dominant_client(spark):
     lines = skewed_lines(derive_session(spark, FIXED_PARTITIONS))
     assert largest_share(attach_group_totals(lines), "client_total") < 0.12
