@@ -32,8 +32,9 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def derive_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL settings. The given session stays as it is."""
     derived = spark.newSession()
-    inherited = derived.conf.getAll
-    for key, value in {**spark.conf.getAll, **settings}.items():
-        if inherited.get(key) != value:
-            derived.conf.set(key, value)
+    # A builder can leave settings in a running session that ``conf.set`` refuses, so they are copied as it does.
+    for key, value in spark.conf.getAll.items() - derived.conf.getAll.items():
+        derived._jsparkSession.sessionState().conf().setConfString(key, value)
+    for key, value in settings.items():
+        derived.conf.set(key, value)
     return derived
