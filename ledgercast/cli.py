@@ -60,6 +60,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     for job in with_models:
         job.add_argument("--models", required=True, help="folder of the saved models")
+    for job in (score_forecast, score_renewal):
+        meaning = "refuse to score if more of any model's features have drifted since training"
+        job.add_argument("--max-drifted-share", type=float, default=1.0, help=meaning)
     for job in (load, year_end):
         job.add_argument("--exports", help="folder of export files; by default the table of them is read")
     for job in (load, rollover, forecast, predict, year_end, *with_models):
@@ -153,11 +156,13 @@ def _train_renewal(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _score_forecast(spark: SparkSession, options: argparse.Namespace) -> None:
-    saved_models.run_forecast_scoring(spark, options.input, options.models, options.output, options.store)
+    folders = (options.input, options.models, options.output, options.store)
+    saved_models.run_forecast_scoring(spark, *folders, options.max_drifted_share)
 
 
 def _score_renewal(spark: SparkSession, options: argparse.Namespace) -> None:
-    saved_models.run_renewal_scoring(spark, options.input, options.models, options.output, options.store)
+    folders = (options.input, options.models, options.output, options.store)
+    saved_models.run_renewal_scoring(spark, *folders, options.max_drifted_share)
 
 
 def _year_end(spark: SparkSession, options: argparse.Namespace) -> None:

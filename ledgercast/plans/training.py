@@ -12,7 +12,7 @@ from ledgercast.features.definitions import CLIENT_PRODUCT, PRODUCT
 from ledgercast.features.matrices import ENTITY
 from ledgercast.functions.periods import QUARTER, booked_by, row_period
 from ledgercast.jobs.forecast import adjusted_forecast_matrix
-from ledgercast.ml import cohorts, correlation, sparsity, windows
+from ledgercast.ml import cohorts, correlation, drift, sparsity, windows
 from ledgercast.ml.categories import Indicators
 from ledgercast.ml.families import constant_families
 from ledgercast.ml.preparation import RENEWAL_COHORT, PreparedInputs, prepare_forecast_inputs, prepare_renewal_inputs
@@ -158,6 +158,14 @@ def approx_feature_profile(spark: SparkSession, folder: str) -> DataFrame:
     return _name_features(sparsity.estimate_profile(training.rows, PRODUCT), training)
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, how far each feature's scoring values have moved from its training values."""
+    table = revenue_windows(Book(spark, folder)).stages(REFIT, SCORE)
+    profile = materialize(drift.band_profile(table, (*PRODUCT, "stage")), "profile")
+    training, scoring = (profile.where(F.col("stage") == stage) for stage in (REFIT, SCORE))
+    return drift.compare_profiles(training, scoring, PRODUCT)
+
+
 def prepared_model_inputs(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the final inputs of every forecast and renewal model, and return their catalogue.
 
