@@ -60,13 +60,22 @@ def update_quarter_close(book: Book, inbox: Location, output: Location) -> DataF
     return table.read()
 
 
-def update_renewal_months(book: Book, inbox: Location, output: Location) -> DataFrame:
+def update_renewal_months(
+    book: Book, inbox: Location, output: Location, log: PublishedTable | None = None
+) -> DataFrame:
     """Set, move or withdraw renewal months as the new lines demand."""
     table = KeyedTable(output / "live_renewal_months", trackers.ACCOUNT_IN_YEAR)
-    drain(trackers.track_renewal_months(book.by_account(_lines_for_large_state(inbox)), table))
+    drain(trackers.track_renewal_months(book.by_account(_lines_for_large_state(inbox)), table, log))
     return table.read()
 
 
+def log_renewal_changes(book: Book, inbox: Location, output: Location) -> DataFrame:
+    """Do what ``update_renewal_months`` does, in its place, and log every month that is set, moved or withdrawn."""
+    log = PublishedTable(output / "renewal_changes", partition_by=(BATCH,))
+    update_renewal_months(book, inbox, output, log)
+    return log.read()
+
+
 def update_year_growth(_book: Book, inbox: Location, output: Location) -> DataFrame:
     """Correct the growth of every client and quarter that the new lines affect."""
     table = KeyedTable(output / "live_year_growth", trackers.CLIENT_IN_QUARTER)
@@ -102,5 +111,6 @@ LINE_JOBS = {
     "zone-revenue": update_zone_revenue,
     "quarter-close": update_quarter_close,
     "renewal-months": update_renewal_months,
+    "renewal-changes": log_renewal_changes,
     "year-growth": update_year_growth,
 }

@@ -13,7 +13,7 @@ from ledgercast.book import Book
 from ledgercast.functions.ledger import line_totals
 from ledgercast.jobs import tracking
 from ledgercast.sources.folders import Location, scratch_folder
-from ledgercast.streaming.replay import deliveries, replay
+from ledgercast.streaming.replay import deliveries, equal_ranges, replay
 
 
 def stream_export_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +47,13 @@ def stream_renewal_months(spark: SparkSession, folder: str) -> DataFrame:
     return _replay_ledger(Book(spark, folder), tracking.update_renewal_months)
 
 
+def stream_renewal_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every renewal month that a delivery of lines set, moved or withdrew, with the month that stood before."""
+    book, output = Book(spark, folder), scratch_folder(spark, "output")
+    parts = equal_ranges(book.ledger, "load_order")
+    return replay(parts, lambda inbox: tracking.log_renewal_changes(book, inbox, output))
+
+
 def stream_year_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Each client's year-on-year growth, corrected in both years when a late line arrives."""
     return _replay_ledger(Book(spark, folder), tracking.update_year_growth)

@@ -8,10 +8,11 @@ bytes as have arrived since the last time.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgercast.operators.grouping import last_rows
+from ledgercast.operators.joins import join_null_safe
 from ledgercast.sources.folders import Location
 from ledgercast.sources.published import PublishedTable
 
@@ -34,6 +35,23 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return last_rows(self.batches.read(), self.keys, self.version).drop(BATCH)
 
+    def changes(self, first_batch: int = 0) -> DataFrame:
+        """What each batch from ``first_batch`` on did: the keys, and their current row ``before`` and ``after`` it.
+
+        ``before`` is null for a new key, and a row that left the current one as it was is no change. Batches that were
+        folded count as one, which inserted its rows, so asking for only some of them raises a ``LookupError``.
+        """
+        if 0 < first_batch <= (folded := self.batches.properties().get("folded_through", 0)):
+            raise LookupError(f"the batches of {self.folder.uri} up to {folded} have been folded into one")
+        rows, wanted = self.batches.read(), F.col(BATCH) >= first_batch
+        touched = join_null_safe(rows, rows.where(wanted).select(*self.keys), self.keys, "left_semi")
+        current = F.max_by(F.struct(*rows.drop(*self.keys, BATCH).columns), self.version)
+        so_far = Window.partitionBy(*self.keys).orderBy(BATCH)
+        earlier = so_far.rangeBetween(Window.unboundedPreceding, -1)
+        states = {"before": current.over(earlier), "after": current.over(so_far)}
+        changed = touched.withColumns(states).where(wanted & ~F.col("before").eqNullSafe(F.col("after")))
+        return changed.select(*self.keys, BATCH, *states).distinct()
+
     def upsert(self, changed: DataFrame, batch: int | None = None) -> None:
         """Store rows as the next batch, or under a stream's own rising number, so that a replay replaces them."""
         stored = [number for (number,) in self.batches.partitions()]
@@ -41,5 +59,6 @@ class KeyedTable:
         if batch not in stored and len(stored) >= self.batches_before_folding:
             first, *later = ((self.folder / f"{BATCH}={number}").size() for number in stored)
             if sum(later) >= first:
-                self.batches.replace(self.read().withColumn(BATCH, F.lit(stored[-1]).cast("long")))
+                folded = self.read().withColumn(BATCH, F.lit(stored[-1]).cast("long"))
+                self.batches.replace(folded, folded_through=stored[-1])
         self.batches.replace_partitions(changed.withColumn(BATCH, F.lit(batch).cast("long")))

@@ -13,13 +13,14 @@ DELIVERIES = 3
 
 def deliveries(table: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
     """All rows of a table, in up to ``count`` consecutive ranges of ``order`` of about equal size."""
-    position = F.col(order)
     (ends,) = table.agg(F.percentile_approx(order, [(index + 1) / count for index in range(count)])).first()
-    parts, rest = [], table
-    for cut in sorted(set((ends or [])[:-1])):
-        parts.append(rest.where(position <= cut))
-        rest = table.where(position > cut)
-    return [*parts, rest]
+    return _cut_after(table, order, sorted(set((ends or [])[:-1])))
+
+
+def equal_ranges(table: DataFrame, order: str, count: int = DELIVERIES) -> list[DataFrame]:
+    """All rows of a table, in ``count`` equally wide ranges of ``order``. No estimate decides where a row goes."""
+    low, high = (bound or 0 for bound in table.agg(F.min(order), F.max(order)).first())
+    return _cut_after(table, order, [low + (high - low) * number // count for number in range(1, count)])
 
 
 def replay(parts: Sequence[DataFrame], catch_up: Callable[[Location], DataFrame]) -> DataFrame:
@@ -35,3 +36,11 @@ def replay(parts: Sequence[DataFrame], catch_up: Callable[[Location], DataFrame]
         (staging / name).move_to(inbox / name)
         stored = catch_up(inbox)
     return stored
+
+
+def _cut_after(table: DataFrame, order: str, cuts: Sequence[int]) -> list[DataFrame]:
+    parts, rest = [], table
+    for cut in cuts:
+        parts.append(rest.where(F.col(order) <= cut))
+        rest = table.where(F.col(order) > cut)
+    return [*parts, rest]

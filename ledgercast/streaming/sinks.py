@@ -59,9 +59,21 @@ def upsert_into(totals: DataFrame, table: PublishedTable, keys: Sequence[str]) -
     return _each_batch(totals, table, upsert).outputMode("update")
 
 
-def upsert_keys_into(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Store the rows of a large streaming aggregate that each batch changed, and no others."""
-    return _each_batch(totals, table.batches, table.upsert).outputMode("update")
+def upsert_keys_into(
+    totals: DataFrame, table: KeyedTable, logs: Sequence[tuple[PublishedTable, Step]] = ()
+) -> DataStreamWriter:
+    """Store the rows of a large streaming aggregate that each batch changed, and no others.
+
+    Each of the ``logs``, partitioned by ``BATCH``, gets its view of the batch's ``KeyedTable.changes``. That happens
+    within the batch, so no change is folded away unseen, and a replay replaces its own entries.
+    """
+
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        table.upsert(changed, batch_id)
+        for log, view in logs:
+            log.replace_partitions(view(table.changes(batch_id)))
+
+    return _each_batch(totals, table.batches, upsert).outputMode("update")
 
 
 def _each_batch(stream: DataFrame, table: PublishedTable, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:

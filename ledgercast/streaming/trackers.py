@@ -13,7 +13,7 @@ from ledgercast.operators.cleaning import ACCOUNT, csr_lines
 from ledgercast.operators.renewals import renewals_by_month, standing_month
 from ledgercast.schemas import INPUT_TABLES, TOTAL, ddl
 from ledgercast.sources.folders import Location
-from ledgercast.sources.keyed_tables import KeyedTable
+from ledgercast.sources.keyed_tables import BATCH, KeyedTable
 from ledgercast.sources.published import PublishedTable
 from ledgercast.streaming.sinks import upsert_into, upsert_keys_into
 
@@ -56,11 +56,25 @@ def track_quarter_close(zoned_lines: DataFrame, table: PublishedTable) -> DataSt
     return upsert_into(status, table, keys)
 
 
-def track_renewal_months(account_lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Each account's renewal month and revenue per year. The state has the monthly totals, to judge reversals."""
+def track_renewal_months(
+    account_lines: DataFrame, table: KeyedTable, log: PublishedTable | None = None
+) -> DataStreamWriter:
+    """Each account's renewal month and revenue per year. The state has the monthly totals, to judge reversals.
+
+    A ``log`` gets the ``renewal_month_changes`` of every batch.
+    """
     accounts, monthly = renewals_by_month(account_lines.where(is_renewal())), F.col("monthly")
     outcome = (standing_month(monthly).alias("renewal_month"), row_sum(monthly, TOTAL).alias("renewal_revenue"))
-    return upsert_keys_into(accounts.select(*ACCOUNT_IN_YEAR, *outcome), table)
+    logs = [(log, renewal_month_changes)] if log else []
+    return upsert_keys_into(accounts.select(*ACCOUNT_IN_YEAR, *outcome), table, logs)
+
+
+def renewal_month_changes(changes: DataFrame) -> DataFrame:
+    """Those changes of the tracked accounts by which a renewal month was ``set``, ``moved`` or ``withdrawn``."""
+    old, new = F.col("before.renewal_month"), F.col("after.renewal_month")
+    kind = F.when(old.isNull(), "set").when(new.isNull(), "withdrawn").otherwise("moved")
+    details = (kind.alias("change_type"), old.alias("previous_month"), new, "after.renewal_revenue")
+    return changes.where(~old.eqNullSafe(new)).select(*ACCOUNT_IN_YEAR, BATCH, *details)
 
 
 def track_year_growth(lines: DataFrame, table: KeyedTable) -> DataStreamWriter:
