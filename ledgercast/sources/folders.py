@@ -148,6 +148,18 @@ def materialize_buckets(
         spark.sql(f"DROP TABLE {name}")
 
 
+def buckets_for(frame: DataFrame, bucket_bytes: int) -> int:
+    """A bucket for every ``bucket_bytes`` of the tables that a frame reads, and at least one per shuffle partition.
+
+    Nothing is read for this. A source whose size Spark does not know counts as empty.
+    """
+    settings = frame.sparkSession._jsparkSession.sessionState().conf()
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(sources.apply(number).stats().sizeInBytes())) for number in range(sources.size()))
+    wanted = sum(size for size in sizes if size < settings.defaultSizeInBytes()) // bucket_bytes
+    return min(max(wanted, settings.defaultNumShufflePartitions()), settings.bucketingMaxBuckets())
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Cut a frame's lineage in the shared scratch space, and keep its partitions and the order within them."""
     context, root = frame.sparkSession.sparkContext, _scratch_root(frame.sparkSession)
