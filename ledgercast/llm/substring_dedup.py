@@ -25,7 +25,7 @@ from ledgercast.llm.arrays import limit_batch_bytes, offsets_within, owners, sta
 from ledgercast.llm.exchange import REQUESTS, KeyExchange, KeyGroups, Routing
 from ledgercast.llm.words import hash_words
 from ledgercast.operators.frames import union_by_name
-from ledgercast.sources.folders import materialize_buckets
+from ledgercast.sources.folders import buckets_for, materialize_buckets
 
 _DOCUMENT = "block long, row long, doc_id long, text string"
 _RUNS = "array<struct<start: int, stop: int>>"
@@ -40,12 +40,16 @@ _JOIN, _STIR = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 @dataclass(frozen=True)
 class Doubling:
-    """Windows of ``window_words`` words are wanted. The other settings affect cost and memory, but no result."""
+    """Windows of ``window_words`` words are wanted. The other settings affect cost and memory, but no result.
+
+    A task works through about ``bucket_bytes`` of stored input, and holds ``block_bytes`` of text at a time.
+    """
 
     window_words: int = 50
     shortest_words: int = 12
     block_bytes: int = 2**23
     routing: Routing = Routing()
+    bucket_bytes: int = 2**27
 
     def __post_init__(self):
         if min(self.window_words, self.shortest_words) < 1:
@@ -68,9 +72,9 @@ def remove_repeated_passages(docs: DataFrame, settings: Doubling = Doubling()) -
     loses nothing. Ids are integers and null comes last. Rows that share an id each get a row and take nothing from
     each other. Other columns are ignored, whatever their names, and an empty table gives no rows.
     """
-    corpus, words = _store_in_blocks(docs, settings.block_bytes), settings.window_words
+    (corpus, levels), words = _search(docs, settings), settings.window_words
     nothing = corpus.selectExpr("block", "row", f"CAST(NULL AS {_RUNS}) AS copied").limit(0)
-    found = next((level for length, level in _levels(corpus, settings) if length == words), nothing)
+    found = next((level for length, level in levels if length == words), nothing)
     cuts = found.where("size(copied) > 0").selectExpr("block AS cut_block", "row AS cut_row", "copied")
     schema = f"doc_id long, n_words long, n_removed long, removed {_RUNS}, text string"
     by_block = corpus.groupBy("block").cogroup(cuts.groupBy("cut_block"))
@@ -83,17 +87,25 @@ def repetition_profile(docs: DataFrame, settings: Doubling = Doubling()) -> Data
     Per length in ``words``, it counts the ``windows`` that also occur in another row and the ``documents`` that
     have one. Words and odd rows are as in ``remove_repeated_passages``, but ids play no part.
     """
+    _, levels = _search(docs, settings)
     counts = [
         level.selectExpr(f"{length}L AS words", "row", "inline(repeated)")
         .groupBy("words")
         .agg(F.count_distinct("row").alias("documents"), F.expr("sum(stop - start) AS windows"))
-        for length, level in _levels(_store_in_blocks(docs, settings.block_bytes), settings)
+        for length, level in levels
         if length >= settings.window_words
     ]
     return union_by_name([docs.sparkSession.range(0).selectExpr("id words", "id documents", "id windows"), *counts])
 
 
-def _levels(corpus: DataFrame, settings: Doubling) -> Iterator[tuple[int, DataFrame]]:
+def _search(docs: DataFrame, settings: Doubling) -> tuple[DataFrame, Iterator[tuple[int, DataFrame]]]:
+    """The stored corpus and its levels. All have the same buckets, so they meet where they lie."""
+    buckets = buckets_for(docs, settings.bucket_bytes)
+    corpus = _store_in_blocks(docs, settings.block_bytes, buckets)
+    return corpus, _levels(corpus, settings, buckets)
+
+
+def _levels(corpus: DataFrame, settings: Doubling, buckets: int) -> Iterator[tuple[int, DataFrame]]:
     """Each length with the documents that have ``repeated`` windows of it, given as runs of their first words."""
     level, shorter = corpus.withColumn("repeated", F.expr("array(struct(0 AS start, int(n_words) AS stop))")), 1
     for length in settings.lengths():
@@ -104,7 +116,7 @@ def _levels(corpus: DataFrame, settings: Doubling) -> Iterator[tuple[int, DataFr
         if not windows:
             return
         search = _Level.of(candidates, length, windows, settings)
-        level, shorter = _stored(search.repeated_windows(candidates), "repeats"), length
+        level, shorter = _stored(search.repeated_windows(candidates), "repeats", buckets), length
         yield length, level
 
 
@@ -204,7 +216,7 @@ def _ranked_ids(block: pa.Table) -> np.ndarray:
     return block["doc_id"].fill_null(2**63 - 1).to_numpy()
 
 
-def _store_in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
+def _store_in_blocks(docs: DataFrame, block_bytes: int, buckets: int) -> DataFrame:
     def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"], block_bytes)):
             counts = [len(_word_starts(text or b"")) for text in rows["text"].cast(pa.large_binary()).to_pylist()]
@@ -212,11 +224,11 @@ def _store_in_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
 
     limit_batch_bytes(docs.sparkSession)
     rows = docs.selectExpr("monotonically_increasing_id() AS row", "bigint(doc_id) AS doc_id", "string(text) AS text")
-    return _stored(rows.mapInArrow(in_blocks, f"{_DOCUMENT}, n_words long"), "text-blocks")
+    return _stored(rows.mapInArrow(in_blocks, f"{_DOCUMENT}, n_words long"), "text-blocks", buckets)
 
 
-def _stored(rows: DataFrame, purpose: str) -> DataFrame:
-    return materialize_buckets(rows, purpose, "block", compression="zstd")
+def _stored(rows: DataFrame, purpose: str, buckets: int) -> DataFrame:
+    return materialize_buckets(rows, purpose, "block", compression="zstd", buckets=buckets)
 
 
 def _word_starts(text: bytes) -> np.ndarray:
