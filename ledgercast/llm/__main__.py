@@ -22,6 +22,7 @@ QUERIES = (
     queries.target_likeness,
     queries.source_mixture,
     queries.repaired_conversations,
+    queries.conversation_edits,
     queries.training_triples,
 )
 

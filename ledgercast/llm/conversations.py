@@ -9,7 +9,7 @@ import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ FAULTS = ("blank", "duplicate", "truncated")
 
 _ROW_KEY = ("conv_id", "turn", "role", "text_key")
 _WHITE_SPACE = " \t\n\v\f\r"
+_EDIT_COSTS = {"K": 0, "R": role_edits.REROLE_COST, "D": role_edits.DELETE_COST, "I": INSERT_COST}
 _LEG = pa.struct(
     {**dict.fromkeys(("stretch", "entry", "exit", "cost", "first_position"), pa.int64()), "closing": pa.string()}
 )
@@ -115,6 +116,24 @@ class Repairs:
             )
         )
 
+    def edits(self) -> DataFrame:
+        """The audit with a row per edit, to see what was changed and why. No text is read or moved.
+
+        ``step`` counts a ``conv_id``'s edits from 0, and their ``cost`` adds up to the report's. ``turn``, ``role`` and
+        ``fault`` are those of the row before the ``edit``, and null for an insert. Unlike the report's one string,
+        the edits of a very long conversation are spread over tasks.
+        """
+        parts = self.stretches.drop("crossings").join(self.choices.select("stretch", "audit"), "stretch")
+        sizes = parts.select("conv_id", "stretch", F.length("audit").alias("size"))
+        earlier = F.sum("size").over(Window.partitionBy("conv_id").orderBy("stretch")) - F.col("size")
+        numbered = parts.join(sizes.select("stretch", earlier.alias("first_step")), "stretch")
+        columns = "step long, edit string, turn long, role string, fault string, copy long"
+        listed = numbered.mapInArrow(_list_edits, f"conv_id {dict(self.rows.dtypes)['conv_id']}, {columns}")
+        fault = F.expr("if(copy > 0 AND NOT fault <=> 'blank', 'duplicate', fault)")
+        price = F.create_map(*map(F.lit, chain(*_EDIT_COSTS.items())))[F.col("edit")]
+        penalty = F.expr("bigint(fault <=> 'truncated' AND edit != 'D')") * role_edits.TRUNCATED_COST
+        return listed.withColumn("fault", fault).withColumn("cost", price + penalty).drop("copy")
+
     def turns(self, together: bool = False) -> DataFrame:
         """The repaired conversations: ``conv_id``, ``position`` from 0, ``role``, ``text``, ``edit`` and ``turn``.
 
@@ -205,6 +224,24 @@ def _unroll_audits(symbols: pa.Array, copies: pa.Array, entries: pa.Array, exits
     return pa.array(audits, pa.string())
 
 
+def _list_edits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each letter of the audits, with the distinct row that it edits and which ``copy`` of that."""
+    for batch in batches:
+        rows, (letters, sizes) = batch["rows"].flatten(), bytes_of(batch["audit"])
+        copies, inserted, stretch = rows.field("copies").to_numpy(), letters == ord("I"), owners(sizes)
+        sources, copy = np.zeros((2, len(letters)), np.int64)
+        sources[~inserted], copy[~inserted] = owners(copies), offsets_within(copies)
+        yield pa.record_batch(
+            {
+                "conv_id": batch["conv_id"].take(stretch),
+                "step": batch["first_step"].to_numpy()[stretch] + offsets_within(sizes),
+                "edit": letters.view("S1").astype(str),
+                **{name: rows.field(name).take(pa.array(sources, mask=inserted)) for name in ("turn", "role", "fault")},
+                "copy": copy,
+            }
+        )
+
+
 def _place_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each edit that leaves a turn: the key of its source row, its position and the role that is due."""
     for batch in batches:

@@ -34,6 +34,26 @@ FROM texts
 WINDOW by_merit AS (PARTITION BY text_sha256 ORDER BY chars DESC, doc_id NULLS LAST)
 """
 
+REPEATED_PASSAGES_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
+), passages AS (
+    SELECT *, if(place + 49 <= n_words, md5_number(string_agg(word, ' ') OVER ahead), NULL) AS passage
+    FROM placed
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+), judged AS (
+    SELECT *, passage IS NOT NULL AND min(doc_id) OVER (PARTITION BY passage) < doc_id AS copied FROM passages
+), covered AS (
+    SELECT *, bool_or(copied) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM texts LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -132,6 +152,11 @@ def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return repair_conversations(read_corpus_table(spark, folder, "conversations")).turns()
 
 
+def conversation_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every edit of those repairs with its cost, and the turn, role and fault of the row that it was made to."""
+    return repair_conversations(read_corpus_table(spark, folder, "conversations")).edits()
+
+
 def training_triples(spark: SparkSession, folder: str, anchors: str = "true") -> DataFrame:
     """For each anchor among the embeddings, its closest rows of the same label, each with its hard negatives."""
     return mine_hard_negatives(read_corpus_table(spark, folder, "embeddings"), F.expr(anchors))

@@ -13,7 +13,7 @@ import pytest
 from pyspark import cloudpickle
 
 from ledgercast.llm import role_edits
-from ledgercast.llm.conversations import repair_conversations
+from ledgercast.llm.conversations import FAULTS, repair_conversations
 from tests.llm.support import in_order, largest_share, with_clashing_columns
 from tests.support import frame, tuples
 
@@ -156,3 +156,25 @@ def test_a_conversation_with_a_third_of_the_rows_is_shared_by_many_tasks(rigid_s
 def test_an_empty_table_gives_no_rows(spark):
     repairs = repair_conversations(frame(spark, TURNS, []))
     assert repairs.report().isEmpty() and repairs.turns().isEmpty() and repairs.digests().isEmpty()
+
+
+def test_edits_list_every_row_once_and_add_up_to_the_cheapest_repair(spark):
+    draw = random.Random(8)
+    roles, texts = ["user", "assistant", "system", "tool", None], ["Hi.", "So?", "cut", "Yes!", "", None]
+    rows = [
+        (draw.choice([None, *range(15)]), draw.choice([None, *range(8)]), draw.choice(roles), draw.choice(texts))
+        for _ in range(150)
+    ]
+    rows += rows[:30]
+    edits = defaultdict(list)
+    repairs = repair_conversations(with_clashing_columns(frame(spark, TURNS, rows)), stretch_rows=4)
+    for edit in repairs.edits().orderBy("step").collect():
+        edits[edit.conv_id].append(edit)
+    for conv_id, ((_, *faults, _, cost, audit), _) in plain_repairs(rows).items():
+        own = edits[conv_id]
+        assert [(edit.step, edit.edit) for edit in own] == list(enumerate(audit))
+        assert sum(edit.cost for edit in own) == cost
+        assert [sum(edit.fault == fault for edit in own) for fault in FAULTS] == faults
+        edited = in_order((turn, role or " ") for owner, turn, role, _ in rows if owner == conv_id)
+        assert [(edit.turn, edit.role) for edit in own if edit.edit != "I"] == edited
+    assert repair_conversations(frame(spark, TURNS, [])).edits().isEmpty()
