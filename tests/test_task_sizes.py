@@ -36,3 +36,11 @@ def book(spark, groups, tmp_path_factory) -> Book:
 
 def test_the_booking_summary_gets_buckets_in_step_with_the_ledger(book, groups):
     assert len(book.stored_summary.inputFiles()) >= groups
+
+
+def test_wide_rows_are_joined_without_a_sort(spark):
+    session = derive_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, lookup = session.range(3).selectExpr("nullif(id, 0) AS id"), session.range(2).selectExpr("id", "7 AS added")
+    joined = joins.join_wide(rows, lookup, ["id"])
+    assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert tuples(joined) == [(None, None), (1, 7), (2, None)]
