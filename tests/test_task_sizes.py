@@ -44,3 +44,10 @@ def test_wide_rows_are_joined_without_a_sort(spark):
     joined = joins.join_wide(rows, lookup, ["id"])
     assert "Sort" not in joined._jdf.queryExecution().executedPlan().toString()
     assert tuples(joined) == [(None, None), (1, 7), (2, None)]
+
+
+def test_one_task_publishes_csv_in_files_of_bounded_size(spark, folder):
+    published = publish_csv(spark.range(450_000, numPartitions=1), folder)
+    files = [path.read_text().splitlines() for path in Path(folder.uri).glob("*.csv")]
+    assert sorted(map(len, files)) == [50_001, 200_001, 200_001] and {lines[0] for lines in files} == {"id"}
+    assert published.read().count() == 450_000
