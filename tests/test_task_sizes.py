@@ -34,6 +34,19 @@ def book(spark, groups, tmp_path_factory) -> Book:
     return Book(derive_session(spark, {"spark.ledgercast.splitBytes": str(split)}), tables)
 
 
+def most_tasks(book: Book, query) -> int:
+    """The tasks in the widest stage of a query, whose rows must be those of its SQL."""
+    spark, name = book.folder.spark, query.__name__
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        assert_same_rows(query(spark, book.folder.uri), run_sql(statement(name), book.folder.uri))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    stages = (stage for job in tracker.getJobIdsForGroup(name) for stage in tracker.getJobInfo(job).stageIds)
+    return max(stage.numTasks for stage in filter(None, map(tracker.getStageInfo, stages)))
+
+
 def test_the_booking_summary_gets_buckets_in_step_with_the_ledger(book, groups):
     assert len(book.stored_summary.inputFiles()) >= groups
 
@@ -51,3 +64,7 @@ def test_one_task_publishes_csv_in_files_of_bounded_size(spark, folder):
     files = [path.read_text().splitlines() for path in Path(folder.uri).glob("*.csv")]
     assert sorted(map(len, files)) == [50_001, 200_001, 200_001] and {lines[0] for lines in files} == {"id"}
     assert published.read().count() == 450_000
+
+
+def test_features_at_levels_are_computed_a_split_at_a_time(book, groups):
+    assert most_tasks(book, features.custom_features_at_levels) >= groups
