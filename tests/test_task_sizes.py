@@ -74,3 +74,8 @@ def test_a_store_is_filled_a_split_at_a_time(book, groups, folder):
     store = run_ledger_load(book.folder.spark, book.folder.uri, folder.uri)
     files = Path(store.table.folder.uri).glob("ledger_year=*/*.parquet")
     assert [pq.read_metadata(path).num_rows for path in files] == [GROUP_ROWS] * groups
+
+
+def test_copies_are_collapsed_a_split_at_a_time(book, groups):
+    assert most_tasks(book, cleaning.distinct_ledger_lines) >= groups
+    assert book.ledger.sparkSession is book.folder.spark
