@@ -156,3 +156,9 @@ def test_ranks_spread_a_dominant_value(spark):
 def test_trends_share_their_earlier_totals(spark, small_book):
     trends = trend_features(Book(spark, small_book).ledger, [RENEWAL_RATIO, QUARTER_GROWTH, YEAR_GROWTH])
     assert len(re.findall(r"max\(\S+\) windowspecdefinition", plan_of(trends))) == 2 * len(LEVELS)
+
+
+def test_rows_are_not_sorted_to_be_joined_to_their_ranks(spark):
+    lines = skewed_lines(derive_session(spark, FIXED_PARTITIONS))
+    ranked = percentile_ranks(lines, ["product_line_nm"], {"net_revenue": "percentile"}, "load_order")
+    assert not re.search(r"Sort \[.*salt", plan_of(ranked)) and "Sort [band" in plan_of(ranked)
