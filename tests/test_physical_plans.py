@@ -162,3 +162,9 @@ def test_rows_are_not_sorted_to_be_joined_to_their_ranks(spark):
     lines = skewed_lines(derive_session(spark, FIXED_PARTITIONS))
     ranked = percentile_ranks(lines, ["product_line_nm"], {"net_revenue": "percentile"}, "load_order")
     assert not re.search(r"Sort \[.*salt", plan_of(ranked)) and "Sort [band" in plan_of(ranked)
+
+
+def test_the_panel_of_a_matrix_is_not_sorted_again_between_its_trends_and_its_join(spark, small_book):
+    plan = plan_of(renewal_matrix(Book(spark, small_book).stored_summary))
+    between, trends, _ = plan.partition("SortMergeJoin [client_number")[2].partition("Window")
+    assert trends and "Sort [" not in between
