@@ -168,3 +168,7 @@ def test_the_panel_of_a_matrix_is_not_sorted_again_between_its_trends_and_its_jo
     plan = plan_of(renewal_matrix(Book(spark, small_book).stored_summary))
     between, trends, _ = plan.partition("SortMergeJoin [client_number")[2].partition("Window")
     assert trends and "Sort [" not in between
+
+
+def test_the_quarters_of_a_window_are_sorted_once(spark, small_book):
+    assert plan_of(training.revenue_windows(Book(spark, small_book)).rows).count("Sort [") == 1
